@@ -1,0 +1,68 @@
+"""Looking after the lake: compaction, retention and ad hoc SQL."""
+
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from stocktide.jobs.upload import require_equal_totals
+from stocktide.operators.totals import folder_totals
+from stocktide.period import Period
+from stocktide.sources.archive import Archive
+from stocktide.sources.folders import unique_name
+from stocktide.sources.lake import Lake
+
+LAKE_VIEW = "lake"
+
+
+@dataclass(frozen=True)
+class Compaction:
+    rows_before: int
+    files_before: int
+    rows_after: int
+    files_after: int
+
+
+def compact(lake: Lake, period: Period | None = None) -> Compaction:
+    """Rewrite a period, or the whole lake, into few files per folder with fully equal rows kept once.
+
+    Rows that share an id but differ all stay, since the lake cannot tell which is newer.
+    """
+    name = unique_name("compaction")
+    with lake.audit.run(name) as facts, lake.load(name, replacing=period) as load:
+        rows = lake.read(period)
+        load.write(rows.distinct())
+        compaction = Compaction(rows.count(), lake.file_count(period), load.read().count(), load.file_count())
+        facts.update(asdict(compaction))
+    return compaction
+
+
+def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
+    """Move the dates before `cutoff` from the lake to the archive, and return them.
+
+    The archive's files are read back and checked first. One commit then both adds them and takes the
+    dates out of the lake, so after a stop no date ends up in both stores or is archived twice.
+    """
+    lake.recover()
+    old_dates = [day for day in lake.dates() if day < cutoff]
+    if old_dates:
+        with lake.load(unique_name("retention"), replacing=old_dates) as load:
+            rows = lake.read(old_dates)
+            staged = archive.stage(rows)
+            require_equal_totals(folder_totals(rows), folder_totals(staged.read()))
+            load.hand_over(staged.folder, archive.folder)
+    return old_dates
+
+
+def query_lake(
+    lake: Lake,
+    sql: str,
+    parameters: Mapping[str, Any] | None = None,
+    period: Period | None = None,
+    view: str = LAKE_VIEW,
+) -> DataFrame:
+    """Offer the lake, or a period of it, as a view, and run SQL with `:name` parameters over it."""
+    lake.read(period).createOrReplaceTempView(view)
+    return lake.spark.sql(sql, args=dict(parameters or {}))
