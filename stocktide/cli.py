@@ -1,0 +1,245 @@
+"""The command line: one subcommand for each job. A job that fails ends with a non-zero status."""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stocktide import schemas
+from stocktide.errors import StockError
+from stocktide.jobs import gather, incremental, maintenance, nightly, publish, refresh, upload
+from stocktide.jobs import ledger as ledger_jobs
+from stocktide.operators.synthetic import invent_ledger
+from stocktide.period import Period
+from stocktide.plans import catalog
+from stocktide.session import build_session
+from stocktide.sources.archive import Archive
+from stocktide.sources.lake import Lake
+from stocktide.sources.ledger import Slice, ledger_at, ledger_table
+from stocktide.sources.locations import Locations
+from stocktide.streaming import stock, visits
+from stocktide.streaming.job import StreamJob
+from stocktide.streaming.sources import open_stream
+
+VISIT_JOBS = {
+    "closed-hours": visits.ClosedHours,
+    "running-hours": visits.RunningHours,
+    "abandoned-carts": visits.AbandonedCarts,
+    "long-visits": visits.LongVisits,
+}
+
+# Every option, by the name of the command parameter that receives it.
+OPTIONS = {
+    "source": {"help": "the ledger to read: a path or a JDBC URL"},
+    "ledger": {"help": "the ledger table to change"},
+    "lake": {"help": "the lake's folder"},
+    "central": {"help": "the central table: a folder or a JDBC URL"},
+    "archive": {"help": "the archive's folder"},
+    "period": {"type": Period.parse, "help": "a day, or FIRST..LAST with both included"},
+    "before": {"type": date.fromisoformat, "help": "the first date that stays in the lake"},
+    "warehouses": {"nargs": "+", "help": "exact warehouse ids"},
+    "mode": {"choices": publish.MODES, "help": "upsert applies to publishing only"},
+    "name": {"help": "run again under the same name to resume"},
+    "sites": {"help": "Parquet list of the sites"},
+    "price_list": {"help": "Parquet list of the items"},
+    "sources": {"help": "JSON file that maps each warehouse id to its ledger's path or JDBC URL"},
+    "at_once": {"type": int, "help": "how many ledgers to read at the same time"},
+    "files": {"help": "folder of tab-separated text files"},
+    "changes": {"help": "Parquet batch of changes"},
+    "seed": {"type": int},
+    "text": {"help": f"SQL over the view '{maintenance.LAKE_VIEW}'"},
+    "parameters": {"type": json.loads, "help": "JSON object with a value for each :name in the SQL"},
+    "job": {"choices": VISIT_JOBS},
+    "stream": {"help": "a folder where Parquet files land, or kafka://SERVERS/TOPIC"},
+    "state": {"help": "the job's own folder, for its tables and saved progress"},
+    "every": {"help": "batch interval such as '1 minute'; without it, catch up and stop"},
+    "query": {"choices": catalog.QUERIES, "metavar": "NAME", "help": "see the 'queries' command"},
+    "data_dir": {"help": "folder of exported tables"},
+    "output": {"help": "a new folder for the result"},
+}
+
+
+class Commands:
+    """Each public method is a subcommand, and its parameters are that command's options."""
+
+    def __init__(self, locations: Locations):
+        self.spark = locations.spark
+        self.locations = locations
+
+    def setup(self, ledger=None, lake=None, central=None):
+        """Create whichever of these is missing, and leave existing ones alone."""
+        if ledger:
+            self.locations.create_ledger(ledger)
+        if lake:
+            Lake(self.spark, lake).create()
+        if central:
+            self.locations.central(central).create()
+
+    def generate(self, ledger, price_list, warehouses, period, seed=0):
+        """Append invented reports of every listed item in the given warehouses to a ledger."""
+        items = self._read(price_list, schemas.PRICE_LIST)
+        holdings = items.select(F.explode(F.lit(warehouses)).alias("warehouse_id"), "item_name")
+        self.locations.append_to_ledger(ledger, invent_ledger(holdings, items, period, seed))
+
+    def upload(self, source, lake, period, warehouses=None, mode="append", name=None):
+        """Upload a period to the lake; with a name, day by day so that it can be resumed."""
+        job = self.locations.source(source), period, Lake(self.spark, lake)
+        if name is None:
+            return upload.upload(*job, warehouses, mode).per_warehouse()
+        return [done.name for done in upload.upload_resumably(*job, name, warehouses=warehouses, mode=mode)]
+
+    def upload_new(self, source, lake):
+        """Upload what each warehouse has entered since its last upload."""
+        return incremental.upload_new_rows(self.locations.source(source), Lake(self.spark, lake)).per_warehouse()
+
+    def backfill(self, source, lake):
+        """Fill a new lake with all history, verified by control totals."""
+        return upload.backfill(self.locations.source(source), Lake(self.spark, lake)).per_date()
+
+    def gather(self, sites, sources, lake, period, at_once=4):
+        """Upload a period from each site's own ledger, carrying on past those that fail."""
+        places = json.loads(Path(sources).read_text())
+        ledgers = {warehouse: self.locations.source(place) for warehouse, place in places.items()}
+        listed = self._read(sites, schemas.SITES).withColumn("source", F.col("warehouse_id"))
+        done = gather.gather(listed, ledgers, period, Lake(self.spark, lake), at_once)
+        if done.failed_sites:
+            done.report().where(F.col("status") == "failed").show(truncate=False)
+            raise StockError(f"{done.failed_sites} sites failed; the others were uploaded as {done.name}")
+        return done.report()
+
+    def publish(self, lake, central, period=None, mode="append"):
+        """Consolidate the lake, or a period of it, into the central table."""
+        return publish.publish(Lake(self.spark, lake), self.locations.central(central), period, mode)
+
+    def browse(self, central):
+        """List how many rows the central table holds for each date."""
+        return publish.browse(self.locations.central(central)).orderBy("stock_date")
+
+    def deduplicate(self, central, period=None):
+        """Keep only the newest central row of each date and item, and list those that had copies."""
+        return publish.deduplicate(self.locations.central(central), period).where(F.col("copies") > 1)
+
+    def nightly(self, source, lake, central, period, mode="append"):
+        """Set up, upload, publish and list in one run."""
+        targets = Lake(self.spark, lake), self.locations.central(central)
+        return nightly.run_nightly(self.locations.source(source), period, *targets, mode).orderBy("stock_date")
+
+    def sql(self, lake, text, parameters=None, period=None):
+        """Run SQL over the lake."""
+        return maintenance.query_lake(Lake(self.spark, lake), text, parameters, period)
+
+    def compact(self, lake, period=None):
+        """Rewrite the lake into few files, without exact copies."""
+        return maintenance.compact(Lake(self.spark, lake), period)
+
+    def archive(self, lake, archive, before):
+        """Move old dates from the lake to a monthly archive."""
+        moved = maintenance.archive_before(Lake(self.spark, lake), Archive(self.spark, archive), before)
+        return [str(day) for day in moved]
+
+    def recover(self, lake):
+        """Finish a load that was stopped while it was being moved into the lake."""
+        return Lake(self.spark, lake).recover()
+
+    def load_files(self, files, ledger):
+        """Append rows from text files to a ledger table, and set bad lines aside."""
+        done = ledger_jobs.load_lines(ledger_jobs.read_lines(self.spark, files), ledger_table(self.spark, ledger))
+        return done.per_line().groupBy("status").count()
+
+    def apply_changes(self, changes, ledger):
+        """Merge a batch of inserts, corrections and deletes into a ledger table."""
+        ledger_jobs.apply_changes(ledger_table(self.spark, ledger), self._read(changes, schemas.CHANGES))
+
+    def validate(self, source, sites, price_list, output, period=None):
+        """Split a ledger into sound and quarantined rows, and count the broken rules."""
+        rows = upload.read_once(self.locations.source(source), Slice(period))
+        lists = self._read(sites, schemas.SITES), self._read(price_list, schemas.PRICE_LIST)
+        quarantined = ledger_jobs.validate(rows, *lists, output).quarantined
+        return quarantined.select(F.explode("reasons").alias("rule")).groupBy("rule").count()
+
+    def refresh(self, source, changes, state):
+        """Bring the stored summary of a ledger snapshot up to date with a batch of changes."""
+        summary = refresh.LiveSummary(state, ledger_at(self.spark, source))
+        return summary.apply(self._read(changes, schemas.CHANGES))
+
+    def stream_visits(self, job, stream, state, every=None):
+        """Run one of the jobs over the stream of website visits."""
+        messages = open_stream(self.spark, stream, schemas.VISITS)
+        return self._follow(VISIT_JOBS[job](self.spark, state), messages, every)
+
+    def stream_upload(self, stream, lake, state, every=None):
+        """Land the inserts of the change feed in the lake."""
+        job = stock.ContinuousUpload(Lake(self.spark, lake), state)
+        return self._follow(job, open_stream(self.spark, stream, schemas.CHANGES), every)
+
+    def stream_lake(self, lake, state, every=None):
+        """Consolidate files as they land in the lake."""
+        return self._follow(stock.LakeConsolidation(self.spark, state), Lake(self.spark, lake).stream(), every)
+
+    def stream_summary(self, source, stream, state, every=None):
+        """Keep the summary of a ledger snapshot live from the change feed."""
+        job = stock.FollowChanges(refresh.LiveSummary(state, ledger_at(self.spark, source)))
+        return self._follow(job, open_stream(self.spark, stream, schemas.CHANGES), every)
+
+    def stream_on_hand(self, sites, stream, state, every=None):
+        """Keep each warehouse's latest stock per item live from the change feed."""
+        job = stock.FollowChanges(refresh.LiveStockOnHand(state, self._read(sites, schemas.SITES)))
+        return self._follow(job, open_stream(self.spark, stream, schemas.CHANGES), every)
+
+    def queries(self):
+        """List the named queries."""
+        return [f"{name}: {catalog.purpose_of(name)}" for name in catalog.QUERIES]
+
+    def run(self, query, data_dir, output=None):
+        """Run a named query over a folder of exported tables, and show or write its result."""
+        result = catalog.QUERIES[query](self.spark, data_dir)
+        return result if output is None else result.write.parquet(output)
+
+    def _read(self, path, schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _follow(self, job: StreamJob, messages: DataFrame, every: str | None) -> DataFrame:
+        job.run(messages, every)
+        return job.read()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--jdbc-options", help="JSON file of JDBC options, such as user and password")
+    shared.add_argument("--connections", type=int, default=2, help="connections to each database")
+    shared.add_argument("--show", type=int, default=20, help="how many rows of a result to print")
+    parser = argparse.ArgumentParser(prog="stocktide", description="Gather, consolidate and report stock.")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, method in vars(Commands).items():
+        if not name.startswith("_"):
+            about = {"help": method.__doc__, "description": method.__doc__, "parents": [shared]}
+            _add_options(subcommands.add_parser(name.replace("_", "-"), **about), method)
+    return parser
+
+
+def _add_options(parser: argparse.ArgumentParser, method: Callable) -> None:
+    parser.set_defaults(method=method)
+    for parameter in list(inspect.signature(method).parameters.values())[1:]:
+        need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        parser.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **OPTIONS[parameter.name])
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    options = vars(build_parser().parse_args(argv))
+    method, rows_shown, options_file = options.pop("method"), options.pop("show"), options.pop("jdbc_options")
+    jdbc_options = json.loads(Path(options_file).read_text()) if options_file else {}
+    locations = Locations(spark or build_session(), jdbc_options, options.pop("connections"))
+    try:
+        result = method(Commands(locations), **options)
+    except StockError as error:
+        raise SystemExit(f"failed: {error}") from error
+    if isinstance(result, DataFrame):
+        result.show(rows_shown, truncate=False)
+    elif result:
+        print("\n".join(result) if isinstance(result, list) else result)
+    return 0
