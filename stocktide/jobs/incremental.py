@@ -57,5 +57,5 @@ def _is_new(id_column: str) -> Column:
 def _uploaded_up_to(source: LedgerSource, marks: DataFrame) -> int | None:
     """An id at or below which the source has nothing new, so that it can skip its history."""
     done_to = F.when(_is_new("max_id"), F.coalesce("mark", F.col("min_id") - 1))
-    bounds = source.bounds(Slice()).join(marks, "warehouse_id", "left")
+    bounds = source.warehouse_bounds().join(marks, "warehouse_id", "left")
     return bounds.agg(F.coalesce(F.min(done_to), F.max("max_id"))).first()[0]

@@ -17,6 +17,7 @@ from stocktide.functions.dates import stock_day
 from stocktide.functions.stock import closing_stock
 from stocktide.operators import changes as feed
 from stocktide.operators.consolidation import summarize
+from stocktide.operators.joins import with_keys_in
 from stocktide.operators.reports import latest_reports
 from stocktide.schemas import HOLDING, LEDGER, SUMMARY, SUMMARY_KEY, schema_of
 from stocktide.scratch import cached
@@ -125,7 +126,7 @@ class LiveStockOnHand(ChangeFollower):
     def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
         touched = posted.select(*HOLDING).distinct()
         # A row that left a holding was taken back there, so the holding's own postings suffice.
-        present = feed.latest_postings(history.join(touched, list(HOLDING), "semi"))
+        present = feed.latest_postings(with_keys_in(history, touched, HOLDING))
         latest = latest_reports(present.where(F.col("weight") == feed.PUT))
         return (
             touched.join(latest, list(HOLDING), "left")

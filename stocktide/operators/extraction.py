@@ -13,13 +13,13 @@ SPLIT_SKETCH_SIZE = 1024
 
 def site_bounds(source: LedgerSource, sites: DataFrame, period: Period) -> DataFrame:
     """Each site's lowest and highest id in a period and the exclusive upper bound; nulls if it has none."""
-    bounds = sites.select("warehouse_id").join(source.bounds(Slice(period)), "warehouse_id", "left")
+    bounds = sites.select("warehouse_id").join(source.warehouse_bounds(period), "warehouse_id", "left")
     return bounds.withColumn("upper_bound", F.col("max_id") + 1)
 
 
 def warehouse_slice(source: LedgerSource, warehouse: str, period: Period, ranges: int = 2) -> DataFrame:
     """One warehouse's rows for a period, read in `ranges` id ranges, with the date as yyyy-MM-dd text."""
-    rows = source.read_split(Slice(period, [warehouse]), ranges)
+    rows = source.read(Slice(period, [warehouse]), ranges)
     return rows.withColumn("stock_date", stock_day().cast("string"))
 
 

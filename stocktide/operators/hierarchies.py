@@ -4,14 +4,11 @@ Both are followed by doubling: each pass joins the paths found so far to themsel
 length n takes about log2(n) passes. Every pass is stored, which keeps the lineage short.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.stock import closing_stock, closing_value
-from stocktide.operators.reports import standing_reports
-from stocktide.period import Period
+from stocktide.operators.joins import look_up
 from stocktide.scratch import materialize
 
 
@@ -79,18 +76,17 @@ def roll_up_successors(price_list: DataFrame, reports: DataFrame) -> DataFrame:
             F.zeroifnull("issues").alias("own_issues"),
         )
     )
-    families = items.groupBy("current_item").agg(F.sum("own_issues").alias("family_issues"))
-    return items.join(families, "current_item", "left").select(*items.columns, "family_issues")
+    families = items.dropna().groupBy("current_item").agg(F.sum("own_issues").alias("family_issues"))
+    return look_up(items, families, ["current_item"])
 
 
-def roll_up_supply_trees(sites: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
-    """A day's stock of each item over a site and all the sites it supplies, directly or through others."""
+def roll_up_supply_trees(sites: DataFrame, reports: DataFrame) -> DataFrame:
+    """One day's standing reports summed per item over each site and all it supplies, directly or not."""
     suppliers = reachable(listed_links(sites, "warehouse_id", "supplied_by")).toDF("warehouse_id", "root")
     trees = suppliers.unionByName(sites.select("warehouse_id", F.col("warehouse_id").alias("root")))
     is_own = F.col("warehouse_id") == F.col("root")
     return (
-        standing_reports(ledger.where(Period(day, day).covers()))
-        .join(trees, "warehouse_id")
+        reports.join(trees, "warehouse_id")
         .groupBy("root", "item_name")
         .agg(
             F.count("*").alias("holders"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import dated_up_to, stock_day
 from stocktide.functions.stock import at_least_zero, closing_stock, closing_value
-from stocktide.operators.reports import holding_by_day, latest_reports, standing_reports, whole_holding
+from stocktide.operators.reports import holding_by_day, latest_reports, whole_holding
 from stocktide.period import Period
 from stocktide.schemas import HOLDING
 
@@ -135,7 +135,7 @@ def unusual_issues(reports: DataFrame, min_days: int = 14, tolerance: int = 10)
     )
 
 
-def propose_transfers(ledger: DataFrame, day: date) -> DataFrame:
+def propose_transfers(reports: DataFrame, day: date) -> DataFrame:
     """Transfers of each item from warehouses holding more than a week's issues to those holding less.
 
     The largest surplus serves the largest shortfall first. Laid end to end, surpluses and shortfalls
@@ -144,7 +144,7 @@ def propose_transfers(ledger: DataFrame, day: date) -> DataFrame:
     """
     stock = F.max(F.when(F.col("stock_date") == day, at_least_zero(closing_stock())))
     balances = (
-        standing_reports(ledger.where(Period.ending(day, WEEK).covers()))
+        reports.where(Period.ending(day, WEEK).covers())
         .groupBy(*HOLDING)
         .agg((stock - at_least_zero(F.sum("issues"))).alias("balance"))
         .where(F.col("balance") != 0)

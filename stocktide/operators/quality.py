@@ -9,6 +9,7 @@ from stocktide.functions.dates import stock_day
 from stocktide.functions.groups import any_differ
 from stocktide.functions.stock import closing_stock, closing_value
 from stocktide.functions.text import is_blank
+from stocktide.operators.joins import look_up
 from stocktide.schemas import HOLDING, MONEY, QUANTITIES, REPORTED_FIGURES
 from stocktide.scratch import materialize
 
@@ -69,10 +70,9 @@ def late_entries(ledger: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("reached_at", "stock_date")).alias("advances"))
     )
     reached = F.array_max(F.filter("advances", lambda advance: advance.reached_at < F.col("id"))).stock_date
+    late = entries.join(days, ["warehouse_id", "stock_date"]).where(F.col("id") > F.col("left_at"))
     return (
-        entries.join(days, ["warehouse_id", "stock_date"])
-        .where(F.col("id") > F.col("left_at"))
-        .join(advances, "warehouse_id")
+        look_up(late, advances, ["warehouse_id"])
         .select(*entries.columns, reached.alias("reached_date"))
         .withColumn("days_late", F.datediff("reached_date", "stock_date"))
     )

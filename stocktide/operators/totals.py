@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stocktide.functions.dates import stock_day
 from stocktide.functions.stock import closing_stock, closing_value
 from stocktide.functions.text import is_blank
+from stocktide.operators.joins import look_up
 from stocktide.schemas import LAKE_FOLDERS
+from stocktide.scratch import materialize
 
 ID_TOTALS = ("total_rec", "min_id", "max_id")
 CONTROL_TOTALS = (*ID_TOTALS, "id_checksum", "closing_value")
@@ -66,7 +68,7 @@ def describe_columns(stored: DataFrame) -> DataFrame:
 def with_versions(rows: DataFrame) -> DataFrame:
     """Add `versions`, the number of rows that share each row's id. Only the few shared ids are joined."""
     shared = rows.groupBy("id").agg(F.count("*").alias("versions")).where(F.col("versions") > 1)
-    return rows.join(shared, "id", "left").fillna({"versions": 1})
+    return look_up(rows, materialize(shared), ["id"]).fillna({"versions": 1})
 
 
 def growth_since(rows: DataFrame, marks: DataFrame) -> DataFrame:

@@ -3,16 +3,13 @@
 Functions that take `reports` expect standing reports; see `operators.reports`.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_start
 from stocktide.functions.stock import at_least_zero, closing_stock, closing_value, value_of
-from stocktide.operators.reports import holding_by_day, standing_reports, whole_holding
+from stocktide.operators.reports import holding_by_day, whole_holding
 from stocktide.operators.running import running_totals
-from stocktide.period import Period
 from stocktide.schemas import HOLDING, LAKE_FOLDERS, MONEY, SUMMARY_KEY
 
 
@@ -168,17 +165,13 @@ def turnover(reports: DataFrame, price_list: DataFrame) -> DataFrame:
     )
 
 
-def audit_sample(ledger: DataFrame, day: date, points: int = 20) -> DataFrame:
-    """The items to count by hand in each warehouse, by systematic monetary unit sampling.
+def audit_sample(reports: DataFrame, points: int = 20) -> DataFrame:
+    """From one day's reports: the items to count by hand, by systematic monetary unit sampling.
 
     A warehouse's closing values are laid end to end in id order, and `points` points are spread evenly
     over them, each in the middle of its share. `hits` counts the points on an item's stretch.
     """
-    valued = (
-        standing_reports(ledger.where(Period(day, day).covers()))
-        .select(*HOLDING, "id", closing_value().alias("closing_value"))
-        .where(F.col("closing_value") > 0)
-    )
+    valued = reports.where(closing_value() > 0).select(*HOLDING, "id", closing_value().alias("closing_value"))
     laid_out = running_totals(valued, "closing_value", ["id"], ["warehouse_id"])
     start, total = F.col("amount_before"), F.col("group_amount")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import utc_hour
+from stocktide.operators.joins import look_up
 
 ALLOWED_DELAY = timedelta(minutes=10)
 HOUR = timedelta(hours=1)
@@ -50,7 +51,7 @@ def carts(visits: DataFrame) -> DataFrame:
 
 
 def purchases(visits: DataFrame) -> DataFrame:
-    """Who bought and when."""
+    """Who bought and when. An anonymous purchase clears no cart, so it is left out."""
     return visits.where(F.col("last_action") == "purchase").select("visitor_id", "visited_at").dropna()
 
 
@@ -72,9 +73,5 @@ def without_purchase(open_carts: DataFrame, bought: DataFrame) -> DataFrame:
         )
     )
     cleared = within("visited_at", "last_in_hour", HOUR) | within("visited_at", "first_in_next", HOUR)
-    return (
-        open_carts.withColumn("hour", hour)
-        .join(nearest, ["visitor_id", "hour"], "left")
-        .where(~cleared)
-        .select(*open_carts.columns)
-    )
+    paired = look_up(open_carts.withColumn("hour", hour), nearest, ["visitor_id", "hour"])
+    return paired.where(~cleared).select(*open_carts.columns)

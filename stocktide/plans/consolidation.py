@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import consolidation, hierarchies
+from stocktide.period import Period
 from stocktide.plans import sql
 from stocktide.plans.inputs import PERIOD, ledger_reports, ledger_rows
 from stocktide.sources.exports import read_export
@@ -113,7 +114,7 @@ FROM item_master LEFT JOIN families USING (item_name) LEFT JOIN issued USING (it
 def supply_tree_stock(spark: SparkSession, data_dir: str, day: date = PERIOD.last) -> DataFrame:
     """Each item's stock on a day over a warehouse and all those it supplies, directly or not."""
     sites = read_export(spark, data_dir, "warehouse_sites")
-    return hierarchies.roll_up_supply_trees(sites, ledger_rows(spark, data_dir), day)
+    return hierarchies.roll_up_supply_trees(sites, ledger_reports(spark, data_dir, Period(day, day)))
 
 
 SUPPLY_TREE_STOCK_SQL = f"""

@@ -10,7 +10,7 @@ from stocktide.scratch import scratch_folder
 from stocktide.sources.central import ParquetCentralTable
 from stocktide.sources.exports import export_path, read_export
 from stocktide.sources.lake import Lake
-from stocktide.sources.ledger import ParquetLedger
+from stocktide.sources.ledger import ParquetLedger, Slice
 
 PERIOD = Period(date(2021, 6, 1), date(2021, 6, 3))
 CLOSED_MONTH = Period(date(2021, 5, 1), date(2021, 5, 31))
@@ -22,8 +22,11 @@ def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, data_dir, "item_stock")
 
 
-def ledger_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return standing_reports(ledger_rows(spark, data_dir))
+def ledger_reports(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The standing reports of a period, or of all days."""
+    if period is None:
+        return standing_reports(ledger_rows(spark, data_dir))
+    return standing_reports(ledger_source(spark, data_dir).read(Slice(period)))
 
 
 def ledger_source(spark: SparkSession, data_dir: str) -> ParquetLedger:

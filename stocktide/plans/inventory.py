@@ -141,7 +141,8 @@ WHERE gap > 10 * greatest(median_gap, 1)
 
 def stock_rebalancing(spark: SparkSession, data_dir: str, day: date = PERIOD.last) -> DataFrame:
     """Transfers from warehouses that hold more than a week's issues of an item to those that hold less."""
-    return inventory.propose_transfers(ledger_rows(spark, data_dir), day)
+    week = Period.ending(day, inventory.WEEK)
+    return inventory.propose_transfers(ledger_reports(spark, data_dir, week), day)
 
 
 STOCK_REBALANCING_SQL = f"""

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.operators import valuation
+from stocktide.period import Period
 from stocktide.plans import sql
 from stocktide.plans.inputs import PERIOD, ledger_reports, ledger_rows
 from stocktide.sources.exports import read_export
@@ -153,7 +154,7 @@ FROM (
 
 def stock_audit_sample(spark: SparkSession, data_dir: str, day: date = PERIOD.last, points: int = 20) -> DataFrame:
     """The items to count by hand in each warehouse, chosen in proportion to their value."""
-    return valuation.audit_sample(ledger_rows(spark, data_dir), day, points)
+    return valuation.audit_sample(ledger_reports(spark, data_dir, Period(day, day)), points)
 
 
 STOCK_AUDIT_SAMPLE_SQL = f"""

@@ -21,7 +21,7 @@ from stocktide.errors import ConcurrentChange, UnfinishedLoad
 from stocktide.schemas import LAKE, LAKE_FOLDERS, LEDGER
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Folder, Location, OwnFolder, unique_name
-from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
+from stocktide.sources.parquet import cluster_by, coarse_listing, conform, read_folders, write_folders
 
 DATE_PREFIX = "stock_date="
 
@@ -97,8 +97,10 @@ class Lake(DateFolders):
         return super().scan(days)
 
     def stream(self, **options: str) -> DataFrame:
-        """The rows of each file, once, as it lands."""
-        return self.spark.readStream.schema(LAKE).options(**options).parquet(self.folder.path)
+        """The rows of each file, once, as it lands, however long ago it was staged."""
+        reader = self.spark.readStream.schema(LAKE).option("maxFileAge", "36500d").options(**options)
+        with coarse_listing(self.spark, len(self.dates())):
+            return reader.parquet(self.folder.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Uploads also quarantine and report; see `jobs.upload`."""

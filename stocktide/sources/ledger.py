@@ -51,53 +51,64 @@ class LedgerSource(ABC):
 
     spark: SparkSession
     live: bool = False
+    default_ranges: int = 1
+
+    def read(self, wanted: Slice, ranges: int | None = None) -> DataFrame:
+        """The slice's rows in the declared schema: find its id bounds, then read between them in ranges."""
+        bounds = self.id_bounds(wanted)
+        if bounds is None:
+            return no_rows(self.spark, LEDGER)
+        return self.read_ranges(wanted, id_ranges(*bounds, self.default_ranges if ranges is None else ranges))
 
     @abstractmethod
-    def read(self, wanted: Slice) -> DataFrame:
-        """The slice's rows, in parallel, with the ledger's declared schema."""
+    def id_bounds(self, wanted: Slice) -> IdRange | None:
+        """A range that holds every id of the slice, or None if it is known to be empty."""
 
     @abstractmethod
-    def bounds(self, wanted: Slice) -> DataFrame:
-        """`warehouse_id`, `min_id` and `max_id` for each warehouse with rows in the slice."""
+    def warehouse_bounds(self, period: Period | None = None) -> DataFrame:
+        """`warehouse_id`, `min_id` and `max_id` for each warehouse with rows in the period."""
 
     @abstractmethod
     def read_ranges(self, wanted: Slice, ranges: Sequence[IdRange]) -> DataFrame:
         """The slice's rows within these id ranges, each range read on its own."""
 
-    def read_split(self, wanted: Slice, count: int) -> DataFrame:
-        """Find the slice's id bounds, then read between them in `count` ranges."""
-        lowest, highest = self.bounds(wanted).agg(F.min("min_id"), F.max("max_id")).first()
-        if lowest is None:
-            return no_rows(self.spark, LEDGER)
-        return self.read_ranges(wanted, id_ranges(lowest, highest, count))
-
 
 class ParquetLedger(LedgerSource):
-    """A ledger in files, which Spark reads in parallel without the help of id ranges."""
+    """A ledger in files.
+
+    Spark cannot skip Parquet row groups on a time without a zone, but it can on the id. As ids rise
+    with time, the bounds cost a scan of two narrow columns and spare every later scan the history.
+    """
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.path = path
 
-    def read(self, wanted: Slice) -> DataFrame:
-        return ledger_at(self.spark, self.path).where(wanted.condition())
+    def id_bounds(self, wanted: Slice) -> IdRange | None:
+        lowest, highest = self._scan(wanted).agg(F.min("id"), F.max("id")).first()
+        return None if lowest is None else (lowest, highest)
 
-    def bounds(self, wanted: Slice) -> DataFrame:
+    def warehouse_bounds(self, period: Period | None = None) -> DataFrame:
         ids = F.min("id").alias("min_id"), F.max("id").alias("max_id")
-        return self.read(wanted).groupBy("warehouse_id").agg(*ids)
+        return self._scan(Slice(period)).groupBy("warehouse_id").agg(*ids)
 
     def read_ranges(self, wanted: Slice, ranges: Sequence[IdRange]) -> DataFrame:
-        rows = self.read(wanted)
+        rows = self._scan(wanted)
         pieces = (rows.where(F.col("id").between(first, last)) for first, last in ranges)
         return reduce(DataFrame.unionByName, pieces)
 
+    def _scan(self, wanted: Slice) -> DataFrame:
+        return ledger_at(self.spark, self.path, wanted.period).where(wanted.condition())
+
 
 def ledger_table(spark: SparkSession, path: Location) -> Table:
     """A ledger that jobs can load and correct, divided by day."""
     return Table(spark, path, LEDGER, stock_day(), numbered=True)
 
 
-def ledger_at(spark: SparkSession, path: Location) -> DataFrame:
-    """The ledger at a path, which holds either a `ledger_table` or plain Parquet files."""
-    table = ledger_table(spark, path)
-    return table.read() if table.exists() else spark.read.schema(LEDGER).parquet(str(path))
+def ledger_at(spark: SparkSession, path: Location, period: Period | None = None) -> DataFrame:
+    """A period, or all, of the ledger at a path that holds a `ledger_table` or plain Parquet files."""
+    snapshot = ledger_table(spark, path).snapshot()
+    if snapshot.version > 0:
+        return snapshot.read(snapshot.days_in(period))
+    return spark.read.schema(LEDGER).parquet(str(path)).where(Slice(period).condition())

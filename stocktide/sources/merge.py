@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.operators.joins import with_keys_in, without_keys_in
 from stocktide.scratch import cached
 from stocktide.sources.table import Snapshot
 
@@ -19,12 +20,6 @@ def parts_of(snapshot: Snapshot, rows: DataFrame) -> set[str]:
     return {part for (part,) in rows.select(snapshot.table.part).distinct().collect()}
 
 
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
-    """The rows whose key occurs in `others`, or with `how="anti"` does not. Nulls match each other."""
-    wanted = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
-
-
 def upsert(
     snapshot: Snapshot,
     updates: DataFrame,
@@ -43,7 +38,7 @@ def upsert(
         touched = parts_of(snapshot, updates)
         if keys_can_move:
             touched |= parts_of(snapshot, with_keys_in(snapshot.read(), updates, keys))
-        kept = with_keys_in(snapshot.read(touched), updates, keys, "anti")
+        kept = without_keys_in(snapshot.read(touched), updates, keys)
         present = updates if delete_when is None else updates.where(~delete_when)
         return snapshot.commit(kept.unionByName(present.select(*kept.columns)), touched, notes)
 
@@ -58,7 +53,7 @@ def insert_new(snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snap
         reach = distinct.agg(F.collect_set(snapshot.table.part), F.min(keys[0]), F.max(keys[0]))
         parts, lowest, highest = reach.first()
         nearby = snapshot.read(parts).where(F.col(keys[0]).between(lowest, highest))
-        return snapshot.commit(with_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys, "anti"))
+        return snapshot.commit(without_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys))
 
 
 def plus_stored(snapshot: Snapshot, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,10 +1,10 @@
 """Reading and writing Parquet that lies in many folders."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stocktide.session import settings
 from stocktide.sources.folders import Folder
@@ -22,12 +22,15 @@ NO_SIDE_FILES = {
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    return rows.selectExpr(*(_cast(f"`{field.name}`", field) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).selectExpr(*(_cast("NULL", field) for field in schema)).limit(0)
+
+
+def _cast(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def cluster_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -52,11 +55,16 @@ def read_folders(
     if not folders:
         return no_rows(spark, schema)
     reader = spark.read.schema(schema)
-    discovery = "spark.sql.sources.parallelPartitionDiscovery"
-    listing = {f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism)}
     if base is not None:
         reader = reader.option("basePath", base.path)
-        # One listing job for all the nested folders, instead of one job for each outer folder.
-        listing[f"{discovery}.threshold"] = "1"
-    with settings(spark, listing):
+    with coarse_listing(spark, nested_folders=0 if base is None else len(folders)):
         return reader.parquet(*(folder.path for folder in folders))
+
+
+def coarse_listing(spark: SparkSession, nested_folders: int = 0) -> AbstractContextManager:
+    """List files in a task per core or per outer folder; Spark's default is a task for every inner one."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    values = {f"{discovery}.parallelism": str(max(spark.sparkContext.defaultParallelism, nested_folders))}
+    if nested_folders:
+        values[f"{discovery}.threshold"] = "1"
+    return settings(spark, values)

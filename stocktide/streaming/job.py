@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stocktide.sources import merge
 from stocktide.sources.folders import Folder, Location
+from stocktide.sources.parquet import coarse_listing
 from stocktide.sources.table import Snapshot, Table
 
 
@@ -36,14 +37,14 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the job and wait for it. If one of its queries fails, the others are stopped."""
-        queries = self.start(stream, every)
-        try:
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
+        with coarse_listing(self.spark):
+            running = queries = self.start(stream, every)
+            try:
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 class MergingJob(StreamJob):
