@@ -42,12 +42,10 @@ LEDGER = schema_of(
     unit_value=PRICE,
 )
 
-# In the order of the lake on disk: the columns in the files, then the two folder levels.
-LAKE = schema_of(
-    **{field.name: field.dataType for field in LEDGER if field.name not in LAKE_FOLDERS},
-    stock_date=DateType(),
-    warehouse_id=StringType(),
-)
+LAKE = schema_of(**{field.name: field.dataType for field in LEDGER} | {"stock_date": DateType()})
+
+# As the lake lies on disk: the columns in the files, then the two folder levels.
+LAKE_AS_STORED = StructType(sorted(LAKE, key=lambda field: field.name in LAKE_FOLDERS))
 
 CHANGES = StructType(
     [*schema_of(change_id=LongType(), changed_at=TimestampNTZType(), op=StringType()), *LEDGER]

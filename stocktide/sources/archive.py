@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.schemas import LAKE, LEDGER
+from stocktide.schemas import LAKE
 from stocktide.sources.folders import Folder, Location, OwnFolder
 from stocktide.sources.parquet import cluster_by, read_folders, write_folders
 
@@ -17,7 +17,7 @@ class Archive:
 
     def read(self) -> DataFrame:
         months = [self.folder / name for name in self.folder.names() if name.startswith("month=")]
-        return read_folders(self.spark, LAKE, months).select(*LEDGER.names)
+        return read_folders(self.spark, LAKE, months)
 
     def stage(self, rows: DataFrame) -> Archive:
         """Write lake rows where the archive's readers do not see them yet, and return that place."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentChange, UnfinishedLoad
-from stocktide.schemas import LAKE, LAKE_FOLDERS, LEDGER
+from stocktide.schemas import LAKE, LAKE_AS_STORED, LAKE_FOLDERS
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Folder, Location, OwnFolder, unique_name
 from stocktide.sources.parquet import cluster_by, coarse_listing, conform, read_folders, write_folders
@@ -44,11 +44,11 @@ class DateFolders:
 
     def scan(self, days: Days = None) -> DataFrame:
         """The rows with their columns as stored. Folders of other dates are not touched."""
-        return read_folders(self.spark, LAKE, self._date_folders(days), base=self.folder)
+        return read_folders(self.spark, LAKE_AS_STORED, self._date_folders(days), base=self.folder)
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows with their columns in the ledger's order."""
-        return self.scan(days).select(*LEDGER.names)
+        return self.scan(days).select(*LAKE.names)
 
     def file_count(self, days: Days = None) -> int:
         return sum(folder.extent()[0] for folder in self._date_folders(days))
@@ -98,7 +98,7 @@ class Lake(DateFolders):
 
     def stream(self, **options: str) -> DataFrame:
         """The rows of each file, once, as it lands, however long ago it was staged."""
-        reader = self.spark.readStream.schema(LAKE).option("maxFileAge", "36500d").options(**options)
+        reader = self.spark.readStream.schema(LAKE_AS_STORED).option("maxFileAge", "36500d").options(**options)
         with coarse_listing(self.spark, len(self.dates())):
             return reader.parquet(self.folder.path)
 
