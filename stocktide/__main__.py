@@ -1,4 +1,4 @@
-from stocktide.cli import main
+from stocktide.cli.main import main
 
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -4,9 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_blank(column: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """Whether a name is null, empty or only spaces."""
-    return F.coalesce(F.trim(column), F.lit("")) == ""
+    # "!" is the character after the space. Unlike trimming, this lets a scan skip files without blanks.
+    sorts_first = F.isnull(column) | (F.col(column) < "!")
+    return sorts_first & (F.coalesce(F.trim(column), F.lit("")) == "")
 
 
 def composed(column: str) -> Column:
@@ -17,4 +19,5 @@ def composed(column: str) -> Column:
 
 def folded(column: str) -> Column:
     """One spelling for names that differ only in case, spaces or Unicode form. Accents still matter."""
-    return F.regexp_replace(F.trim(F.lower(composed(column))), " {2,}", " ")
+    plain = F.trim(F.lower(composed(column)))
+    return F.when(F.col(column).contains("  "), F.regexp_replace(plain, " +", " ")).otherwise(plain)

@@ -10,6 +10,7 @@ from stocktide.operators.changes import FORGET, deciding_changes
 from stocktide.operators.lines import FIELDS, LOADED, parse_lines
 from stocktide.operators.quality import with_broken_rules
 from stocktide.scratch import materialize
+from stocktide.session import settings
 from stocktide.sources import merge
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Location, unique_name
@@ -65,6 +66,8 @@ def load_lines(lines: DataFrame, ledger: Table) -> LineLoad:
         refused = parsed.where(~is_loaded).select(*lines.columns, F.col("status").alias("reason"))
         rejected = audit.keep("rejected_lines", name, refused)
         origins = audit.keep("loaded_lines", name, parsed.where(is_loaded).select("id", "file_name", "line_id"))
+        if (found := origins.count() + rejected.count()) != (expected := lines.count()):
+            raise TotalsMismatch(f"{found} of {expected} lines are accounted for; is a file still being written?")
         return LineLoad(snapshot.commit(parsed.where(is_loaded)).last_written(), origins, rejected)
 
 
@@ -81,7 +84,9 @@ def validate(ledger: DataFrame, sites: DataFrame, price_list: DataFrame, output:
     """Write the ledger in one pass to `verdict=sound` and `verdict=quarantined` below a new folder."""
     verdict = F.when(F.size("reasons") == 0, "sound").otherwise("quarantined")
     checked = with_broken_rules(ledger, sites, price_list).withColumn("verdict", verdict)
-    checked.write.partitionBy("verdict").parquet(str(output))
+    # With both files open at once, a task need not sort its rows by verdict.
+    with settings(ledger.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        checked.write.partitionBy("verdict").parquet(str(output))
     written = ledger.sparkSession.read.schema(checked.schema).parquet(str(output))
     if (found := written.count()) != (expected := ledger.count()):
         raise TotalsMismatch(f"{expected} rows were checked but {found} written; is a site or item listed twice?")

@@ -11,14 +11,18 @@ from stocktide.jobs.upload import require_equal_totals
 from stocktide.operators.totals import folder_totals
 from stocktide.period import Period
 from stocktide.sources.archive import Archive
-from stocktide.sources.folders import unique_name
+from stocktide.sources.folders import Extent, unique_name
 from stocktide.sources.lake import Lake
 
 LAKE_VIEW = "lake"
+COMPACTED = "compacted_dates"
 
 
 @dataclass(frozen=True)
 class Compaction:
+    """How many dates were rewritten, and what those held before and after."""
+
+    dates: int
     rows_before: int
     files_before: int
     rows_after: int
@@ -28,17 +32,33 @@ class Compaction:
 def compact(lake: Lake, period: Period | None = None) -> Compaction:
     """Rewrite a period, or the whole lake, into few files per folder with fully equal rows kept once.
 
-    Rows that share an id but differ all stay, since the lake cannot tell which is newer.
+    Rows that share an id but differ all stay, since the lake cannot tell which is newer. Dates that are
+    as an earlier compaction left them are skipped, so a regular run costs only what has landed since.
     """
-    name = unique_name("compaction")
-    with lake.audit.run(name) as facts, lake.load(name, replacing=period) as load:
-        rows = lake.read(period)
+    lake.recover()
+    name, due = unique_name("compaction"), _not_compact(lake, period)
+    with lake.audit.run(name) as facts, lake.load(name, replacing=due) as load:
+        rows = lake.read(due)
         load.write(rows.distinct())
-        compaction = Compaction(rows.count(), lake.file_count(period), load.read().count(), load.file_count())
+        left = load.extents()
+        load.audit.note(COMPACTED, name, {str(day): extent for day, extent in left.items()})
+        compaction = Compaction(
+            dates=len(due),
+            rows_before=rows.count(),
+            files_before=sum(extent.files for extent in due.values()),
+            rows_after=load.read().count(),
+            files_after=sum(extent.files for extent in left.values()),
+        )
         facts.update(asdict(compaction))
     return compaction
 
 
+def _not_compact(lake: Lake, period: Period | None) -> dict[date, Extent]:
+    notes = lake.audit.notes(COMPACTED).values()
+    compacted = {(day, Extent(*extent)) for note in notes for day, extent in note.items()}
+    return {day: extent for day, extent in lake.extents(period).items() if (str(day), extent) not in compacted}
+
+
 def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
     """Move the dates before `cutoff` from the lake to the archive, and return them.
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import stock_day
-from stocktide.operators.central import fits_central, misfits, newest_rows, records_per_date
+from stocktide.functions.ranges import fits, misfits
+from stocktide.operators.central import newest_rows, records_per_date
 from stocktide.operators.consolidation import summarize
 from stocktide.period import Period
 from stocktide.schemas import CENTRAL, SUMMARY_KEY
@@ -23,6 +24,8 @@ REJECTED = "rejected_summaries"
 
 @dataclass(frozen=True)
 class Publication:
+    """What a run read from the lake, and how many summary rows it published and quarantined."""
+
     name: str
     lake_schema: str
     lake_rows: int
@@ -46,27 +49,23 @@ def publish_rows(
     """Like `publish`, for lake rows from anywhere."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    name, fits = unique_name("publish"), fits_central()
+    name, is_accepted = unique_name("publish"), fits(CENTRAL)
     wanted = rows if period is None else rows.where(period.covers())
     with audit.run(name) as facts, cached(summarize(wanted)) as summary:
-        *counts, first, last = summary.agg(
-            F.zeroifnull(F.sum("total_rec")),
-            F.count_if(fits),
-            F.count_if(~fits),
-            F.min("stock_date"),
-            F.max("stock_date"),
+        counts = summary.agg(
+            F.zeroifnull(F.sum("total_rec")).alias("lake_rows"),
+            F.count_if(is_accepted).alias("published"),
+            F.count_if(~is_accepted).alias("rejected"),
         ).first()
-        audit.keep(REJECTED, name, summary.where(~fits).withColumn("misfits", misfits()))
-        accepted = summary.where(fits)
-        unnumbered = accepted.withColumn("id", F.lit(None))
+        publication = Publication(name, rows.schema.simpleString(), **counts.asDict())
+        audit.keep(REJECTED, name, summary.where(~is_accepted).withColumn("misfits", misfits(CENTRAL)))
+        accepted = summary.where(is_accepted).withColumn("id", F.lit(None))
         if mode == "append":
-            central.append(conform(unnumbered, CENTRAL))
+            central.append(conform(accepted, CENTRAL))
         elif mode == "replace":
-            central.replace(period, conform(unnumbered, CENTRAL))
-        elif first is not None:
-            ids = central.read(Period(first, last)).groupBy(stock_day(), "item_name").agg(F.max("id").alias("id"))
-            central.upsert(conform(accepted.join(ids, list(SUMMARY_KEY), "left"), CENTRAL))
-        publication = Publication(name, rows.schema.simpleString(), *counts)
+            central.replace(period, conform(accepted, CENTRAL))
+        elif publication.published:
+            central.upsert(conform(_under_stored_ids(accepted, central), CENTRAL))
         facts.update(asdict(publication))
     return publication
 
@@ -81,3 +80,10 @@ def deduplicate(central: CentralTable, period: Period | None = None) -> DataFram
     newest = materialize(newest_rows(central.read(period)))
     central.replace(period, newest.select(*CENTRAL.names))
     return newest
+
+
+def _under_stored_ids(summary: DataFrame, central: CentralTable) -> DataFrame:
+    """Give each summary row the id of the newest central row with its date and item, if there is one."""
+    span = Period(*summary.agg(F.min("stock_date"), F.max("stock_date")).first())
+    ids = central.read(span).groupBy(stock_day(), "item_name").agg(F.max("id").alias("id"))
+    return summary.drop("id").join(ids, list(SUMMARY_KEY), "left")

@@ -99,7 +99,7 @@ class LiveSummary(ChangeFollower):
 
     def start(self) -> None:
         if not self.table.exists():
-            self.table.snapshot().commit(summarize(self.opening))
+            self.table.append(summarize(self.opening))
 
     def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
         increments = summarize(posted, F.col("weight")).withColumn("rows_gained", F.col("total_rec"))

@@ -79,6 +79,10 @@ class IssuesForecast:
     def errors(self, ledger: DataFrame, period: Period) -> dict[str, float | None]:
         """The total absolute error of forecast and baseline, over the period's days that were reported."""
         actual = standing_reports(ledger.where(period.covers()))
-        errors = (F.sum(F.abs(F.col(name) - F.col("issues"))).alias(f"{name}_error") for name in ("forecast", "baseline"))
         compared = self.predict(period).join(actual, [*HOLDING, "stock_date"])
-        return compared.agg(F.count("*").alias("days_compared"), *errors).first().asDict()
+        errors = compared.agg(
+            F.count("*").alias("days_compared"),
+            F.sum(F.abs(F.col("forecast") - F.col("issues"))).alias("forecast_error"),
+            F.sum(F.abs(F.col("baseline") - F.col("issues"))).alias("baseline_error"),
+        )
+        return errors.first().asDict()

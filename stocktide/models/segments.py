@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -48,7 +49,10 @@ class DemandSegments:
         if profiles.isEmpty():
             return cls([[1 / len(SHARES)] * len(SHARES)])
         points = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-6).fit(points) for seed in range(starts)]
+        # The row solver also copes with fewer different profiles than segments.
+        attempts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-6, solver="row") for seed in range(starts)]
+        with ThreadPoolExecutor(starts) as pool:
+            fits = list(pool.map(lambda attempt: attempt.fit(points), attempts))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         return cls(sorted(centre.tolist() for centre in best.clusterCenters()))
 

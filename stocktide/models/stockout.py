@@ -1,12 +1,12 @@
 """The chance that a stocked holding runs out within a week, by logistic regression.
 
-Every past day is an example: what was known that evening, and whether the next week saw a stockout.
+Every past week is an example: what was known at its end, and whether the next week saw a stockout.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import dated_up_to
 from stocktide.functions.stock import at_least_zero, closing_stock
-from stocktide.operators.reports import holding_by_day, standing_reports
+from stocktide.operators.reports import standing_reports, whole_holding
 from stocktide.period import Period
 from stocktide.schemas import HOLDING
 from stocktide.sources.folders import Location
@@ -28,33 +28,56 @@ SIGNALS = ("cover", "usual_cover", "cover_at_delivery", "share_out")
 UNKNOWN_MARGIN = 3.0
 
 
-def daily_signals(ledger: DataFrame, last_day: date) -> DataFrame:
-    """For each report up to `last_day` that closed with stock: the signals known by then, and `ran_out`.
+def weekly_totals(ledger: DataFrame, last_day: date) -> DataFrame:
+    """Each holding's reports summed per week. Weeks end on `last_day`'s weekday; later rows are not read."""
+    week_end = F.date_add("stock_date", F.datediff(F.lit(last_day), "stock_date") % HORIZON)
+    received = at_least_zero("receipts").cast("double")
+    return (
+        standing_reports(ledger.where(dated_up_to(last_day)))
+        # One shuffle by holding serves both these sums and the windows over them.
+        .repartition(*HOLDING)
+        .withColumn("week_end", week_end)
+        .groupBy(*HOLDING, "week_end")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(closing_stock() <= 0).alias("days_out"),
+            F.sum(at_least_zero("issues")).alias("issued"),
+            F.sum(at_least_zero(closing_stock())).alias("stock_days"),
+            F.sum(received).alias("received"),
+            F.sum(received * at_least_zero("opening_stock")).alias("received_times_stock"),
+            F.max(F.when(F.col("stock_date") == F.col("week_end"), closing_stock())).alias("closing_stock"),
+        )
+    )
+
+
+def weekly_signals(ledger: DataFrame, last_day: date) -> DataFrame:
+    """For each holding and `week_end` at which it had stock: the signals known by then, and `ran_out`.
 
-    Stock is measured in days of the holding's mean issues, on a log scale. Rows dated later than
-    `last_day` are not read at all.
+    Stock is measured in days of the holding's mean issues, on a log scale. `ran_out` is null if the
+    following week has no report, as for the week that ends on `last_day`.
     """
-    so_far = holding_by_day().rowsBetween(Window.unboundedPreceding, 0)
-    received = at_least_zero("receipts").cast("double")
-    history = standing_reports(ledger.where(dated_up_to(last_day))).select(
+    by_week = whole_holding().orderBy(F.unix_date("week_end"))
+
+    def so_far(total: str) -> Column:
+        return F.sum(total).over(by_week.rowsBetween(Window.unboundedPreceding, 0))
+
+    history = weekly_totals(ledger, last_day).select(
         *HOLDING,
-        "stock_date",
-        closing_stock().alias("closing_stock"),
-        F.count("*").over(so_far).alias("days"),
-        (F.avg(at_least_zero("issues")).over(so_far) + 0.1).alias("rate"),
-        F.avg(at_least_zero(closing_stock())).over(so_far).alias("usual_stock"),
-        F.try_divide(
-            F.sum(received * at_least_zero("opening_stock")).over(so_far), F.sum(received).over(so_far)
-        ).alias("stock_at_delivery"),
-        F.sqrt(F.avg((closing_stock() <= 0).cast("int")).over(so_far)).alias("share_out"),
-        (F.min(closing_stock()).over(holding_by_day().rangeBetween(1, HORIZON)) <= 0).alias("ran_out"),
+        "week_end",
+        "closing_stock",
+        so_far("days").alias("days_known"),
+        (so_far("issued") / so_far("days") + 0.1).alias("rate"),
+        (so_far("stock_days") / so_far("days")).alias("usual_stock"),
+        F.try_divide(so_far("received_times_stock"), so_far("received")).alias("stock_at_delivery"),
+        F.sqrt(so_far("days_out") / so_far("days")).alias("share_out"),
+        (F.sum("days_out").over(by_week.rangeBetween(1, HORIZON)) > 0).alias("ran_out"),
     )
     rate = F.col("rate")
     return history.where(F.col("closing_stock") > 0).select(
         *HOLDING,
-        "stock_date",
+        "week_end",
         "closing_stock",
-        "days",
+        "days_known",
         F.log1p(F.col("closing_stock") / rate).alias("cover"),
         F.log1p(F.col("usual_stock") / rate).alias("usual_cover"),
         F.log1p(F.coalesce(F.col("stock_at_delivery") / rate, F.lit(UNKNOWN_MARGIN))).alias("cover_at_delivery"),
@@ -83,15 +106,14 @@ class StockoutModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, signals: DataFrame, last_day: date) -> StockoutModel:
-        """Learn from the days whose following week ends by `last_day`.
+    def fit(cls, signals: DataFrame) -> StockoutModel:
+        """Learn from the weeks whose outcome is known.
 
         Examples with nearly equal signals are counted together. The optimizer's many passes then run
         over a weighted table that stops growing with the ledger.
         """
-        is_example = (F.col("stock_date") <= last_day - timedelta(HORIZON)) & (F.col("days") >= MIN_DAYS)
         cells = (
-            signals.where(is_example & F.isnotnull("ran_out"))
+            signals.where((F.col("days_known") >= MIN_DAYS) & F.isnotnull("ran_out"))
             .groupBy(*((F.rint(F.col(name) * 10) / 10).alias(name) for name in SIGNALS), "ran_out")
             .agg(F.count("*").cast("double").alias("weight"))
         )
@@ -115,7 +137,7 @@ class StockoutModel:
 
     def score(self, signals: DataFrame, day: date) -> DataFrame:
         """The `risk` of each holding that closed `day` with stock."""
-        stocked = signals.where(F.col("stock_date") == day).select(*HOLDING, "closing_stock", _features())
+        stocked = signals.where(F.col("week_end") == day).select(*HOLDING, "closing_stock", _features())
         risk = vector_to_array(F.col("probability"))[1]
         return self.regression.transform(stocked).select(*HOLDING, "closing_stock", risk.alias("risk"))
 

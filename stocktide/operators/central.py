@@ -1,54 +1,22 @@
 """What the central table can hold, and what it does hold."""
 
-from decimal import Decimal
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, StringType
 
 from stocktide.functions.dates import stock_day
 from stocktide.functions.groups import any_differ, of_highest_id
-from stocktide.schemas import CENTRAL, MONEY, NAME_LENGTH, SUMMARY_FIGURES, SUMMARY_KEY
-
-
-def _range_checks() -> list[tuple[str, Column, Column]]:
-    """For each column that the central schema narrows: its name, its amount and whether that fits."""
-    checks = []
-    for field in CENTRAL:
-        value, kind = F.col(field.name), field.dataType
-        if isinstance(kind, StringType):
-            checks.append((field.name, F.length(value), F.length(value) <= NAME_LENGTH))
-        elif isinstance(kind, IntegerType):
-            checks.append((field.name, value, value.between(-(2**31), 2**31 - 1)))
-        elif isinstance(kind, DecimalType):
-            checks.append((field.name, value, F.abs(value) < Decimal(10 ** (kind.precision - kind.scale))))
-    return [(name, amount, fits.eqNullSafe(True)) for name, amount, fits in checks]
-
-
-def fits_central() -> Column:
-    """Whether a summary row can be published without wrapping, rounding or being cut short."""
-    return reduce(and_, (fits for _, _, fits in _range_checks()))
-
-
-def misfits() -> Column:
-    """A summary row's columns that do not fit, as an array of `column_name` and `amount`."""
-    entries = (
-        F.when(~fits, F.struct(F.lit(name).alias("column_name"), amount.cast(MONEY).alias("amount")))
-        for name, amount, fits in _range_checks()
-    )
-    return F.array_compact(F.array(*entries))
+from stocktide.functions.ranges import fits, misfits
+from stocktide.schemas import CENTRAL, MONEY, SUMMARY, SUMMARY_FIGURES, SUMMARY_KEY
 
 
 def range_violations(summary: DataFrame) -> DataFrame:
     """One row for each summary figure, or name, that the central table cannot hold."""
-    return summary.where(~fits_central()).select(*SUMMARY_KEY, F.inline(misfits()))
+    return summary.where(~fits(CENTRAL)).select(*SUMMARY_KEY, F.inline(misfits(CENTRAL)))
 
 
 def records_per_date(central: DataFrame, *summed: str) -> DataFrame:
     """How many rows the central table holds for each date, with the sums of any `summed` columns."""
-    sums = (F.sum(F.col(name).cast(MONEY if name == "closing_value" else "long")).alias(name) for name in summed)
+    sums = (F.sum(F.col(name).cast(SUMMARY[name].dataType)).alias(name) for name in summed)
     return central.groupBy(stock_day()).agg(F.count("*").alias("records"), *sums)
 
 

@@ -80,16 +80,15 @@ def close_months(reports: DataFrame) -> DataFrame:
     Movements add up over days but stock does not: it is taken from each warehouse's first and last
     report of the month. `reports` are standing reports.
     """
-    figures = {
-        "opening_stock": F.min_by("opening_stock", "stock_date"),
-        "receipts": F.sum("receipts"),
-        "issues": F.sum("issues"),
-        "closing_stock": F.max_by(closing_stock(), "stock_date"),
-        "closing_value": F.max_by(closing_value(), "stock_date"),
-    }
-    return (
-        reports.groupBy(month_start(), *HOLDING)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .groupBy("month_start", "item_name")
-        .agg(F.count("*").alias("warehouses"), *(F.sum(name).alias(name) for name in figures))
+    holdings = reports.groupBy(month_start(), *HOLDING).agg(
+        F.min_by("opening_stock", "stock_date").alias("opening_stock"),
+        F.sum("receipts").alias("receipts"),
+        F.sum("issues").alias("issues"),
+        F.max_by(closing_stock(), "stock_date").alias("closing_stock"),
+        F.max_by("unit_value", "stock_date").alias("unit_value"),
+    )
+    return holdings.groupBy("month_start", "item_name").agg(
+        F.count("*").alias("warehouses"),
+        *(F.sum(name).alias(name) for name in (*QUANTITIES, "closing_stock")),
+        F.sum(value_of(F.col("closing_stock"))).alias("closing_value"),
     )

@@ -1,16 +1,22 @@
 """Chains of successors and of suppliers, of any depth and with rings.
 
-Both are followed by doubling: each pass joins the paths found so far to themselves, so a chain of
-length n takes about log2(n) passes. Every pass is stored, which keeps the lineage short.
+Both are followed by pointer jumping: each pass joins the walks found so far to themselves, so their
+reach multiplies and a chain of a million links takes ten passes. Every pass is stored, which keeps
+the lineage short.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.stock import closing_stock, closing_value
 from stocktide.operators.joins import look_up
 from stocktide.scratch import materialize
 
+# How many walks of one pass are laid end to end in the next.
+LEGS_PER_PASS = 4
+
 
 def listed_links(rows: DataFrame, key: str, pointer: str) -> DataFrame:
     """`node` and `target` for each row whose pointer names a row. Any other pointer ends a walk."""
@@ -21,44 +27,40 @@ def listed_links(rows: DataFrame, key: str, pointer: str) -> DataFrame:
 def chain_ends(links: DataFrame) -> DataFrame:
     """For each `node` with a link: whether its walk has `ended`, and if so at which `target` and `hops`.
 
-    A walk of n hops passes nodes at every shorter distance from its end. So once a pass finishes no
-    further walk, those still open must run into a ring.
+    A chain has a node at every distance from its end. So once no walk ends one hop short of the
+    reach, no chain is that long, and the walks that are still going have run into a ring.
     """
-    walks = links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
-    was_open = None
-    while True:
-        onward = walks.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
-        advanced = (
-            walks.where(~F.col("ended"))
-            .join(onward, "target", "left")
-            .select(
-                "node",
-                F.coalesce("next.target", "target").alias("target"),
-                (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
-                F.coalesce("next.ended", F.lit(True)).alias("ended"),
-            )
-        )
-        walks = materialize(advanced.unionByName(walks.where("ended")))
-        still_open = walks.where(~F.col("ended")).count()
-        if still_open in (0, was_open):
-            return walks
-        was_open = still_open
+    hops = F.col("hops")
+    passes = _longer_walks(links.withColumn("hops", F.lit(1).cast("long")), "hops", hops + F.col("next.hops"))
+    walks, reach = next(passes)
+    while not walks.where(hops == reach - 1).isEmpty():
+        walks, reach = next(passes)
+    return walks.withColumn("ended", hops < reach)
 
 
 def reachable(links: DataFrame) -> DataFrame:
     """Each `node` with every other `target` that following the links leads to, once."""
-    paths = materialize(links.where(F.col("node") != F.col("target")).withColumn("hops", F.lit(1).cast("long")))
-    longest = 1
-    while not (farthest := paths.where(F.col("hops") == longest)).isEmpty():
-        beyond = (
-            farthest.select("node", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("node", "via"), "via")
-            .where(F.col("node") != F.col("target"))
-            .select("node", "target", (F.col("hops") + longest).alias("hops"))
-        )
-        paths = materialize(paths.unionByName(beyond).groupBy("node", "target").agg(F.min("hops").alias("hops")))
-        longest *= 2
-    return paths.select("node", "target")
+    passes = _longer_walks(links.withColumn("seen", F.array("target")), "seen", F.array_union("seen", "next.seen"))
+    walks, reach = next(passes)
+    while not walks.where(F.size("seen") == reach).isEmpty():
+        walks, reach = next(passes)
+    return walks.select("node", F.explode("seen").alias("target")).where(F.col("node") != F.col("target"))
+
+
+def _longer_walks(walks: DataFrame, note: str, combined: Column) -> Iterator[tuple[DataFrame, int]]:
+    """Pass after pass: each node's walk, cut off after `reach` hops, and that reach.
+
+    A walk carries the column `note`. `combined` gives its value once the walk `next` is appended.
+    """
+    reach = 1
+    while True:
+        onward = walks.select(F.col("node").alias("target"), F.struct("target", note).alias("next"))
+        for _ in range(LEGS_PER_PASS - 1):
+            walks = walks.join(onward, "target", "left").select(
+                "node", F.coalesce("next.target", "target").alias("target"), F.coalesce(combined, note).alias(note)
+            )
+        walks, reach = materialize(walks), reach * LEGS_PER_PASS
+        yield walks, reach
 
 
 def roll_up_successors(price_list: DataFrame, reports: DataFrame) -> DataFrame:

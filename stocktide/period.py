@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -28,12 +29,23 @@ class Period:
 
     @classmethod
     def ending(cls, last: date, days: int = 1) -> Period:
+        """So many days, up to and including `last`."""
         return cls(last - timedelta(days - 1), last)
 
     @classmethod
     def after(cls, day: date, days: int) -> Period:
+        """So many days, from the one after `day`."""
         return cls(day + timedelta(1), day + timedelta(days))
 
+    @classmethod
+    def covering(cls, days: Iterable[date]) -> list[Period]:
+        """The fewest periods that hold exactly these days, in order."""
+        periods: list[Period] = []
+        for day in sorted(set(days)):
+            goes_on = periods and periods[-1].day_after == day
+            periods.append(cls(periods.pop().first if goes_on else day, day))
+        return periods
+
     @property
     def day_after(self) -> date:
         return self.last + timedelta(1)

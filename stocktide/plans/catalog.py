@@ -1,10 +1,13 @@
 """The named queries, for looking one up by its name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.period import Period
 from stocktide.plans import (
     consolidation,
     estimates,
@@ -29,10 +32,31 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def purpose_of(name: str) -> str:
-    return inspect.getdoc(QUERIES[name]).splitlines()[0]
+def run(name: str, spark: SparkSession, data_dir: str, parameters: Mapping[str, Any]) -> DataFrame:
+    """Run a query with some of its parameters given as text or numbers, as they come from a command line."""
+    defaults = defaults_of(name)
+    if unknown := parameters.keys() - defaults.keys():
+        raise ValueError(f"{name} takes {list(defaults)}, not {sorted(unknown)}")
+    return QUERIES[name](spark, data_dir, **{key: _like(defaults[key], value) for key, value in parameters.items()})
+
+
+def defaults_of(name: str) -> dict[str, Any]:
+    """The query's optional parameters."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def describe(name: str) -> str:
+    """The query's name, purpose and parameters in one line."""
+    purpose = inspect.getdoc(QUERIES[name]).splitlines()[0]
+    return " ".join([f"{name}:", purpose, *(f"[{key}={value}]" for key, value in defaults_of(name).items())])
 
 
 def sql_of(name: str) -> str | None:
     """The query's result in DuckDB SQL, if it can be stated exactly."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)
+
+
+def _like(default: Any, value: Any) -> Any:
+    parsers = {Period: Period.parse, date: date.fromisoformat}
+    return parsers.get(type(default), type(default))(value)

@@ -45,10 +45,11 @@ def stockout_risk(spark: SparkSession, data_dir: str, last_day: date = LAST_LEAR
     The model is saved, together with its quality on that week.
     """
     ledger, folder = ledger_rows(spark, data_dir), scratch_folder(spark, "stockout")
-    signals = materialize(stockout.daily_signals(ledger, last_day))
-    model = stockout.StockoutModel.fit(signals, last_day)
+    signals = materialize(stockout.weekly_signals(ledger, last_day))
+    model = stockout.StockoutModel.fit(signals)
     model.save(folder / "model")
-    scored = materialize(model.score(signals, last_day).join(stockout.outcomes(ledger, last_day), list(HOLDING), "left"))
+    outcomes = stockout.outcomes(ledger, last_day)
+    scored = materialize(model.score(signals, last_day).join(outcomes, list(HOLDING), "left"))
     folder.write_json(QUALITY_FILE, stockout.quality(scored))
     return scored
 

@@ -53,7 +53,7 @@ FROM judged j LEFT JOIN typed t ON t.line_id = j.line_id AND status = 'loaded'
 def ledger_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into a central copy of the ledger, and read that copy back."""
     ledger = ledger_table(spark, scratch_folder(spark, "ledger"))
-    ledger.snapshot().commit(ledger_rows(spark, data_dir))
+    ledger.append(ledger_rows(spark, data_dir))
     apply_changes(ledger, read_export(spark, data_dir, "stock_changes"))
     return ledger.read().withColumn("stock_date", as_utc_instant("stock_date"))
 

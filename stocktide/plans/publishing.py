@@ -1,9 +1,12 @@
 """From the lake into the central table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import stock_day
+from stocktide.jobs.catch_up import catch_up
 from stocktide.jobs.nightly import run_nightly
 from stocktide.jobs.publish import deduplicate, publish, publish_rows
 from stocktide.operators.central import copies_per_key, range_violations, records_per_date
@@ -133,3 +136,22 @@ SELECT stock_date, count(*) AS records, sum(total_rec)::bigint AS total_rec,
 FROM (SELECT * EXCLUDE (id) FROM {sql.CENTRAL} UNION ALL FROM {sql.publishable_summary_of(sql.UPLOADED)})
 GROUP BY stock_date
 """
+
+
+def global_stock_catch_up(spark: SparkSession, data_dir: str, open_from: date = PERIOD.first) -> DataFrame:
+    """Upload all new rows, publish anew just the open dates that they touch, and read the table back."""
+    central = inputs.restored_central(spark, data_dir)
+    catch_up(inputs.ledger_source(spark, data_dir), inputs.restored_lake(spark, data_dir), central, open_from)
+    return central.read().select(stock_day(), "item_name", *SUMMARY_FIGURES)
+
+
+GLOBAL_STOCK_CATCH_UP_SQL = f"""
+WITH added AS (
+    SELECT {sql.LAKE_COLUMNS}
+    FROM item_stock LEFT JOIN (SELECT warehouse_id, max(id) AS mark FROM stock_lake GROUP BY 1) USING (warehouse_id)
+    WHERE {sql.HAS_WAREHOUSE} AND (mark IS NULL OR id > mark) AND stock_date >= DATE '2021-06-01'
+)
+SELECT * EXCLUDE (id) FROM {sql.CENTRAL} ANTI JOIN added USING (stock_date)
+UNION ALL
+SELECT * FROM {sql.publishable_summary_of("(FROM stock_lake UNION ALL FROM added)")} SEMI JOIN added USING (stock_date)
+"""

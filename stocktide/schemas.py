@@ -98,3 +98,8 @@ VISITS = schema_of(
     duration=IntegerType(),
     page_path=StringType(),
 )
+
+# The published visit statistics. An hour is given by its start on the UTC clock.
+VISIT_STATS = schema_of(
+    id=LongType(), interval_timestamp=TimestampNTZType(), last_action=StringType(), duration=IntegerType()
+)

@@ -6,10 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktide.session import settings
 from stocktide.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Lets Spark merge small partitions and split hot ones in the last stage of a cached result too.
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder below the one that the cluster shares."""
@@ -39,7 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in a block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    with settings(rows.sparkSession, ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -16,8 +16,7 @@ class Archive:
         self.folder = Folder(spark, path)
 
     def read(self) -> DataFrame:
-        months = [self.folder / name for name in self.folder.names() if name.startswith("month=")]
-        return read_folders(self.spark, LAKE, months)
+        return read_folders(self.spark, LAKE, self.folder.children("month="))
 
     def stage(self, rows: DataFrame) -> Archive:
         """Write lake rows where the archive's readers do not see them yet, and return that place."""

@@ -1,5 +1,6 @@
 """What jobs set aside and what they report."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -9,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.errors import first_line
 from stocktide.sources.folders import Folder, Location
 
+log = logging.getLogger(__name__)
+
 RUNS = "runs"
 
+Facts = dict[str, Any]
+
 
 class AuditTrail:
-    """Rows lie in `<kind>/run=<name>/` as Parquet; the outcome of each run lies in `runs/<name>.json`."""
+    """A run's rows lie in `<kind>/run=<name>/` as Parquet, and its small facts in `<kind>/<name>.json`."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
@@ -33,19 +38,28 @@ class AuditTrail:
         folder = self.folder / kind if run is None else self.folder / kind / f"run={run}"
         return self.spark.read.parquet(folder.path)
 
+    def note(self, kind: str, run: str, facts: Facts) -> None:
+        (self.folder / kind).write_json(f"{run}.json", facts)
+
+    def notes(self, kind: str, prefix: str = "") -> dict[str, Facts]:
+        """The facts that were noted, by run, for the runs whose name starts with `prefix`."""
+        folder = self.folder / kind
+        names = (name for name in folder.json_names() if name.startswith(prefix))
+        return {name.removesuffix(".json"): folder.read_json(name) for name in names}
+
     @contextmanager
-    def run(self, name: str) -> Iterator[dict[str, Any]]:
+    def run(self, name: str) -> Iterator[Facts]:
         """Record the block's `status`, with any facts it adds. An error is recorded and raised again."""
-        facts: dict[str, Any] = {"status": "succeeded"}
+        facts: Facts = {"status": "succeeded"}
         try:
             yield facts
         except BaseException as error:
             facts.update(status="failed", error=first_line(error))
             raise
         finally:
-            (self.folder / RUNS).write_json(f"{name}.json", facts)
+            self.note(RUNS, name, facts)
+            log.info("run %s: %s", name, facts)
 
-    def runs(self) -> dict[str, dict[str, Any]]:
-        """The facts of every run, by its name."""
-        folder = self.folder / RUNS
-        return {name.removesuffix(".json"): folder.read_json(name) for name in folder.json_names()}
+    def runs(self) -> dict[str, Facts]:
+        """The outcome of every run, by its name."""
+        return self.notes(RUNS)

@@ -45,7 +45,7 @@ class ParquetCentralTable(CentralTable):
         return snapshot.read(snapshot.days_in(period))
 
     def append(self, rows: DataFrame) -> None:
-        self.table.snapshot().commit(rows)
+        self.table.append(rows)
 
     def replace(self, period: Period | None, rows: DataFrame) -> None:
         snapshot = self.table.snapshot()

@@ -6,7 +6,7 @@ import json
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,15 +19,21 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+class Extent(NamedTuple):
+    files: int
+    size: int
+
+
 class Folder:
     """A path with the few file operations that the jobs need. Data only ever moves through Spark."""
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: Location, parent: Folder | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def __fspath__(self) -> str:
         return self.path
@@ -40,6 +46,8 @@ class Folder:
 
     @cached_property
     def _files(self):
+        if self._parent is not None:
+            return self._parent._files
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -63,12 +71,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files and of bytes, at any depth."""
-        if not self.exists():
-            return 0, 0
+    def children(self, prefix: str = "") -> list[Folder]:
+        """What lies directly inside under a name that starts with `prefix`."""
+        return [self / name for name in self.names() if name.startswith(prefix)]
+
+    def extent(self) -> Extent:
+        """How much the folder holds, at any depth."""
         summary = self._files.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Extent(summary.getFileCount(), summary.getLength())
 
     def move_to(self, target: Folder) -> None:
         """Rename, never over something that is already there."""
@@ -83,8 +93,8 @@ class Folder:
 
         After a stop, calling it again moves what is left.
         """
-        for name in self.names():
-            source, destination = self / name, target / name
+        for source in self.children():
+            destination = target / source.name
             if destination.exists() and self._files.isDirectory(source._path):
                 source.merge_into(destination)
             else:
@@ -115,7 +125,7 @@ class OwnFolder(Folder):
     """A folder that this run makes under a new name: the only kind that can be removed."""
 
     def __init__(self, parent: Folder, purpose: str):
-        super().__init__(parent.spark, parent / unique_name(purpose))
+        super().__init__(parent.spark, parent / unique_name(purpose), parent)
         self.create()
 
     def remove(self) -> None:

@@ -3,11 +3,12 @@
 Every change is a load. A load is written and checked in a staging folder that mirrors the lake.
 Then a small record of it is created, which is the moment it counts, and its folders are moved in.
 A stop before the record leaves the lake as it was; after it, `recover` finishes the moves.
-Dates that a load replaces are not deleted: they stay under `_retired/<load>/` for audit and undo.
+Dates that a load replaces are not deleted: they stay under `_retired/<load>/`, itself a lake.
 
 The lake takes one writer at a time and needs a file system with atomic renames.
 """
 
+import logging
 import re
 from collections.abc import Container, Iterator
 from contextlib import contextmanager
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from stocktide.errors import ConcurrentChange, UnfinishedLoad
 from stocktide.schemas import LAKE, LAKE_AS_STORED, LAKE_FOLDERS
 from stocktide.sources.audit import AuditTrail
-from stocktide.sources.folders import Folder, Location, OwnFolder, unique_name
+from stocktide.sources.folders import Extent, Folder, Location, OwnFolder, unique_name
 from stocktide.sources.parquet import cluster_by, coarse_listing, conform, read_folders, write_folders
 
+log = logging.getLogger(__name__)
+
 DATE_PREFIX = "stock_date="
+WAREHOUSE_PREFIX = "warehouse_id="
 
 Days = Container[date] | None
 
@@ -38,23 +42,25 @@ class DateFolders:
 
     def dates(self, days: Days = None) -> list[date]:
         """The dates that have a folder."""
-        names = (name for name in self.folder.names() if name.startswith(DATE_PREFIX))
-        found = (date.fromisoformat(name.removeprefix(DATE_PREFIX)) for name in names)
+        folders = self.folder.children(DATE_PREFIX)
+        found = (date.fromisoformat(folder.name.removeprefix(DATE_PREFIX)) for folder in folders)
         return [day for day in found if days is None or day in days]
 
     def scan(self, days: Days = None) -> DataFrame:
         """The rows with their columns as stored. Folders of other dates are not touched."""
-        return read_folders(self.spark, LAKE_AS_STORED, self._date_folders(days), base=self.folder)
+        folders = [self._date_folder(day) for day in self.dates(days)]
+        return read_folders(self.spark, LAKE_AS_STORED, folders, base=self.folder)
 
     def read(self, days: Days = None) -> DataFrame:
         """The rows with their columns in the ledger's order."""
         return self.scan(days).select(*LAKE.names)
 
-    def file_count(self, days: Days = None) -> int:
-        return sum(folder.extent()[0] for folder in self._date_folders(days))
+    def extents(self, days: Days = None) -> dict[date, Extent]:
+        """The files and bytes of each date."""
+        return {day: self._date_folder(day).extent() for day in self.dates(days)}
 
-    def _date_folders(self, days: Days) -> list[Folder]:
-        return [self.folder / f"{DATE_PREFIX}{day}" for day in self.dates(days)]
+    def _date_folder(self, day: date) -> Folder:
+        return self.folder / f"{DATE_PREFIX}{day}"
 
 
 class Load(DateFolders):
@@ -81,19 +87,21 @@ class Load(DateFolders):
 
 
 class Lake(DateFolders):
+    """The lake at a path. Besides the date folders it holds only folders that Parquet readers skip."""
+
     def __init__(self, spark: SparkSession, path: Location):
         super().__init__(Folder(spark, path))
         self._staging = self.folder / "_loads" / "staging"
         self._pending = self.folder / "_loads" / "pending"
         self._done = self.folder / "_loads" / "done"
+        self._retired = self.folder / "_retired"
 
     def create(self) -> None:
         """Make the lake's folder if it is missing."""
         self.folder.create()
 
     def scan(self, days: Days = None) -> DataFrame:
-        if pending := self._pending.json_names():
-            raise UnfinishedLoad(f"{self.folder} is in the middle of {pending}: wait, or recover the lake")
+        self._require_finished()
         return super().scan(days)
 
     def stream(self, **options: str) -> DataFrame:
@@ -125,11 +133,11 @@ class Lake(DateFolders):
         self.recover()
         if self.has_load(name):
             raise ValueError(f"the lake already has a load named {name}")
-        replaced = self._extents(replacing, warehouses)
+        replaced = self._to_retire(replacing, warehouses)
         staging = OwnFolder(self._staging, name)
         load = Load(name, staging)
         yield load
-        if self._extents(replacing, warehouses) != replaced:
+        if self._to_retire(replacing, warehouses) != replaced:
             raise ConcurrentChange(f"dates that {name} replaces were changed while it was staged")
         record = {"staging": staging.name, "retire": list(replaced), "hand_over": load.handovers}
         self._pending.write_json(f"{name}.json", record)
@@ -143,13 +151,26 @@ class Lake(DateFolders):
             self._finish(name)
         return names
 
-    def _extents(self, days: Days, warehouses: Container[str] | None) -> dict[str, tuple[int, int]]:
-        """The files and bytes in the folders of these days and warehouses, by path within the lake."""
-        paths = [folder.name for folder in self._date_folders(days)]
+    def leftovers(self) -> list[Folder]:
+        """Retired dates and the staging folders of stopped loads, which no reader of the lake needs."""
+        self._require_finished()
+        return self._retired.children() + self._staging.children()
+
+    def _require_finished(self) -> None:
+        if pending := self._pending.json_names():
+            raise UnfinishedLoad(f"{self.folder} is in the middle of {pending}: wait, or recover the lake")
+
+    def _to_retire(self, days: Days, warehouses: Container[str] | None) -> dict[str, Extent]:
+        """The folders of these days and warehouses, by their path within the lake."""
+        folders = [self._date_folder(day) for day in self.dates(days)]
         if warehouses is not None:
-            inner = ((path, name) for path in paths for name in (self.folder / path).names())
-            paths = [f"{path}/{name}" for path, name in inner if unquote(name.partition("=")[2]) in warehouses]
-        return {path: (self.folder / path).extent() for path in paths}
+            folders = [
+                inner
+                for outer in folders
+                for inner in outer.children(WAREHOUSE_PREFIX)
+                if unquote(inner.name.removeprefix(WAREHOUSE_PREFIX)) in warehouses
+            ]
+        return {folder.path.removeprefix(f"{self.folder}/"): folder.extent() for folder in folders}
 
     def _finish(self, name: str) -> None:
         """Carry out a committed load. Every step can be repeated."""
@@ -157,8 +178,9 @@ class Lake(DateFolders):
         for staged, target in record["hand_over"]:
             Folder(self.spark, staged).merge_into(Folder(self.spark, target))
         for path in record["retire"]:
-            retired = self.folder / "_retired" / name / path
+            retired = self._retired / name / path
             if not retired.exists():
                 (self.folder / path).move_to(retired)
         (self._staging / record["staging"]).merge_into(self.folder)
         (self._pending / f"{name}.json").move_to(self._done / f"{name}.json")
+        log.info("load %s is in %s; it retired %d folders", name, self.folder, len(record["retire"]))

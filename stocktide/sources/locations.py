@@ -1,15 +1,17 @@
-"""Ledgers and central tables by location: a path, or a JDBC URL that may end in `#table`."""
+"""Ledgers and published tables by location: a path, or a JDBC URL that may end in `#table`."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from stocktide.sources.central import CentralTable, ParquetCentralTable
 from stocktide.sources.database import Database
-from stocktide.sources.jdbc import DEFAULT_TABLE, JdbcCentralTable, JdbcLedger
+from stocktide.sources.jdbc import STOCK_TABLE, VISIT_STATS_TABLE, JdbcCentralTable, JdbcLedger, JdbcVisitStats
 from stocktide.sources.ledger import LedgerSource, ParquetLedger, ledger_table
+from stocktide.sources.table import Table
+
+WritableLedger = JdbcLedger | Table
 
 
 @dataclass(frozen=True)
@@ -21,28 +23,24 @@ class Locations:
     connections: int = 2
 
     def source(self, location: str) -> LedgerSource:
+        """A ledger to upload from."""
         return JdbcLedger(*self._table(location)) if _is_url(location) else ParquetLedger(self.spark, location)
 
+    def ledger(self, location: str) -> WritableLedger:
+        """A ledger to create or append to."""
+        return JdbcLedger(*self._table(location)) if _is_url(location) else ledger_table(self.spark, location)
+
     def central(self, location: str) -> CentralTable:
         if _is_url(location):
             return JdbcCentralTable(*self._table(location))
         return ParquetCentralTable(self.spark, location)
 
-    def create_ledger(self, location: str) -> None:
-        ledger = JdbcLedger(*self._table(location)) if _is_url(location) else ledger_table(self.spark, location)
-        ledger.create()
-
-    def append_to_ledger(self, location: str, reports: DataFrame) -> None:
-        """Add reports under new ids, all or none."""
-        rows = reports.withColumn("id", F.lit(None))
-        if _is_url(location):
-            JdbcLedger(*self._table(location)).append(rows)
-        else:
-            ledger_table(self.spark, location).snapshot().commit(rows)
+    def visit_stats(self, url: str) -> JdbcVisitStats:
+        return JdbcVisitStats(*self._table(url, VISIT_STATS_TABLE))
 
-    def _table(self, location: str) -> tuple[Database, str]:
+    def _table(self, location: str, default: str = STOCK_TABLE) -> tuple[Database, str]:
         url, _, table = location.partition("#")
-        return Database(self.spark, url, self.jdbc_options, self.connections), table or DEFAULT_TABLE
+        return Database(self.spark, url, self.jdbc_options, self.connections), table or default
 
 
 def _is_url(location: str) -> bool:

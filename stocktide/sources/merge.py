@@ -44,7 +44,7 @@ def upsert(
 
 
 def insert_new(snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
-    """Append the rows whose key the table lacks, once each. No stored file is rewritten.
+    """Append the rows whose key the table lacks, once each, and tidy the parts that have gone quiet.
 
     Rows with equal keys must be copies, so a copy can only lie in the same part. The first key is
     an id that is never null; its range lets the scan skip most files of those parts.
@@ -53,7 +53,8 @@ def insert_new(snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snap
         reach = distinct.agg(F.collect_set(snapshot.table.part), F.min(keys[0]), F.max(keys[0]))
         parts, lowest, highest = reach.first()
         nearby = snapshot.read(parts).where(F.col(keys[0]).between(lowest, highest))
-        return snapshot.commit(without_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys))
+        unseen = without_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys)
+        return snapshot.tidy(busy=parts).commit(unseen)
 
 
 def plus_stored(snapshot: Snapshot, increments: DataFrame, keys: Sequence[str]) -> DataFrame:

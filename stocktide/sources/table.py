@@ -8,9 +8,10 @@ unlisted files, and nothing is ever overwritten or deleted.
 
 from __future__ import annotations
 
+import logging
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,11 @@ from stocktide.period import Period
 from stocktide.sources.folders import Folder, Location, unique_name
 from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
 
+log = logging.getLogger(__name__)
+
 PART = "part"
+# A part that has been appended to more often than this is worth rewriting into larger files.
+MAX_WRITES_PER_PART = 32
 
 
 class Table:
@@ -32,19 +37,15 @@ class Table:
     A `numbered` table gives rows with a null `id` a new one, above every id it has ever held.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: Location, schema: StructType, part: Column, numbered: bool = False
-    ):
+    def __init__(self, spark: SparkSession, path: Location, schema: StructType, part: Column, numbered: bool = False):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.part = F.coalesce(part.cast("string"), F.lit("none"))
         self.numbered = numbered
-        self.versions = self.folder / "versions"
-        self.data = self.folder / "data"
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return _has_version(self.folder, 1)
 
     def create(self) -> None:
         """Start the table empty if it is missing."""
@@ -54,21 +55,15 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
+    def append(self, rows: DataFrame) -> None:
+        self.snapshot().commit(rows)
+
     def snapshot(self) -> Snapshot:
-        """The newest version, found by bisection so that a long history is never listed."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        newest = bisect_left(range(1, beyond), True, key=lambda version: not self._has_version(version))
-        if newest == 0:
-            return Snapshot(self)
-        record = self.versions.read_json(_version_file(newest))
-        if (stored := record.pop("schema")) != self.schema.simpleString():
+        """The newest version; a missing table is an empty one."""
+        version, record = _newest_version(self.folder)
+        if record and (stored := record.pop("schema")) != self.schema.simpleString():
             raise ValueError(f"{self.folder} holds another kind of table: {stored}")
-        return Snapshot(self, newest, **record)
-
-    def _has_version(self, version: int) -> bool:
-        return (self.versions / _version_file(version)).exists()
+        return Snapshot(self, version, **record)
 
 
 @dataclass(frozen=True)
@@ -87,6 +82,7 @@ class Snapshot:
         return [day for day in self.parts if period is None or str(period.first) <= day <= str(period.last)]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of some parts, or of all. Folders of other parts are not touched."""
         wanted = self.parts if parts is None else set(parts)
         return self._read([(write, part) for part in sorted(wanted) for write in self.parts.get(part, ())])
 
@@ -109,17 +105,18 @@ class Snapshot:
 
         Raises `ConcurrentChange` if this is no longer the newest version.
         """
-        write = unique_name("write")
-        written = self._write(rows, self.table.data / write)
-        parts = {part: self.parts[part] for part in self.parts.keys() - set(replacing)}
-        for part in written:
-            parts[part] = [*parts.get(part, ()), write]
-        last_id = self.last_id
-        if self.table.numbered and written:
-            highest = self._read([(write, part) for part in written]).agg(F.max("id")).first()[0]
-            last_id = max(last_id, highest)
-        all_notes = {**self.notes, **(notes or {})}
-        return Snapshot(self.table, self.version + 1, parts, write, last_id, all_notes).publish()
+        staged = replace(self._stage(rows, replacing), notes={**self.notes, **(notes or {})})
+        if self.table.numbered:
+            highest = staged.last_written().agg(F.greatest(F.max("id"), F.lit(self.last_id))).first()[0]
+            staged = replace(staged, last_id=highest)
+        return staged.publish()
+
+    def tidy(self, busy: Collection[str] = ()) -> Snapshot:
+        """Rewrite the parts that many appends have scattered, except `busy` ones that are still growing."""
+        scattered = {part for part, writes in self.parts.items() if len(writes) > MAX_WRITES_PER_PART} - set(busy)
+        if not scattered:
+            return self
+        return replace(self._stage(self.read(scattered), scattered), last_write=None).publish()
 
     def publish(self) -> Snapshot:
         """Make this the table's newest version."""
@@ -131,23 +128,57 @@ class Snapshot:
             "notes": self.notes,
         }
         try:
-            self.table.versions.write_json(_version_file(self.version), record)
+            (self.table.folder / "versions").write_json(_version_file(self.version), record)
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.table.folder} was changed by another job") from error
+        log.info("%s is at version %d", self.table.folder, self.version)
         return self
 
-    def _write(self, rows: DataFrame, target: Folder) -> list[str]:
-        table = self.table
+    def _stage(self, rows: DataFrame, replacing: Collection[str]) -> Snapshot:
+        """Write the rows to new folders, and return the next version without publishing it."""
+        table, write = self.table, unique_name("write")
+        target = table.folder / "data" / write
         clustered = cluster_by(conform(rows, table.schema).withColumn(PART, table.part), [PART])
         if table.numbered:
             clustered = clustered.withColumn("id", F.coalesce("id", self.new_id()))
         write_folders(clustered, target, [PART], sort_by=table.schema.names[0])
-        return [name.removeprefix(f"{PART}=") for name in target.names() if name.startswith(f"{PART}=")]
+        parts = {part: writes for part, writes in self.parts.items() if part not in replacing}
+        for part in map(_part_of, target.children(f"{PART}=")):
+            parts[part] = [*parts.get(part, ()), write]
+        return replace(self, version=self.version + 1, parts=parts, last_write=write)
 
     def _read(self, pieces: list[tuple[str, str]]) -> DataFrame:
-        folders = [self.table.data / write / f"{PART}={part}" for write, part in pieces]
+        folders = [self.table.folder / "data" / write / f"{PART}={part}" for write, part in pieces]
         return read_folders(self.table.spark, self.table.schema, folders)
 
 
+def superseded_folders(table: Folder) -> list[Folder]:
+    """A table's data folders that its newest version does not list, and that no new reader needs."""
+    parts = _newest_version(table)[1].get("parts", {})
+    return [
+        folder
+        for write in (table / "data").children("write-")
+        for folder in write.children()
+        if write.name not in parts.get(_part_of(folder), ())
+    ]
+
+
+def _newest_version(table: Folder) -> tuple[int, dict[str, Any]]:
+    """Its number and record, found by bisection so that a long history is never listed."""
+    beyond = 1
+    while _has_version(table, beyond):
+        beyond *= 2
+    newest = bisect_left(range(1, beyond), True, key=lambda version: not _has_version(table, version))
+    return newest, (table / "versions").read_json(_version_file(newest)) if newest else {}
+
+
+def _has_version(table: Folder, version: int) -> bool:
+    return (table / "versions" / _version_file(version)).exists()
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _part_of(folder: Folder) -> str:
+    return folder.name.removeprefix(f"{PART}=")

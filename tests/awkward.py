@@ -66,7 +66,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "stock_changes": _changes(random, ledger),
         "stock_lines": _lines(),
         "item_master": [
-            {"item_name": item, "unit_value": _price(random), "category": random.choice(["a", "b", None]), "replaced_by": successor}
+            {
+                "item_name": item,
+                "unit_value": _price(random),
+                "category": random.choice(["a", "b", None]),
+                "replaced_by": successor,
+            }
             for item, successor in SUCCESSORS.items()
         ],
         "warehouse_sites": [
@@ -88,7 +93,8 @@ def _price(random: Random) -> Decimal:
 
 
 def _figures(random: Random) -> dict:
-    opening, receipts, issues = random.choices([0, 1, 2, 5, 40, -3, INT_MAX, -INT_MAX - 1], [60, 30, 30, 30, 15, 5, 1, 1], k=3)
+    quantities = [0, 1, 2, 5, 40, -3, INT_MAX, -INT_MAX - 1]
+    opening, receipts, issues = random.choices(quantities, [60, 30, 30, 30, 15, 5, 1, 1], k=3)
     return {"opening_stock": opening, "receipts": receipts, "issues": issues, "unit_value": _price(random)}
 
 
@@ -106,7 +112,8 @@ def _ledger(random: Random) -> list[dict]:
             figures = _figures(random)
             for _ in range(random.choices([0, 1, 2, 3], [2, 14, 2, 1])[0]):
                 figures = random.choice([figures, _figures(random)])
-                rows.append({"stock_date": _time_on(random, day), "warehouse_id": warehouse, "item_name": item, **figures})
+                key = {"stock_date": _time_on(random, day), "warehouse_id": warehouse, "item_name": item}
+                rows.append(key | figures)
     rows.sort(key=lambda row: row["stock_date"] + timedelta(random.choices([0, 3], [9, 1])[0]))
     # Ids start below zero and end beyond what a double can tell apart.
     rows = [{"id": place - 50 if place < len(rows) // 2 else 2**60 + place, **row} for place, row in enumerate(rows)]
@@ -121,7 +128,8 @@ def _lake(random: Random, ledger: list[dict]) -> list[dict]:
                 stored = row | {"stock_date": row["stock_date"].date()}
                 stored["warehouse_id"] = row["warehouse_id"] or random.choice(["", None])
                 other_id = random.choice(ledger)["id"]
-                rows.append(stored | random.choices([{}, {"issues": 77}, {"id": other_id}, {"id": 10**9}], [17, 1, 1, 1])[0])
+                (fault,) = random.choices([{}, {"issues": 77}, {"id": other_id}, {"id": 10**9}], [17, 1, 1, 1])
+                rows.append(stored | fault)
     return rows
 
 
@@ -160,13 +168,16 @@ def _lines() -> list[dict]:
     texts = [None, "", "\t" * 6, "\t".join(good[:6]), "\t".join([*good, ""]), "\t".join(good * 500)]
     for place, choices in enumerate(LINE_FIELDS):
         texts += ["\t".join([*good[:place], choice, *good[place + 1 :]]) for choice in choices]
-    return [{"line_id": 7 * n - 20, "file_name": f"drop/{n // 20}.tsv", "line_text": text} for n, text in enumerate(texts)]
+    return [
+        {"line_id": 7 * n - 20, "file_name": f"drop/{n // 20}.tsv", "line_text": text} for n, text in enumerate(texts)
+    ]
 
 
 def _visits(random: Random) -> list[dict]:
     rows = []
     for number in range(400):
-        visited = at("06-01 20:00") + timedelta(minutes=10 * random.randrange(48), microseconds=random.choice([0, 0, 1]))
+        since_start = timedelta(minutes=10 * random.randrange(48), microseconds=random.choice([0, 0, 1]))
+        visited = at("06-01 20:00") + since_start
         delay = timedelta(seconds=random.choice([0, 0, 30, 600, 600, 600.000001, -0.000001, 90_000]))
         rows.append(
             {

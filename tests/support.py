@@ -95,6 +95,10 @@ def values(rows: DataFrame, *columns) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder) -> dict[str, int]:
     """The Parquet files that a plain reader would see, with the time each was written."""
     found = {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
@@ -150,7 +154,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(plain))
 
 

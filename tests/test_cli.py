@@ -1,12 +1,14 @@
+"""Every command, run as from a shell."""
+
 import json
 
 import pytest
 
-from stocktide.cli import main
+from stocktide.cli.main import main
 from stocktide.schemas import CHANGES, VISITS
 from stocktide.sources.exports import export_path
 from stocktide.sources.locations import Locations
-from tests.support import JUNE, change, embedded_database, frame, report, values, visit, write_exports
+from tests.support import JUNE, change, embedded_database, frame, ledger_of, report, values, visit, write_exports
 
 
 @pytest.fixture
@@ -29,11 +31,13 @@ def lists(tmp_path):
     return {"price_list": export_path(folder, "item_master"), "sites": export_path(folder, "warehouse_sites")}
 
 
-def test_from_empty_databases_to_a_published_summary(spark, command, lake, lists):
+def test_from_empty_databases_to_a_published_summary(spark, command, lake):
     ledger, central = embedded_database(spark).url, f"{embedded_database(spark).url}#summary"
     command("setup", ledger=ledger, lake=lake.folder, central=central)
-    command("generate", ledger=ledger, price_list=lists["price_list"], warehouses=["A", "B", "C"], period=JUNE)
+    command("generate", ledger=ledger, warehouses=["A", "B", "C"], period=JUNE)
     assert command("upload", source=ledger, lake=lake.folder, period=JUNE).count("|30 ") >= 3
+    assert command("preview", lake=lake.folder).count("Calculator") == 2
+    assert "decimal(10,2)" in command("describe", lake=lake.folder)
     for records in (10, 20):
         assert "lake_rows=90, published=30" in command("publish", lake=lake.folder, central=central)
         assert command("browse", central=central).count(f"|{records} ") == 3
@@ -46,41 +50,68 @@ def test_a_ledger_in_files_through_every_batch_job(spark, tmp_path, command, lak
     route = {"source": ledger, "lake": lake.folder}
     lines.write_text("2021-05-01\tNorth\tItem 1\t5\t0\t0\t1\n")
     frame(spark, [change(1, "insert", report(2**50, "06-02"))], CHANGES).write.parquet(str(changes))
-    assert "loaded" in command("load-files", files=lines, ledger=ledger)
+    assert "loaded" in command("load-files", files=lines, ledger_table=ledger)
     command("backfill", **route)
-    assert "Bolt" in command("refresh", source=ledger, changes=changes, state=tmp_path / "summary")
-    command("apply-changes", changes=changes, ledger=ledger)
-    assert "unknown_item" in command("validate", source=ledger, output=tmp_path / "checked", **lists)
+    assert "Bolt" in command("refresh", opening=ledger, changes=changes, state=tmp_path / "summary")
+    command("apply-changes", changes=changes, ledger_table=ledger)
+    assert "unknown_item" in command("validate", source=ledger, folder=tmp_path / "checked", **lists)
     command("upload-new", **route)
     command("upload", **route, period="2021-06-02", name="again")
     assert "rows_before=3" in command("compact", lake=lake.folder)
+    assert "_retired/compaction-" in command("leftovers", lake=lake.folder, table=ledger)
     assert "2021-05-01" in command("archive", lake=lake.folder, archive=tmp_path / "archive", before="2021-06-01")
     assert "2021-06-02|1 " in command("nightly", **route, central=tmp_path / "central", period=JUNE, mode="replace")
-    assert "|11 " in command("sql", lake=lake.folder, text="SELECT count(*) + :more FROM lake", parameters='{"more": 10}')
+    assert command("recover", lake=lake.folder) == ""
+    count = "SELECT count(*) + :more FROM lake"
+    assert "|11 " in command("sql", lake=lake.folder, text=count, parameters='{"more": 10}')
+
+
+def test_the_checks_find_what_catching_up_then_mends(spark, tmp_path, command, lake):
+    lake.append(frame(spark, [report(1)]))
+    source, central = ledger_of(spark, tmp_path, [report(1), report(2)]).path, tmp_path / "central"
+    assert "missing" in command("check-lake", lake=lake.folder, source=source)
+    assert "unpublished" in command("check-central", lake=lake.folder, central=central)
+    command("catch-up", source=source, lake=lake.folder, central=central, open_from=JUNE.first)
+    assert "missing" not in command("check-lake", lake=lake.folder, source=source)
+    assert "Bolt" not in command("check-central", lake=lake.folder, central=central)
 
 
-def test_every_stream_job_can_be_run(spark, tmp_path, command, lake, lists):
-    changes, visits, ledger = tmp_path / "changes", tmp_path / "visits", tmp_path / "ledger"
-    frame(spark, [change(1, "insert", report(1))], CHANGES).write.parquet(str(changes))
-    frame(spark, [visit(1, "06-01", duration=777)], VISITS).write.parquet(str(visits))
+def test_every_stock_stream_can_be_run(spark, tmp_path, command, lake, lists):
+    feed, ledger = tmp_path / "changes", tmp_path / "ledger"
+    frame(spark, [change(1, "insert", report(1))], CHANGES).write.parquet(str(feed))
     command("setup", ledger=ledger)
-    assert "777" in command("stream-visits", job="long-visits", stream=visits, state=tmp_path / "a")
-    assert "Bolt" in command("stream-upload", stream=changes, lake=lake.folder, state=tmp_path / "b")
-    assert "Bolt" in command("stream-lake", lake=lake.folder, state=tmp_path / "c")
-    assert "Bolt" in command("stream-summary", source=ledger, stream=changes, state=tmp_path / "d")
-    assert "Bolt" in command("stream-on-hand", sites=lists["sites"], stream=changes, state=tmp_path / "e")
+    assert "Bolt" in command("stream-upload", feed=feed, lake=lake.folder, state=tmp_path / "a")
+    assert "Bolt" in command("stream-lake", lake=lake.folder, state=tmp_path / "b")
+    assert "Bolt" in command("stream-summary", opening=ledger, feed=feed, state=tmp_path / "c")
+    assert "Bolt" in command("stream-on-hand", sites=lists["sites"], feed=feed, state=tmp_path / "d")
+
+
+def test_visits_reach_the_statistics_table(spark, tmp_path, command):
+    visits, state, statistics = tmp_path / "visits", tmp_path / "hours", embedded_database(spark).url
+    frame(spark, [visit(1, "06-01", duration=777), visit(2, "06-02")], VISITS).write.parquet(str(visits))
+    command("setup", visit_stats=statistics)
+    assert "777" in command("stream-visits", job="closed-hours", visits=visits, state=state)
+    assert "777" in command("publish-hours", state=state, visit_stats=statistics)
 
 
-def test_gathering_uploads_what_it_can_and_then_fails(tmp_path, command, lake, lists):
-    north, sources = tmp_path / "north", tmp_path / "sources.json"
-    command("generate", ledger=north, price_list=lists["price_list"], warehouses="North", period=JUNE)
-    sources.write_text(json.dumps({"North": str(north), "South": "jdbc:derby:memory:absent"}))
+def test_gathering_uploads_what_it_can_and_failed_sites_can_follow(tmp_path, command, lake, lists):
+    ledgers, sources = {site: str(tmp_path / site) for site in ("North", "South")}, tmp_path / "sources.json"
+    sources.write_text(json.dumps(ledgers))
+    job = {"sites": lists["sites"], "sources": sources, "lake": lake.folder, "period": JUNE}
+    command("generate", ledger=ledgers["North"], price_list=lists["price_list"], warehouses="North", period=JUNE)
     with pytest.raises(SystemExit, match="1 sites failed"):
-        command("gather", sites=lists["sites"], sources=sources, lake=lake.folder, period=JUNE)
+        command("gather", **job)
     assert lake.read().count() == 30
+    command("generate", ledger=ledgers["South"], warehouses="South", period=JUNE)
+    command("gather", **job, warehouses="South")
+    assert lake.read().count() == 60
 
 
 def test_named_queries_can_be_listed_and_written(spark, tmp_path, command, awkward):
-    assert "global_stock_browse: How many" in command("queries")
-    command("run", query="global_stock_browse", data_dir=awkward, output=tmp_path / "out")
-    assert sum(values(spark.read.parquet(str(tmp_path / "out")), "records")) == 120
+    assert "[warehouse=Ostrevane] [period=2021-06-01..2021-06-03] [ranges=2]" in command("queries")
+    query = {"query": "extract_slice", "data_dir": awkward}
+    command("run", **query, parameters='{"warehouse": "007", "period": "2021-04-30"}', output=tmp_path / "out")
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert set(values(written, "warehouse_id", "stock_date")) == {("007", "2021-04-30")}
+    with pytest.raises(ValueError, match="takes"):
+        command("run", **query, parameters='{"day": "2021-04-30"}')

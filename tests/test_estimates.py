@@ -24,7 +24,8 @@ def data_dir(request, samples):
 def test_split_points_are_real_ids_near_their_share(spark, data_dir):
     database = duck(data_dir, cuts=uploads.extract_split_points(spark, data_dir))
     ids = dict(database.execute("SELECT warehouse_id, list(id ORDER BY id) FROM item_stock GROUP BY 1").fetchall())
-    cuts = database.execute("SELECT warehouse_id, total_rec, list(split_id ORDER BY cut) FROM cuts GROUP BY ALL").fetchall()
+    cuts_per_warehouse = "SELECT warehouse_id, total_rec, list(split_id ORDER BY cut) FROM cuts GROUP BY ALL"
+    cuts = database.execute(cuts_per_warehouse).fetchall()
     assert len(cuts) == len(ids)
     for warehouse, total, points in cuts:
         assert total == len(ids[warehouse]) and len(points) == 7 and points == sorted(points)
@@ -47,7 +48,8 @@ def test_distinct_items_are_within_five_percent_at_every_level(spark, data_dir):
 
 def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
     database = duck(data_dir, estimated=estimates.closing_value_quantiles(spark, data_dir))
-    days = dict(database.execute(f"SELECT stock_date::date, list({sql.CLOSING_VALUE}) FROM item_stock GROUP BY 1").fetchall())
+    values_per_day = f"SELECT stock_date::date, list({sql.CLOSING_VALUE}) FROM item_stock GROUP BY 1"
+    days = dict(database.execute(values_per_day).fetchall())
     found = database.execute("FROM estimated").fetchall()
     assert len(found) == len(days)
     for day, total, *picks in found:

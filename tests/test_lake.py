@@ -32,7 +32,7 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, lake):
     constant = {name: F.lit(value) for name, value in report(0).items() if name != "id"}
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32kb"}):
         lake.append(spark.range(0, 80_000, numPartitions=8).withColumns(constant))
-    assert lake.file_count() > 4
+    assert len(data_files(lake.folder)) > 4
     assert lake.read().count() == 80_000
 
 
@@ -58,7 +58,7 @@ def test_a_plain_parquet_reader_sees_neither_staged_nor_retired_rows(spark, lake
         load.write(frame(spark, [report(3)]))
         raise Stopped
     assert values(spark.read.parquet(lake.folder.path), "id") == [2]
-    assert values(Lake(spark, lake.folder / "_retired" / "second").read(), "id") == [1]
+    assert [values(Lake(spark, folder).read(), "id") for folder in lake.leftovers()] == [[1], [3]]
 
 
 def test_after_a_stop_at_any_move_the_lake_is_wholly_old_or_wholly_new(spark, tmp_path):

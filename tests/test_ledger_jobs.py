@@ -89,5 +89,6 @@ def test_invented_reports_never_issue_more_than_they_hold(spark, price_list):
     holdings = frame(spark, [report(0, warehouse=f"Site {number}") for number in range(100)])
     rows = invent_ledger(holdings, price_list, Period.parse("2021-01-01..2021-12-31"))
     in_bounds = "opening_stock BETWEEN 0 AND 99 AND receipts BETWEEN 0 AND 49 AND unit_value = 5.99"
-    assert rows.where(f"{in_bounds} AND (issues = 0 OR issues BETWEEN 1 AND opening_stock + receipts - 1)").count() == 36_500
+    within_stock = "issues = 0 OR issues BETWEEN 1 AND opening_stock + receipts - 1"
+    assert rows.where(in_bounds).where(within_stock).count() == 36_500
     assert rows.where("opening_stock + receipts = 0").count() > 0

@@ -24,11 +24,19 @@ def archive(spark, tmp_path):
 
 
 def test_compaction_drops_exact_copies_and_small_files(lake):
-    assert compact(lake) == Compaction(rows_before=6, files_before=5, rows_after=4, files_after=3)
-    assert compact(lake) == Compaction(rows_before=4, files_before=3, rows_after=4, files_after=3)
+    assert compact(lake) == Compaction(dates=3, rows_before=6, files_before=5, rows_after=4, files_after=3)
+    compacted = data_files(lake.folder)
+    assert compact(lake).dates == 0 and data_files(lake.folder) == compacted
     assert values(lake.read(), "id", "issues") == [(1, 0), (2, 0), (3, 0), (3, 1)]
 
 
+def test_a_later_compaction_rewrites_only_the_dates_that_have_changed(spark, lake):
+    compact(lake)
+    lake.append(frame(spark, [report(1, "04-30")]))
+    assert compact(lake) == Compaction(dates=1, rows_before=2, files_before=2, rows_after=1, files_after=1)
+    assert values(lake.read(), "id") == [1, 2, 3, 3]
+
+
 def test_compacting_a_period_leaves_other_dates(lake):
     compact(lake, JUNE)
     assert values(lake.read(), "id") == [1, 2, 2, 3, 3]
@@ -67,5 +75,5 @@ def test_dates_stay_in_the_lake_if_the_archive_comes_up_short(lake, archive, mon
 
 
 def test_sql_over_the_lake_takes_parameters(lake):
-    rows = query_lake(lake, "SELECT id FROM lake WHERE stock_date < :day AND warehouse_id = :site", {"day": CUTOFF, "site": "North"})
-    assert values(rows, "id") == [1]
+    text = "SELECT id FROM lake WHERE stock_date < :day AND warehouse_id = :site"
+    assert values(query_lake(lake, text, {"day": CUTOFF, "site": "North"}), "id") == [1]

@@ -31,9 +31,11 @@ SELECT warehouse_id, item_name, max(closing_stock) FILTER (stock_date = DATE '20
        bool_or(closing_stock <= 0) FILTER (stock_date BETWEEN DATE '2021-05-31' AND DATE '2021-06-06') AS ran_out
 FROM {sql.REPORTS} r GROUP BY ALL HAVING bool_or(stock_date = DATE '2021-05-30' AND r.closing_stock > 0)
 """
+WEEKDAY_SHARES = ", ".join(
+    f"sum(issues * (isodow(stock_date) = {day})::int) / sum(issues) AS {share}" for day, share in enumerate(SHARES, 1)
+)
 PROFILES = f"""
-SELECT item_name, sum(issues)::bigint AS total_issues,
-       {", ".join(f"sum(issues * (isodow(stock_date) = {day})::int) / sum(issues) AS {share}" for day, share in enumerate(SHARES, 1))}
+SELECT item_name, sum(issues)::bigint AS total_issues, {WEEKDAY_SHARES}
 FROM {sql.REPORTS} WHERE issues > 0 GROUP BY ALL HAVING count(DISTINCT stock_date) >= 14
 """
 
@@ -46,7 +48,9 @@ def sample(samples):
 def weekly_ledger(rhythms: dict[str, list[int]]) -> list[dict]:
     """Eight weeks from a Monday, in which each item repeats its seven daily issues."""
     days = [(at("04-05") + timedelta(number)).strftime("%m-%d") for number in range(56)]
-    return [report(n, day, item=item, issues=week[n % 7]) for item, week in rhythms.items() for n, day in enumerate(days)]
+    return [
+        report(n, day, item=item, issues=week[n % 7]) for item, week in rhythms.items() for n, day in enumerate(days)
+    ]
 
 
 def test_the_forecast_beats_the_plain_mean_on_the_held_out_week(spark, sample):
@@ -71,7 +75,8 @@ def test_one_mistyped_quantity_barely_moves_the_forecast(spark):
     rows = weekly_ledger({"Bolt": [50, 50, 50, 50, 50, 0, 0]})
     rows[0]["issues"] = 2**31 - 1
     predicted = IssuesForecast.fit(frame(spark, rows), LAST_LEARNING_DAY).predict(WEEK)
-    assert [units for _, units in values(predicted, "stock_date", "forecast")] == pytest.approx([50] * 5 + [0, 0], abs=7)
+    by_day = [units for _, units in values(predicted, "stock_date", "forecast")]
+    assert by_day == pytest.approx([50] * 5 + [0, 0], abs=7)
 
 
 def test_risk_ranks_and_matches_the_stockouts_of_the_held_out_week(spark, samples):
@@ -94,8 +99,8 @@ def test_saved_models_predict_the_same_whatever_happened_later(spark, tmp_path,
 
     def predictions(rows, folder):
         forecast = IssuesForecast.fit(rows, LAST_LEARNING_DAY).save(folder / "forecast").predict(WEEK)
-        signals = stockout.daily_signals(rows, LAST_LEARNING_DAY)
-        stockout.StockoutModel.fit(signals, LAST_LEARNING_DAY).save(folder / "risk")
+        signals = stockout.weekly_signals(rows, LAST_LEARNING_DAY)
+        stockout.StockoutModel.fit(signals).save(folder / "risk")
         scored = stockout.StockoutModel.load(folder / "risk").score(signals, LAST_LEARNING_DAY)
         return [row[-1] for row in values(forecast) + values(scored)]
 

@@ -26,6 +26,11 @@ def test_steps_cover_each_day_once():
     assert [str(step) for step in JUNE.split(2)] == ["2021-06-01..2021-06-02", "2021-06-03..2021-06-03"]
 
 
+def test_scattered_days_are_covered_by_their_runs():
+    days = [date(2021, 6, day) for day in (5, 2, 1, 3, 2)]
+    assert Period.covering(days) == [JUNE, Period.parse("2021-06-05")]
+
+
 @pytest.mark.parametrize("lowest, highest", [(5, 5), (-7, 12), (2**63 - 10, 2**63 - 1)])
 @pytest.mark.parametrize("count", [1, 2, 3, 50])
 def test_id_ranges_hold_each_id_once(lowest, highest, count):

@@ -11,6 +11,7 @@ from stocktide.plans import consolidation, inventory, quality, valuation
 from stocktide.plans.catalog import QUERIES
 from stocktide.scratch import SHARED_FOLDER, materialize, scratch_folder
 from stocktide.session import settings
+from tests.support import plan_of
 
 REPORTS = [
     name
@@ -20,10 +21,6 @@ REPORTS = [
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def plan(spark, awkward):
     with settings(spark, NOTHING_IS_SMALL):
@@ -32,7 +29,8 @@ def plan(spark, awkward):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_uses_one_task_or_leaves_the_jvm(plan, name):
-    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas|BroadcastHashJoin.*(?:Inner|Outer)", plan(name))
+    unwanted = "CartesianProduct|NestedLoop|SinglePartition|Python|Pandas|BroadcastHashJoin.*(?:Inner|Outer)"
+    assert not re.findall(unwanted, plan(name))
 
 
 def test_the_summary_is_one_shuffle_of_partial_sums_over_the_needed_columns(plan):
@@ -50,7 +48,9 @@ def test_top_items_are_chosen_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan("top_items_by_value"))
 
 
-@pytest.mark.parametrize("name", ["days_of_cover", "stock_age", "stockout_spells", "issues_outliers", "unit_value_history"])
+@pytest.mark.parametrize(
+    "name", ["days_of_cover", "stock_age", "stockout_spells", "issues_outliers", "unit_value_history"]
+)
 def test_copies_are_reduced_first_and_all_windows_share_one_more_shuffle(plan, name):
     text = plan(name)
     assert text.count("Exchange") == 2

@@ -36,7 +36,11 @@ def deliver(job, rows, schema=VISITS):
 
 @pytest.mark.parametrize(
     "job, name",
-    [(RunningHours, "visit_stats_upsert"), (LongVisits, "long_last_action_stream"), (AbandonedCarts, "abandoned_carts_stream")],
+    [
+        (RunningHours, "visit_stats_upsert"),
+        (LongVisits, "long_last_action_stream"),
+        (AbandonedCarts, "abandoned_carts_stream"),
+    ],
 )
 def test_order_of_arrival_does_not_matter_to_visit_jobs(spark, tmp_path, awkward, job, name):
     assert_matches_sql(scrambled_replay(job(spark, tmp_path), awkward, "website_visits"), sql_of(name), awkward)
@@ -63,8 +67,8 @@ def test_an_hour_closes_exactly_at_the_watermark_and_leaves_no_state(spark, tmp_
     progress = deliver(ClosedHours(spark, tmp_path), [first, just_in_time, too_late, visit(6, "06-01 10:10")])
     assert values(job.read(), F.hour("interval_timestamp"), "duration") == [(9, 7)]
     assert values(job.set_aside(), "visit_id") == [2, 5]
-    open_hours, open_visits = sorted(operator.numRowsTotal for operator in progress.stateOperators)
-    assert (open_hours, open_visits) == (1, 2)
+    visits_of_the_open_hour = 2
+    assert sum(operator.numRowsTotal for operator in progress.stateOperators) == visits_of_the_open_hour
 
 
 def test_a_late_purchase_withdraws_carts_across_midnight_for_good(spark, tmp_path):

@@ -5,7 +5,7 @@ from stocktide.errors import ConcurrentChange
 from stocktide.sources import merge
 from stocktide.sources.central import ParquetCentralTable
 from stocktide.sources.ledger import ledger_table
-from stocktide.sources.table import Snapshot
+from stocktide.sources.table import Snapshot, superseded_folders
 from tests.support import Stopped, frame, report, stopping_at, values
 
 
@@ -67,3 +67,19 @@ def test_only_rows_with_new_keys_are_inserted(spark, table):
     after = merge.insert_new(table.snapshot(), frame(spark, [report(1), report(7), report(7)]), ["id"])
     assert values(after.last_written(), "id") == [7]
     assert values(after.read(), "id") == [1, 2, 7, 30]
+
+
+def test_a_scattered_part_is_rewritten_once_inserts_have_moved_on(spark, table, monkeypatch):
+    monkeypatch.setattr("stocktide.sources.table.MAX_WRITES_PER_PART", 1)
+    for row, writes_of_first_day in (report(7), 2), (report(8), 3), (report(9, "06-02"), 1):
+        after = merge.insert_new(table.snapshot(), frame(spark, [row]), ["id"])
+        assert len(after.parts["2021-06-01"]) == writes_of_first_day
+        assert values(after.last_written(), "id") == [row["id"]]
+    assert after.tidy().last_written().count() == 0
+    assert values(table.read(), "id") == [1, 2, 7, 8, 9, 30]
+
+
+def test_superseded_folders_are_those_of_replaced_rows(spark, table):
+    table.snapshot().commit(frame(spark, [report(4)]), replacing=["2021-06-01"])
+    (folder,) = superseded_folders(table.folder)
+    assert values(spark.read.parquet(folder.path), "id") == [1]

@@ -14,7 +14,7 @@ from stocktide.operators.extraction import warehouse_slice
 from stocktide.schemas import SITES
 from stocktide.sources.archive import Archive
 from stocktide.sources.folders import Folder
-from stocktide.sources.lake import Load
+from stocktide.sources.lake import Lake, Load
 from stocktide.sources.ledger import ParquetLedger
 from tests.support import JUNE, Stopped, data_files, frame, ledger_of, report, stopping_at, values
 
@@ -70,7 +70,7 @@ def test_replacing_some_warehouses_keeps_the_others(spark, source, lake):
 
 @pytest.mark.parametrize(
     "stop",
-    [(Load, "write", 2), (Load, "keep", 4), (Folder, "merge_into", 2), (Folder, "move_to", 8)],
+    [(Load, "write", 2), (Load, "keep", 4), (Lake, "_finish", 2), (Folder, "move_to", 8)],
     ids=["before writing", "written but not committed", "committed", "partly moved in"],
 )
 def test_a_resumed_upload_does_each_day_once(source, lake, stop):
@@ -100,6 +100,15 @@ def test_a_backfill_that_loses_one_row_and_doubles_another_commits_nothing(spark
     assert lake.dates() == []
 
 
+def test_a_lake_that_another_program_wrote_can_be_taken_over(spark, tmp_path, lake):
+    rows = frame(spark, [report(1, warehouse="007"), report(2, "06-02", "7")])
+    foreign = rows.withColumns({"id": F.col("id").cast("int"), "stock_date": F.date_format("stock_date", "yyyy-MM-dd")})
+    path = str(tmp_path / "foreign")
+    foreign.toDF(*map(str.upper, rows.columns)).write.partitionBy("STOCK_DATE", "WAREHOUSE_ID").parquet(path)
+    backfill(ParquetLedger(spark, path), lake)
+    assert values(lake.read()) == values(rows.withColumn("stock_date", F.to_date("stock_date")))
+
+
 def test_incremental_uploads_take_late_rows_and_new_warehouses_once(spark, tmp_path, source, lake):
     lake.append(frame(spark, [ROWS[1]]))
     upload_new_rows(source, lake)
