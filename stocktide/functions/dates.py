@@ -34,10 +34,13 @@ def utc_hour(instant: Column | str) -> Column:
 
 def as_utc_instant(column: str) -> Column:
     """A time without a zone, taken as UTC."""
-    fields = (part(column) for part in (F.year, F.month, F.day, F.hour, F.minute))
-    return F.make_timestamp(*fields, F.extract(F.lit("second"), column), F.lit("UTC"))
+    return F.timestamp_seconds((F.col(column) - _epoch()).cast("decimal(18,6)"))
 
 
 def on_utc_clock(instant: str) -> Column:
     """An instant as the time without a zone that the UTC clock shows."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

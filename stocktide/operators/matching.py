@@ -70,7 +70,9 @@ def _shortened_keys(names: DataFrame, deletions: int) -> DataFrame:
     """A `key` for every way to delete up to so many characters from the names in a one-column table."""
     (name,) = names.columns
     rest, at = F.col("rest"), F.col("at")
-    forms = names.select(name, F.col(name).alias("rest"), F.lit(1).alias("start"))
+    # Each name is about to become hundreds of rows, so even a small file of them is shared out.
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, name)
+    forms = spread.select(name, F.col(name).alias("rest"), F.lit(1).alias("start"))
     for _ in range(deletions):
         # Deletions go left to right, and the place past the end stands for none.
         # Of a run of equal characters only the first is deleted, as the others give the same form.
