@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktide.functions.dates import stock_day
 from stocktide.functions.ranges import fits, misfits
-from stocktide.operators.central import newest_rows, records_per_date
+from stocktide.operators.central import newest_rows
 from stocktide.operators.consolidation import summarize
 from stocktide.period import Period
 from stocktide.schemas import CENTRAL, SUMMARY_KEY
@@ -72,7 +72,7 @@ def publish_rows(
 
 def browse(central: CentralTable) -> DataFrame:
     """How many summary rows the central table holds for each date."""
-    return records_per_date(central.read())
+    return central.row_counts().groupBy(stock_day()).agg(F.sum("records").alias("records"))
 
 
 def deduplicate(central: CentralTable, period: Period | None = None) -> DataFrame:

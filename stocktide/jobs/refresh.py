@@ -22,8 +22,9 @@ from stocktide.operators.reports import latest_reports
 from stocktide.schemas import HOLDING, LEDGER, SUMMARY, SUMMARY_KEY, schema_of
 from stocktide.scratch import cached
 from stocktide.sources import merge
-from stocktide.sources.folders import Location, unique_name
-from stocktide.sources.parquet import conform, no_rows, read_folders
+from stocktide.sources.folders import Location
+from stocktide.sources.journal import Journal
+from stocktide.sources.parquet import no_rows
 from stocktide.sources.table import Snapshot, Table
 
 ON_HAND = schema_of(
@@ -41,13 +42,10 @@ class ChangeFollower(ABC):
     """A table derived from an `opening` ledger, which must not change, and all changes since."""
 
     keys: Sequence[str]
-    # A longer journal is folded into one entry with the latest posting of each id.
-    max_journal_entries = 32
 
     def __init__(self, table: Table, opening: DataFrame):
         self.table = table
         self.opening = opening
-        self._journal = table.folder / "journal"
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,33 +58,27 @@ class ChangeFollower(ABC):
         """Take in a batch of changes. Returns the revised rows; `is_gone` marks those deleted."""
         self.start()
         snapshot = self.table.snapshot()
-        entries = snapshot.notes.get("journal", [])
-        with cached(feed.deciding_changes(changes)) as decided:
-            lowest, highest = decided.agg(F.min("id"), F.max("id")).first()
-            earlier = self._history(entries).where(F.col("id").between(lowest, highest))
-            known = feed.latest_postings(earlier.join(decided, "id", "semi"))
-            entries = [*entries, self._store(feed.effects(decided, known))]
-        posted = self._postings(entries[-1:]).where(F.col("weight") != feed.FORGET)
-        revised = self._revise(snapshot, posted, self._history(entries))
-        if len(entries) > self.max_journal_entries:
-            entries = [self._store(feed.latest_postings(self._postings(entries)))]
-        merge.upsert(snapshot, revised, self.keys, delete_when=F.col("is_gone"), notes={"journal": entries})
+        journal = self._post(changes, Journal(self.table.folder / "journal", snapshot.notes.get("journal", ())))
+        posted = journal.last_entry().where(F.col("weight") != feed.FORGET)
+        revised = self._revise(snapshot, posted, self._history(journal))
+        notes = {"journal": journal.shortened().entries}
+        merge.upsert(snapshot, revised, self.keys, delete_when=F.col("is_gone"), notes=notes)
         return revised
 
     @abstractmethod
     def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
         """The new rows for the keys that a batch's postings touch. `history` includes those postings."""
 
-    def _store(self, postings: DataFrame) -> str:
-        entry = unique_name("postings")
-        conform(postings, feed.POSTINGS).write.parquet((self._journal / entry).path)
-        return entry
-
-    def _postings(self, entries: Sequence[str]) -> DataFrame:
-        return read_folders(self.table.spark, feed.POSTINGS, [self._journal / entry for entry in entries])
+    def _post(self, changes: DataFrame, journal: Journal) -> Journal:
+        """Look up the present state of the changed ids, and enter in the journal what the changes do to it."""
+        with cached(feed.deciding_changes(changes)) as decided:
+            lowest, highest = decided.agg(F.min("id"), F.max("id")).first()
+            nearby = self._history(journal).where(F.col("id").between(lowest, highest))
+            known = feed.latest_postings(nearby.join(decided, "id", "semi"))
+            return journal.extended(feed.effects(decided, known))
 
-    def _history(self, entries: Sequence[str]) -> DataFrame:
-        return feed.opening_postings(self.opening).unionByName(self._postings(entries))
+    def _history(self, journal: Journal) -> DataFrame:
+        return feed.opening_postings(self.opening).unionByName(journal.read())
 
 
 class LiveSummary(ChangeFollower):

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_start, stock_day
@@ -51,19 +51,20 @@ def closing_value_quantiles(ledger: DataFrame, quantiles: Mapping[str, float] =
     The sketch works in doubles. Only if it picks an amount too large for one is the ledger read again
     to find the exact cents.
     """
-    values = ledger.select(stock_day(), closing_value().alias("value"))
-    rough = F.col("value").cast("double")
-    picks = F.percentile_approx(rough, list(quantiles.values()), QUANTILE_ACCURACY)
-    days = materialize(values.groupBy("stock_date").agg(F.count("*").alias("total_rec"), picks.alias("picks")))
-    all_exact = days.where(F.exists("picks", lambda pick: F.abs(pick) >= EXACT_AS_DOUBLE)).isEmpty()
-    huge = values.where(F.lit(not all_exact) & (F.abs(rough) >= EXACT_AS_DOUBLE))
+    values = ledger.select(stock_day(), closing_value().alias("exact"), closing_value().cast("double").alias("rough"))
+    picks = F.percentile_approx("rough", list(quantiles.values()), QUANTILE_ACCURACY)
+    named_picks = (picks[place].alias(name) for place, name in enumerate(quantiles))
+    days = materialize(values.groupBy("stock_date").agg(F.count("*").alias("total_rec"), *named_picks))
+    if days.where(F.exists(F.array(*quantiles), _is_huge)).isEmpty():
+        return days.withColumns({name: F.col(name).cast(MONEY) for name in quantiles})
 
-    def to_the_cent(place: int):
-        pick = F.col("picks")[place]
-        return F.coalesce(F.min(F.when(rough == pick, F.col("value"))), F.min(pick).cast(MONEY))
+    def to_the_cent(name: str) -> Column:
+        matching = F.when(F.col("rough") == F.col(name), F.col("exact"))
+        return F.coalesce(F.min(matching), F.min(name).cast(MONEY)).alias(name)
 
-    return (
-        days.join(huge, "stock_date", "left")
-        .groupBy("stock_date", "total_rec")
-        .agg(*(to_the_cent(place).alias(name) for place, name in enumerate(quantiles)))
-    )
+    beside_huge = days.join(values.where(_is_huge(F.col("rough"))), "stock_date", "left")
+    return beside_huge.groupBy("stock_date", "total_rec").agg(*map(to_the_cent, quantiles))
+
+
+def _is_huge(amount: Column) -> Column:
+    return F.abs(amount) >= EXACT_AS_DOUBLE

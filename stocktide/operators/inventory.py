@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import dated_up_to, stock_day
-from stocktide.functions.stock import at_least_zero, closing_stock, closing_value
+from stocktide.functions.stock import at_least_zero, closing_stock, closing_value, value_of
 from stocktide.operators.reports import holding_by_day, latest_reports, whole_holding
 from stocktide.period import Period
 from stocktide.schemas import HOLDING
@@ -74,6 +74,28 @@ def stockout_spells(reports: DataFrame) -> DataFrame:
     )
 
 
+def overnight_differences(reports: DataFrame) -> DataFrame:
+    """Reports that open with other stock than the day before closed with: losses, finds and recounts.
+
+    After a day without a report the movements are unknown, so nothing is concluded.
+    """
+    by_day = holding_by_day()
+    follows_on = F.lag("stock_date").over(by_day) == F.date_sub("stock_date", 1)
+    units = F.col("opening_stock") - F.col("previous_closing")
+    return (
+        reports.withColumn("previous_closing", F.when(follows_on, F.lag(closing_stock()).over(by_day)))
+        .where(units != 0)
+        .select(
+            "stock_date",
+            *HOLDING,
+            "previous_closing",
+            "opening_stock",
+            units.alias("difference"),
+            value_of(units).alias("difference_value"),
+        )
+    )
+
+
 def days_of_cover(reports: DataFrame) -> DataFrame:
     """For every report: how many days its closing stock lasts at the past week's rate of issue."""
     week = holding_by_day().rangeBetween(1 - WEEK, 0)

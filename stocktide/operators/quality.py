@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import stock_day
@@ -35,7 +35,7 @@ def with_broken_rules(ledger: DataFrame, sites: DataFrame, price_list: DataFrame
 def repeated_reports(ledger: DataFrame) -> DataFrame:
     """Days that a holding reported more than once, and what the superseded rows add to the summary."""
 
-    def excess(amount):
+    def excess(amount: Column) -> Column:
         return F.sum(amount) - F.max_by(amount, "id")
 
     return (

@@ -6,10 +6,11 @@ Functions that take `reports` expect standing reports; see `operators.reports`.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktide.functions.dates import month_start
+from stocktide.functions.dates import dated_up_to, month_start
 from stocktide.functions.stock import at_least_zero, closing_stock, closing_value, value_of
-from stocktide.operators.reports import holding_by_day, whole_holding
+from stocktide.operators.reports import holding_by_day, latest_reports, whole_holding
 from stocktide.operators.running import running_totals
+from stocktide.period import Period
 from stocktide.schemas import HOLDING, LAKE_FOLDERS, MONEY, SUMMARY_KEY
 
 
@@ -108,6 +109,28 @@ def moving_average_cost(reports: DataFrame) -> DataFrame:
     )
 
 
+def value_bridge(ledger: DataFrame, period: Period) -> DataFrame:
+    """Per item: its value before and after a period, and how much of the change is volume and how much price.
+
+    Each end takes every holding's last report up to then. The change in units is valued at the old price and the
+    change in price on the new units, so the two add up exactly. A holding that is new has no price effect.
+    """
+    ends = latest_reports(ledger.where(dated_up_to(period.last)), period.covers().alias("in_period"))
+    holdings = ends.groupBy(*HOLDING).agg(
+        F.sum(F.when(F.col("in_period"), 0).otherwise(closing_stock())).alias("old_units"),
+        F.min_by("unit_value", "stock_date").alias("old_price"),
+        F.max_by(closing_stock(), "stock_date").alias("new_units"),
+        F.max_by("unit_value", "stock_date").alias("new_price"),
+    )
+    old_units, new_units = F.col("old_units"), F.col("new_units")
+    return holdings.groupBy("item_name").agg(
+        F.sum(value_of(old_units, "old_price")).alias("opening_value"),
+        F.sum(value_of(new_units - old_units, "old_price")).alias("volume_effect"),
+        F.sum(new_units * (F.col("new_price") - F.col("old_price"))).alias("price_effect"),
+        F.sum(value_of(new_units, "new_price")).alias("closing_value"),
+    )
+
+
 def most_valuable_items(reports: DataFrame, count: int = 5) -> DataFrame:
     """The `count` items that tie up the most value per day and warehouse, with their share of it.
 

@@ -68,6 +68,21 @@ FROM spells s ASOF LEFT JOIN reports r
 """
 
 
+def overnight_stock_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock that appeared or vanished between two days' reports, which is why consolidated days don't balance."""
+    return inventory.overnight_differences(ledger_reports(spark, data_dir))
+
+
+OVERNIGHT_STOCK_DIFFERENCES_SQL = f"""
+WITH reports AS {sql.REPORTS},
+eves AS (SELECT stock_date + 1 AS stock_date, warehouse_id, item_name, closing_stock AS previous_closing FROM reports)
+SELECT stock_date, warehouse_id, item_name, previous_closing, opening_stock,
+       opening_stock - previous_closing AS difference, (difference * unit_value)::decimal(38, 2) AS difference_value
+FROM reports JOIN eves USING (stock_date, warehouse_id, item_name)
+WHERE difference <> 0
+"""
+
+
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per warehouse, item and day: how long the closing stock lasts at the past week's rate of issue."""
     return inventory.days_of_cover(ledger_reports(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.operators import valuation
 from stocktide.period import Period
 from stocktide.plans import sql
-from stocktide.plans.inputs import PERIOD, ledger_reports, ledger_rows
+from stocktide.plans.inputs import CLOSED_MONTH, PERIOD, ledger_reports, ledger_rows
 from stocktide.sources.exports import read_export
 
 
@@ -94,6 +94,30 @@ QUALIFY place = max(place) OVER (PARTITION BY warehouse_id, item_name)
 """
 
 
+def stock_value_bridge(spark: SparkSession, data_dir: str, period: Period = CLOSED_MONTH) -> DataFrame:
+    """Why each item's consolidated value changed over a period: more or fewer units, or other prices."""
+    return valuation.value_bridge(ledger_rows(spark, data_dir), period)
+
+
+STOCK_VALUE_BRIDGE_SQL = f"""
+WITH reports AS (
+    SELECT *, lead(stock_date, 1, 'infinity') OVER (PARTITION BY warehouse_id, item_name ORDER BY stock_date) AS until
+    FROM {sql.REPORTS}
+),
+april AS (FROM reports WHERE stock_date <= DATE '2021-04-30' AND until > DATE '2021-04-30'),
+may AS (FROM reports WHERE stock_date <= DATE '2021-05-31' AND until > DATE '2021-05-31'),
+items AS (
+    SELECT item_name, coalesce(sum(april.closing_value), 0) AS opening_value, sum(may.closing_value) AS closing_value,
+           sum(may.closing_stock * coalesce(april.unit_value, may.unit_value)) AS at_old_prices
+    FROM may LEFT JOIN april USING (warehouse_id, item_name)
+    GROUP BY item_name
+)
+SELECT item_name, opening_value, at_old_prices - opening_value AS volume_effect,
+       closing_value - at_old_prices AS price_effect, closing_value
+FROM items
+"""
+
+
 def top_items_by_value(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The items that tie up the most value in each warehouse on each day."""
     return valuation.most_valuable_items(ledger_reports(spark, data_dir), count)

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and per-holding lists are small, so a task can hold many before it has to sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Keep the open hours of a stream on disk instead of on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +28,10 @@ def build_session(name: str = "stocktide", overrides: Mapping[str, str] | None =
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings for the length of a block, then put the session back as it was."""
+    """Apply tuning settings for the length of a block, then put the session back as it was.
+
+    They hold for the whole session, so jobs that run side by side each need a `spark.newSession()`.
+    """
     before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():

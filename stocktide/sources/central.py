@@ -3,6 +3,7 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktide.functions.dates import stock_day
 from stocktide.period import Period
@@ -21,6 +22,9 @@ class CentralTable(Protocol):
     def read(self, period: Period | None = None) -> DataFrame:
         """The rows of a period, or all rows."""
 
+    def row_counts(self) -> DataFrame:
+        """`records` for each value of `stock_date`, counted where the rows are."""
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table already holds for their dates and items."""
 
@@ -44,6 +48,9 @@ class ParquetCentralTable(CentralTable):
         snapshot = self.table.snapshot()
         return snapshot.read(snapshot.days_in(period))
 
+    def row_counts(self) -> DataFrame:
+        return self.read().groupBy("stock_date").agg(F.count("*").alias("records"))
+
     def append(self, rows: DataFrame) -> None:
         self.table.append(rows)
 

@@ -70,9 +70,9 @@ def test_a_refresh_deletes_emptied_groups_and_leaves_untouched_days(spark, tmp_p
     assert summary.table.snapshot().parts["2021-06-03"] == untouched
 
 
-def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spark, tmp_path):
+def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spark, tmp_path, monkeypatch):
     on_hand = LiveStockOnHand(tmp_path / "on-hand", frame(spark, [], SITES))
-    on_hand.max_journal_entries = 1
+    monkeypatch.setattr("stocktide.sources.journal.MAX_ENTRIES", 1)
     batches = [
         ([change(1, "insert", report(1, "06-01")), change(2, "insert", report(2, "06-02", issues=10))], [(2, True)]),
         ([change(4, "delete", report(2, "06-02"))], [(1, False)]),
