@@ -126,6 +126,8 @@ def publish_summary(
     lake: Lake, central: CentralTable, period: Period | None = None, mode: str = "append"
 ) -> Publication:
     """Consolidate the lake, or a period of it, into the central table."""
+    if mode == "replace" and period is None:
+        raise StockError("name the --period to replace, or dates that the lake no longer holds would be cleared too")
     return publish(lake, central, period, mode)
 
 
@@ -166,9 +168,10 @@ def describe_lake(lake: Lake, period: Period | None = None) -> DataFrame:
 
 
 @command("check-lake")
-def check_lake(lake: Lake, source: LedgerSource) -> DataFrame:
+def check_lake(lake: Lake, source: LedgerSource, warehouses: list[str] | None = None) -> DataFrame:
     """List the ids that the lake misses, holds twice, or holds otherwise than the ledger."""
-    return lake_against_ledger(lake.read(), source.read(Slice()))
+    wanted = Slice(warehouses=warehouses)
+    return lake_against_ledger(lake.read().where(wanted.condition()), source.read(wanted))
 
 
 @command("check-central")

@@ -5,6 +5,10 @@ class StockError(RuntimeError):
     """Base of this package's own errors."""
 
 
+class MissingStore(StockError):
+    """There is no lake or table at the path. It is not taken for an empty one, as the path may be mistyped."""
+
+
 class TotalsMismatch(StockError):
     """What was written does not add up to what was read."""
 

@@ -20,9 +20,10 @@ PUBLISHED = "published_uploads"
 def catch_up(source: LedgerSource, lake: Lake, central: CentralTable, open_from: date) -> list[Period]:
     """Upload all new rows, then publish anew the dates that uploads have touched, and return those.
 
-    This brings in the late rows that a nightly run by date misses. Dates before `open_from` are closed:
-    their late rows reach the lake, but the lake may no longer hold the rest of such a day, so its
-    published figures stay. An upload counts as published only at the end, so a stopped run is made up for.
+    Run in place of the nightly chain, it also brings in rows that were entered days late. Dates before
+    `open_from` are closed: their late rows reach the lake, but as the lake may no longer hold the rest of
+    such a day, its published figures stay. An upload counts as published only at the end of a run, so the
+    next run makes up for one that stopped.
     """
     name = unique_name("catch-up")
     with lake.audit.run(name) as facts:

@@ -18,6 +18,7 @@ STARTING_MARKS = "starting_marks"
 @dataclass(frozen=True)
 class IncrementalUpload(Upload):
     def starting_marks(self) -> DataFrame:
+        """Each warehouse's `mark` before this upload."""
         return self.lake.audit.rows(STARTING_MARKS, self.name)
 
 
@@ -39,6 +40,7 @@ def current_marks(lake: Lake) -> DataFrame:
 def upload_new_rows(source: LedgerSource, lake: Lake) -> IncrementalUpload:
     """Append each row above its warehouse's mark, and every row of a warehouse without one.
 
+    An upload by date also moves the marks, past any late rows that it left out; so keep to one kind.
     Blank warehouses can have no mark, so their rows are left out rather than quarantined on every run.
     """
     name = unique_name("incremental")

@@ -76,8 +76,8 @@ def apply_changes(ledger: Table, changes: DataFrame) -> None:
 
     Per id the highest `change_id` of the batch decides, so applying a batch twice changes nothing.
     """
-    is_delete = F.col("weight") == FORGET
-    merge.upsert(ledger.snapshot(), deciding_changes(changes), ["id"], delete_when=is_delete, keys_can_move=True)
+    snapshot, is_delete = ledger.snapshot(must_exist=True), F.col("weight") == FORGET
+    merge.upsert(snapshot, deciding_changes(changes), ["id"], delete_when=is_delete, keys_can_move=True)
 
 
 def validate(ledger: DataFrame, sites: DataFrame, price_list: DataFrame, output: Location) -> Validation:

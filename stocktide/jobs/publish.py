@@ -60,6 +60,7 @@ def publish_rows(
         publication = Publication(name, rows.schema.simpleString(), **counts.asDict())
         audit.keep(REJECTED, name, summary.where(~is_accepted).withColumn("misfits", misfits(CENTRAL)))
         accepted = summary.where(is_accepted).withColumn("id", F.lit(None))
+        central.create()
         if mode == "append":
             central.append(conform(accepted, CENTRAL))
         elif mode == "replace":

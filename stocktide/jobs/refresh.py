@@ -21,11 +21,11 @@ from stocktide.operators.joins import with_keys_in
 from stocktide.operators.reports import latest_reports
 from stocktide.schemas import HOLDING, LEDGER, SUMMARY, SUMMARY_KEY, schema_of
 from stocktide.scratch import cached
-from stocktide.sources import merge
 from stocktide.sources.folders import Location
 from stocktide.sources.journal import Journal
+from stocktide.sources.merge import Merge
 from stocktide.sources.parquet import no_rows
-from stocktide.sources.table import Snapshot, Table
+from stocktide.sources.table import Table
 
 ON_HAND = schema_of(
     warehouse_id=StringType(),
@@ -60,26 +60,25 @@ class ChangeFollower(ABC):
         snapshot = self.table.snapshot()
         journal = self._post(changes, Journal(self.table.folder / "journal", snapshot.notes.get("journal", ())))
         posted = journal.last_entry().where(F.col("weight") != feed.FORGET)
-        revised = self._revise(snapshot, posted, self._history(journal))
-        notes = {"journal": journal.shortened().entries}
-        merge.upsert(snapshot, revised, self.keys, delete_when=F.col("is_gone"), notes=notes)
+        touched = posted.withColumn("stock_date", stock_day()).select(*self.keys).distinct()
+        merge = Merge(snapshot, touched, self.keys)
+        revised = self._revise(merge, posted, journal)
+        merge.commit(revised.where(~F.col("is_gone")), {"journal": journal.shortened().entries})
         return revised
 
     @abstractmethod
-    def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
-        """The new rows for the keys that a batch's postings touch. `history` includes those postings."""
+    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
+        """The new rows for the keys that a batch's postings touch. `journal` includes those postings."""
 
     def _post(self, changes: DataFrame, journal: Journal) -> Journal:
         """Look up the present state of the changed ids, and enter in the journal what the changes do to it."""
         with cached(feed.deciding_changes(changes)) as decided:
             lowest, highest = decided.agg(F.min("id"), F.max("id")).first()
-            nearby = self._history(journal).where(F.col("id").between(lowest, highest))
+            history = feed.opening_postings(self.opening).unionByName(journal.read())
+            nearby = history.where(F.col("id").between(lowest, highest))
             known = feed.latest_postings(nearby.join(decided, "id", "semi"))
             return journal.extended(feed.effects(decided, known))
 
-    def _history(self, journal: Journal) -> DataFrame:
-        return feed.opening_postings(self.opening).unionByName(journal.read())
-
 
 class LiveSummary(ChangeFollower):
     """The summary per date and item. Changes are added to it and taken from it; nothing is summed anew."""
@@ -93,9 +92,9 @@ class LiveSummary(ChangeFollower):
         if not self.table.exists():
             self.table.append(summarize(self.opening))
 
-    def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
+    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
         increments = summarize(posted, F.col("weight")).withColumn("rows_gained", F.col("total_rec"))
-        return merge.plus_stored(snapshot, increments, self.keys).select(
+        return merge.plus(increments).select(
             *SUMMARY.names,
             (F.col("total_rec") - F.col("rows_gained")).alias("old_total_rec"),
             (F.col("total_rec") == 0).alias("is_gone"),
@@ -115,10 +114,10 @@ class LiveStockOnHand(ChangeFollower):
         super().__init__(Table(spark, path, ON_HAND, bucket), no_rows(spark, LEDGER))
         self.regions = sites.select("warehouse_id", "region_name")
 
-    def _revise(self, snapshot: Snapshot, posted: DataFrame, history: DataFrame) -> DataFrame:
+    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
         touched = posted.select(*HOLDING).distinct()
         # A row that left a holding was taken back there, so the holding's own postings suffice.
-        present = feed.latest_postings(with_keys_in(history, touched, HOLDING))
+        present = feed.latest_postings(with_keys_in(journal.read(), touched, HOLDING))
         latest = latest_reports(present.where(F.col("weight") == feed.PUT))
         return (
             touched.join(latest, list(HOLDING), "left")

@@ -6,8 +6,6 @@ share a word. Their number grows with the square of a name's length, so very lon
 on pieces instead: d edits leave one of d + 1 pieces intact, shifted by d places at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,55 +21,55 @@ def match_item_names(ledger: DataFrame, price_list: DataFrame, max_distance: int
     Ties go to the first name in code point order, and `candidates` counts them. Distances are tried
     in rising order, so a name that has a close match never meets its many farther neighbours.
     """
-    unlisted = materialize(
-        ledger.groupBy("item_name")
-        .agg(F.count("*").alias("ledger_rows"))
-        .join(price_list, "item_name", "anti")
-        .withColumn("spelling", folded("item_name"))
-    )
     listed = materialize(
         price_list.withColumn("listed", folded("item_name"))
         .groupBy("listed")
         .agg(F.min("item_name").alias("master_name"), F.count("*").alias("candidates"))
     )
-    unmatched = unlisted.select("spelling").distinct()
-    matches = []
-    for distance in range(max_distance + 1):
-        found = materialize(
-            names_within(unmatched, listed, distance)
+    names = (
+        ledger.groupBy("item_name")
+        .agg(F.count("*").alias("ledger_rows"))
+        .join(price_list.select("item_name", F.lit(True).alias("is_listed")), "item_name", "left")
+        .where(F.isnull("is_listed"))
+        .withColumn("spelling", folded("item_name"))
+        .join(listed.select(F.col("listed").alias("spelling"), _match_at(0).alias("match")), "spelling", "left")
+    )
+    for distance in range(1, max_distance + 1):
+        names = materialize(names)
+        found = (
+            names_within(names.where(F.isnull("match")).select("spelling"), listed, distance)
             .groupBy("spelling")
             .agg(F.min("master_name").alias("master_name"), F.sum("candidates").alias("candidates"))
+            .select("spelling", _match_at(distance).alias("found"))
         )
-        matches.append(found.withColumn("distance", F.lit(distance)))
-        unmatched = unmatched.join(found, "spelling", "anti")
-    return unlisted.join(reduce(DataFrame.unionByName, matches), "spelling", "left").select(
-        "item_name", "master_name", "distance", F.zeroifnull("candidates").alias("candidates"), "ledger_rows"
-    )
+        names = names.join(found, "spelling", "left").withColumn("match", F.coalesce("match", "found")).drop("found")
+    return names.select("item_name", "match.*", "ledger_rows").fillna({"candidates": 0})
 
 
 def names_within(spellings: DataFrame, listed: DataFrame, distance: int) -> DataFrame:
-    """Each `spelling` beside every row whose `listed` name is at most `distance` edits from it."""
-    if distance == 0:
-        return spellings.join(listed, F.col("spelling") == F.col("listed"))
-    names = listed.select("listed")
-    index = _shortened_keys(names.where(F.length("listed") <= LONG_NAME), distance).unionByName(
-        _piece_keys(names.where(F.length("listed") > LONG_NAME), distance + 1, slack=0)
-    )
-    length = F.length("spelling")
-    probes = _shortened_keys(spellings.where(length <= LONG_NAME + distance), distance).unionByName(
-        _piece_keys(spellings.where(length > LONG_NAME - distance), distance + 1, slack=distance)
-    )
+    """Each different `spelling` beside every row whose `listed` name is at most `distance` edits from it."""
+    names, length = listed.select("listed"), F.length("spelling")
+    index = _shortened_keys(names.where(F.length("listed") <= LONG_NAME), distance)
+    probes = _shortened_keys(spellings.where(length <= LONG_NAME + distance), distance)
+    if not (long_names := names.where(F.length("listed") > LONG_NAME)).isEmpty():
+        long_spellings = spellings.where(length > LONG_NAME - distance).distinct()
+        index = index.unionByName(_piece_keys(long_names, distance + 1, slack=0))
+        probes = probes.unionByName(_piece_keys(long_spellings, distance + 1, slack=distance))
     # Spark would size a side by its names, not by their hundreds of keys, and might broadcast it.
     pairs = probes.join(index.hint("merge"), "key").select("spelling", "listed").distinct()
     return pairs.where(F.levenshtein("spelling", "listed", distance) >= 0).join(listed, "listed")
 
 
+def _match_at(distance: int) -> Column:
+    return F.struct("master_name", F.lit(distance).alias("distance"), "candidates")
+
+
 def _shortened_keys(names: DataFrame, deletions: int) -> DataFrame:
     """A `key` for every way to delete up to so many characters from the names in a one-column table."""
     (name,) = names.columns
     rest, at = F.col("rest"), F.col("at")
     # Each name is about to become hundreds of rows, so even a small file of them is shared out.
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, name)
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, name).distinct()
     forms = spread.select(name, F.col(name).alias("rest"), F.lit(1).alias("start"))
     for _ in range(deletions):
         # Deletions go left to right, and the place past the end stands for none.

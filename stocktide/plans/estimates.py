@@ -1,5 +1,6 @@
 """Sketches and learned models. Their results are held to error bounds, not to a SQL statement."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from stocktide.period import Period
 from stocktide.plans.inputs import LAST_LEARNING_DAY, ledger_reports, ledger_rows
 from stocktide.schemas import HOLDING
 from stocktide.scratch import materialize, scratch_folder
+from stocktide.sources.folders import Folder
+
+log = logging.getLogger(__name__)
 
 QUALITY_FILE = "held_out_quality.json"
 
@@ -33,9 +37,9 @@ def issues_forecast(spark: SparkSession, data_dir: str, last_day: date = LAST_LE
 
     The model is saved, together with its error and that of a plain mean on that week.
     """
-    ledger, week, folder = ledger_rows(spark, data_dir), Period.after(last_day, 7), scratch_folder(spark, "forecast")
-    model = IssuesForecast.fit(ledger, last_day).save(folder / "model")
-    folder.write_json(QUALITY_FILE, model.errors(ledger, week))
+    week, folder = Period.after(last_day, 7), scratch_folder(spark, "forecast")
+    model = IssuesForecast.fit(ledger_rows(spark, data_dir), last_day).save(folder / "model")
+    _report_quality(folder, model.errors(ledger_rows(spark, data_dir, week), week))
     return model.predict(week)
 
 
@@ -44,13 +48,13 @@ def stockout_risk(spark: SparkSession, data_dir: str, last_day: date = LAST_LEAR
 
     The model is saved, together with its quality on that week.
     """
-    ledger, folder = ledger_rows(spark, data_dir), scratch_folder(spark, "stockout")
-    signals = materialize(stockout.weekly_signals(ledger, last_day))
+    week, folder = Period.after(last_day, stockout.HORIZON), scratch_folder(spark, "stockout")
+    signals = materialize(stockout.weekly_signals(ledger_rows(spark, data_dir), last_day))
     model = stockout.StockoutModel.fit(signals)
     model.save(folder / "model")
-    outcomes = stockout.outcomes(ledger, last_day)
+    outcomes = stockout.outcomes(ledger_rows(spark, data_dir, week), last_day)
     scored = materialize(model.score(signals, last_day).join(outcomes, list(HOLDING), "left"))
-    folder.write_json(QUALITY_FILE, stockout.quality(scored))
+    _report_quality(folder, stockout.quality(scored))
     return scored
 
 
@@ -60,3 +64,8 @@ def item_demand_segments(spark: SparkSession, data_dir: str, segments: int = 4)
     model = DemandSegments.fit(profiles, segments)
     model.save(scratch_folder(spark, "segments"))
     return model.assign(profiles)
+
+
+def _report_quality(folder: Folder, quality: dict[str, float | None]) -> None:
+    folder.write_json(QUALITY_FILE, quality)
+    log.info("the model in %s scores %s on the held-out week", folder, quality)

@@ -18,15 +18,15 @@ LAST_LEARNING_DAY = date(2021, 5, 30)
 HUB = "Ostrevane"
 
 
-def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export(spark, data_dir, "item_stock")
+def ledger_rows(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The ledger rows of a period, or of all days."""
+    if period is None:
+        return read_export(spark, data_dir, "item_stock")
+    return ledger_source(spark, data_dir).read(Slice(period))
 
 
 def ledger_reports(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
-    """The standing reports of a period, or of all days."""
-    if period is None:
-        return standing_reports(ledger_rows(spark, data_dir))
-    return standing_reports(ledger_source(spark, data_dir).read(Slice(period)))
+    return standing_reports(ledger_rows(spark, data_dir, period))
 
 
 def ledger_source(spark: SparkSession, data_dir: str) -> ParquetLedger:

@@ -45,7 +45,7 @@ class ParquetCentralTable(CentralTable):
         self.table.create()
 
     def read(self, period: Period | None = None) -> DataFrame:
-        snapshot = self.table.snapshot()
+        snapshot = self.table.snapshot(must_exist=True)
         return snapshot.read(snapshot.days_in(period))
 
     def row_counts(self) -> DataFrame:

@@ -18,7 +18,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.errors import ConcurrentChange, UnfinishedLoad
+from stocktide.errors import ConcurrentChange, MissingStore, UnfinishedLoad
 from stocktide.schemas import LAKE, LAKE_AS_STORED, LAKE_FOLDERS
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Extent, Folder, Location, OwnFolder, unique_name
@@ -100,6 +100,11 @@ class Lake(DateFolders):
         """Make the lake's folder if it is missing."""
         self.folder.create()
 
+    def dates(self, days: Days = None) -> list[date]:
+        if not self.folder.exists():
+            raise MissingStore(f"there is no lake at {self.folder}")
+        return super().dates(days)
+
     def scan(self, days: Days = None) -> DataFrame:
         self._require_finished()
         return super().scan(days)
@@ -130,6 +135,7 @@ class Lake(DateFolders):
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"a load's name may hold letters, digits, '.', '_' and '-', not {name!r}")
+        self.create()
         self.recover()
         if self.has_load(name):
             raise ValueError(f"the lake already has a load named {name}")

@@ -84,6 +84,10 @@ class ParquetLedger(LedgerSource):
         self.spark = spark
         self.path = path
 
+    def read(self, wanted: Slice, ranges: int | None = None) -> DataFrame:
+        needs_bounds = wanted.period is not None or ranges is not None
+        return super().read(wanted, ranges) if needs_bounds else self._scan(wanted)
+
     def id_bounds(self, wanted: Slice) -> IdRange | None:
         lowest, highest = self._scan(wanted).agg(F.min("id"), F.max("id")).first()
         return None if lowest is None else (lowest, highest)

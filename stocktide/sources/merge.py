@@ -1,7 +1,7 @@
 """Merges into a stored table. Each reads and rewrites only the parts that its rows touch.
 
-The incoming rows are cached and measured first. Spark then knows their size, and broadcasts them
-if they are small or shuffles both sides if they are not.
+The incoming rows are cached or stored first. Spark then knows their size, and broadcasts their keys
+if they are few or shuffles both sides if they are not.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +15,32 @@ from stocktide.scratch import cached
 from stocktide.sources.table import Snapshot
 
 
+class Merge:
+    """The stored rows that have the key of an `incoming` row, and a way to put other rows in their place.
+
+    With `keys_can_move` such a row may lie in another part than the incoming one, so the key columns
+    of the whole table are searched first.
+    """
+
+    def __init__(self, snapshot: Snapshot, incoming: DataFrame, keys: Sequence[str], keys_can_move: bool = False):
+        self._snapshot, self._incoming, self._keys = snapshot, incoming, keys
+        self._parts = parts_of(snapshot, incoming)
+        if keys_can_move:
+            self._parts |= parts_of(snapshot, with_keys_in(snapshot.read(), incoming, keys))
+        self._stored = snapshot.read(self._parts)
+
+    def plus(self, increments: DataFrame) -> DataFrame:
+        """For a table of sums: the stored rows of these keys with `increments` added."""
+        matched = with_keys_in(self._stored, self._incoming, self._keys)
+        sums = (F.sum(column).alias(column) for column in increments.columns if column not in self._keys)
+        return increments.unionByName(matched, allowMissingColumns=True).groupBy(*self._keys).agg(*sums)
+
+    def commit(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
+        """Make `rows` all that the table holds for these keys."""
+        kept = without_keys_in(self._stored, self._incoming, self._keys)
+        return self._snapshot.commit(kept.unionByName(rows.select(*kept.columns)), self._parts, notes)
+
+
 def parts_of(snapshot: Snapshot, rows: DataFrame) -> set[str]:
     """The parts that `rows` belong to: a few days or bucket numbers."""
     return {part for (part,) in rows.select(snapshot.table.part).distinct().collect()}
@@ -27,20 +53,20 @@ def upsert(
     *,
     delete_when: Column | None = None,
     keys_can_move: bool = False,
-    notes: Mapping[str, Any] | None = None,
 ) -> Snapshot:
-    """Let each update take the place of the stored row with its key, or delete that row.
-
-    With `keys_can_move` the stored row may lie in another part than its update, so the key columns
-    of the whole table are searched first.
-    """
+    """Let each update take the place of the stored row with its key, or delete that row."""
     with cached(updates):
-        touched = parts_of(snapshot, updates)
-        if keys_can_move:
-            touched |= parts_of(snapshot, with_keys_in(snapshot.read(), updates, keys))
-        kept = without_keys_in(snapshot.read(touched), updates, keys)
         present = updates if delete_when is None else updates.where(~delete_when)
-        return snapshot.commit(kept.unionByName(present.select(*kept.columns)), touched, notes)
+        return Merge(snapshot, updates, keys, keys_can_move).commit(present)
+
+
+def add_once(snapshot: Snapshot, increments: DataFrame, keys: Sequence[str], name: str) -> Snapshot:
+    """Add `increments` to a table of sums, unless those added last had the same name."""
+    if snapshot.notes.get("last_added") == name:
+        return snapshot
+    with cached(increments):
+        merge = Merge(snapshot, increments, keys)
+        return merge.commit(merge.plus(increments), {"last_added": name})
 
 
 def insert_new(snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snapshot:
@@ -52,21 +78,8 @@ def insert_new(snapshot: Snapshot, rows: DataFrame, keys: Sequence[str]) -> Snap
     with cached(rows.distinct()) as distinct:
         reach = distinct.agg(F.collect_set(snapshot.table.part), F.min(keys[0]), F.max(keys[0]))
         parts, lowest, highest = reach.first()
-        nearby = snapshot.read(parts).where(F.col(keys[0]).between(lowest, highest))
-        unseen = without_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys)
+        unseen = distinct
+        if snapshot.parts.keys() & parts:
+            nearby = snapshot.read(parts).where(F.col(keys[0]).between(lowest, highest))
+            unseen = without_keys_in(distinct, with_keys_in(nearby, distinct, keys), keys)
         return snapshot.tidy(busy=parts).commit(unseen)
-
-
-def plus_stored(snapshot: Snapshot, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For a table of sums: the new totals of the keys in `increments`, which should be cached."""
-    stored = with_keys_in(snapshot.read(parts_of(snapshot, increments)), increments, keys)
-    sums = (F.sum(column).alias(column) for column in increments.columns if column not in keys)
-    return increments.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(*sums)
-
-
-def add_once(snapshot: Snapshot, increments: DataFrame, keys: Sequence[str], name: str) -> Snapshot:
-    """Add `increments` to a table of sums, unless those added last had the same name."""
-    if snapshot.notes.get("last_added") == name:
-        return snapshot
-    with cached(increments):
-        return upsert(snapshot, plus_stored(snapshot, increments, keys), keys, notes={"last_added": name})

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stocktide.errors import ConcurrentChange
+from stocktide.errors import ConcurrentChange, MissingStore
 from stocktide.period import Period
 from stocktide.sources.folders import Folder, Location, unique_name
 from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
@@ -58,9 +58,11 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self.snapshot().commit(rows)
 
-    def snapshot(self) -> Snapshot:
-        """The newest version; a missing table is an empty one."""
+    def snapshot(self, must_exist: bool = False) -> Snapshot:
+        """The newest version. A missing table is an empty one, unless it `must_exist`."""
         version, record = _newest_version(self.folder)
+        if must_exist and not record:
+            raise MissingStore(f"there is no table at {self.folder}")
         if record and (stored := record.pop("schema")) != self.schema.simpleString():
             raise ValueError(f"{self.folder} holds another kind of table: {stored}")
         return Snapshot(self, version, **record)

@@ -43,7 +43,8 @@ class ContinuousUpload(FirstDeliveryJob):
 class LakeConsolidation(FirstDeliveryJob):
     """Add the rows of new lake files to a stored summary; rows that are equal throughout count once.
 
-    So neither a rerun of an upload nor a compaction of the lake changes the summary.
+    So neither a rerun of an upload nor a compaction of the lake changes the summary. Compact and archive
+    between runs of this job, though: a batch fails if files that it has listed are moved away.
     """
 
     identity = LAKE.names

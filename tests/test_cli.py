@@ -69,13 +69,30 @@ def test_a_ledger_in_files_through_every_batch_job(spark, tmp_path, command, lak
 def test_the_checks_find_what_catching_up_then_mends(spark, tmp_path, command, lake):
     lake.append(frame(spark, [report(1)]))
     source, central = ledger_of(spark, tmp_path, [report(1), report(2)]).path, tmp_path / "central"
-    assert "missing" in command("check-lake", lake=lake.folder, source=source)
+    command("setup", central=central)
+    assert "missing" in command("check-lake", lake=lake.folder, source=source, warehouses="North")
     assert "unpublished" in command("check-central", lake=lake.folder, central=central)
     command("catch-up", source=source, lake=lake.folder, central=central, open_from=JUNE.first)
     assert "missing" not in command("check-lake", lake=lake.folder, source=source)
     assert "Bolt" not in command("check-central", lake=lake.folder, central=central)
 
 
+def test_a_mistyped_path_or_an_unbounded_replacement_fails_and_changes_nothing(tmp_path, command):
+    nowhere = tmp_path / "nowhere"
+    for name, options, complaint in [
+        ("publish", {"lake": nowhere, "central": nowhere, "period": JUNE, "mode": "replace"}, "no lake"),
+        ("publish", {"lake": tmp_path, "central": nowhere, "mode": "replace"}, "name the --period"),
+        ("compact", {"lake": nowhere}, "no lake"),
+        ("archive", {"lake": nowhere, "archive": nowhere, "before": JUNE.first}, "no lake"),
+        ("browse", {"central": nowhere}, "no table"),
+        ("deduplicate", {"central": nowhere}, "no table"),
+        ("apply-changes", {"changes": tmp_path, "ledger_table": nowhere}, "no table"),
+    ]:
+        with pytest.raises(SystemExit, match=complaint):
+            command(name, **options)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_every_stock_stream_can_be_run(spark, tmp_path, command, lake, lists):
     feed, ledger = tmp_path / "changes", tmp_path / "ledger"
     frame(spark, [change(1, "insert", report(1))], CHANGES).write.parquet(str(feed))
