@@ -33,7 +33,7 @@ from stocktide.sources.jdbc import JdbcVisitStats
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, Slice
 from stocktide.sources.locations import WritableLedger
-from stocktide.sources.table import Table, superseded_folders
+from stocktide.sources.table import Table, read_table, superseded_folders
 from stocktide.streaming.job import StreamJob
 from stocktide.streaming.stock import ContinuousUpload, FollowChanges, LakeConsolidation
 from stocktide.streaming.visits import ClosedHours
@@ -44,6 +44,7 @@ COMMANDS: dict[str, Command] = {}
 
 
 def command(name: str) -> Callable[[Command], Command]:
+    """Offer a function on the command line under this name."""
     return lambda function: COMMANDS.setdefault(name, function)
 
 
@@ -137,6 +138,12 @@ def browse_central(central: CentralTable) -> DataFrame:
     return browse(central).orderBy("stock_date")
 
 
+@command("read")
+def read_stored(table: Folder) -> DataFrame:
+    """Show the rows of a stored table, or export them as plain Parquet."""
+    return read_table(table)
+
+
 @command("deduplicate")
 def clean_central(central: CentralTable, period: Period | None = None) -> DataFrame:
     """Keep only the newest central row of each date and item, and list those that had copies."""

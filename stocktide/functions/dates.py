@@ -14,6 +14,7 @@ def stock_day() -> Column:
 
 
 def month_start() -> Column:
+    """The first day of the month of `stock_date`."""
     return F.trunc(stock_day(), "month").alias("month_start")
 
 
@@ -23,6 +24,7 @@ def dated_up_to(day: date) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of an instant on the UTC clock."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 

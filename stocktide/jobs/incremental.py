@@ -17,6 +17,8 @@ STARTING_MARKS = "starting_marks"
 
 @dataclass(frozen=True)
 class IncrementalUpload(Upload):
+    """A committed upload of new rows."""
+
     def starting_marks(self) -> DataFrame:
         """Each warehouse's `mark` before this upload."""
         return self.lake.audit.rows(STARTING_MARKS, self.name)

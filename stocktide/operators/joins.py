@@ -17,10 +17,12 @@ def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `others` has."""
     return _join(rows, others.select(*keys), keys, "semi")
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `others` lacks."""
     return _join(rows, others.select(*keys), keys, "anti")
 
 

@@ -20,6 +20,7 @@ def within(start: Column | str, end: Column | str, limit: timedelta) -> Column:
 
 
 def is_timely(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
+    """Whether a visit was received neither before it happened nor more than the allowed delay after."""
     return within("visited_at", "received_at", allowed_delay)
 
 

@@ -41,6 +41,7 @@ def folded(column: str) -> str:
 
 
 def summary_of(rows: str) -> str:
+    """A subquery that sums a table or subquery of ledger rows per date and item."""
     return f"""(
         SELECT stock_date::date AS stock_date, item_name, count(*) AS total_rec,
                sum(opening_stock)::bigint AS opening_stock, sum(receipts)::bigint AS receipts,
@@ -52,6 +53,7 @@ def summary_of(rows: str) -> str:
 
 
 def publishable_summary_of(rows: str) -> str:
+    """Like `summary_of`, in the central table's types and without the rows that they cannot hold."""
     return f"""(
         SELECT * FROM (
             SELECT stock_date, item_name, try_cast(total_rec AS int) AS total_rec,

@@ -31,6 +31,7 @@ class AuditTrail:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def has(self, kind: str) -> bool:
+        """Whether any run has kept something of this kind."""
         return (self.folder / kind).exists()
 
     def rows(self, kind: str, run: str | None = None) -> DataFrame:
@@ -39,6 +40,7 @@ class AuditTrail:
         return self.spark.read.parquet(folder.path)
 
     def note(self, kind: str, run: str, facts: Facts) -> None:
+        """Store a few facts for a run."""
         (self.folder / kind).write_json(f"{run}.json", facts)
 
     def notes(self, kind: str, prefix: str = "") -> dict[str, Facts]:

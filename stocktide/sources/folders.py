@@ -132,4 +132,5 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Keep the folder for as long as the Spark application runs."""
         self._files.deleteOnExit(self._path)

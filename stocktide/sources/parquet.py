@@ -28,6 +28,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(0).selectExpr(*(_cast("NULL", field) for field in schema)).limit(0)
 
 

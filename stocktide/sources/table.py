@@ -150,10 +150,19 @@ class Snapshot:
         return replace(self, version=self.version + 1, parts=parts, last_write=write)
 
     def _read(self, pieces: list[tuple[str, str]]) -> DataFrame:
-        folders = [self.table.folder / "data" / write / f"{PART}={part}" for write, part in pieces]
+        folders = [_data_folder(self.table.folder, write, part) for write, part in pieces]
         return read_folders(self.table.spark, self.table.schema, folders)
 
 
+def read_table(table: Folder) -> DataFrame:
+    """The rows of any stored table, in the schema that it was written with."""
+    version, record = _newest_version(table)
+    if not version:
+        raise MissingStore(f"there is no table at {table}")
+    folders = [_data_folder(table, write, part) for part, writes in record["parts"].items() for write in writes]
+    return read_folders(table.spark, StructType.fromDDL(record["schema"]), folders)
+
+
 def superseded_folders(table: Folder) -> list[Folder]:
     """A table's data folders that its newest version does not list, and that no new reader needs."""
     parts = _newest_version(table)[1].get("parts", {})
@@ -182,5 +191,9 @@ def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _data_folder(table: Folder, write: str, part: str) -> Folder:
+    return table / "data" / write / f"{PART}={part}"
+
+
 def _part_of(folder: Folder) -> str:
     return folder.name.removeprefix(f"{PART}=")

@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",

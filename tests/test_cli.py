@@ -73,6 +73,7 @@ def test_the_checks_find_what_catching_up_then_mends(spark, tmp_path, command, l
     assert "missing" in command("check-lake", lake=lake.folder, source=source, warehouses="North")
     assert "unpublished" in command("check-central", lake=lake.folder, central=central)
     command("catch-up", source=source, lake=lake.folder, central=central, open_from=JUNE.first)
+    assert "Bolt" in command("read", table=central)
     assert "missing" not in command("check-lake", lake=lake.folder, source=source)
     assert "Bolt" not in command("check-central", lake=lake.folder, central=central)
 
