@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.dates import month_start, stock_day
@@ -55,16 +55,9 @@ def closing_value_quantiles(ledger: DataFrame, quantiles: Mapping[str, float] =
     picks = F.percentile_approx("rough", list(quantiles.values()), QUANTILE_ACCURACY)
     named_picks = (picks[place].alias(name) for place, name in enumerate(quantiles))
     days = materialize(values.groupBy("stock_date").agg(F.count("*").alias("total_rec"), *named_picks))
-    if days.where(F.exists(F.array(*quantiles), _is_huge)).isEmpty():
+    picked = days.select("stock_date", F.explode(F.array(*quantiles)).alias("rough"))
+    if picked.where(F.abs("rough") >= EXACT_AS_DOUBLE).isEmpty():
         return days.withColumns({name: F.col(name).cast(MONEY) for name in quantiles})
-
-    def to_the_cent(name: str) -> Column:
-        matching = F.when(F.col("rough") == F.col(name), F.col("exact"))
-        return F.coalesce(F.min(matching), F.min(name).cast(MONEY)).alias(name)
-
-    beside_huge = days.join(values.where(_is_huge(F.col("rough"))), "stock_date", "left")
-    return beside_huge.groupBy("stock_date", "total_rec").agg(*map(to_the_cent, quantiles))
-
-
-def _is_huge(amount: Column) -> Column:
-    return F.abs(amount) >= EXACT_AS_DOUBLE
+    amounts = values.join(picked, picked.columns, "semi").groupBy(*picked.columns).agg(F.min("exact").alias("exact"))
+    to_the_cent = (F.min(F.when(F.col("rough") == F.col(name), F.col("exact"))).alias(name) for name in quantiles)
+    return days.join(amounts, "stock_date").groupBy("stock_date", "total_rec").agg(*to_the_cent)

@@ -6,11 +6,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stocktide.session import settings
 from stocktide.sources import merge
 from stocktide.sources.folders import Folder, Location
 from stocktide.sources.parquet import coarse_listing
 from stocktide.sources.table import Snapshot, Table
 
+# Unless the session says otherwise, state is kept on disk instead of on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that can be stopped at any time. Started on the same folder, it goes on where it was."""
@@ -30,10 +39,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch at an interval such as "1 minute", or without one process what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", (self.folder / "progress" / name).path).start()
-            for name, writer in self.writers(stream).items()
-        ]
+        with settings(self.spark, {key: self.spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}):
+            return [
+                writer.trigger(**trigger).option("checkpointLocation", (self.folder / "progress" / name).path).start()
+                for name, writer in self.writers(stream).items()
+            ]
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Start the job and wait for it. If one of its queries fails, the others are stopped."""

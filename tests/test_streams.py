@@ -69,6 +69,7 @@ def test_an_hour_closes_exactly_at_the_watermark_and_leaves_no_state(spark, tmp_
     assert values(job.set_aside(), "visit_id") == [2, 5]
     visits_of_the_open_hour = 2
     assert sum(operator.numRowsTotal for operator in progress.stateOperators) == visits_of_the_open_hour
+    assert all("rocksdbGetCount" in operator.customMetrics for operator in progress.stateOperators)
 
 
 def test_a_late_purchase_withdraws_carts_across_midnight_for_good(spark, tmp_path):
