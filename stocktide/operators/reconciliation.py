@@ -16,9 +16,7 @@ def lake_against_ledger(lake: DataFrame, ledger: DataFrame) -> DataFrame:
     Copies of an id are reduced to their least and greatest before the join: all of them equal the
     ledger's row exactly when those two do. Only the ledger within the lake's dates or ids is read.
     """
-    first, last, lowest, highest = lake.agg(
-        F.min("stock_date"), F.max("stock_date"), F.min("id"), F.max("id")
-    ).first()
+    first, last, lowest, highest = lake.agg(F.min("stock_date"), F.max("stock_date"), F.min("id"), F.max("id")).first()
     is_due = F.lit(False) if first is None else Period(first, last).covers()
     content = F.struct(
         stock_day(), F.coalesce("warehouse_id", F.lit("")).alias("warehouse_id"), "item_name", *REPORTED_FIGURES

@@ -47,9 +47,7 @@ LAKE = schema_of(**{field.name: field.dataType for field in LEDGER} | {"stock_da
 # As the lake lies on disk: the columns in the files, then the two folder levels.
 LAKE_AS_STORED = StructType(sorted(LAKE, key=lambda field: field.name in LAKE_FOLDERS))
 
-CHANGES = StructType(
-    [*schema_of(change_id=LongType(), changed_at=TimestampNTZType(), op=StringType()), *LEDGER]
-)
+CHANGES = StructType([*schema_of(change_id=LongType(), changed_at=TimestampNTZType(), op=StringType()), *LEDGER])
 
 SUMMARY = schema_of(
     stock_date=DateType(),
@@ -76,9 +74,7 @@ CENTRAL = schema_of(
 
 LINES = schema_of(line_id=LongType(), file_name=StringType(), line_text=StringType())
 
-PRICE_LIST = schema_of(
-    item_name=StringType(), unit_value=PRICE, category=StringType(), replaced_by=StringType()
-)
+PRICE_LIST = schema_of(item_name=StringType(), unit_value=PRICE, category=StringType(), replaced_by=StringType())
 
 SITES = schema_of(
     warehouse_id=StringType(),

@@ -103,6 +103,8 @@ class Lake(DateFolders):
     def dates(self, days: Days = None) -> list[date]:
         if not self.folder.exists():
             raise MissingStore(f"there is no lake at {self.folder}")
+        if foreign := [name for name in self.folder.names() if not name.startswith((DATE_PREFIX, "_", "."))]:
+            raise MissingStore(f"{self.folder} holds {foreign[0]}, so it is no lake; a backfill can copy it into one")
         return super().dates(days)
 
     def scan(self, days: Days = None) -> DataFrame:
@@ -125,9 +127,7 @@ class Lake(DateFolders):
         return any((records / f"{name}.json").exists() for records in (self._pending, self._done))
 
     @contextmanager
-    def load(
-        self, name: str, replacing: Days = (), warehouses: Container[str] | None = None
-    ) -> Iterator[Load]:
+    def load(self, name: str, replacing: Days = (), warehouses: Container[str] | None = None) -> Iterator[Load]:
         """Stage a load in the block, and commit it unless the block raises.
 
         The rows of the dates in `replacing` leave the lake, whether or not new ones arrive for them:

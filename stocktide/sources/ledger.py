@@ -112,7 +112,8 @@ def ledger_table(spark: SparkSession, path: Location) -> Table:
 
 def ledger_at(spark: SparkSession, path: Location, period: Period | None = None) -> DataFrame:
     """A period, or all, of the ledger at a path that holds a `ledger_table` or plain Parquet files."""
-    snapshot = ledger_table(spark, path).snapshot()
-    if snapshot.version > 0:
+    table = ledger_table(spark, path)
+    if table.exists():
+        snapshot = table.snapshot()
         return snapshot.read(snapshot.days_in(period))
     return spark.read.schema(LEDGER).parquet(str(path)).where(Slice(period).condition())

@@ -50,7 +50,7 @@ class Table:
     def create(self) -> None:
         """Start the table empty if it is missing."""
         if not self.exists():
-            Snapshot(self, version=1).publish()
+            replace(self.snapshot(), version=1).publish()
 
     def read(self) -> DataFrame:
         return self.snapshot().read()
@@ -61,9 +61,13 @@ class Table:
     def snapshot(self, must_exist: bool = False) -> Snapshot:
         """The newest version. A missing table is an empty one, unless it `must_exist`."""
         version, record = _newest_version(self.folder)
-        if must_exist and not record:
-            raise MissingStore(f"there is no table at {self.folder}")
-        if record and (stored := record.pop("schema")) != self.schema.simpleString():
+        if not version:
+            if must_exist:
+                raise MissingStore(f"there is no table at {self.folder}")
+            if any(name.endswith(".parquet") or "=" in name for name in self.folder.names()):
+                raise MissingStore(f"{self.folder} holds plain Parquet files, which a table there would hide")
+            return Snapshot(self)
+        if (stored := record.pop("schema")) != self.schema.simpleString():
             raise ValueError(f"{self.folder} holds another kind of table: {stored}")
         return Snapshot(self, version, **record)
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.errors import ConcurrentChange
+from stocktide.errors import ConcurrentChange, MissingStore
 from stocktide.sources import merge
 from stocktide.sources.central import ParquetCentralTable
 from stocktide.sources.ledger import ledger_table
@@ -54,6 +54,12 @@ def test_a_folder_cannot_be_opened_as_another_kind_of_table(spark, table):
         ParquetCentralTable(spark, table.folder).read()
 
 
+def test_no_table_is_started_on_top_of_plain_parquet_files(spark, tmp_path):
+    frame(spark, [report(1)]).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(MissingStore, match="plain Parquet"):
+        ledger_table(spark, tmp_path / "plain").create()
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
     before = table.snapshot()
     updates = frame(spark, [report(1, "06-05", issues=3), report(2, "06-02", issues=-1)])

@@ -5,7 +5,7 @@ from threading import BoundedSemaphore
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.errors import TotalsMismatch
+from stocktide.errors import MissingStore, TotalsMismatch
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import current_marks, upload_new_rows
 from stocktide.jobs.maintenance import archive_before
@@ -105,6 +105,8 @@ def test_a_lake_that_another_program_wrote_can_be_taken_over(spark, tmp_path, la
     foreign = rows.withColumns({"id": F.col("id").cast("int"), "stock_date": F.date_format("stock_date", "yyyy-MM-dd")})
     path = str(tmp_path / "foreign")
     foreign.toDF(*map(str.upper, rows.columns)).write.partitionBy("STOCK_DATE", "WAREHOUSE_ID").parquet(path)
+    with pytest.raises(MissingStore, match="backfill"):
+        Lake(spark, path).read()
     backfill(ParquetLedger(spark, path), lake)
     assert values(lake.read()) == values(rows.withColumn("stock_date", F.to_date("stock_date")))
 
