@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from stocktide.cli.options import VISIT_JOBS
 from stocktide.errors import StockError
 from stocktide.jobs.catch_up import catch_up
+from stocktide.jobs.compaction import Compaction, compact
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import upload_new_rows
 from stocktide.jobs.ledger import apply_changes, load_lines, validate
-from stocktide.jobs.maintenance import Compaction, archive_before, compact, query_lake
 from stocktide.jobs.nightly import run_nightly
 from stocktide.jobs.publish import Publication, browse, deduplicate, publish
+from stocktide.jobs.query import query_lake
 from stocktide.jobs.refresh import LiveStockOnHand, LiveSummary
+from stocktide.jobs.retention import archive_before
 from stocktide.jobs.upload import backfill, read_once, upload, upload_resumably
 from stocktide.jobs.visit_stats import publish_closed_hours
 from stocktide.operators.consolidation import preview

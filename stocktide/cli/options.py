@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from stocktide import schemas
 from stocktide.jobs.ledger import read_lines
-from stocktide.jobs.maintenance import LAKE_VIEW
 from stocktide.jobs.publish import MODES
+from stocktide.jobs.query import LAKE_VIEW
 from stocktide.period import Period
 from stocktide.plans.catalog import QUERIES
 from stocktide.sources.archive import Archive

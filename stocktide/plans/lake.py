@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.jobs import maintenance
+from stocktide.jobs.compaction import compact
+from stocktide.jobs.query import LAKE_VIEW, query_lake
+from stocktide.jobs.retention import archive_before
 from stocktide.operators.totals import describe_columns, folder_totals, with_versions
 from stocktide.period import Period
 from stocktide.plans import sql
@@ -48,8 +50,8 @@ LAKE_SCHEMA_REPORT_SQL = " UNION ALL ".join(
 
 def lake_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the lake to SQL as a view, and count the records available through it."""
-    count = f"SELECT count(*) AS total_rec FROM {maintenance.LAKE_VIEW}"
-    return maintenance.query_lake(restored_lake(spark, data_dir), count)
+    count = f"SELECT count(*) AS total_rec FROM {LAKE_VIEW}"
+    return query_lake(restored_lake(spark, data_dir), count)
 
 
 LAKE_RECORD_COUNT_SQL = "SELECT count(*) AS total_rec FROM stock_lake"
@@ -58,7 +60,7 @@ LAKE_RECORD_COUNT_SQL = "SELECT count(*) AS total_rec FROM stock_lake"
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake, and read it back with the number of differing versions left of each id."""
     lake = restored_lake(spark, data_dir)
-    maintenance.compact(lake)
+    compact(lake)
     return with_versions(lake.read())
 
 
@@ -70,7 +72,7 @@ SELECT *, count(*) OVER (PARTITION BY id) AS versions FROM (SELECT DISTINCT * FR
 def lake_retention(spark: SparkSession, data_dir: str, cutoff: date = PERIOD.first) -> DataFrame:
     """Move old dates to a monthly archive, and total both stores per date and warehouse."""
     lake, archive = restored_lake(spark, data_dir), Archive(spark, scratch_folder(spark, "archive"))
-    maintenance.archive_before(lake, archive, cutoff)
+    archive_before(lake, archive, cutoff)
 
     def totals(store: str, rows: DataFrame) -> DataFrame:
         return folder_totals(rows, ["total_rec", "closing_value"]).select(F.lit(store).alias("store"), "*")

@@ -3,19 +3,19 @@
 Every change is a load. A load is written and checked in a staging folder that mirrors the lake.
 Then a small record of it is created, which is the moment it counts, and its folders are moved in.
 A stop before the record leaves the lake as it was; after it, `recover` finishes the moves.
-Dates that a load replaces are not deleted: they stay under `_retired/<load>/`, itself a lake.
+Folders that a load replaces are not deleted: they stay under `_retired/<load>/`, itself a lake.
 
 The lake takes one writer at a time and needs a file system with atomic renames.
 """
 
 import logging
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Container, Iterator
 from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentChange, MissingStore, UnfinishedLoad
@@ -32,6 +32,11 @@ WAREHOUSE_PREFIX = "warehouse_id="
 Days = Container[date] | None
 
 
+def folder_path() -> Column:
+    """For a row read from the lake: its warehouse folder, as a URL-encoded path below the lake."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+
+
 class DateFolders:
     """Ledger rows in date and warehouse folders. `days` is a period, a set of dates, or None for all."""
 
@@ -55,6 +60,18 @@ class DateFolders:
         """The rows with their columns in the ledger's order."""
         return self.scan(days).select(*LAKE.names)
 
+    def paths(self, days: Days, warehouses: Container[str] | None = None) -> list[str]:
+        """The folders of these dates, or of just these warehouses on them, as paths below the lake."""
+        folders = [self._date_folder(day) for day in self.dates(days)]
+        if warehouses is None:
+            return [folder.name for folder in folders]
+        return [
+            f"{folder.name}/{name}"
+            for folder in folders
+            for name in folder.names()
+            if unquote(name.removeprefix(WAREHOUSE_PREFIX)) in warehouses
+        ]
+
     def extents(self, days: Days = None) -> dict[date, Extent]:
         """The files and bytes of each date."""
         return {day: self._date_folder(day).extent() for day in self.dates(days)}
@@ -100,11 +117,14 @@ class Lake(DateFolders):
         """Make the lake's folder if it is missing."""
         self.folder.create()
 
+    def open_for_writing(self) -> None:
+        """Create the lake if need be and finish any stopped load, so that its folders tell what it holds."""
+        self.create()
+        self._require_lake()
+        self.recover()
+
     def dates(self, days: Days = None) -> list[date]:
-        if not self.folder.exists():
-            raise MissingStore(f"there is no lake at {self.folder}")
-        if foreign := [name for name in self.folder.names() if not name.startswith((DATE_PREFIX, "_", "."))]:
-            raise MissingStore(f"{self.folder} holds {foreign[0]}, so it is no lake; a backfill can copy it into one")
+        self._require_lake()
         return super().dates(days)
 
     def scan(self, days: Days = None) -> DataFrame:
@@ -127,24 +147,22 @@ class Lake(DateFolders):
         return any((records / f"{name}.json").exists() for records in (self._pending, self._done))
 
     @contextmanager
-    def load(self, name: str, replacing: Days = (), warehouses: Container[str] | None = None) -> Iterator[Load]:
+    def load(self, name: str, replacing: Collection[str] = ()) -> Iterator[Load]:
         """Stage a load in the block, and commit it unless the block raises.
 
-        The rows of the dates in `replacing` leave the lake, whether or not new ones arrive for them:
-        those of the given `warehouses`, or else all of them.
+        The folders in `replacing`, given as by `paths`, leave the lake whether or not new rows arrive for them.
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
             raise ValueError(f"a load's name may hold letters, digits, '.', '_' and '-', not {name!r}")
-        self.create()
-        self.recover()
+        self.open_for_writing()
         if self.has_load(name):
             raise ValueError(f"the lake already has a load named {name}")
-        replaced = self._to_retire(replacing, warehouses)
+        replaced = {path: (self.folder / path).extent() for path in replacing}
         staging = OwnFolder(self._staging, name)
         load = Load(name, staging)
         yield load
-        if self._to_retire(replacing, warehouses) != replaced:
-            raise ConcurrentChange(f"dates that {name} replaces were changed while it was staged")
+        if any((self.folder / path).extent() != extent for path, extent in replaced.items()):
+            raise ConcurrentChange(f"folders that {name} replaces were changed while it was staged")
         record = {"staging": staging.name, "retire": list(replaced), "hand_over": load.handovers}
         self._pending.write_json(f"{name}.json", record)
         self._finish(name)
@@ -158,26 +176,20 @@ class Lake(DateFolders):
         return names
 
     def leftovers(self) -> list[Folder]:
-        """Retired dates and the staging folders of stopped loads, which no reader of the lake needs."""
+        """Retired folders and the staging folders of stopped loads, which no reader of the lake needs."""
         self._require_finished()
         return self._retired.children() + self._staging.children()
 
+    def _require_lake(self) -> None:
+        if not self.folder.exists():
+            raise MissingStore(f"there is no lake at {self.folder}")
+        if foreign := [name for name in self.folder.names() if not name.startswith((DATE_PREFIX, "_", "."))]:
+            raise MissingStore(f"{self.folder} holds {foreign[0]}, so it is no lake; a backfill can copy it into one")
+
     def _require_finished(self) -> None:
         if pending := self._pending.json_names():
             raise UnfinishedLoad(f"{self.folder} is in the middle of {pending}: wait, or recover the lake")
 
-    def _to_retire(self, days: Days, warehouses: Container[str] | None) -> dict[str, Extent]:
-        """The folders of these days and warehouses, by their path within the lake."""
-        folders = [self._date_folder(day) for day in self.dates(days)]
-        if warehouses is not None:
-            folders = [
-                inner
-                for outer in folders
-                for inner in outer.children(WAREHOUSE_PREFIX)
-                if unquote(inner.name.removeprefix(WAREHOUSE_PREFIX)) in warehouses
-            ]
-        return {folder.path.removeprefix(f"{self.folder}/"): folder.extent() for folder in folders}
-
     def _finish(self, name: str) -> None:
         """Carry out a committed load. Every step can be repeated."""
         record = self._pending.read_json(f"{name}.json")

@@ -1,4 +1,3 @@
-from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -52,7 +51,7 @@ def test_a_row_without_a_date_fails_the_load_instead_of_spoiling_the_lake(spark,
 
 def test_a_plain_parquet_reader_sees_neither_staged_nor_retired_rows(spark, lake):
     lake.append(frame(spark, [report(1)]))
-    with lake.load("second", replacing=JUNE) as load:
+    with lake.load("second", replacing=lake.paths(JUNE)) as load:
         load.write(frame(spark, [report(2)]))
     with pytest.raises(Stopped), lake.load("third") as load:
         load.write(frame(spark, [report(3)]))
@@ -69,7 +68,7 @@ def test_after_a_stop_at_any_move_the_lake_is_wholly_old_or_wholly_new(spark, tm
         lake = Lake(spark, tmp_path / str(move))
         lake.append(old)
         try:
-            with stopping_at(Folder, "move_to", move), lake.load("new", replacing=JUNE) as load:
+            with stopping_at(Folder, "move_to", move), lake.load("new", replacing=lake.paths(JUNE)) as load:
                 load.write(new)
             break
         except Stopped:
@@ -84,7 +83,7 @@ def test_after_a_stop_at_any_move_the_lake_is_wholly_old_or_wholly_new(spark, tm
 
 def test_a_replacement_gives_way_to_rows_that_landed_meanwhile(spark, lake):
     lake.append(frame(spark, [report(1)]))
-    with pytest.raises(ConcurrentChange), lake.load("rewrite", replacing=[date(2021, 6, 1)]) as load:
+    with pytest.raises(ConcurrentChange), lake.load("rewrite", replacing=lake.paths(JUNE)) as load:
         load.write(lake.read())
         lake.append(frame(spark, [report(2)]))
     assert values(lake.read(), "id") == [1, 2]

@@ -4,9 +4,12 @@ from pathlib import Path
 import pytest
 
 from stocktide.errors import TotalsMismatch
-from stocktide.jobs.maintenance import Compaction, archive_before, compact, query_lake
+from stocktide.jobs.compaction import Compaction, compact
+from stocktide.jobs.query import query_lake
+from stocktide.jobs.retention import archive_before
 from stocktide.sources.archive import Archive
 from stocktide.sources.folders import Folder
+from stocktide.sources.lake import Lake
 from tests.support import JUNE, Stopped, data_files, frame, report, stopping_at, values
 
 CUTOFF = date(2021, 6, 1)
@@ -24,7 +27,7 @@ def archive(spark, tmp_path):
 
 
 def test_compaction_drops_exact_copies_and_small_files(lake):
-    assert compact(lake) == Compaction(dates=3, rows_before=6, files_before=5, rows_after=4, files_after=3)
+    assert compact(lake) == Compaction(dates=3, folders=2, rows_before=6, files_before=5, rows_after=4, files_after=3)
     compacted = data_files(lake.folder)
     assert compact(lake).dates == 0 and data_files(lake.folder) == compacted
     assert values(lake.read(), "id", "issues") == [(1, 0), (2, 0), (3, 0), (3, 1)]
@@ -33,10 +36,20 @@ def test_compaction_drops_exact_copies_and_small_files(lake):
 def test_a_later_compaction_rewrites_only_the_dates_that_have_changed(spark, lake):
     compact(lake)
     lake.append(frame(spark, [report(1, "04-30")]))
-    assert compact(lake) == Compaction(dates=1, rows_before=2, files_before=2, rows_after=1, files_after=1)
+    assert compact(lake) == Compaction(dates=1, folders=1, rows_before=2, files_before=2, rows_after=1, files_after=1)
     assert values(lake.read(), "id") == [1, 2, 3, 3]
 
 
+def test_a_folder_is_rewritten_for_copies_or_for_small_files_and_otherwise_left(spark, tmp_path):
+    lake = Lake(spark, tmp_path / "other lake")
+    lake.append(frame(spark, [report(1, warehouse="tidy"), report(2, warehouse="two/files")]))
+    lake.append(frame(spark, [report(3, warehouse="two/files"), *[report(4, warehouse="100% copies")] * 2]))
+    before = data_files(lake.folder)
+    assert compact(lake) == Compaction(dates=1, folders=2, rows_before=5, files_before=4, rows_after=4, files_after=3)
+    (untouched,) = before.keys() & data_files(lake.folder).keys()
+    assert "tidy" in untouched and values(lake.read(), "id") == [1, 2, 3, 4]
+
+
 def test_compacting_a_period_leaves_other_dates(lake):
     compact(lake, JUNE)
     assert values(lake.read(), "id") == [1, 2, 2, 3, 3]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import MissingStore, TotalsMismatch
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import current_marks, upload_new_rows
-from stocktide.jobs.maintenance import archive_before
+from stocktide.jobs.retention import archive_before
 from stocktide.jobs.upload import REJECTED, backfill, upload, upload_resumably
 from stocktide.operators.extraction import warehouse_slice
 from stocktide.schemas import SITES
