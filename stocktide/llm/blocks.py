@@ -8,38 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from stocktide.llm.arrays import even_slices
+
 BLOCK_BYTES = 2**20
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about `block_bytes` of text. No text is split, and no block is empty."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    starts = run_starts((np.cumsum(sizes) - sizes) // block_bytes).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """The indexes at which a run of equal rows begins."""
-    return np.flatnonzero(run_flags(*columns))
-
-
-def run_flags(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the one before it."""
-    flags = np.zeros(len(columns[0]), bool)
-    flags[:1] = True
-    for column in columns:
-        flags[1:] |= column[1:] != column[:-1]
-    return flags
-
-
-def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
-    return np.concatenate((starts[1:], [total]))[: len(starts)] - starts
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All the numbers of several ranges, one range after the other."""
-    shifts = (starts - lengths.cumsum() + lengths).repeat(lengths)
-    return shifts + np.arange(len(shifts))
+    return even_slices(pc.binary_length(texts).to_numpy() + 1, block_bytes)
 
 
 class Words(NamedTuple):

@@ -10,10 +10,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm import exact_dedup, mixing, packing, secret_scan, sharding
-from stocktide.llm.columns import text_bytes
+from stocktide.llm import exact_dedup, language_model, mixing, packing, passages, quality, secret_scan, sharding, simhash
+from stocktide.llm.columns import text_bytes, whole_text
 
 SHARDS = 40
+QUALITY_THRESHOLD = 0.3
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = mixing.repeating_weights((5, 2, 1))
@@ -23,6 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id as text leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """The classifier for the `quality` label. The first of five folds is held out."""
+    return quality.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(0, 5)))
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with a checksum of their ids. The tokenizer's folder defaults to $TOKENIZER_DIR."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -41,6 +52,47 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(records, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice in the corpus is removed."""
+    size = F.octet_length(whole_text()).cast("long")
+    return passages.remove_repeats(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out of the training."""
+    docs = read_table(spark, data_dir)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    scored = quality.score(docs, quality_model(docs, data_dir))
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and the smallest id that steps of at most four bits reach."""
+    marked = simhash.mark_near_copies(read_table(spark, data_dir))
+    return marked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus. The third of seven folds is held out."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 7)
+    model = language_model.fit(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
 
