@@ -13,7 +13,7 @@ from stocktide.jobs.catch_up import catch_up
 from stocktide.jobs.compaction import Compaction, compact
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import upload_new_rows
-from stocktide.jobs.ledger import apply_changes, load_lines, validate
+from stocktide.jobs.ledger import apply_changes, insert_lines, load_lines, validate
 from stocktide.jobs.nightly import run_nightly
 from stocktide.jobs.publish import Publication, browse, deduplicate, publish
 from stocktide.jobs.query import query_lake
@@ -23,7 +23,6 @@ from stocktide.jobs.upload import backfill, read_once, upload, upload_resumably
 from stocktide.jobs.visit_stats import publish_closed_hours
 from stocktide.operators.consolidation import preview
 from stocktide.operators.reconciliation import central_against_lake, lake_against_ledger
-from stocktide.operators.synthetic import demo_price_list, invent_ledger
 from stocktide.operators.totals import describe_columns
 from stocktide.period import Period
 from stocktide.plans import catalog
@@ -63,16 +62,6 @@ def create_targets(
             target.create()
 
 
-@command("generate")
-def generate_reports(
-    ledger: WritableLedger, warehouses: list[str], period: Period, price_list: DataFrame | None = None, seed: int = 0
-) -> None:
-    """Append invented reports of every listed item, or of ten demonstration items, to a ledger."""
-    items = demo_price_list(ledger.spark) if price_list is None else price_list
-    holdings = items.select(F.explode(F.lit(warehouses)).alias("warehouse_id"), "item_name")
-    ledger.append(invent_ledger(holdings, items, period, seed).withColumn("id", F.lit(None)))
-
-
 @command("upload")
 def upload_period(
     source: LedgerSource,
@@ -214,9 +203,13 @@ def list_leftovers(lake: Lake | None = None, table: Folder | None = None) -> lis
 
 
 @command("load-files")
-def load_files(files: DataFrame, ledger_table: Table) -> DataFrame:
-    """Append rows from text files to a stored ledger, and set bad lines aside."""
-    return load_lines(files, ledger_table).per_line().groupBy("status").count()
+def load_files(files: DataFrame, ledger: WritableLedger, audit: AuditTrail | None = None) -> DataFrame:
+    """Append rows from text files to a ledger in files or in a database, and set bad lines aside."""
+    if isinstance(ledger, Table):
+        return load_lines(files, ledger, audit).per_line().groupBy("status").count()
+    if audit is None:
+        raise StockError("name an --audit folder for the lines that cannot go into the database")
+    return insert_lines(files, ledger, audit).groupBy("status").count()
 
 
 @command("apply-changes")

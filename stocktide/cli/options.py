@@ -17,6 +17,7 @@ from stocktide.jobs.query import LAKE_VIEW
 from stocktide.period import Period
 from stocktide.plans.catalog import QUERIES
 from stocktide.sources.archive import Archive
+from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Folder
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, ledger_at, ledger_table
@@ -69,6 +70,7 @@ OPTIONS = {
     "ledger_table": Option("the folder of a stored ledger", _on_session(ledger_table)),
     "opening": Option("path of the ledger as it was when the change feed began", _on_session(ledger_at)),
     "lake": Option("the lake's folder", _on_session(Lake)),
+    "audit": Option("a folder for rejected rows and the run's record", _on_session(AuditTrail)),
     "archive": Option("the archive's folder", _on_session(Archive)),
     "central": Option("the central table: a folder or a JDBC URL", Locations.central),
     "visit_stats": Option("JDBC URL of the visit statistics table", Locations.visit_stats),
@@ -89,7 +91,6 @@ OPTIONS = {
     "mode": Option("append, replace, or when publishing also upsert", choices=MODES),
     "name": Option("run again under the same name to resume"),
     "at_once": Option("how many ledgers to read at the same time", parse=int),
-    "seed": Option("the same seed gives the same figures", parse=int),
     "text": Option(f"SQL over the view '{LAKE_VIEW}'"),
     "parameters": Option("JSON object with a value for each parameter", parse=json.loads),
     "job": Option(", ".join(VISIT_JOBS), choices=VISIT_JOBS),

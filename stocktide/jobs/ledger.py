@@ -14,6 +14,7 @@ from stocktide.session import settings
 from stocktide.sources import merge
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Location, unique_name
+from stocktide.sources.jdbc import JdbcLedger
 from stocktide.sources.table import Table
 
 
@@ -49,26 +50,26 @@ def read_lines(spark: SparkSession, path: Location) -> DataFrame:
     )
 
 
-def load_lines(lines: DataFrame, ledger: Table) -> LineLoad:
-    """Append the good lines to a ledger table and quarantine the others in its audit trail.
+def load_lines(lines: DataFrame, ledger: Table, audit: AuditTrail | None = None) -> LineLoad:
+    """Append the good lines to a ledger table and quarantine the others, by default in its own audit trail.
 
     New ids follow the order of the lines, so a correction further down a file stands.
     """
     name, snapshot = unique_name("lines"), ledger.snapshot()
-    audit = AuditTrail(ledger.spark, ledger.folder / "_audit")
-    is_loaded = F.col("status") == LOADED
+    audit = audit or AuditTrail(ledger.spark, ledger.folder / "_audit")
+    with audit.run(name):
+        good, rejected = _sort_out(lines, snapshot.new_id(), audit, name)
+        origins = audit.keep("loaded_lines", name, good.select("id", "file_name", "line_id"))
+        return LineLoad(snapshot.commit(good).last_written(), origins, rejected)
+
+
+def insert_lines(lines: DataFrame, ledger: JdbcLedger, audit: AuditTrail) -> DataFrame:
+    """Like `load_lines` for a ledger in a database, which gives the ids. Returns each `line_id` with its `status`."""
+    name = unique_name("lines")
     with audit.run(name):
-        parsed = materialize(
-            parse_lines(lines.orderBy("line_id")).withColumns(
-                {"id": snapshot.new_id(), "line_text": F.when(~is_loaded, F.col("line_text"))}
-            )
-        )
-        refused = parsed.where(~is_loaded).select(*lines.columns, F.col("status").alias("reason"))
-        rejected = audit.keep("rejected_lines", name, refused)
-        origins = audit.keep("loaded_lines", name, parsed.where(is_loaded).select("id", "file_name", "line_id"))
-        if (found := origins.count() + rejected.count()) != (expected := lines.count()):
-            raise TotalsMismatch(f"{found} of {expected} lines are accounted for; is a file still being written?")
-        return LineLoad(snapshot.commit(parsed.where(is_loaded)).last_written(), origins, rejected)
+        good, rejected = _sort_out(lines, F.lit(None).cast("long"), audit, name)
+        ledger.append(good.orderBy("line_id"))
+    return good.select("line_id", "status").union(rejected.select("line_id", "reason"))
 
 
 def apply_changes(ledger: Table, changes: DataFrame) -> None:
@@ -92,3 +93,15 @@ def validate(ledger: DataFrame, sites: DataFrame, price_list: DataFrame, output:
         raise TotalsMismatch(f"{expected} rows were checked but {found} written; is a site or item listed twice?")
     is_sound = F.col("verdict") == "sound"
     return Validation(written.where(is_sound).select(*ledger.columns), written.where(~is_sound).drop("verdict"))
+
+
+def _sort_out(lines: DataFrame, new_id: Column, audit: AuditTrail, name: str) -> tuple[DataFrame, DataFrame]:
+    """The good lines as ledger rows, and the others as quarantined. Fails unless they add up to all lines."""
+    is_loaded = F.col("status") == LOADED
+    kept_columns = {"id": new_id, "line_text": F.when(~is_loaded, F.col("line_text"))}
+    parsed = materialize(parse_lines(lines.orderBy("line_id")).withColumns(kept_columns))
+    refused = parsed.where(~is_loaded).select(*lines.columns, F.col("status").alias("reason"))
+    good, rejected = parsed.where(is_loaded), audit.keep("rejected_lines", name, refused)
+    if (found := good.count() + rejected.count()) != (expected := lines.count()):
+        raise TotalsMismatch(f"{found} of {expected} lines are accounted for; is a file still being written?")
+    return good, rejected

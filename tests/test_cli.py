@@ -1,12 +1,14 @@
 """Every command, run as from a shell."""
 
 import json
+from itertools import product
 
 import pytest
 
 from stocktide.cli.main import main
 from stocktide.schemas import CHANGES, VISITS
 from stocktide.sources.exports import export_path
+from stocktide.sources.ledger import Slice
 from stocktide.sources.locations import Locations
 from tests.support import JUNE, change, embedded_database, frame, ledger_of, report, values, visit, write_exports
 
@@ -31,12 +33,24 @@ def lists(tmp_path):
     return {"price_list": export_path(folder, "item_master"), "sites": export_path(folder, "warehouse_sites")}
 
 
-def test_from_empty_databases_to_a_published_summary(spark, command, lake):
+def stock_file(folder, *warehouses):
+    """A text file with one report of ten items on three days for each warehouse, under a header."""
+    reports = product((1, 2, 3), warehouses, range(10))
+    lines = [f"2021-06-0{day}\t{warehouse}\tItem {item}\t9\t2\t{item}\t2.50" for day, warehouse, item in reports]
+    path = folder / f"{'-'.join(warehouses)}.tsv"
+    path.write_text("\n".join(["a header", *lines]))
+    return path
+
+
+def test_from_empty_databases_to_a_published_summary(spark, tmp_path, command, lake):
     ledger, central = embedded_database(spark).url, f"{embedded_database(spark).url}#summary"
     command("setup", ledger=ledger, lake=lake.folder, central=central)
-    command("generate", ledger=ledger, warehouses=["A", "B", "C"], period=JUNE)
+    loading = {"files": stock_file(tmp_path, "A", "B", "C"), "ledger": ledger, "audit": tmp_path / "audit"}
+    assert "bad_shape|1 " in command("load-files", **loading)
+    entered = values(Locations(spark).source(ledger).read(Slice()), "id", "stock_date", "warehouse_id", "item_name")
+    assert [row[1:] for row in entered] == sorted(row[1:] for row in entered)
     assert command("upload", source=ledger, lake=lake.folder, period=JUNE).count("|30 ") >= 3
-    assert command("preview", lake=lake.folder).count("Calculator") == 2
+    assert command("preview", lake=lake.folder).count("Item 7") == 2
     assert "decimal(10,2)" in command("describe", lake=lake.folder)
     for records in (10, 20):
         assert "lake_rows=90, published=30" in command("publish", lake=lake.folder, central=central)
@@ -50,7 +64,7 @@ def test_a_ledger_in_files_through_every_batch_job(spark, tmp_path, command, lak
     route = {"source": ledger, "lake": lake.folder}
     lines.write_text("2021-05-01\tNorth\tItem 1\t5\t0\t0\t1\n")
     frame(spark, [change(1, "insert", report(2**50, "06-02"))], CHANGES).write.parquet(str(changes))
-    assert "loaded" in command("load-files", files=lines, ledger_table=ledger)
+    assert "loaded" in command("load-files", files=lines, ledger=ledger)
     command("backfill", **route)
     assert "Bolt" in command("refresh", opening=ledger, changes=changes, state=tmp_path / "summary")
     command("apply-changes", changes=changes, ledger_table=ledger)
@@ -116,11 +130,11 @@ def test_gathering_uploads_what_it_can_and_failed_sites_can_follow(tmp_path, com
     ledgers, sources = {site: str(tmp_path / site) for site in ("North", "South")}, tmp_path / "sources.json"
     sources.write_text(json.dumps(ledgers))
     job = {"sites": lists["sites"], "sources": sources, "lake": lake.folder, "period": JUNE}
-    command("generate", ledger=ledgers["North"], price_list=lists["price_list"], warehouses="North", period=JUNE)
+    command("load-files", files=stock_file(tmp_path, "North"), ledger=ledgers["North"])
     with pytest.raises(SystemExit, match="1 sites failed"):
         command("gather", **job)
     assert lake.read().count() == 30
-    command("generate", ledger=ledgers["South"], warehouses="South", period=JUNE)
+    command("load-files", files=stock_file(tmp_path, "South"), ledger=ledgers["South"])
     command("gather", **job, warehouses="South")
     assert lake.read().count() == 60
 

@@ -3,8 +3,6 @@ import pytest
 from stocktide.errors import TotalsMismatch
 from stocktide.jobs.ledger import apply_changes, load_lines, read_lines, validate
 from stocktide.jobs.refresh import LiveStockOnHand, LiveSummary
-from stocktide.operators.synthetic import invent_ledger
-from stocktide.period import Period
 from stocktide.schemas import CHANGES, PRICE_LIST, SITES
 from stocktide.sources.ledger import ledger_table
 from stocktide.sources.table import Snapshot
@@ -83,12 +81,3 @@ def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spa
         on_hand.apply(frame(spark, batch, CHANGES))
         assert values(on_hand.read(), "id", "out_of_stock") == expected
     assert len(on_hand.table.snapshot().notes["journal"]) == 1
-
-
-def test_invented_reports_never_issue_more_than_they_hold(spark, price_list):
-    holdings = frame(spark, [report(0, warehouse=f"Site {number}") for number in range(100)])
-    rows = invent_ledger(holdings, price_list, Period.parse("2021-01-01..2021-12-31"))
-    in_bounds = "opening_stock BETWEEN 0 AND 99 AND receipts BETWEEN 0 AND 49 AND unit_value = 5.99"
-    within_stock = "issues = 0 OR issues BETWEEN 1 AND opening_stock + receipts - 1"
-    assert rows.where(in_bounds).where(within_stock).count() == 36_500
-    assert rows.where("opening_stock + receipts = 0").count() > 0
