@@ -26,6 +26,8 @@ MIN_DAYS = 7
 SIGNALS = ("cover", "usual_cover", "cover_at_delivery", "share_out")
 # Assumed days of stock left when a delivery arrives, until a holding has had one.
 UNKNOWN_MARGIN = 3.0
+# On the log scale of the signals, about a tenth more or less stock.
+SIGNAL_STEP = 0.1
 
 
 def weekly_totals(ledger: DataFrame, last_day: date) -> DataFrame:
@@ -106,15 +108,17 @@ class StockoutModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, signals: DataFrame) -> StockoutModel:
-        """Learn from the weeks whose outcome is known.
+    def fit(cls, signals: DataFrame, signal_step: float = SIGNAL_STEP) -> StockoutModel:
+        """Learn from all the weeks whose outcome is known.
 
-        Examples with nearly equal signals are counted together. The optimizer's many passes then run
-        over a weighted table that stops growing with the ledger.
+        Signals are taken to the nearest multiple of `signal_step`, and equal examples are counted together. The
+        optimizer's many passes then run over a weighted table that stops growing with the ledger. A step of 0
+        fits on the exact values.
         """
+        values = (F.rint(F.col(name) / signal_step) * signal_step if signal_step else F.col(name) for name in SIGNALS)
         cells = (
             signals.where((F.col("days_known") >= MIN_DAYS) & F.isnotnull("ran_out"))
-            .groupBy(*((F.rint(F.col(name) * 10) / 10).alias(name) for name in SIGNALS), "ran_out")
+            .groupBy(*(value.alias(name) for value, name in zip(values, SIGNALS, strict=True)), "ran_out")
             .agg(F.count("*").cast("double").alias("weight"))
         )
         # A faint example of each outcome keeps the fit defined for a ledger without any stockout.

@@ -1,4 +1,8 @@
-"""Sketches and learned models. Their results are held to error bounds, not to a SQL statement."""
+"""Sketches and learned models. Their results are held to error bounds, not to a SQL statement.
+
+Each query saves what it learns below the folder `store`, or in a scratch folder if none is named. Given a store
+that holds its model already, it learns nothing and applies that model.
+"""
 
 import logging
 from datetime import date
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktide.models import stockout
 from stocktide.models.forecast import IssuesForecast
-from stocktide.models.segments import DemandSegments, weekday_profiles
+from stocktide.models.segments import CENTRES_FILE, DemandSegments, weekday_profiles
 from stocktide.operators import estimates
 from stocktide.period import Period
 from stocktide.plans.inputs import LAST_LEARNING_DAY, ledger_reports, ledger_rows
@@ -20,11 +24,12 @@ log = logging.getLogger(__name__)
 QUALITY_FILE = "held_out_quality.json"
 
 
-def distinct_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_items_approx(spark: SparkSession, data_dir: str, store: str = "") -> DataFrame:
     """About how many different items were issued per warehouse and month, and overall, from sketches."""
-    store = (scratch_folder(spark, "sketches") / "issued_items").path
-    estimates.sketch_issued_items(ledger_rows(spark, data_dir)).write.parquet(store)
-    return estimates.distinct_items(spark.read.parquet(store))
+    sketches = _store(spark, store, "sketches") / "issued_items"
+    if not sketches.exists():
+        estimates.sketch_issued_items(ledger_rows(spark, data_dir)).write.parquet(sketches.path)
+    return estimates.distinct_items(spark.read.parquet(sketches.path))
 
 
 def closing_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,38 +37,58 @@ def closing_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.closing_value_quantiles(ledger_rows(spark, data_dir))
 
 
-def issues_forecast(spark: SparkSession, data_dir: str, last_day: date = LAST_LEARNING_DAY) -> DataFrame:
+def issues_forecast(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_LEARNING_DAY, store: str = ""
+) -> DataFrame:
     """Forecast each warehouse's daily issues of each item for the week after `last_day`.
 
-    The model is saved, together with its error and that of a plain mean on that week.
+    A new model is saved together with its error and that of a plain mean on that week.
     """
-    week, folder = Period.after(last_day, 7), scratch_folder(spark, "forecast")
+    week, folder = Period.after(last_day, 7), _store(spark, store, "forecast")
+    if (folder / QUALITY_FILE).exists():
+        return IssuesForecast.load(spark, folder / "model").predict(week)
     model = IssuesForecast.fit(ledger_rows(spark, data_dir), last_day).save(folder / "model")
     _report_quality(folder, model.errors(ledger_rows(spark, data_dir, week), week))
     return model.predict(week)
 
 
-def stockout_risk(spark: SparkSession, data_dir: str, last_day: date = LAST_LEARNING_DAY) -> DataFrame:
+def stockout_risk(
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = LAST_LEARNING_DAY,
+    signal_step: float = stockout.SIGNAL_STEP,
+    store: str = "",
+) -> DataFrame:
     """The chance that each item in stock on `last_day` runs out within a week, and whether it did.
 
-    The model is saved, together with its quality on that week.
+    A new model is saved together with its quality on that week.
     """
-    week, folder = Period.after(last_day, stockout.HORIZON), scratch_folder(spark, "stockout")
+    week, folder = Period.after(last_day, stockout.HORIZON), _store(spark, store, "stockout")
     signals = materialize(stockout.weekly_signals(ledger_rows(spark, data_dir), last_day))
-    model = stockout.StockoutModel.fit(signals)
-    model.save(folder / "model")
     outcomes = stockout.outcomes(ledger_rows(spark, data_dir, week), last_day)
-    scored = materialize(model.score(signals, last_day).join(outcomes, list(HOLDING), "left"))
+
+    def scored_by(model: stockout.StockoutModel) -> DataFrame:
+        return model.score(signals, last_day).join(outcomes, list(HOLDING), "left")
+
+    if (folder / QUALITY_FILE).exists():
+        return scored_by(stockout.StockoutModel.load(folder / "model"))
+    model = stockout.StockoutModel.fit(signals, signal_step)
+    model.save(folder / "model")
+    scored = materialize(scored_by(model))
     _report_quality(folder, stockout.quality(scored))
     return scored
 
 
-def item_demand_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def item_demand_segments(spark: SparkSession, data_dir: str, segments: int = 4, store: str = "") -> DataFrame:
     """Group items by the days of the week on which they are issued. The segments' centres are saved."""
-    profiles = materialize(weekday_profiles(ledger_reports(spark, data_dir)))
-    model = DemandSegments.fit(profiles, segments)
-    model.save(scratch_folder(spark, "segments"))
-    return model.assign(profiles)
+    profiles, folder = materialize(weekday_profiles(ledger_reports(spark, data_dir))), _store(spark, store, "segments")
+    if not (folder / CENTRES_FILE).exists():
+        DemandSegments.fit(profiles, segments).save(folder)
+    return DemandSegments.load(folder).assign(profiles)
+
+
+def _store(spark: SparkSession, store: str, kind: str) -> Folder:
+    return Folder(spark, store) / kind if store else scratch_folder(spark, kind)
 
 
 def _report_quality(folder: Folder, quality: dict[str, float | None]) -> None:

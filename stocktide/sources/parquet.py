@@ -9,10 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from stocktide.session import settings
 from stocktide.sources.folders import Folder
 
-TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-# A write is cut into about this many tasks at least, unless that would split a folder below this size.
-MIN_WRITE_TASKS = 8
-MIN_SPLIT_BYTES = 2**20
+# A write pays per folder as well as per byte, so its tasks are not merged while cores would stay idle.
+ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
 # On a mounted file system Hadoop puts a checksum file beside each file. Parquet pages have their own.
 NO_SIDE_FILES = {
@@ -44,23 +42,12 @@ def cluster_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 def write_folders(clustered: DataFrame, target: Folder, folders: Sequence[str], sort_by: str) -> None:
     """Write rows that went through `cluster_by`, sorted so that readers can skip on `sort_by`."""
     writer = clustered.sortWithinPartitions(*folders, sort_by).write.options(**NO_SIDE_FILES)
-    with settings(clustered.sparkSession, _spread_small_write(clustered)):
+    with settings(clustered.sparkSession, ON_ALL_CORES):
         writer.mode("append").partitionBy(*folders).parquet(target.path)
 
 
-def _spread_small_write(rows: DataFrame) -> dict[str, str]:
-    """Spark would leave a small load, or its hot folder, to one task. Large loads keep the session's task size."""
-    spark = rows.sparkSession
-    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(TASK_SIZE))
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return {
-        TASK_SIZE: str(min(usual, max(estimate // MIN_WRITE_TASKS, MIN_SPLIT_BYTES))),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
-    }
-
-
 def read_folders(
-    spark: SparkSession, schema: StructType, folders: Sequence[Folder], base: Folder | None = None
+    spark: SparkSession, schema: StructType, folders: Sequence[Folder], base: Folder | None = None, **options: str
 ) -> DataFrame:
     """Read just these folders; their siblings are not even listed.
 
@@ -68,7 +55,7 @@ def read_folders(
     """
     if not folders:
         return no_rows(spark, schema)
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).options(**options)
     if base is not None:
         reader = reader.option("basePath", base.path)
     with coarse_listing(spark, nested_folders=0 if base is None else len(folders)):
