@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from stocktide.cli.options import VISIT_JOBS
 from stocktide.errors import StockError
 from stocktide.jobs.catch_up import catch_up
+from stocktide.jobs.central_ledger import CentralLedger
 from stocktide.jobs.compaction import Compaction, compact
-from stocktide.jobs.gather import gather
+from stocktide.jobs.gather import Gathering, gather
 from stocktide.jobs.incremental import upload_new_rows
 from stocktide.jobs.ledger import apply_changes, insert_lines, load_lines, validate
+from stocktide.jobs.migration import publish_in_place, take_over
 from stocktide.jobs.nightly import run_nightly
 from stocktide.jobs.publish import Publication, browse, deduplicate, publish
 from stocktide.jobs.query import query_lake
 from stocktide.jobs.refresh import LiveStockOnHand, LiveSummary
 from stocktide.jobs.retention import archive_before
-from stocktide.jobs.upload import backfill, read_once, upload, upload_resumably
-from stocktide.jobs.visit_stats import publish_closed_hours
+from stocktide.jobs.upload import Upload, backfill, upload, upload_resumably
+from stocktide.jobs.visit_stats import publish_closed_hours, quarantine_table
 from stocktide.operators.consolidation import preview
 from stocktide.operators.reconciliation import central_against_lake, lake_against_ledger
 from stocktide.operators.totals import describe_columns
@@ -30,14 +32,17 @@ from stocktide.sources.archive import Archive
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.central import CentralTable
 from stocktide.sources.folders import Folder
-from stocktide.sources.jdbc import JdbcVisitStats
+from stocktide.sources.foreign_lake import ForeignLake
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, Slice
 from stocktide.sources.locations import WritableLedger
+from stocktide.sources.sites import Sites, read_once
 from stocktide.sources.table import Table, read_table, superseded_folders
+from stocktide.sources.visit_stats import VisitStats
 from stocktide.streaming.job import StreamJob
+from stocktide.streaming.sources import clock
 from stocktide.streaming.stock import ContinuousUpload, FollowChanges, LakeConsolidation
-from stocktide.streaming.visits import ClosedHours
+from stocktide.streaming.visits import ClosedHours, PublishedHours
 
 Command = Callable[..., Any]
 
@@ -54,7 +59,7 @@ def create_targets(
     ledger: WritableLedger | None = None,
     lake: Lake | None = None,
     central: CentralTable | None = None,
-    visit_stats: JdbcVisitStats | None = None,
+    visit_stats: VisitStats | None = None,
 ) -> None:
     """Create whichever of these is missing, and leave existing ones alone."""
     for target in (ledger, lake, central, visit_stats):
@@ -68,13 +73,14 @@ def upload_period(
     lake: Lake,
     period: Period,
     warehouses: list[str] | None = None,
-    mode: str = "append",
+    upload_mode: str = "append",
     name: str | None = None,
 ) -> DataFrame | list[str]:
     """Upload a period to the lake; with a name, day by day so that it can be resumed."""
     if name is None:
-        return upload(source, period, lake, warehouses, mode).per_warehouse()
-    return [done.name for done in upload_resumably(source, period, lake, name, warehouses=warehouses, mode=mode)]
+        return upload(source, period, lake, warehouses, upload_mode).per_warehouse()
+    steps = upload_resumably(source, period, lake, name, warehouses=warehouses, mode=upload_mode)
+    return [done.name for done in steps]
 
 
 @command("upload-new")
@@ -86,7 +92,7 @@ def upload_new(source: LedgerSource, lake: Lake) -> DataFrame:
 @command("backfill")
 def upload_history(source: LedgerSource, lake: Lake) -> DataFrame:
     """Fill a new lake with all history, verified by control totals."""
-    return backfill(source, lake).per_date()
+    return backfill(source, lake)
 
 
 @command("gather")
@@ -96,17 +102,34 @@ def gather_sites(
     lake: Lake,
     period: Period,
     warehouses: list[str] | None = None,
+    upload_mode: str = "append",
     at_once: int = 4,
 ) -> DataFrame:
     """Upload a period from each site's own ledger, carrying on past failures. Name warehouses to retry them."""
-    chosen = sites.where(Slice(warehouses=warehouses).condition()).withColumn("source", F.col("warehouse_id"))
-    done = gather(chosen, sources, period, lake, at_once)
-    if done.failed_sites:
-        done.report().where(F.col("status") == "failed").show(done.failed_sites, truncate=False)
-        raise StockError(f"{done.failed_sites} sites failed; the others were uploaded as {done.name}")
+    chosen = _origin(None, sites.where(Slice(warehouses=warehouses).condition()), sources, at_once)
+    done = gather(chosen, period, lake, upload_mode)
+    _require_all_sites(done)
     return done.report()
 
 
+@command("take-over")
+def take_over_lake(old_lake: ForeignLake, lake: Lake) -> DataFrame:
+    """Copy a lake that another program wrote into a new lake, verified by control totals."""
+    return take_over(old_lake, lake)
+
+
+@command("publish-old")
+def publish_old_lake(
+    old_lake: ForeignLake,
+    central: CentralTable,
+    audit: AuditTrail,
+    lake: Lake | None = None,
+    period: Period | None = None,
+) -> Publication:
+    """Consolidate a lake that another program wrote where it lies, alone or beside the current lake."""
+    return publish_in_place(old_lake, central, audit, lake, period)
+
+
 @command("preview")
 def preview_summary(lake: Lake, period: Period | None = None) -> DataFrame:
     """Show the first rows of the lake's summary, without publishing it."""
@@ -142,15 +165,37 @@ def clean_central(central: CentralTable, period: Period | None = None) -> DataFr
 
 
 @command("nightly")
-def nightly(source: LedgerSource, lake: Lake, central: CentralTable, period: Period, mode: str = "append") -> DataFrame:
-    """Set up, upload, publish and list in one run."""
-    return run_nightly(source, period, lake, central, mode).orderBy("stock_date")
+def nightly(
+    lake: Lake,
+    central: CentralTable,
+    period: Period,
+    source: LedgerSource | None = None,
+    sites: DataFrame | None = None,
+    sources: Mapping[str, LedgerSource] | None = None,
+    upload_mode: str = "append",
+    at_once: int = 4,
+) -> DataFrame:
+    """Set up, upload from one source or from many sites, publish and list in one run."""
+    night = run_nightly(_origin(source, sites, sources, at_once), period, lake, central, upload_mode)
+    _require_all_sites(night.upload)
+    return night.listing.orderBy("stock_date")
 
 
 @command("catch-up")
-def publish_new(source: LedgerSource, lake: Lake, central: CentralTable, open_from: date) -> list[Period]:
-    """Upload all new rows, late ones too, and publish anew the dates that they touch."""
-    return catch_up(source, lake, central, open_from)
+def publish_new(
+    lake: Lake,
+    central: CentralTable,
+    open_from: date,
+    source: LedgerSource | None = None,
+    sites: DataFrame | None = None,
+    sources: Mapping[str, LedgerSource] | None = None,
+    at_once: int = 4,
+) -> list[Period]:
+    """Upload all new rows of one source or of many sites, late ones too, and publish anew the dates they touch."""
+    done = catch_up(_origin(source, sites, sources, at_once), lake, central, open_from)
+    if done.failed_sites:
+        raise StockError(f"{done.failed_sites} sites failed; archived periods left waiting: {len(done.waiting)}")
+    return done.published
 
 
 @command("sql")
@@ -218,6 +263,12 @@ def correct_ledger(changes: DataFrame, ledger_table: Table) -> None:
     apply_changes(ledger_table, changes)
 
 
+@command("merge-ledgers")
+def merge_ledgers(local_rows: DataFrame, central_ledger: CentralLedger) -> str:
+    """Merge rows that each warehouse has numbered by itself into a ledger with enterprise-wide ids."""
+    return f"{central_ledger.merge(local_rows)} rows added or changed"
+
+
 @command("validate")
 def validate_ledger(
     source: LedgerSource, sites: DataFrame, price_list: DataFrame, folder: str, period: Period | None = None
@@ -240,10 +291,15 @@ def stream_visits(job: str, visits: DataFrame, state: Folder, every: str | None
 
 
 @command("publish-hours")
-def publish_hours(state: Folder, visit_stats: JdbcVisitStats) -> DataFrame:
+def publish_hours(state: Folder, visit_stats: VisitStats) -> DataFrame:
     """Copy new hours from the folder of the closed-hours job to the visit statistics table."""
-    audit = AuditTrail(state.spark, state / "_audit")
-    return publish_closed_hours(ClosedHours(state.spark, state).read(), visit_stats, audit)
+    return publish_closed_hours(ClosedHours(state.spark, state).read(), visit_stats, quarantine_table(state))
+
+
+@command("stream-hours")
+def stream_hours(visits: DataFrame, visit_stats: VisitStats, state: Folder, every: str | None = None) -> DataFrame:
+    """Append each hour of the visit stream to the visit statistics table when it closes."""
+    return _follow(PublishedHours(visit_stats, state), visits, every)
 
 
 @command("stream-upload")
@@ -255,7 +311,7 @@ def stream_upload(feed: DataFrame, lake: Lake, state: Folder, every: str | None
 @command("stream-lake")
 def stream_lake(lake: Lake, state: Folder, every: str | None = None) -> DataFrame:
     """Consolidate files as they land in the lake."""
-    return _follow(LakeConsolidation(state.spark, state), lake.stream(), every)
+    return _follow(LakeConsolidation(lake, state), clock(state.spark), every)
 
 
 @command("stream-summary")
@@ -282,6 +338,22 @@ def run_query(query: str, data_dir: Folder, parameters: dict | None = None) -> D
     return catalog.run(query, data_dir.spark, data_dir.path, parameters or {})
 
 
+def _origin(
+    source: LedgerSource | None, sites: DataFrame | None, sources: Mapping[str, LedgerSource] | None, at_once: int
+) -> LedgerSource | Sites:
+    if source is not None and sites is None and sources is None:
+        return source
+    if source is None and sites is not None and sources is not None:
+        return Sites(sites.withColumn("source", F.col("warehouse_id")), sources, at_once)
+    raise StockError("give either --source, or both --sites and --sources")
+
+
+def _require_all_sites(done: Upload) -> None:
+    if isinstance(done, Gathering) and done.failed_sites:
+        done.report().where(F.col("status") == "failed").show(done.failed_sites, truncate=False)
+        raise StockError(f"{done.failed_sites} sites failed; the others were uploaded as {done.name}")
+
+
 def _follow(job: StreamJob, stream: DataFrame, every: str | None) -> DataFrame:
     job.run(stream, every)
     return job.read()

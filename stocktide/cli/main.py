@@ -44,7 +44,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     option, is_required = OPTIONS[parameter.name], parameter.default is parameter.empty
     default = None if is_required else parameter.default
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        f"--{option.flag or parameter.name.replace('_', '-')}",
+        dest=parameter.name,
         required=is_required,
         default=default,
         type=option.parse,

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stocktide import schemas
+from stocktide.jobs import publish, upload
+from stocktide.jobs.central_ledger import CentralLedger
 from stocktide.jobs.ledger import read_lines
-from stocktide.jobs.publish import MODES
 from stocktide.jobs.query import LAKE_VIEW
 from stocktide.period import Period
 from stocktide.plans.catalog import QUERIES
 from stocktide.sources.archive import Archive
 from stocktide.sources.audit import AuditTrail
 from stocktide.sources.folders import Folder
+from stocktide.sources.foreign_lake import ForeignLake
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, ledger_at, ledger_table
 from stocktide.sources.locations import Locations
@@ -44,6 +47,7 @@ class Option:
     parse: Callable[[str], Any] = str
     choices: Collection[str] | None = None
     several: bool = False
+    flag: str | None = None
 
 
 def json_file(path: str) -> Any:
@@ -59,10 +63,12 @@ def _parquet(schema: StructType) -> Callable[[Locations, str], DataFrame]:
 
 
 def _sources(locations: Locations, path: str) -> dict[str, LedgerSource]:
-    return {warehouse: locations.source(location) for warehouse, location in json_file(path).items()}
+    """Warehouses at one location get the same source, so that it is read once for all of them."""
+    source_at = cache(locations.source)
+    return {warehouse: source_at(location) for warehouse, location in json_file(path).items()}
 
 
-# By the name of the command parameter that receives the option.
+# By the name of the command parameter that receives the option, which is also its flag unless it has another.
 OPTIONS = {
     "source": Option("the ledger to read: a path or a JDBC URL", Locations.source),
     "sources": Option("JSON file that maps each warehouse id to its ledger's path or JDBC URL", _sources),
@@ -70,10 +76,13 @@ OPTIONS = {
     "ledger_table": Option("the folder of a stored ledger", _on_session(ledger_table)),
     "opening": Option("path of the ledger as it was when the change feed began", _on_session(ledger_at)),
     "lake": Option("the lake's folder", _on_session(Lake)),
+    "old_lake": Option("the folder of a lake that another program wrote", _on_session(ForeignLake)),
+    "central_ledger": Option("the folder of the ledger with enterprise-wide ids", _on_session(CentralLedger)),
+    "local_rows": Option("Parquet rows with a row_no and their warehouse's local_id", _parquet(schemas.LOCAL_ROWS)),
     "audit": Option("a folder for rejected rows and the run's record", _on_session(AuditTrail)),
     "archive": Option("the archive's folder", _on_session(Archive)),
     "central": Option("the central table: a folder or a JDBC URL", Locations.central),
-    "visit_stats": Option("JDBC URL of the visit statistics table", Locations.visit_stats),
+    "visit_stats": Option("the visit statistics table: a folder or a JDBC URL", Locations.visit_stats),
     "table": Option("the folder of any stored table", _on_session(Folder)),
     "state": Option("the job's own folder, for its tables and saved progress", _on_session(Folder)),
     "sites": Option("Parquet list of the sites", _parquet(schemas.SITES)),
@@ -88,7 +97,8 @@ OPTIONS = {
     "before": Option("the first date that stays in the lake", parse=date.fromisoformat),
     "open_from": Option("the first date that may be published anew", parse=date.fromisoformat),
     "warehouses": Option("exact warehouse ids", several=True),
-    "mode": Option("append, replace, or when publishing also upsert", choices=MODES),
+    "mode": Option("append, replace or upsert", choices=publish.MODES),
+    "upload_mode": Option("append or replace", choices=upload.MODES, flag="mode"),
     "name": Option("run again under the same name to resume"),
     "at_once": Option("how many ledgers to read at the same time", parse=int),
     "text": Option(f"SQL over the view '{LAKE_VIEW}'"),

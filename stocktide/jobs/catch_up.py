@@ -1,41 +1,71 @@
 """Keeping the central table level with the ledgers, without being told which dates have changed."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktide.jobs.incremental import upload_new_rows
-from stocktide.jobs.publish import publish
-from stocktide.jobs.upload import TOTALS
+from stocktide.jobs.incremental import up_to_marks, upload_new_rows
+from stocktide.jobs.publish import publish, publish_rows
+from stocktide.jobs.retention import first_whole_date
+from stocktide.jobs.upload import TOTALS, stage_upload
 from stocktide.period import Period
+from stocktide.sources.audit import outcome
 from stocktide.sources.central import CentralTable
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource
+from stocktide.sources.sites import Sites, fetch_period
 
 PUBLISHED = "published_uploads"
 
 
-def catch_up(source: LedgerSource, lake: Lake, central: CentralTable, open_from: date) -> list[Period]:
-    """Upload all new rows, then publish anew the dates that uploads have touched, and return those.
+@dataclass(frozen=True)
+class CatchUp:
+    """The periods published anew, the archived ones that must wait for a site, and how many sites failed."""
 
-    Run in place of the nightly chain, it also brings in rows that were entered days late. Dates before
-    `open_from` are closed: their late rows reach the lake, but as the lake may no longer hold the rest of
-    such a day, its published figures stay. An upload counts as published only at the end of a run, so the
-    next run makes up for one that stopped.
+    published: list[Period]
+    waiting: list[Period]
+    failed_sites: int
+
+
+def catch_up(origin: LedgerSource | Sites, lake: Lake, central: CentralTable, open_from: date) -> CatchUp:
+    """Upload all new rows, then rebuild from the ledgers and publish anew the dates that uploads have touched.
+
+    Run in place of the nightly chain, it also brings in rows that were entered days late. A single ledger must be
+    that of all warehouses. A date is never published from what the lake happens to hold:
+
+    - A date in the lake is first uploaded again in place of its copies and gaps. A failed site keeps its folders.
+    - An archived date is summed straight from the ledgers, so that the archive gets no row twice. While any site
+      fails, its published figures stay and it remains due.
+    - A date before `open_from` is closed, as ledgers drop their old rows. Its late rows only reach the lake.
+
+    An upload counts as published only at the end of a run, so the next run makes up for one that stopped.
     """
-    name = unique_name("catch-up")
+    name, published, waiting = unique_name("catch-up"), [], []
     with lake.audit.run(name) as facts:
-        facts["upload"] = upload_new_rows(source, lake).name
-        due = _unpublished(lake).where(F.col("stock_date") >= open_from)
-        periods = Period.covering(day for (day,) in due.select("stock_date").distinct().collect())
-        for period in periods:
-            publish(lake, central, period, mode="replace")
+        failed_sites, whole_from = upload_new_rows(origin, lake).failed_sites, first_whole_date(lake)
+        due = [day for (day,) in _unpublished(lake).select("stock_date").distinct().collect() if day >= open_from]
+        archived = Period.covering(day for day in due if day < whole_from)
+        for period in archived + Period.covering(day for day in due if day >= whole_from):
+            delivery = fetch_period(origin, period)
+            rows, failed_sites = up_to_marks(delivery.rows, lake), max(failed_sites, len(delivery.failures))
+            if period not in archived:
+                with lake.load(unique_name("rebuild"), lake.paths(period, delivery.warehouses)) as load:
+                    stage_upload(load, rows)
+                publish(lake, central, period, mode="replace")
+            elif delivery.failures:
+                waiting.append(period)
+                continue
+            else:
+                publish_rows(rows, central, lake.audit, period, mode="replace")
+            published.append(period)
+        done = [day for day in due if any(day in period for period in published)]
         with lake.load(name) as load:
-            load.keep(PUBLISHED, due)
-        facts["periods"] = [str(period) for period in periods]
-    return periods
+            load.keep(PUBLISHED, _unpublished(lake).where(F.col("stock_date").isin(done)))
+        facts.update(outcome(failed_sites), published=published, waiting=waiting)
+    return CatchUp(published, waiting, failed_sites)
 
 
 def _unpublished(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rewriting lake folders that appends have filled with small files and rerun copies."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, astuple, dataclass
 from datetime import date
 from urllib.parse import unquote
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from stocktide.period import Period
 from stocktide.schemas import LAKE_FOLDERS
-from stocktide.sources.folders import Extent, unique_name
+from stocktide.sources.folders import Records, unique_name
 from stocktide.sources.lake import Lake, folder_path
 
-COMPACTED = "compacted_dates"
+COMPACTION = "compaction"
 SMALL_FILE_BYTES = 8 * 2**20
 
 
@@ -28,53 +29,68 @@ class Compaction:
     files_after: int = 0
 
 
-def compact(lake: Lake, period: Period | None = None) -> Compaction:
+def compact(lake: Lake, period: Period | None = None, days_per_load: int = 7) -> Compaction:
     """Leave a period, or the whole lake, with few files per folder and with fully equal rows kept once.
 
-    Rows that share an id but differ all stay, since the lake cannot tell which is newer. Dates that are
-    as an earlier compaction left them are not read, and only folders that need it are rewritten.
+    Rows that share an id but differ all stay, since the lake cannot tell which is newer. Only the dates that loads
+    have touched since they were last examined are read, and only folders that need it are rewritten. Each step of
+    `days_per_load` dates is committed on its own: readers can go on between steps, and a rerun skips finished ones.
     """
     lake.recover()
-    name, due = unique_name("compaction"), _not_compact(lake, period)
+    progress, known = Records(lake.audit.folder / "compaction_progress"), lake.load_count()
+    waiting = _unexamined(lake, progress.newest()[1])
+    due = sorted(day for day in waiting if period is None or day in period)
     if not due:
         return Compaction()
-    with lake.audit.run(name) as facts:
-        rows = lake.read(due)
-        # As many rows as dates times warehouses, which is less than the file listing that Spark holds anyway.
-        folders = _inspect_folders(rows).collect()
-        untidy = [folder for folder in folders if folder.is_untidy]
-        with lake.load(name, replacing=[unquote(folder.path) for folder in untidy]) as load:
-            load.write(rows.where(_folder_key().isin([folder.key for folder in untidy])).distinct())
-            rows_written = load.read().count()
-        left = lake.extents(due)
-        lake.audit.note(COMPACTED, name, {str(day): extent for day, extent in left.items()})
-        compaction = Compaction(
-            dates=len(due),
-            folders=len(untidy),
-            rows_before=sum(folder.rows for folder in folders),
-            files_before=sum(extent.files for extent in due.values()),
-            rows_after=sum(folder.rows for folder in folders if not folder.is_untidy) + rows_written,
-            files_after=sum(extent.files for extent in left.values()),
-        )
+    with lake.audit.run(unique_name(COMPACTION)) as facts:
+        steps = []
+        for days in (due[first : first + days_per_load] for first in range(0, len(due), days_per_load)):
+            steps.append(_compact_days(lake, days))
+            waiting.difference_update(days)
+            progress.write(progress.count() + 1, {"loads": known, "waiting": sorted(waiting)})
+        compaction = Compaction(*map(sum, zip(*map(astuple, steps), strict=True)))
         facts.update(asdict(compaction))
     return compaction
 
 
-def _not_compact(lake: Lake, period: Period | None) -> dict[date, Extent]:
-    notes = lake.audit.notes(COMPACTED).values()
-    compacted = {(day, Extent(*extent)) for note in notes for day, extent in note.items()}
-    return {day: extent for day, extent in lake.extents(period).items() if (str(day), extent) not in compacted}
+def _unexamined(lake: Lake, progress: dict) -> set[date]:
+    """The dates that were waiting at the last step, or that other loads have touched since. At first, all."""
+    if not progress:
+        return set(lake.dates())
+    touched = (load.dates for load in lake.loads_after(progress["loads"]) if not load.name.startswith(COMPACTION))
+    return set(lake.dates(set(map(date.fromisoformat, progress["waiting"])).union(*touched)))
+
+
+def _compact_days(lake: Lake, days: Sequence[date]) -> Compaction:
+    rows = lake.read(days)
+    # One row for each warehouse on these few days.
+    folders = _inspect_folders(rows).collect()
+    tidy, untidy = ([folder for folder in folders if folder.is_untidy == wanted] for wanted in (False, True))
+    rows_written = files_written = 0
+    if untidy:
+        with lake.load(unique_name(COMPACTION), replacing=[unquote(folder.path) for folder in untidy]) as load:
+            load.write(rows.where(_folder_key().isin([folder.key for folder in untidy])).distinct())
+            rows_written, files_written = load.read().agg(F.count("*"), F.count_distinct("_metadata.file_path")).first()
+    return Compaction(
+        dates=len(days),
+        folders=len(untidy),
+        rows_before=sum(folder.rows for folder in folders),
+        files_before=sum(folder.files for folder in folders),
+        rows_after=sum(folder.rows for folder in tidy) + rows_written,
+        files_after=sum(folder.files for folder in tidy) + files_written,
+    )
 
 
 def _inspect_folders(rows: DataFrame) -> DataFrame:
     """One row per warehouse folder, from the ids alone. It `is_untidy` with an id twice or two small files."""
-    small_file = F.when(F.col("_metadata.file_size") < SMALL_FILE_BYTES, F.xxhash64("_metadata.file_name"))
-    has_small_files = F.coalesce(F.min(small_file) != F.max(small_file), F.lit(False))
+    opens_file = F.col("_metadata.row_index") == 0
+    has_small_files = F.count_if(opens_file & (F.col("_metadata.file_size") < SMALL_FILE_BYTES)) > 1
     has_copies = F.count("*") > F.count_distinct("id")
+    counts = F.count("*").alias("rows"), F.count_if(opens_file).alias("files")
     return (
         rows.groupBy(folder_path().alias("path"), *LAKE_FOLDERS)
-        .agg(F.count("*").alias("rows"), (has_copies | has_small_files).alias("is_untidy"))
-        .select("path", _folder_key().alias("key"), "rows", "is_untidy")
+        .agg(*counts, (has_copies | has_small_files).alias("is_untidy"))
+        .select("path", _folder_key().alias("key"), "rows", "files", "is_untidy")
     )
 
 

@@ -1,5 +1,6 @@
 """Uploads of whatever was entered since the last one, late rows for old dates included."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.functions.text import is_blank
-from stocktide.jobs.upload import TOTALS, Upload, read_once, stage_upload
+from stocktide.jobs.upload import TOTALS, Upload, stage_upload
+from stocktide.schemas import LEDGER
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, Slice
+from stocktide.sources.sites import Sites, fetch
 
 STARTING_MARKS = "starting_marks"
 
@@ -39,27 +42,37 @@ def current_marks(lake: Lake) -> DataFrame:
     return ids.groupBy("warehouse_id").agg(F.max("mark").alias("mark"))
 
 
-def upload_new_rows(source: LedgerSource, lake: Lake) -> IncrementalUpload:
+def upload_new_rows(origin: LedgerSource | Sites, lake: Lake) -> IncrementalUpload:
     """Append each row above its warehouse's mark, and every row of a warehouse without one.
 
-    An upload by date also moves the marks, past any late rows that it left out; so keep to one kind.
-    Blank warehouses can have no mark, so their rows are left out rather than quarantined on every run.
+    A site that fails keeps its mark, so its rows follow in a later run. An upload by date also moves the marks, past
+    any late rows that it left out; so keep to one kind. Blank warehouses can have no mark, so their rows are left out
+    rather than quarantined on every run.
     """
     name = unique_name("incremental")
     with lake.load(name) as load:
+        is_first = not lake.audit.has(STARTING_MARKS)
         marks = load.keep(STARTING_MARKS, current_marks(lake))
-        floor = _uploaded_up_to(source, marks) if lake.audit.has(STARTING_MARKS) else None
-        rows = read_once(source, Slice(above_id=floor))
-        stage_upload(load, rows.join(marks, "warehouse_id", "left").where(_is_new("id")).select(*rows.columns))
-    return IncrementalUpload(lake, name)
+
+        def beyond_marks(source: LedgerSource, warehouses: Sequence[str] | None) -> Slice:
+            return Slice(None, warehouses, above_id=None if is_first else _uploaded_up_to(source, warehouses, marks))
+
+        delivery = fetch(origin, beyond_marks)
+        stage_upload(load, delivery.rows.join(marks, "warehouse_id", "left").where(_is_new("id")).select(*LEDGER.names))
+    return IncrementalUpload(lake, name, len(delivery.failures))
+
+
+def up_to_marks(rows: DataFrame, lake: Lake) -> DataFrame:
+    """The rows that are not new, and that can therefore be uploaded again without moving a mark."""
+    return rows.join(current_marks(lake), "warehouse_id").where(~_is_new("id")).select(*rows.columns)
 
 
 def _is_new(id_column: str) -> Column:
     return ~is_blank("warehouse_id") & (F.isnull("mark") | (F.col(id_column) > F.col("mark")))
 
 
-def _uploaded_up_to(source: LedgerSource, marks: DataFrame) -> int | None:
-    """An id at or below which the source has nothing new, so that it can skip its history."""
+def _uploaded_up_to(source: LedgerSource, warehouses: Sequence[str] | None, marks: DataFrame) -> int | None:
+    """An id at or below which the source has nothing new for these warehouses, so that it can skip its history."""
     done_to = F.when(_is_new("max_id"), F.coalesce("mark", F.col("min_id") - 1))
-    bounds = source.warehouse_bounds().join(marks, "warehouse_id", "left")
+    bounds = source.warehouse_bounds(warehouses=warehouses).join(marks, "warehouse_id", "left")
     return bounds.agg(F.coalesce(F.min(done_to), F.max("max_id"))).first()[0]

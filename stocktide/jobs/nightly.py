@@ -1,31 +1,46 @@
 """The whole nightly chain."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from stocktide.jobs.gather import gather
 from stocktide.jobs.publish import publish
-from stocktide.jobs.upload import upload
+from stocktide.jobs.upload import Upload, upload
 from stocktide.operators.central import records_per_date
 from stocktide.period import Period
+from stocktide.sources.audit import outcome
 from stocktide.sources.central import CentralTable
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource
+from stocktide.sources.sites import Sites
+
+
+@dataclass(frozen=True)
+class Night:
+    """The run's upload, which from many sites is a `Gathering` with their report, and the central table per date."""
+
+    upload: Upload
+    listing: DataFrame
 
 
 def run_nightly(
-    source: LedgerSource, period: Period, lake: Lake, central: CentralTable, mode: str = "append"
-) -> DataFrame:
-    """Create missing targets, upload a period, publish it, and list the central table per date.
+    origin: LedgerSource | Sites, period: Period, lake: Lake, central: CentralTable, mode: str = "append"
+) -> Night:
+    """Create missing targets, upload a period from one ledger or from many sites, publish it, and list the result.
 
-    A stage that fails stops the later ones; the run's record in the lake's audit trail names it.
-    In `replace` mode the chain can be run again at any time.
+    A stage that fails stops the later ones; the run's record in the lake's audit trail names it. A site that fails
+    stops nothing and its earlier rows are published, but the run is recorded as failed. In `replace` mode the chain
+    can be run again at any time.
     """
+    upload_from = gather if isinstance(origin, Sites) else upload
     with lake.audit.run(unique_name("nightly")) as facts:
         facts["stage"] = "setup"
         lake.create()
         central.create()
         facts["stage"] = "upload"
-        facts["upload"] = upload(source, period, lake, mode=mode).name
-        facts["stage"] = "publish"
+        uploaded = upload_from(origin, period, lake, mode=mode)
+        facts.update(outcome(uploaded.failed_sites), upload=uploaded.name, stage="publish")
         facts["publication"] = publish(lake, central, period, mode).name
-    return records_per_date(central.read(), "total_rec", "closing_stock", "closing_value")
+    return Night(uploaded, records_per_date(central.read(), "total_rec", "closing_stock", "closing_value"))

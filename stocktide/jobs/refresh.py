@@ -9,9 +9,9 @@ again, late or after a stop has no effect twice.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructType
 
 from stocktide.functions.dates import stock_day
 from stocktide.functions.stock import closing_stock
@@ -19,13 +19,12 @@ from stocktide.operators import changes as feed
 from stocktide.operators.consolidation import summarize
 from stocktide.operators.joins import with_keys_in
 from stocktide.operators.reports import latest_reports
-from stocktide.schemas import HOLDING, LEDGER, SUMMARY, SUMMARY_KEY, schema_of
-from stocktide.scratch import cached
-from stocktide.sources.folders import Location
+from stocktide.schemas import HOLDING, SUMMARY, SUMMARY_KEY, schema_of
+from stocktide.scratch import cached, materialize
+from stocktide.sources.folders import Folder, Location
 from stocktide.sources.journal import Journal
 from stocktide.sources.merge import Merge
-from stocktide.sources.parquet import no_rows
-from stocktide.sources.table import Table
+from stocktide.sources.table import Snapshot, Table, bucket_of, stored_notes
 
 ON_HAND = schema_of(
     warehouse_id=StringType(),
@@ -37,15 +36,24 @@ ON_HAND = schema_of(
     out_of_stock=BooleanType(),
 )
 
+# A table lists all its parts in each version. So choose wider blocks where a ledger would have over some 100,000.
+IDS_PER_BLOCK = 2**20
+
 
 class ChangeFollower(ABC):
-    """A table derived from an `opening` ledger, which must not change, and all changes since."""
+    """A table derived from an opening ledger and all changes since.
+
+    The journal lies in blocks of consecutive ids and the table in buckets, and a batch opens only those that it
+    names. `ids_per_block` and `buckets` are stored with a new table; an existing one keeps its own.
+    """
 
+    schema: StructType
     keys: Sequence[str]
 
-    def __init__(self, table: Table, opening: DataFrame):
-        self.table = table
-        self.opening = opening
+    def __init__(self, spark: SparkSession, path: Location, ids_per_block: int, buckets: int):
+        chosen = {"ids_per_block": ids_per_block, "buckets": buckets}
+        self.layout = stored_notes(Folder(spark, path)).get("layout", chosen)
+        self.table = Table(spark, path, self.schema, self._part(self.layout["buckets"]))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -58,70 +66,88 @@ class ChangeFollower(ABC):
         """Take in a batch of changes. Returns the revised rows; `is_gone` marks those deleted."""
         self.start()
         snapshot = self.table.snapshot()
-        journal = self._post(changes, Journal(self.table.folder / "journal", snapshot.notes.get("journal", ())))
-        posted = journal.last_entry().where(F.col("weight") != feed.FORGET)
-        touched = posted.withColumn("stock_date", stock_day()).select(*self.keys).distinct()
-        merge = Merge(snapshot, touched, self.keys)
-        revised = self._revise(merge, posted, journal)
-        merge.commit(revised.where(~F.col("is_gone")), {"journal": journal.shortened().entries})
+        journal = self._journal(snapshot)
+        with cached(feed.deciding_changes(changes)) as decided:
+            known = feed.latest_postings(journal.near(decided).join(decided, "id", "semi"))
+            posted = materialize(feed.effects(decided, known))
+        moving = posted.where(F.col("weight") != feed.FORGET)
+        merge = Merge(snapshot, moving.withColumn("stock_date", stock_day()).select(*self.keys).distinct(), self.keys)
+        revised, notes = self._revise(snapshot, merge, moving)
+        notes |= journal.extended(posted, feed.latest_postings).note | {"layout": self.layout}
+        merge.commit(revised.where(~F.col("is_gone")), notes)
         return revised
 
     @abstractmethod
-    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
-        """The new rows for the keys that a batch's postings touch. `journal` includes those postings."""
+    def _part(self, buckets: int) -> Column:
+        """The part of the table in which a key lies."""
 
-    def _post(self, changes: DataFrame, journal: Journal) -> Journal:
-        """Look up the present state of the changed ids, and enter in the journal what the changes do to it."""
-        with cached(feed.deciding_changes(changes)) as decided:
-            lowest, highest = decided.agg(F.min("id"), F.max("id")).first()
-            history = feed.opening_postings(self.opening).unionByName(journal.read())
-            nearby = history.where(F.col("id").between(lowest, highest))
-            known = feed.latest_postings(nearby.join(decided, "id", "semi"))
-            return journal.extended(feed.effects(decided, known))
+    @abstractmethod
+    def _revise(self, snapshot: Snapshot, merge: Merge, posted: DataFrame) -> tuple[DataFrame, dict]:
+        """The new rows for the keys that a batch's postings touch, and any notes to commit with them."""
+
+    def _journal(self, snapshot: Snapshot) -> Journal:
+        return Journal.of(snapshot, "postings_by_id", feed.POSTINGS, F.expr(f"id div {self.layout['ids_per_block']}"))
 
 
 class LiveSummary(ChangeFollower):
-    """The summary per date and item. Changes are added to it and taken from it; nothing is summed anew."""
+    """The summary per date and item. Changes are added to it and taken from it; nothing is summed anew.
+
+    The `opening` ledger is read only at the start, when its rows are copied into the journal.
+    """
 
-    keys = SUMMARY_KEY
+    schema, keys = SUMMARY, SUMMARY_KEY
 
-    def __init__(self, path: Location, opening: DataFrame):
-        super().__init__(Table(opening.sparkSession, path, SUMMARY, stock_day()), opening)
+    def __init__(self, path: Location, opening: DataFrame, ids_per_block: int = IDS_PER_BLOCK, buckets: int = 4):
+        super().__init__(opening.sparkSession, path, ids_per_block, buckets)
+        self.opening = opening
 
     def start(self) -> None:
         if not self.table.exists():
-            self.table.append(summarize(self.opening))
+            empty = self.table.snapshot()
+            journal = self._journal(empty).extended(feed.opening_postings(self.opening))
+            empty.commit(summarize(journal.rows.read()), notes=journal.note | {"layout": self.layout})
+
+    def _part(self, buckets: int) -> Column:
+        return bucket_of(["item_name"], buckets, stock_day())
 
-    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
+    def _revise(self, snapshot: Snapshot, merge: Merge, posted: DataFrame) -> tuple[DataFrame, dict]:
         increments = summarize(posted, F.col("weight")).withColumn("rows_gained", F.col("total_rec"))
-        return merge.plus(increments).select(
+        revised = merge.plus(increments).select(
             *SUMMARY.names,
             (F.col("total_rec") - F.col("rows_gained")).alias("old_total_rec"),
             (F.col("total_rec") == 0).alias("is_gone"),
         )
+        return revised, {}
 
 
 class LiveStockOnHand(ChangeFollower):
-    """Each holding's latest report, starting from nothing. A delete brings back the report before it."""
+    """Each holding's latest report, starting from nothing. A delete brings back the report before it.
 
-    keys = HOLDING
-    # Part of the stored layout: a batch rewrites only the buckets of the warehouses in it.
-    BUCKETS = 32
+    Buckets go by warehouse and item, so the largest warehouse is spread over all of them.
+    """
 
-    def __init__(self, path: Location, sites: DataFrame):
-        spark = sites.sparkSession
-        bucket = F.pmod(F.xxhash64("warehouse_id"), F.lit(self.BUCKETS))
-        super().__init__(Table(spark, path, ON_HAND, bucket), no_rows(spark, LEDGER))
+    schema, keys = ON_HAND, HOLDING
+
+    def __init__(self, path: Location, sites: DataFrame, ids_per_block: int = IDS_PER_BLOCK, buckets: int = 128):
+        super().__init__(sites.sparkSession, path, ids_per_block, buckets)
         self.regions = sites.select("warehouse_id", "region_name")
 
-    def _revise(self, merge: Merge, posted: DataFrame, journal: Journal) -> DataFrame:
-        touched = posted.select(*HOLDING).distinct()
+    def _part(self, buckets: int) -> Column:
+        return bucket_of(HOLDING, buckets)
+
+    def _revise(self, snapshot: Snapshot, merge: Merge, posted: DataFrame) -> tuple[DataFrame, dict]:
         # A row that left a holding was taken back there, so the holding's own postings suffice.
-        present = feed.latest_postings(with_keys_in(journal.read(), touched, HOLDING))
-        latest = latest_reports(present.where(F.col("weight") == feed.PUT))
-        return (
-            touched.join(latest, list(HOLDING), "left")
+        journal = Journal.of(snapshot, "postings_by_holding", feed.POSTINGS, self.table.part)
+        touched = posted.select(*HOLDING).distinct()
+        present = _latest_per_holding(with_keys_in(journal.near(touched), touched, HOLDING).unionByName(posted))
+        revised = (
+            touched.join(latest_reports(present.where(F.col("weight") == feed.PUT)), list(HOLDING), "left")
             .join(self.regions, "warehouse_id", "left")
             .withColumns({"closing_stock": closing_stock(), "out_of_stock": closing_stock() <= 0})
             .select(*ON_HAND.names, F.isnull("id").alias("is_gone"))
         )
+        return revised, journal.extended(posted, _latest_per_holding).note
+
+
+def _latest_per_holding(postings: DataFrame) -> DataFrame:
+    return feed.latest_postings(postings, *HOLDING)

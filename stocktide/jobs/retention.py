@@ -8,6 +8,8 @@ from stocktide.sources.archive import Archive
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 
+CUTOFFS = "archive_cutoffs"
+
 
 def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
     """Move the dates before `cutoff` from the lake to the archive, and return them.
@@ -23,4 +25,10 @@ def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
             staged = archive.stage(rows)
             require_equal_totals(folder_totals(rows), folder_totals(staged.read()))
             load.hand_over(staged.folder, archive.folder)
+            load.audit.note(CUTOFFS, load.name, {"before": cutoff})
     return old_dates
+
+
+def first_whole_date(lake: Lake) -> date:
+    """Of earlier dates the lake holds at most the rows that came after they were archived."""
+    return max((date.fromisoformat(note["before"]) for note in lake.audit.notes(CUTOFFS).values()), default=date.min)

@@ -1,28 +1,47 @@
-"""Copying the closed hours of the visit stream to the statistics table in a database."""
+"""Publishing the closed hours of the visit stream to the narrow statistics table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from stocktide.functions.dates import on_utc_clock
 from stocktide.functions.ranges import fits, misfits
-from stocktide.schemas import VISIT_STATS
+from stocktide.operators.joins import without_keys_in
+from stocktide.operators.visits import STATS_KEY
+from stocktide.period import Period
+from stocktide.schemas import VISIT_STATS, schema_of
 from stocktide.scratch import materialize
-from stocktide.sources.audit import AuditTrail
-from stocktide.sources.folders import unique_name
-from stocktide.sources.jdbc import JdbcVisitStats
+from stocktide.sources.folders import Folder
+from stocktide.sources.table import Table
+from stocktide.sources.visit_stats import VisitStats
 
-REJECTED = "rejected_hours"
+QUARANTINED_HOURS = schema_of(
+    interval_timestamp=TimestampNTZType(), last_action=StringType(), duration=LongType(), reason=StringType()
+)
 
 
-def publish_closed_hours(closed_hours: DataFrame, statistics: JdbcVisitStats, audit: AuditTrail) -> DataFrame:
-    """Append the hours that the table lacks, in one transaction, and return the rows added.
+def quarantine_table(job_folder: Folder) -> Table:
+    """Where a job keeps, with their full values, the rows that the statistics table cannot hold."""
+    return Table(job_folder.spark, job_folder / "quarantine", QUARANTINED_HOURS, F.to_date("interval_timestamp"))
 
-    A closed hour never changes, so the job can be run at any time and as often as wanted. Rows that the
-    table's types cannot hold go to the audit trail.
+
+def publish_closed_hours(closed_hours: DataFrame, statistics: VisitStats, quarantine: Table) -> DataFrame:
+    """Append each hour and action that the table lacks, or quarantine it if it does not fit. Returns those appended.
+
+    Both targets tell what they hold already, and a closed hour never changes. So the job can be stopped anywhere
+    and run as often as wanted. Only the days of the given hours are read.
     """
-    name, is_accepted = unique_name("publish-hours"), fits(VISIT_STATS)
-    with audit.run(name):
-        hours = closed_hours.withColumn("interval_timestamp", on_utc_clock("interval_timestamp"))
-        due = materialize(hours.join(statistics.hours(), "interval_timestamp", "anti"))
-        audit.keep(REJECTED, name, due.where(~is_accepted).withColumn("misfits", misfits(VISIT_STATS)))
-        statistics.append(due.where(is_accepted))
+    hours = materialize(closed_hours.withColumn("interval_timestamp", on_utc_clock("interval_timestamp")))
+    first, last = hours.agg(F.min(F.to_date("interval_timestamp")), F.max(F.to_date("interval_timestamp"))).first()
+    if first is None:
+        return hours
+    period, set_aside, is_accepted = Period(first, last), quarantine.snapshot(), fits(VISIT_STATS)
+    unpublished = without_keys_in(hours, statistics.read(period), STATS_KEY)
+    due = materialize(without_keys_in(unpublished, set_aside.read(set_aside.days_in(period)), STATS_KEY))
+    accepted, refused = due.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+    if refused:
+        reason = F.concat(F.lit("too large: "), F.array_join(misfits(VISIT_STATS)["column_name"], ", "))
+        set_aside.commit(due.where(~is_accepted).withColumn("reason", reason))
+    if accepted:
+        statistics.append(due.where(is_accepted).withColumn("id", F.lit(None)))
     return due.where(is_accepted)

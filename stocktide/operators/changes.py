@@ -26,11 +26,11 @@ def opening_postings(ledger: DataFrame) -> DataFrame:
     return ledger.select(F.lit(None).cast("long").alias("change_id"), F.lit(PUT).alias("weight"), *LEDGER.names)
 
 
-def latest_postings(postings: DataFrame) -> DataFrame:
-    """The posting that tells each id's present state."""
-    state = F.struct(*(name for name in POSTINGS.names if name != "id"))
-    latest = postings.groupBy("id").agg(F.max(state).alias("state"))
-    return latest.select("id", "state.*").select(*POSTINGS.names)
+def latest_postings(postings: DataFrame, *within: str) -> DataFrame:
+    """The posting that tells each id's present state, or its last state `within` each value of further columns."""
+    state = F.struct(*(name for name in POSTINGS.names if name not in ("id", *within)))
+    latest = postings.groupBy("id", *within).agg(F.max(state).alias("state"))
+    return latest.select("id", *within, "state.*").select(*POSTINGS.names)
 
 
 def effects(decided: DataFrame, known: DataFrame) -> DataFrame:

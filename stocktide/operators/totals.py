@@ -9,7 +9,7 @@ from stocktide.functions.dates import stock_day
 from stocktide.functions.stock import closing_stock, closing_value
 from stocktide.functions.text import is_blank
 from stocktide.operators.joins import look_up
-from stocktide.schemas import LAKE_FOLDERS
+from stocktide.schemas import LAKE_FOLDERS, QUANTITIES
 from stocktide.scratch import materialize
 
 ID_TOTALS = ("total_rec", "min_id", "max_id")
@@ -23,6 +23,8 @@ def _measures() -> dict[str, Column]:
         "min_id": F.min("id"),
         "max_id": F.max("id"),
         "id_checksum": F.sum(F.hash("id")),
+        "id_sum": F.sum(F.col("id").cast("decimal(28)")),
+        **{quantity: F.sum(quantity) for quantity in QUANTITIES},
         "closing_stock": F.sum(closing_stock()),
         "closing_value": F.sum(closing_value()),
     }

@@ -57,7 +57,17 @@ def purchases(visits: DataFrame) -> DataFrame:
 
 
 def without_purchase(open_carts: DataFrame, bought: DataFrame) -> DataFrame:
-    """The carts whose visitor bought nothing within the following hour.
+    """The carts whose visitor bought nothing within the following hour."""
+    return _with_cleared(open_carts, bought).where(~F.col("cleared")).drop("cleared")
+
+
+def with_purchase(open_carts: DataFrame, bought: DataFrame) -> DataFrame:
+    """The other carts."""
+    return _with_cleared(open_carts, bought).where("cleared").drop("cleared")
+
+
+def _with_cleared(open_carts: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add whether each cart is `cleared` by a purchase.
 
     Such a purchase lies in the cart's clock hour or the next. If there is one, then the last purchase
     of the former or the first of the latter is one. So each cart joins a single row, even at a kiosk
@@ -75,4 +85,4 @@ def without_purchase(open_carts: DataFrame, bought: DataFrame) -> DataFrame:
     )
     cleared = within("visited_at", "last_in_hour", HOUR) | within("visited_at", "first_in_next", HOUR)
     paired = look_up(open_carts.withColumn("hour", hour), nearest, ["visitor_id", "hour"])
-    return paired.where(~cleared).select(*open_carts.columns)
+    return paired.select(*open_carts.columns, cleared.alias("cleared"))

@@ -15,6 +15,7 @@ from stocktide.plans import (
     lake,
     ledger,
     live,
+    migration,
     publishing,
     quality,
     uploads,
@@ -22,7 +23,9 @@ from stocktide.plans import (
     visits,
 )
 
-AREAS = (uploads, lake, publishing, ledger, consolidation, quality, inventory, valuation, estimates, visits, live)
+JOBS = (uploads, lake, publishing, migration, ledger)
+REPORTS = (consolidation, quality, inventory, valuation, estimates)
+AREAS = (*JOBS, *REPORTS, visits, live)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -3,14 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktide.operators.reports import standing_reports
 from stocktide.period import Period
+from stocktide.schemas import FOREIGN_LAKE, LAKE_FOLDERS
 from stocktide.scratch import scratch_folder
 from stocktide.sources.central import ParquetCentralTable
 from stocktide.sources.exports import export_path, read_export
+from stocktide.sources.foreign_lake import ForeignLake
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import ParquetLedger, Slice
+from stocktide.sources.parquet import cluster_by, conform, write_folders
+from stocktide.sources.sites import Sites
+from stocktide.sources.visit_stats import ParquetVisitStats
 
 PERIOD = Period(date(2021, 6, 1), date(2021, 6, 3))
 CLOSED_MONTH = Period(date(2021, 5, 1), date(2021, 5, 31))
@@ -34,6 +40,12 @@ def ledger_source(spark: SparkSession, data_dir: str) -> ParquetLedger:
     return ParquetLedger(spark, export_path(data_dir, "item_stock"))
 
 
+def listed_sites(spark: SparkSession, data_dir: str) -> Sites:
+    """The listed sites, which all find their rows in the one exported ledger."""
+    listed = read_export(spark, data_dir, "warehouse_sites").withColumn("source", F.lit("export"))
+    return Sites(listed, {"export": ledger_source(spark, data_dir)})
+
+
 def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
@@ -45,6 +57,14 @@ def restored_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def restored_foreign_lake(spark: SparkSession, data_dir: str) -> ForeignLake:
+    """The exported rows of the other program's lake, laid out as that program does."""
+    rows = read_export(spark, data_dir, "legacy_lake").withColumnRenamed("local_id", "id")
+    folder, levels = scratch_folder(spark, "foreign-lake"), [name.upper() for name in LAKE_FOLDERS]
+    write_folders(cluster_by(conform(rows, FOREIGN_LAKE), levels), folder, levels, sort_by="ID")
+    return ForeignLake(spark, folder)
+
+
 def empty_central(spark: SparkSession) -> ParquetCentralTable:
     return ParquetCentralTable(spark, scratch_folder(spark, "central"))
 
@@ -54,3 +74,10 @@ def restored_central(spark: SparkSession, data_dir: str) -> ParquetCentralTable:
     central = empty_central(spark)
     central.append(read_export(spark, data_dir, "global_stock"))
     return central
+
+
+def restored_visit_stats(spark: SparkSession, data_dir: str) -> ParquetVisitStats:
+    """A visit statistics table with the exported rows, under their own ids."""
+    statistics = ParquetVisitStats(spark, scratch_folder(spark, "visit-stats"))
+    statistics.append(read_export(spark, data_dir, "visit_stats"))
+    return statistics

@@ -10,6 +10,7 @@ from stocktide.scratch import scratch_folder
 from stocktide.sources.exports import read_export
 from stocktide.streaming.job import StreamJob
 from stocktide.streaming.replay import in_waves, replay
+from stocktide.streaming.sources import clock
 from stocktide.streaming.stock import ContinuousUpload, FollowChanges, LakeConsolidation
 
 
@@ -29,10 +30,11 @@ SELECT {sql.LAKE_COLUMNS} FROM (SELECT DISTINCT * FROM stock_changes) WHERE op =
 
 def lake_consolidation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate files as they land in the lake, without counting a rerun twice."""
-    lake, job = empty_lake(spark), LakeConsolidation(spark, scratch_folder(spark, "consolidation"))
+    lake = empty_lake(spark)
+    job = LakeConsolidation(lake, scratch_folder(spark, "consolidation"))
     for wave in in_waves(read_export(spark, data_dir, "stock_lake"), F.col("id"), waves=2):
         lake.append(wave)
-        job.run(lake.stream())
+        job.run(clock(spark))
     return job.read()
 
 

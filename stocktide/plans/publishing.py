@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stocktide.functions.dates import stock_day
 from stocktide.jobs.catch_up import catch_up
 from stocktide.jobs.nightly import run_nightly
-from stocktide.jobs.publish import deduplicate, publish, publish_rows
-from stocktide.operators.central import copies_per_key, range_violations, records_per_date
+from stocktide.jobs.publish import browse, deduplicate, publish, publish_rows
+from stocktide.operators.central import copies_per_key, range_violations
 from stocktide.operators.consolidation import preview, summarize
 from stocktide.period import Period
 from stocktide.plans import inputs, sql
@@ -17,7 +17,8 @@ from stocktide.plans.inputs import PERIOD
 from stocktide.schemas import SUMMARY_FIGURES, SUMMARY_KEY
 from stocktide.scratch import scratch_folder
 from stocktide.sources.audit import AuditTrail
-from stocktide.sources.exports import read_export
+from stocktide.sources.central import ParquetCentralTable
+from stocktide.sources.exports import export_path, read_export
 
 
 def summary_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
@@ -56,7 +57,7 @@ def global_stock_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_stock_browse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many summary rows the central table holds for each date."""
-    return records_per_date(read_export(spark, data_dir, "global_stock"))
+    return browse(ParquetCentralTable(spark, export_path(data_dir, "global_stock")))
 
 
 GLOBAL_STOCK_BROWSE_SQL = f"SELECT stock_date, count(*) AS records FROM {sql.CENTRAL} GROUP BY stock_date"
@@ -127,7 +128,7 @@ SELECT * FROM {sql.NEWEST_CENTRAL} JOIN (
 def stock_consolidation_end_to_end(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Run the nightly chain onto a central table with history, and list that table per date."""
     source, central = inputs.ledger_source(spark, data_dir), inputs.restored_central(spark, data_dir)
-    return run_nightly(source, period, inputs.empty_lake(spark), central)
+    return run_nightly(source, period, inputs.empty_lake(spark), central).listing
 
 
 STOCK_CONSOLIDATION_END_TO_END_SQL = f"""
@@ -138,8 +139,26 @@ GROUP BY stock_date
 """
 
 
+def nightly_all_sites(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
+    """Run the nightly chain over all sites in replace mode, past those that fail, and read the central table back."""
+    lake, central = inputs.restored_lake(spark, data_dir), inputs.restored_central(spark, data_dir)
+    run_nightly(inputs.listed_sites(spark, data_dir), period, lake, central, mode="replace")
+    return central.read().select(stock_day(), "item_name", *SUMMARY_FIGURES)
+
+
+NIGHTLY_ALL_SITES_SQL = f"""
+WITH working AS (SELECT warehouse_id FROM warehouse_sites WHERE is_online AND {sql.HAS_WAREHOUSE}),
+afterwards AS (
+    SELECT * FROM stock_lake ANTI JOIN working USING (warehouse_id) WHERE {sql.IN_PERIOD}
+    UNION ALL SELECT * FROM {sql.UPLOADED} SEMI JOIN working USING (warehouse_id)
+)
+SELECT * EXCLUDE (id) FROM {sql.CENTRAL} WHERE NOT {sql.IN_PERIOD}
+UNION ALL FROM {sql.publishable_summary_of("afterwards")}
+"""
+
+
 def global_stock_catch_up(spark: SparkSession, data_dir: str, open_from: date = PERIOD.first) -> DataFrame:
-    """Upload all new rows, publish anew just the open dates that they touch, and read the table back."""
+    """Upload all new rows, rebuild and publish anew the open dates that they touch, and read the table back."""
     central = inputs.restored_central(spark, data_dir)
     catch_up(inputs.ledger_source(spark, data_dir), inputs.restored_lake(spark, data_dir), central, open_from)
     return central.read().select(stock_day(), "item_name", *SUMMARY_FIGURES)
@@ -150,8 +169,9 @@ WITH added AS (
     SELECT {sql.LAKE_COLUMNS}
     FROM item_stock LEFT JOIN (SELECT warehouse_id, max(id) AS mark FROM stock_lake GROUP BY 1) USING (warehouse_id)
     WHERE {sql.HAS_WAREHOUSE} AND (mark IS NULL OR id > mark) AND stock_date >= DATE '2021-06-01'
-)
+),
+ledger AS (FROM item_stock WHERE {sql.HAS_WAREHOUSE})
 SELECT * EXCLUDE (id) FROM {sql.CENTRAL} ANTI JOIN added USING (stock_date)
 UNION ALL
-SELECT * FROM {sql.publishable_summary_of("(FROM stock_lake UNION ALL FROM added)")} SEMI JOIN added USING (stock_date)
+SELECT * FROM {sql.publishable_summary_of("ledger")} SEMI JOIN added USING (stock_date)
 """

@@ -12,6 +12,10 @@ LAKE_COLUMNS = (
 LEDGER_BY_DAY = f"(SELECT {LAKE_COLUMNS} FROM item_stock)"
 UPLOADED = f"(SELECT {LAKE_COLUMNS} FROM item_stock WHERE {IN_PERIOD} AND {HAS_WAREHOUSE})"
 LAKE = "(SELECT * REPLACE (nullif(warehouse_id, '') AS warehouse_id) FROM stock_lake)"
+FOREIGN_LAKE = """(
+    SELECT local_id::bigint AS id, * EXCLUDE (row_no, local_id) REPLACE (nullif(warehouse_id, '') AS warehouse_id)
+    FROM legacy_lake
+)"""
 
 REPORTS = f"""(
     SELECT *, {CLOSING_STOCK} AS closing_stock, {CLOSING_VALUE} AS closing_value

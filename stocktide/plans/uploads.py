@@ -4,7 +4,6 @@ from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import upload_new_rows
@@ -13,7 +12,7 @@ from stocktide.operators import extraction
 from stocktide.operators.totals import folder_totals, growth_since
 from stocktide.period import Period
 from stocktide.plans import sql
-from stocktide.plans.inputs import HUB, PERIOD, empty_lake, ledger_rows, ledger_source, restored_lake
+from stocktide.plans.inputs import HUB, PERIOD, empty_lake, ledger_rows, ledger_source, listed_sites, restored_lake
 from stocktide.sources.exports import read_export
 from stocktide.sources.lake import Load
 
@@ -60,8 +59,7 @@ DAILY_STOCK_UPLOAD_SQL = f"SELECT * FROM {sql.UPLOADED}"
 
 def upload_report(spark: SparkSession, data_dir: str, period: Period = PERIOD) -> DataFrame:
     """Gather a period from every listed site, and report each one's outcome, id bounds and rows."""
-    sites = read_export(spark, data_dir, "warehouse_sites").withColumn("source", F.lit("export"))
-    return gather(sites, {"export": ledger_source(spark, data_dir)}, period, empty_lake(spark)).report()
+    return gather(listed_sites(spark, data_dir), period, empty_lake(spark)).report()
 
 
 UPLOAD_REPORT_SQL = f"""
@@ -157,8 +155,8 @@ GROUP BY ALL
 
 
 def lake_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new lake with all history, and give the verified control totals of its files per date."""
-    return backfill(ledger_source(spark, data_dir), empty_lake(spark)).per_date()
+    """Fill a new lake with all history, read it back, and give its verified control totals per date."""
+    return backfill(ledger_source(spark, data_dir), empty_lake(spark))
 
 
 LAKE_BACKFILL_SQL = f"""

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktide.functions.dates import as_utc_instant
 from stocktide.operators.visits import hourly_statistics
 from stocktide.plans import sql
+from stocktide.plans.inputs import restored_visit_stats
 from stocktide.scratch import scratch_folder
 from stocktide.sources.exports import read_export
 from stocktide.streaming.job import StreamJob
 from stocktide.streaming.replay import replay
-from stocktide.streaming.visits import AbandonedCarts, ClosedHours, LongVisits, RunningHours
+from stocktide.streaming.visits import AbandonedCarts, ClosedHours, LongVisits, PublishedHours, RunningHours
 
 
 def _replay_visits(job: StreamJob, data_dir: str) -> DataFrame:
@@ -45,6 +47,29 @@ GROUP BY ALL
 """
 
 
+def visit_stats_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append hours, as they close, to the narrow statistics table with its history, and read it and the quarantine."""
+    statistics = restored_visit_stats(spark, data_dir)
+    old_id = F.when(F.col("id") <= statistics.table.snapshot().last_id, F.col("id"))
+    job = PublishedHours(statistics, scratch_folder(spark, "published-hours"))
+    status = F.when(old_id.isNull(), "appended").otherwise("kept")
+    published = _replay_visits(job, data_dir).withColumns({"status": status, "old_id": old_id})
+    quarantined = job.quarantine.read().withColumn("status", F.lit("quarantined"))
+    hour = as_utc_instant("interval_timestamp").alias("interval_timestamp")
+    both = published.unionByName(quarantined, allowMissingColumns=True)
+    return both.select("status", "old_id", hour, "last_action", "duration")
+
+
+VISIT_STATS_PUBLISH_SQL = f"""
+SELECT 'kept' AS status, id AS old_id, interval_timestamp, last_action, duration::bigint AS duration FROM visit_stats
+UNION ALL
+SELECT CASE WHEN duration NOT BETWEEN -2147483648 AND 2147483647 OR length(last_action) > 45 THEN 'quarantined'
+            ELSE 'appended' END, NULL, closed.*
+FROM ({VISIT_STATS_CLOSED_SQL}) closed ANTI JOIN visit_stats held
+    ON held.interval_timestamp = closed.interval_timestamp AND held.last_action IS NOT DISTINCT FROM closed.last_action
+"""
+
+
 def visit_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly visit statistics current from the stream, revising an hour for every late visit."""
     return _replay_visits(RunningHours(spark, scratch_folder(spark, "running-hours")), data_dir)

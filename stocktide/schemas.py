@@ -47,6 +47,12 @@ LAKE = schema_of(**{field.name: field.dataType for field in LEDGER} | {"stock_da
 # As the lake lies on disk: the columns in the files, then the two folder levels.
 LAKE_AS_STORED = StructType(sorted(LAKE, key=lambda field: field.name in LAKE_FOLDERS))
 
+# Rows under the ids of their warehouse's own database. A later copy of a row has a higher `row_no`.
+LOCAL_ROWS = StructType([*schema_of(row_no=LongType(), local_id=IntegerType()), *LAKE[1:]])
+
+# Another program's lake, with upper-case names and 32-bit ids.
+FOREIGN_LAKE = schema_of(**{field.name.upper(): field.dataType for field in LAKE_AS_STORED} | {"ID": IntegerType()})
+
 CHANGES = StructType([*schema_of(change_id=LongType(), changed_at=TimestampNTZType(), op=StringType()), *LEDGER])
 
 SUMMARY = schema_of(

@@ -17,6 +17,11 @@ RUNS = "runs"
 Facts = dict[str, Any]
 
 
+def outcome(failed_sites: int) -> Facts:
+    """What a run that carried on past failed sites adds to its record."""
+    return {"status": "failed", "failed_sites": failed_sites} if failed_sites else {}
+
+
 class AuditTrail:
     """A run's rows lie in `<kind>/run=<name>/` as Parquet, and its small facts in `<kind>/<name>.json`."""
 

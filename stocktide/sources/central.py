@@ -24,6 +24,7 @@ class CentralTable(Protocol):
 
     def row_counts(self) -> DataFrame:
         """`records` for each value of `stock_date`, counted where the rows are."""
+        return self.read().groupBy("stock_date").agg(F.count("*").alias("records"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever the table already holds for their dates and items."""
@@ -36,7 +37,7 @@ class CentralTable(Protocol):
 
 
 class ParquetCentralTable(CentralTable):
-    """A central table on a shared file system, divided by day."""
+    """A central table on a shared file system, divided by day. An export named `*.parquet` can be read as one."""
 
     def __init__(self, spark: SparkSession, path: Location):
         self.table = Table(spark, path, CENTRAL, stock_day(), numbered=True)
@@ -45,12 +46,12 @@ class ParquetCentralTable(CentralTable):
         self.table.create()
 
     def read(self, period: Period | None = None) -> DataFrame:
+        if self.table.folder.name.endswith(".parquet") and not self.table.exists():
+            exported = self.table.spark.read.schema(CENTRAL).parquet(self.table.folder.path)
+            return exported if period is None else exported.where(period.covers())
         snapshot = self.table.snapshot(must_exist=True)
         return snapshot.read(snapshot.days_in(period))
 
-    def row_counts(self) -> DataFrame:
-        return self.read().groupBy("stock_date").agg(F.count("*").alias("records"))
-
     def append(self, rows: DataFrame) -> None:
         self.table.append(rows)
 

@@ -13,6 +13,8 @@ SCHEMAS = {
     "item_master": schemas.PRICE_LIST,
     "warehouse_sites": schemas.SITES,
     "website_visits": schemas.VISITS,
+    "legacy_lake": schemas.LOCAL_ROWS,
+    "visit_stats": schemas.VISIT_STATS,
 }
 
 

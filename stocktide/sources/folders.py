@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,6 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
-class Extent(NamedTuple):
-    files: int
-    size: int
-
-
 class Folder:
     """A path with the few file operations that the jobs need. Data only ever moves through Spark."""
 
@@ -75,10 +71,9 @@ class Folder:
         """What lies directly inside under a name that starts with `prefix`."""
         return [self / name for name in self.names() if name.startswith(prefix)]
 
-    def extent(self) -> Extent:
-        """How much the folder holds, at any depth."""
-        summary = self._files.getContentSummary(self._path)
-        return Extent(summary.getFileCount(), summary.getLength())
+    def file_count(self) -> int:
+        """How many files the folder holds, at any depth."""
+        return self._files.getContentSummary(self._path).getFileCount()
 
     def move_to(self, target: Folder) -> None:
         """Rename, never over something that is already there."""
@@ -134,3 +129,35 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Keep the folder for as long as the Spark application runs."""
         self._files.deleteOnExit(self._path)
+
+
+class Records:
+    """Small JSON records, numbered from 1 without gaps. However many there are, they are never listed."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def has(self, number: int) -> bool:
+        return (self.folder / self._file(number)).exists()
+
+    def count(self) -> int:
+        """The newest record's number, found by bisection."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self.has(number))
+
+    def read(self, number: int) -> dict[str, Any]:
+        return self.folder.read_json(self._file(number))
+
+    def newest(self) -> tuple[int, dict[str, Any]]:
+        """The newest record with its number, or 0 and an empty one."""
+        number = self.count()
+        return number, self.read(number) if number else {}
+
+    def write(self, number: int, record: dict[str, Any]) -> None:
+        """Raises `FileExistsError` if the number is taken."""
+        self.folder.write_json(self._file(number), record)
+
+    def _file(self, number: int) -> str:
+        return f"{number:010d}.json"

@@ -1,43 +1,39 @@
-"""The postings that a table has taken in from the change feed; see `operators.changes`."""
+"""Rows that a stored table remembers about its input, and that change in one step with it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from stocktide.operators.changes import POSTINGS, latest_postings
-from stocktide.sources.folders import Folder, unique_name
-from stocktide.sources.parquet import conform, read_folders
-
-MAX_ENTRIES = 32
+from stocktide.sources.merge import parts_of
+from stocktide.sources.table import Snapshot, Table
 
 
 @dataclass(frozen=True)
 class Journal:
-    """`entries` names the Parquet folders that count, oldest first. Its owner stores that list."""
-
-    folder: Folder
-    entries: Sequence[str] = ()
+    """A table without versions of its own: its folders count once its owner is committed with the journal's `note`."""
 
-    def read(self) -> DataFrame:
-        return self._read(self.entries)
+    rows: Snapshot
 
-    def last_entry(self) -> DataFrame:
-        return self._read(self.entries[-1:])
+    @classmethod
+    def of(cls, owner: Snapshot, name: str, schema: StructType, part: Column) -> Journal:
+        table = Table(owner.table.spark, owner.table.folder / name, schema, part)
+        return cls(Snapshot(table, parts=owner.notes.get(name, {})))
 
-    def extended(self, postings: DataFrame) -> Journal:
-        """Write postings, in id order so that lookups can skip most of them, and return the journal with them."""
-        entry = unique_name("postings")
-        conform(postings, POSTINGS).sortWithinPartitions("id").write.parquet((self.folder / entry).path)
-        return Journal(self.folder, [*self.entries, entry])
+    @property
+    def note(self) -> dict[str, Mapping]:
+        return {self.rows.table.folder.name: self.rows.parts}
 
-    def shortened(self) -> Journal:
-        """This journal, or if it has grown long, one entry with the latest posting of each id."""
-        if len(self.entries) <= MAX_ENTRIES:
-            return self
-        return Journal(self.folder).extended(latest_postings(self.read()))
+    def near(self, others: DataFrame) -> DataFrame:
+        """The rows of the parts that `others` belong to. No other folder is touched."""
+        return self.rows.read(parts_of(self.rows, others) if self.rows.parts else ())
 
-    def _read(self, entries: Sequence[str]) -> DataFrame:
-        return read_folders(self.folder.spark, POSTINGS, [self.folder / entry for entry in entries])
+    def extended(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> Journal:
+        """The journal with these rows. Parts that many appends have scattered are first rewritten through `condense`."""
+        known = self.rows
+        if scattered := known.scattered_parts():
+            known = known.stage(condense(known.read(scattered)), scattered)
+        return Journal(known.stage(rows))

@@ -4,34 +4,61 @@ Every change is a load. A load is written and checked in a staging folder that m
 Then a small record of it is created, which is the moment it counts, and its folders are moved in.
 A stop before the record leaves the lake as it was; after it, `recover` finishes the moves.
 Folders that a load replaces are not deleted: they stay under `_retired/<load>/`, itself a lake.
+Finished loads are numbered in a log, from which jobs learn what has changed since they last looked.
 
 The lake takes one writer at a time and needs a file system with atomic renames.
 """
 
 import logging
 import re
-from collections.abc import Collection, Container, Iterator
+from collections.abc import Collection, Container, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktide.errors import ConcurrentChange, MissingStore, UnfinishedLoad
+from stocktide.functions.text import is_blank
 from stocktide.schemas import LAKE, LAKE_AS_STORED, LAKE_FOLDERS
 from stocktide.sources.audit import AuditTrail
-from stocktide.sources.folders import Extent, Folder, Location, OwnFolder, unique_name
-from stocktide.sources.parquet import cluster_by, coarse_listing, conform, read_folders, write_folders
+from stocktide.sources.folders import Folder, Location, OwnFolder, Records, unique_name
+from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
 
 log = logging.getLogger(__name__)
 
 DATE_PREFIX = "stock_date="
 WAREHOUSE_PREFIX = "warehouse_id="
 
+# What Spark calls the folder of a null value, and the ending for which its readers skip a folder.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+SKIPPED_ENDING = "._COPYING_"
+# So many code points fit into a file name of 255 bytes, however they are encoded or escaped.
+LONGEST_WAREHOUSE_ID = 60
+# Spark puts one such id into the names of all the files of a write.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 Days = Container[date] | None
 
 
+class LoggedLoad(NamedTuple):
+    """A finished load: the dates that it wrote to or took folders from, and the id in the names of its files."""
+
+    name: str
+    dates: frozenset[date]
+    write_id: str | None
+
+
+def warehouse_fault() -> Column:
+    """Why a row's warehouse id would not come back from a folder name, or null if it would."""
+    warehouse = F.col("warehouse_id")
+    is_reserved = (warehouse == NULL_FOLDER) | warehouse.endswith(SKIPPED_ENDING)
+    is_no_file_name = warehouse.contains("\x00") | (F.length(warehouse) > LONGEST_WAREHOUSE_ID)
+    return F.when(is_blank("warehouse_id"), "blank_warehouse").when(is_reserved | is_no_file_name, "unfit_warehouse")
+
+
 def folder_path() -> Column:
     """For a row read from the lake: its warehouse folder, as a URL-encoded path below the lake."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
@@ -47,8 +74,7 @@ class DateFolders:
 
     def dates(self, days: Days = None) -> list[date]:
         """The dates that have a folder."""
-        folders = self.folder.children(DATE_PREFIX)
-        found = (date.fromisoformat(folder.name.removeprefix(DATE_PREFIX)) for folder in folders)
+        found = (_date_of(folder.name) for folder in self.folder.children(DATE_PREFIX))
         return [day for day in found if days is None or day in days]
 
     def scan(self, days: Days = None) -> DataFrame:
@@ -72,9 +98,13 @@ class DateFolders:
             if unquote(name.removeprefix(WAREHOUSE_PREFIX)) in warehouses
         ]
 
-    def extents(self, days: Days = None) -> dict[date, Extent]:
-        """The files and bytes of each date."""
-        return {day: self._date_folder(day).extent() for day in self.dates(days)}
+    def read_added(self, loads: Sequence[LoggedLoad]) -> DataFrame:
+        """The rows of the files that these loads wrote and that are still there. Only their dates are listed."""
+        writing = [load for load in loads if load.write_id]
+        folders = [self._date_folder(day) for day in sorted(frozenset().union(*(load.dates for load in writing)))]
+        names = "*{" + ",".join(load.write_id for load in writing) + "}*"
+        present = [folder for folder in folders if folder.exists()]
+        return read_folders(self.spark, LAKE_AS_STORED, present, base=self.folder, pathGlobFilter=names)
 
     def _date_folder(self, day: date) -> Folder:
         return self.folder / f"{DATE_PREFIX}{day}"
@@ -86,13 +116,18 @@ class Load(DateFolders):
     def __init__(self, name: str, staging: Folder):
         super().__init__(staging)
         self.name = name
+        self.write_id: str | None = None
         self.handovers: list[tuple[str, str]] = []
 
     def write(self, rows: DataFrame) -> None:
-        """Stage ledger rows; a time of day in `stock_date` is cut off."""
+        """Stage the load's ledger rows, all in one call; a time of day in `stock_date` is cut off."""
+        if self.write_id:
+            raise ValueError(f"{self.name} has its rows already")
         dated = F.coalesce("stock_date", F.raise_error("a lake row needs a stock_date"))
         typed = conform(rows, LAKE).withColumn("stock_date", dated)
         write_folders(cluster_by(typed, LAKE_FOLDERS), self.folder, LAKE_FOLDERS, sort_by="id")
+        if days := self.folder.children(DATE_PREFIX):
+            self.write_id = WRITE_ID.search(days[0].children()[0].names()[0])[0]
 
     def keep(self, kind: str, rows: DataFrame) -> DataFrame:
         """Stage rows for the lake's audit trail, which gets them only if the load is committed."""
@@ -111,6 +146,7 @@ class Lake(DateFolders):
         self._staging = self.folder / "_loads" / "staging"
         self._pending = self.folder / "_loads" / "pending"
         self._done = self.folder / "_loads" / "done"
+        self._log = Records(self.folder / "_loads" / "log")
         self._retired = self.folder / "_retired"
 
     def create(self) -> None:
@@ -131,11 +167,13 @@ class Lake(DateFolders):
         self._require_finished()
         return super().scan(days)
 
-    def stream(self, **options: str) -> DataFrame:
-        """The rows of each file, once, as it lands, however long ago it was staged."""
-        reader = self.spark.readStream.schema(LAKE_AS_STORED).option("maxFileAge", "36500d").options(**options)
-        with coarse_listing(self.spark, len(self.dates())):
-            return reader.parquet(self.folder.path)
+    def loads_after(self, known: int) -> list[LoggedLoad]:
+        """The finished loads beyond the first `known` ones, in order."""
+        records = map(self._log.read, range(known + 1, self.load_count() + 1))
+        return [LoggedLoad(r["name"], frozenset(map(date.fromisoformat, r["dates"])), r["write_id"]) for r in records]
+
+    def load_count(self) -> int:
+        return self._log.count()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are. Uploads also quarantine and report; see `jobs.upload`."""
@@ -157,13 +195,20 @@ class Lake(DateFolders):
         self.open_for_writing()
         if self.has_load(name):
             raise ValueError(f"the lake already has a load named {name}")
-        replaced = {path: (self.folder / path).extent() for path in replacing}
-        staging = OwnFolder(self._staging, name)
+        known, staging = self.load_count(), OwnFolder(self._staging, name)
         load = Load(name, staging)
         yield load
-        if any((self.folder / path).extent() != extent for path, extent in replaced.items()):
-            raise ConcurrentChange(f"folders that {name} replaces were changed while it was staged")
-        record = {"staging": staging.name, "retire": list(replaced), "hand_over": load.handovers}
+        replaced_dates = {_date_of(path.partition("/")[0]) for path in replacing}
+        meanwhile = self.loads_after(known)
+        if any(other.dates & replaced_dates for other in meanwhile):
+            raise ConcurrentChange(f"dates that {name} replaces were changed while it was staged")
+        record = {
+            "number": known + len(meanwhile) + 1,
+            "logged": {"name": name, "dates": sorted(replaced_dates.union(load.dates())), "write_id": load.write_id},
+            "staging": staging.name,
+            "retire": list(replacing),
+            "hand_over": load.handovers,
+        }
         self._pending.write_json(f"{name}.json", record)
         self._finish(name)
         staging.remove()
@@ -184,7 +229,7 @@ class Lake(DateFolders):
         if not self.folder.exists():
             raise MissingStore(f"there is no lake at {self.folder}")
         if foreign := [name for name in self.folder.names() if not name.startswith((DATE_PREFIX, "_", "."))]:
-            raise MissingStore(f"{self.folder} holds {foreign[0]}, so it is no lake; a backfill can copy it into one")
+            raise MissingStore(f"{self.folder} holds {foreign[0]}, so it is no lake; a take-over can copy it into one")
 
     def _require_finished(self) -> None:
         if pending := self._pending.json_names():
@@ -199,6 +244,15 @@ class Lake(DateFolders):
             retired = self._retired / name / path
             if not retired.exists():
                 (self.folder / path).move_to(retired)
-        (self._staging / record["staging"]).merge_into(self.folder)
+        staging = self._staging / record["staging"]
+        staging.merge_into(self.folder)
+        if left := staging.file_count():
+            raise UnfinishedLoad(f"{left} files of {name} did not arrive in {self.folder}: recover the lake")
+        if not self._log.has(record["number"]):
+            self._log.write(record["number"], record["logged"])
         (self._pending / f"{name}.json").move_to(self._done / f"{name}.json")
         log.info("load %s is in %s; it retired %d folders", name, self.folder, len(record["retire"]))
+
+
+def _date_of(folder_name: str) -> date:
+    return date.fromisoformat(folder_name.removeprefix(DATE_PREFIX))

@@ -46,6 +46,10 @@ def id_ranges(lowest: int, highest: int, count: int) -> list[IdRange]:
     return [(start, end - 1) for start, end in pairwise(edges)]
 
 
+def bounds_per_warehouse(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("warehouse_id").agg(F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+
+
 class LedgerSource(ABC):
     """A ledger of one or more warehouses. A `live` one may answer differently when read again."""
 
@@ -65,8 +69,8 @@ class LedgerSource(ABC):
         """A range that holds every id of the slice, or None if it is known to be empty."""
 
     @abstractmethod
-    def warehouse_bounds(self, period: Period | None = None) -> DataFrame:
-        """`warehouse_id`, `min_id` and `max_id` for each warehouse with rows in the period."""
+    def warehouse_bounds(self, period: Period | None = None, warehouses: Sequence[str] | None = None) -> DataFrame:
+        """`warehouse_id`, `min_id` and `max_id` for each exact warehouse id with rows in the period."""
 
     @abstractmethod
     def read_ranges(self, wanted: Slice, ranges: Sequence[IdRange]) -> DataFrame:
@@ -92,9 +96,8 @@ class ParquetLedger(LedgerSource):
         lowest, highest = self._scan(wanted).agg(F.min("id"), F.max("id")).first()
         return None if lowest is None else (lowest, highest)
 
-    def warehouse_bounds(self, period: Period | None = None) -> DataFrame:
-        ids = F.min("id").alias("min_id"), F.max("id").alias("max_id")
-        return self._scan(Slice(period)).groupBy("warehouse_id").agg(*ids)
+    def warehouse_bounds(self, period: Period | None = None, warehouses: Sequence[str] | None = None) -> DataFrame:
+        return bounds_per_warehouse(self._scan(Slice(period, warehouses)))
 
     def read_ranges(self, wanted: Slice, ranges: Sequence[IdRange]) -> DataFrame:
         rows = self._scan(wanted)

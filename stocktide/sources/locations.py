@@ -10,6 +10,7 @@ from stocktide.sources.database import Database
 from stocktide.sources.jdbc import STOCK_TABLE, VISIT_STATS_TABLE, JdbcCentralTable, JdbcLedger, JdbcVisitStats
 from stocktide.sources.ledger import LedgerSource, ParquetLedger, ledger_table
 from stocktide.sources.table import Table
+from stocktide.sources.visit_stats import ParquetVisitStats, VisitStats
 
 WritableLedger = JdbcLedger | Table
 
@@ -35,8 +36,10 @@ class Locations:
             return JdbcCentralTable(*self._table(location))
         return ParquetCentralTable(self.spark, location)
 
-    def visit_stats(self, url: str) -> JdbcVisitStats:
-        return JdbcVisitStats(*self._table(url, VISIT_STATS_TABLE))
+    def visit_stats(self, location: str) -> VisitStats:
+        if _is_url(location):
+            return JdbcVisitStats(*self._table(location, VISIT_STATS_TABLE))
+        return ParquetVisitStats(self.spark, location)
 
     def _table(self, location: str, default: str = STOCK_TABLE) -> tuple[Database, str]:
         url, _, table = location.partition("#")

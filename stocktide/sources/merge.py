@@ -29,11 +29,13 @@ class Merge:
             self._parts |= parts_of(snapshot, with_keys_in(snapshot.read(), incoming, keys))
         self._stored = snapshot.read(self._parts)
 
+    def matched(self) -> DataFrame:
+        return with_keys_in(self._stored, self._incoming, self._keys)
+
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of sums: the stored rows of these keys with `increments` added."""
-        matched = with_keys_in(self._stored, self._incoming, self._keys)
         sums = (F.sum(column).alias(column) for column in increments.columns if column not in self._keys)
-        return increments.unionByName(matched, allowMissingColumns=True).groupBy(*self._keys).agg(*sums)
+        return increments.unionByName(self.matched(), allowMissingColumns=True).groupBy(*self._keys).agg(*sums)
 
     def commit(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make `rows` all that the table holds for these keys."""

@@ -9,8 +9,7 @@ unlisted files, and nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import logging
-from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -20,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stocktide.errors import ConcurrentChange, MissingStore
 from stocktide.period import Period
-from stocktide.sources.folders import Folder, Location, unique_name
+from stocktide.sources.folders import Folder, Location, Records, unique_name
 from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
 
 log = logging.getLogger(__name__)
@@ -30,6 +29,12 @@ PART = "part"
 MAX_WRITES_PER_PART = 32
 
 
+def bucket_of(keys: Sequence[str], buckets: int, day: Column | None = None) -> Column:
+    """Parts by a hash of the keys, within each day if one is given."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return bucket if day is None else F.concat_ws("_", day, bucket)
+
+
 class Table:
     """Rows of `schema`, divided into parts so that a change rewrites only the parts it touches.
 
@@ -45,7 +50,7 @@ class Table:
         self.numbered = numbered
 
     def exists(self) -> bool:
-        return _has_version(self.folder, 1)
+        return _versions(self.folder).has(1)
 
     def create(self) -> None:
         """Start the table empty if it is missing."""
@@ -60,7 +65,7 @@ class Table:
 
     def snapshot(self, must_exist: bool = False) -> Snapshot:
         """The newest version. A missing table is an empty one, unless it `must_exist`."""
-        version, record = _newest_version(self.folder)
+        version, record = _versions(self.folder).newest()
         if not version:
             if must_exist:
                 raise MissingStore(f"there is no table at {self.folder}")
@@ -111,18 +116,21 @@ class Snapshot:
 
         Raises `ConcurrentChange` if this is no longer the newest version.
         """
-        staged = replace(self._stage(rows, replacing), notes={**self.notes, **(notes or {})})
+        staged = replace(self.stage(rows, replacing), notes={**self.notes, **(notes or {})})
         if self.table.numbered:
             highest = staged.last_written().agg(F.greatest(F.max("id"), F.lit(self.last_id))).first()[0]
             staged = replace(staged, last_id=highest)
         return staged.publish()
 
+    def scattered_parts(self) -> set[str]:
+        return {part for part, writes in self.parts.items() if len(writes) > MAX_WRITES_PER_PART}
+
     def tidy(self, busy: Collection[str] = ()) -> Snapshot:
         """Rewrite the parts that many appends have scattered, except `busy` ones that are still growing."""
-        scattered = {part for part, writes in self.parts.items() if len(writes) > MAX_WRITES_PER_PART} - set(busy)
+        scattered = self.scattered_parts() - set(busy)
         if not scattered:
             return self
-        return replace(self._stage(self.read(scattered), scattered), last_write=None).publish()
+        return replace(self.stage(self.read(scattered), scattered), last_write=None).publish()
 
     def publish(self) -> Snapshot:
         """Make this the table's newest version."""
@@ -134,13 +142,13 @@ class Snapshot:
             "notes": self.notes,
         }
         try:
-            (self.table.folder / "versions").write_json(_version_file(self.version), record)
+            _versions(self.table.folder).write(self.version, record)
         except FileExistsError as error:
             raise ConcurrentChange(f"{self.table.folder} was changed by another job") from error
         log.info("%s is at version %d", self.table.folder, self.version)
         return self
 
-    def _stage(self, rows: DataFrame, replacing: Collection[str]) -> Snapshot:
+    def stage(self, rows: DataFrame, replacing: Collection[str] = ()) -> Snapshot:
         """Write the rows to new folders, and return the next version without publishing it."""
         table, write = self.table, unique_name("write")
         target = table.folder / "data" / write
@@ -160,16 +168,21 @@ class Snapshot:
 
 def read_table(table: Folder) -> DataFrame:
     """The rows of any stored table, in the schema that it was written with."""
-    version, record = _newest_version(table)
+    version, record = _versions(table).newest()
     if not version:
         raise MissingStore(f"there is no table at {table}")
     folders = [_data_folder(table, write, part) for part, writes in record["parts"].items() for write in writes]
     return read_folders(table.spark, StructType.fromDDL(record["schema"]), folders)
 
 
+def stored_notes(table: Folder) -> Mapping[str, Any]:
+    """The notes of a table's newest version; none if there is no table yet."""
+    return _versions(table).newest()[1].get("notes", {})
+
+
 def superseded_folders(table: Folder) -> list[Folder]:
     """A table's data folders that its newest version does not list, and that no new reader needs."""
-    parts = _newest_version(table)[1].get("parts", {})
+    parts = _versions(table).newest()[1].get("parts", {})
     return [
         folder
         for write in (table / "data").children("write-")
@@ -178,21 +191,8 @@ def superseded_folders(table: Folder) -> list[Folder]:
     ]
 
 
-def _newest_version(table: Folder) -> tuple[int, dict[str, Any]]:
-    """Its number and record, found by bisection so that a long history is never listed."""
-    beyond = 1
-    while _has_version(table, beyond):
-        beyond *= 2
-    newest = bisect_left(range(1, beyond), True, key=lambda version: not _has_version(table, version))
-    return newest, (table / "versions").read_json(_version_file(newest)) if newest else {}
-
-
-def _has_version(table: Folder, version: int) -> bool:
-    return (table / "versions" / _version_file(version)).exists()
-
-
-def _version_file(version: int) -> str:
-    return f"{version:010d}.json"
+def _versions(table: Folder) -> Records:
+    return Records(table / "versions")
 
 
 def _data_folder(table: Folder, write: str, part: str) -> Folder:

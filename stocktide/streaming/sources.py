@@ -20,6 +20,11 @@ def file_stream(spark: SparkSession, path: Location, schema: StructType, **optio
     return spark.readStream.schema(schema).options(**options).parquet(str(path))
 
 
+def clock(spark: SparkSession) -> DataFrame:
+    """One row in every batch, for a job that finds its new input by itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def topic_stream(spark: SparkSession, servers: str, topic: str, schema: StructType, **options: str) -> DataFrame:
     """The JSON messages of a Kafka topic. Spark's Kafka connector must be on the class path."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}

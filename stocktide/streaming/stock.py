@@ -1,19 +1,25 @@
 """Stream jobs over the ledger's change feed and over the lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, LongType
 
 from stocktide.functions.dates import stock_day
 from stocktide.jobs.refresh import ChangeFollower
 from stocktide.jobs.upload import stage_upload
 from stocktide.operators.consolidation import summarize
-from stocktide.schemas import CHANGES, LAKE, SUMMARY, SUMMARY_KEY
-from stocktide.sources import merge
+from stocktide.operators.joins import with_keys_in, without_keys_in
+from stocktide.schemas import CHANGES, LAKE, SUMMARY, SUMMARY_KEY, schema_of
+from stocktide.scratch import cached, materialize
 from stocktide.sources.folders import Location
-from stocktide.sources.lake import Lake
-from stocktide.sources.table import Table
+from stocktide.sources.journal import Journal
+from stocktide.sources.lake import DateFolders, Lake
+from stocktide.sources.merge import Merge
+from stocktide.sources.table import Snapshot, Table
 from stocktide.streaming.job import FirstDeliveryJob, MergingJob
 
+SEEN_ROWS = schema_of(id=LongType(), stock_date=DateType(), digest=BinaryType())
+
 
 class ContinuousUpload(FirstDeliveryJob):
     """Land each insert of the change feed in the lake once.
@@ -40,29 +46,40 @@ class ContinuousUpload(FirstDeliveryJob):
         return self.lake.read()
 
 
-class LakeConsolidation(FirstDeliveryJob):
+class LakeConsolidation(MergingJob):
     """Add the rows of new lake files to a stored summary; rows that are equal throughout count once.
 
-    So neither a rerun of an upload nor a compaction of the lake changes the summary. Compact and archive
-    between runs of this job, though: a batch fails if files that it has listed are moved away.
-    """
-
-    identity = LAKE.names
+    So neither a rerun of an upload nor a compaction of the lake changes the summary. Run it on a `clock`. The first
+    tick reads the whole lake. Later ones read the files of the loads logged since, and list nothing else. The place
+    in the log, a digest of each row counted and the summary are committed together.
 
-    def __init__(self, spark: SparkSession, path: Location):
-        super().__init__(spark, path)
-        self.seen = Table(spark, self.folder / "seen", LAKE, stock_day())
-        self.summary = Table(spark, self.folder / "summary", SUMMARY, stock_day())
+    A tick fails if a compaction moves files away while it reads them; started again, the job goes on.
+    """
 
-    def wanted(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("warehouse_id", F.nullif("warehouse_id", F.lit("")))
+    def __init__(self, lake: Lake, path: Location):
+        super().__init__(lake.spark, path)
+        self.lake = lake
+        self.summary = Table(lake.spark, self.folder / "summary", SUMMARY, stock_day())
 
-    def act_on(self, messages: DataFrame, name: str) -> None:
-        merge.add_once(self.summary.snapshot(), summarize(messages), SUMMARY_KEY, name)
+    def apply(self, batch: DataFrame) -> None:
+        snapshot = self.summary.snapshot()
+        if (known := snapshot.notes.get("loads")) is None:
+            self._add(snapshot, self.lake.load_count(), DateFolders(self.lake.folder).read(self.lake.dates()))
+        elif loads := self.lake.loads_after(known):
+            self._add(snapshot, known + len(loads), self.lake.read_added(loads))
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
+    def _add(self, snapshot: Snapshot, loads: int, rows: DataFrame) -> None:
+        seen = Journal.of(snapshot, "seen", SEEN_ROWS, stock_day())
+        digest = F.unhex(F.md5(F.to_json(F.struct(*LAKE.names))))
+        with cached(rows.distinct().withColumn("digest", digest)) as arrived:
+            counted = with_keys_in(seen.near(arrived), arrived, SEEN_ROWS.names)
+            fresh = materialize(without_keys_in(arrived, counted, SEEN_ROWS.names))
+        merge = Merge(snapshot, fresh.select(*SUMMARY_KEY).distinct(), SUMMARY_KEY)
+        merge.commit(merge.plus(summarize(fresh)), seen.extended(fresh).note | {"loads": loads})
+
 
 class FollowChanges(MergingJob):
     """Feed a stream of changes to a live summary or a live stock table."""

@@ -1,13 +1,15 @@
 """Stream jobs over website visits."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from stocktide.functions.dates import utc_day
+from stocktide.jobs.visit_stats import publish_closed_hours, quarantine_table
+from stocktide.operators.joins import without_keys_in
 from stocktide.operators.visits import (
     ALLOWED_DELAY,
     HOUR,
@@ -16,13 +18,15 @@ from stocktide.operators.visits import (
     is_timely,
     purchases,
     visit_hour,
+    with_purchase,
     without_purchase,
 )
 from stocktide.schemas import VISITS, schema_of
 from stocktide.scratch import cached
 from stocktide.sources import merge
 from stocktide.sources.folders import Folder, Location
-from stocktide.sources.table import Table
+from stocktide.sources.table import Table, bucket_of, stored_notes
+from stocktide.sources.visit_stats import VisitStats
 from stocktide.streaming.job import FirstDeliveryJob, MergingJob, StreamJob
 
 CLOSED_HOURS = schema_of(interval_timestamp=TimestampType(), last_action=StringType(), duration=LongType())
@@ -31,8 +35,22 @@ RUNNING_HOURS = schema_of(
 )
 
 
-def _visit_table(folder: Folder, day_of: str, *columns: str) -> Table:
-    return Table(folder.spark, folder, StructType([VISITS[name] for name in columns]), utc_day(day_of))
+def _visit_table(folder: Folder, part: Column, *columns: str) -> Table:
+    return Table(folder.spark, folder, StructType([VISITS[name] for name in columns]), part)
+
+
+def _closing_hours(stream: DataFrame, allowed_delay: timedelta) -> DataFrame:
+    """The total duration of the timely visits per hour and last action, given out when the hour closes."""
+    return (
+        stream.where(is_timely(allowed_delay))
+        .withWatermark("visited_at", f"{allowed_delay // timedelta(milliseconds=1)} milliseconds")
+        # Grouping drops the copies of a visit before the shuffle, and forgets it when its hour closes.
+        .groupBy(F.window("visited_at", "1 hour"), "last_action", "visit_id")
+        .agg(F.max("duration").alias("duration"))
+        .groupBy("window", "last_action")
+        .agg(F.sum("duration").alias("duration"))
+        .select(F.col("window.start").alias("interval_timestamp"), "last_action", "duration")
+    )
 
 
 class ClosedHours(StreamJob):
@@ -48,18 +66,8 @@ class ClosedHours(StreamJob):
         self.allowed_delay = allowed_delay
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        timely = is_timely(self.allowed_delay)
-        hours = (
-            stream.where(timely)
-            .withWatermark("visited_at", f"{self.allowed_delay // timedelta(milliseconds=1)} milliseconds")
-            # Grouping drops the copies of a visit before the shuffle, and forgets it when its hour closes.
-            .groupBy(F.window("visited_at", "1 hour"), "last_action", "visit_id")
-            .agg(F.max("duration").alias("duration"))
-            .groupBy("window", "last_action")
-            .agg(F.sum("duration").alias("duration"))
-            .select(F.col("window.start").alias("interval_timestamp"), "last_action", "duration")
-        )
-        outputs = {"statistics": hours, "set_aside": stream.where(~timely)}
+        untimely = stream.where(~is_timely(self.allowed_delay))
+        outputs = {"statistics": _closing_hours(stream, self.allowed_delay), "set_aside": untimely}
         return {
             name: rows.writeStream.format("parquet").option("path", (self.folder / name).path)
             for name, rows in outputs.items()
@@ -73,6 +81,25 @@ class ClosedHours(StreamJob):
         return self.spark.read.schema(VISITS).parquet((self.folder / "set_aside").path)
 
 
+class PublishedHours(MergingJob):
+    """The hours of `ClosedHours`, appended straight to the visit statistics table as they close."""
+
+    def __init__(self, statistics: VisitStats, path: Location, allowed_delay: timedelta = ALLOWED_DELAY):
+        super().__init__(statistics.spark, path)
+        self.statistics = statistics
+        self.quarantine = quarantine_table(self.folder)
+        self.allowed_delay = allowed_delay
+
+    def wanted(self, stream: DataFrame) -> DataFrame:
+        return _closing_hours(stream, self.allowed_delay)
+
+    def apply(self, batch: DataFrame) -> None:
+        publish_closed_hours(batch, self.statistics, self.quarantine)
+
+    def read(self) -> DataFrame:
+        return self.statistics.read()
+
+
 class RunningHours(FirstDeliveryJob):
     """Visits and duration per hour and last action, revised whenever a visit arrives, however late."""
 
@@ -81,7 +108,7 @@ class RunningHours(FirstDeliveryJob):
     def __init__(self, spark: SparkSession, path: Location):
         super().__init__(spark, path)
         columns = "visit_id", "visited_at", "last_action", "duration"
-        self.seen = _visit_table(self.folder / "seen", "visited_at", *columns)
+        self.seen = _visit_table(self.folder / "seen", utc_day("visited_at"), *columns)
         self.hours = Table(spark, self.folder / "statistics", RUNNING_HOURS, utc_day("interval_timestamp"))
 
     def wanted(self, stream: DataFrame) -> DataFrame:
@@ -102,7 +129,7 @@ class LongVisits(MergingJob):
     def __init__(self, spark: SparkSession, path: Location, longer_than_seconds: int = 600):
         super().__init__(spark, path)
         self.longer_than_seconds = longer_than_seconds
-        self.output = _visit_table(self.folder / "long_visits", "received_at", *VISITS.names)
+        self.output = _visit_table(self.folder / "long_visits", utc_day("received_at"), *VISITS.names)
 
     def wanted(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("duration") > self.longer_than_seconds)
@@ -117,15 +144,17 @@ class LongVisits(MergingJob):
 class AbandonedCarts(MergingJob):
     """Carts with no purchase by the same visitor in the following hour, as far as is known.
 
-    A cart is listed on arrival and withdrawn when its purchase turns up, however late. A batch
-    revisits only the days on which it adds a cart or could clear one.
+    A cart is appended on arrival and withdrawn when its purchase turns up, however late. Carts and purchases lie in
+    `buckets` of visitors per day, a number that stays as it was first stored. A batch reads only the buckets near
+    its visits, and rewrites only those from which it withdraws a cart.
     """
 
-    def __init__(self, spark: SparkSession, path: Location):
+    def __init__(self, spark: SparkSession, path: Location, buckets: int = 16):
         super().__init__(spark, path)
-        columns = "visit_id", "visitor_id", "visited_at", "duration"
-        self.abandoned = _visit_table(self.folder / "abandoned", "visited_at", *columns)
-        self.purchases = _visit_table(self.folder / "purchases", "visited_at", "visitor_id", "visited_at")
+        self.buckets = stored_notes(self.folder / "abandoned").get("buckets", buckets)
+        part = bucket_of(["visitor_id"], self.buckets, utc_day("visited_at"))
+        self.abandoned = _visit_table(self.folder / "abandoned", part, "visit_id", "visitor_id", "visited_at", "duration")
+        self.purchases = _visit_table(self.folder / "purchases", part, "visitor_id", "visited_at")
 
     def wanted(self, stream: DataFrame) -> DataFrame:
         matters = F.col("last_action").isin("cart", "purchase") & F.col("visited_at").isNotNull()
@@ -135,11 +164,13 @@ class AbandonedCarts(MergingJob):
         snapshot = self.abandoned.snapshot()
         with cached(batch):
             bought = merge.insert_new(self.purchases.snapshot(), purchases(batch), self.purchases.schema.names)
-            reach = F.explode(F.array(F.col("visited_at") - F.lit(HOUR), "visited_at")).alias("visited_at")
-            days = merge.parts_of(snapshot, batch.select(reach))
-            days_after = {str(date.fromisoformat(day) + timedelta(1)) for day in days}
-            candidates = snapshot.read(days).unionByName(carts(batch)).distinct()
-            snapshot.commit(without_purchase(candidates, bought.read(days | days_after)), replacing=days)
+            times = F.array(*(F.col("visited_at") + F.lit(hours * HOUR) for hours in (-1, 0, 1)))
+            nearby = merge.parts_of(snapshot, batch.select("visitor_id", F.explode(times).alias("visited_at")))
+            listed = snapshot.read(nearby)
+            arrived = without_keys_in(carts(batch).distinct(), listed, ["visit_id"])
+            changed = merge.parts_of(snapshot, with_purchase(listed, purchases(batch)))
+            still_open = without_purchase(snapshot.read(changed).unionByName(arrived), bought.read(nearby))
+            snapshot.tidy(busy=nearby).commit(still_open, changed, {"buckets": self.buckets})
 
     def read(self) -> DataFrame:
         return self.abandoned.read()

@@ -85,6 +85,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for site, supplier in SUPPLIERS.items()
         ],
         "website_visits": _visits(random),
+        "legacy_lake": _local_rows(random, ledger),
+        "visit_stats": _published_hours(random),
     }
 
 
@@ -133,6 +135,34 @@ def _lake(random: Random, ledger: list[dict]) -> list[dict]:
     return rows
 
 
+def _local_rows(random: Random, ledger: list[dict]) -> list[dict]:
+    """So few local ids that warehouses share them, and that the copies of one lie on different days."""
+    days = {at(day).date() for day in ("05-24", "05-25", "05-31")}
+    rows = _redelivered(random, [row for row in ledger if row["stock_date"].date() in days])
+    return [
+        {
+            **row,
+            "row_no": 3 * number,
+            "local_id": random.choice([-1, *range(6), INT_MAX]),
+            "stock_date": row["stock_date"].date(),
+            "warehouse_id": random.choices([row["warehouse_id"], None, "Closed down"], [18, 1, 1])[0],
+        }
+        for number, row in enumerate(rows)
+    ]
+
+
+def _published_hours(random: Random) -> list[dict]:
+    return [
+        {
+            "id": id,
+            "interval_timestamp": random.choice([None, *map(at, ("06-01 20:00", "06-01 21:30", "06-02", "06-09"))]),
+            "last_action": random.choice(["cart", "purchase ", "", None]),
+            "duration": random.choice([None, 7, INT_MAX]),
+        }
+        for id in random.sample(range(-5, 2**40), 25)
+    ]
+
+
 def _central(random: Random) -> list[dict]:
     return [
         {

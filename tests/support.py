@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stocktide.period import Period
-from stocktide.schemas import LEDGER
+from stocktide.schemas import LEDGER, SITES
 from stocktide.sources.database import Database
 from stocktide.sources.exports import SCHEMAS, export_path
 from stocktide.sources.ledger import ParquetLedger
+from stocktide.sources.sites import Sites
 
 JUNE = Period.parse("2021-06-01..2021-06-03")
 
@@ -84,6 +85,12 @@ def ledger_of(spark, folder: Path, rows) -> ParquetLedger:
     return ParquetLedger(spark, path)
 
 
+def sites_at(spark, sources: dict, *without_source: str) -> Sites:
+    """Online sites, each with the ledger given for it."""
+    listed = frame(spark, [{"warehouse_id": name, "is_online": True} for name in (*sources, *without_source)], SITES)
+    return Sites(listed.withColumn("source", listed.warehouse_id), sources)
+
+
 def embedded_database(spark, connections=2) -> Database:
     """A new in-memory Derby database inside Spark's own process; it opens no port."""
     return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=connections)

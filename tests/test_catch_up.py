@@ -1,11 +1,17 @@
+from datetime import date
+
 import pytest
 
 from stocktide.jobs.catch_up import catch_up
+from stocktide.jobs.nightly import run_nightly
+from stocktide.jobs.retention import archive_before
 from stocktide.jobs.upload import upload
 from stocktide.period import Period
 from stocktide.schemas import CENTRAL
+from stocktide.sources.archive import Archive
 from stocktide.sources.central import ParquetCentralTable
-from tests.support import JUNE, Stopped, central_row, frame, ledger_of, report, stopping_at, values
+from stocktide.sources.ledger import ParquetLedger
+from tests.support import JUNE, Stopped, central_row, frame, ledger_of, report, sites_at, stopping_at, values
 
 ROWS = [report(1, "06-01"), report(2, "06-02"), report(3, "06-03")]
 
@@ -19,7 +25,7 @@ def central(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path, lake, central):
-    return lambda rows: catch_up(ledger_of(spark, tmp_path, rows), lake, central, open_from=JUNE.first)
+    return lambda rows: catch_up(ledger_of(spark, tmp_path, rows), lake, central, open_from=JUNE.first).published
 
 
 def stock_by_day(central) -> list[int]:
@@ -42,3 +48,37 @@ def test_rows_uploaded_before_a_stop_or_by_another_job_are_published_too(spark,
     assert stock_by_day(central) == [7]
     assert run(ROWS) == [JUNE]
     assert stock_by_day(central) == [7, 10, 10, 10]
+
+
+def test_a_republished_date_equals_the_ledger_whatever_copies_and_gaps_the_lake_had(spark, run, lake, central):
+    ledger = [report(id, opening=10**id) for id in range(1, 5)]
+    lake.append(frame(spark, [ledger[0], ledger[0], ledger[2], report(0, warehouse=None, opening=5)]))
+    assert run(ledger) == [Period.parse("2021-06-01")]
+    assert stock_by_day(central) == [7, 11_110]
+    assert values(lake.read(), "id") == [1, 2, 3, 4]
+
+
+def test_a_late_row_adds_to_an_archived_date_once_all_sites_answer(spark, tmp_path, lake, central):
+    rows, first_day = [report(1, opening=100), report(2, warehouse="South", opening=200)], Period.parse("2021-06-01")
+    archive = Archive(spark, tmp_path / "archive")
+    catch_up(ledger_of(spark, tmp_path, rows), lake, central, JUNE.first)
+    archive_before(lake, archive, date(2021, 6, 2))
+    ledger = ledger_of(spark, tmp_path, [*rows, report(3, opening=5)])
+
+    south_is_down = sites_at(spark, {"North": ledger, "South": ParquetLedger(spark, tmp_path / "nowhere")})
+    done = catch_up(south_is_down, lake, central, JUNE.first)
+    assert (done.waiting, done.failed_sites, stock_by_day(central)) == ([first_day], 1, [7, 300])
+
+    done = catch_up(sites_at(spark, {"North": ledger, "South": ledger}), lake, central, JUNE.first)
+    assert (done.published, stock_by_day(central)) == ([first_day], [7, 305])
+    assert (values(archive.read(), "id"), values(lake.read(), "id")) == ([1, 2], [3])
+
+
+def test_the_nightly_chain_publishes_past_a_failed_site_and_can_be_repeated(spark, tmp_path, lake, central):
+    lake.append(frame(spark, [report(8, opening=1000), report(9, warehouse="South", opening=5)]))
+    sites = sites_at(spark, {"North": ledger_of(spark, tmp_path, ROWS)}, "South")
+    for _ in range(2):
+        night = run_nightly(sites, JUNE, lake, central, mode="replace")
+        assert stock_by_day(central) == [7, 15, 10, 10]
+    assert values(night.upload.report(), "status", "total_rec") == [("failed", 0), ("ok", 3)]
+    assert {run["status"] for name, run in lake.audit.runs().items() if name.startswith("nightly")} == {"failed"}

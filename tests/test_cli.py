@@ -6,6 +6,7 @@ from itertools import product
 import pytest
 
 from stocktide.cli.main import main
+from stocktide.plans.inputs import restored_foreign_lake
 from stocktide.schemas import CHANGES, VISITS
 from stocktide.sources.exports import export_path
 from stocktide.sources.ledger import Slice
@@ -124,6 +125,26 @@ def test_visits_reach_the_statistics_table(spark, tmp_path, command):
     command("setup", visit_stats=statistics)
     assert "777" in command("stream-visits", job="closed-hours", visits=visits, state=state)
     assert "777" in command("publish-hours", state=state, visit_stats=statistics)
+    assert command("stream-hours", visits=visits, visit_stats=statistics, state=tmp_path / "live").count("777") == 1
+
+
+def test_an_old_lake_can_be_published_copied_and_renumbered(spark, tmp_path, command, lake):
+    row = report(None) | {"row_no": 1, "local_id": 4, "stock_date": JUNE.first}
+    exports = write_exports(tmp_path / "exports", legacy_lake=[row])
+    old_lake = restored_foreign_lake(spark, exports).folder
+    assert "published=1" in command("publish-old", old_lake=old_lake, central=tmp_path / "c", audit=tmp_path / "a")
+    assert "|new " in command("take-over", old_lake=old_lake, lake=lake.folder)
+    local_rows = export_path(exports, "legacy_lake")
+    assert "1 rows" in command("merge-ledgers", local_rows=local_rows, central_ledger=tmp_path / "ledger")
+
+
+def test_uploads_offer_no_upsert_and_need_one_kind_of_source(tmp_path, command, capsys):
+    job = {"lake": tmp_path, "central": tmp_path, "period": JUNE}
+    with pytest.raises(SystemExit, match="either --source"):
+        command("nightly", **job)
+    with pytest.raises(SystemExit):
+        command("nightly", **job, source=tmp_path, mode="upsert")
+    assert "invalid choice: 'upsert'" in capsys.readouterr().err
 
 
 def test_gathering_uploads_what_it_can_and_failed_sites_can_follow(tmp_path, command, lake, lists):
@@ -136,6 +157,7 @@ def test_gathering_uploads_what_it_can_and_failed_sites_can_follow(tmp_path, com
     assert lake.read().count() == 30
     command("load-files", files=stock_file(tmp_path, "South"), ledger=ledgers["South"])
     command("gather", **job, warehouses="South")
+    assert command("nightly", **job, central=tmp_path / "central", mode="replace").count("|20 ") == 3
     assert lake.read().count() == 60
 
 

@@ -1,3 +1,7 @@
+from collections import Counter
+from functools import partial
+from unittest import mock
+
 import pytest
 
 from stocktide.errors import TotalsMismatch
@@ -5,6 +9,7 @@ from stocktide.jobs.ledger import apply_changes, load_lines, read_lines, validat
 from stocktide.jobs.refresh import LiveStockOnHand, LiveSummary
 from stocktide.schemas import CHANGES, PRICE_LIST, SITES
 from stocktide.sources.ledger import ledger_table
+from stocktide.sources.parquet import read_folders
 from stocktide.sources.table import Snapshot
 from tests.support import Stopped, change, frame, report, stopping_at, values
 
@@ -56,21 +61,21 @@ def test_validation_fails_if_a_doubled_site_doubles_rows(spark, tmp_path, price_
 
 
 def test_a_refresh_deletes_emptied_groups_and_leaves_untouched_days(spark, tmp_path, ledger):
-    summary = LiveSummary(tmp_path / "summary", ledger.read())
+    summary = LiveSummary(tmp_path / "summary", ledger.read(), buckets=1)
     summary.start()
-    untouched = summary.table.snapshot().parts["2021-06-03"]
+    untouched = summary.table.snapshot().parts["2021-06-03_0"]
     moved = frame(spark, [change(5, "update", report(1, "06-02", opening=7))], CHANGES)
     with pytest.raises(Stopped), stopping_at(Snapshot, "publish"):
         summary.apply(moved)
     assert values(summary.apply(moved), "old_total_rec", "total_rec", "closing_stock") == [(1, 0, 0), (1, 2, 17)]
     assert summary.apply(moved).count() == 0
     assert values(summary.read(), "closing_stock") == [10, 17]
-    assert summary.table.snapshot().parts["2021-06-03"] == untouched
+    assert summary.table.snapshot().parts["2021-06-03_0"] == untouched
 
 
 def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spark, tmp_path, monkeypatch):
     on_hand = LiveStockOnHand(tmp_path / "on-hand", frame(spark, [], SITES))
-    monkeypatch.setattr("stocktide.sources.journal.MAX_ENTRIES", 1)
+    monkeypatch.setattr("stocktide.sources.table.MAX_WRITES_PER_PART", 1)
     batches = [
         ([change(1, "insert", report(1, "06-01")), change(2, "insert", report(2, "06-02", issues=10))], [(2, True)]),
         ([change(4, "delete", report(2, "06-02"))], [(1, False)]),
@@ -80,4 +85,27 @@ def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spa
     for batch, expected in batches:
         on_hand.apply(frame(spark, batch, CHANGES))
         assert values(on_hand.read(), "id", "out_of_stock") == expected
-    assert len(on_hand.table.snapshot().notes["journal"]) == 1
+    notes = on_hand.table.snapshot().notes
+    assert [len(writes) for name in ("postings_by_id", "postings_by_holding") for writes in notes[name].values()] == [2, 2]
+
+
+@pytest.mark.parametrize("kind", ["summary", "on hand"])
+def test_a_small_batch_with_an_old_id_opens_only_the_blocks_and_buckets_that_it_names(spark, tmp_path, kind):
+    rows = [report(id, item=f"Item {id}") for id in range(80)]
+    if kind == "summary":
+        open_table = partial(LiveSummary, tmp_path / "live", frame(spark, rows))
+        open_table(ids_per_block=10, buckets=16).start()
+    else:
+        open_table = partial(LiveStockOnHand, tmp_path / "live", frame(spark, [], SITES))
+        inserts = [change(row["id"], "insert", row) for row in rows]
+        open_table(ids_per_block=10, buckets=16).apply(frame(spark, inserts, CHANGES))
+    follower = open_table()
+    before = follower.table.snapshot()
+    batch = [change(100, "update", rows[0] | {"issues": 1}), change(101, "update", rows[79] | {"issues": 2})]
+    with mock.patch("stocktide.sources.table.read_folders", wraps=read_folders) as reads:
+        follower.apply(frame(spark, batch, CHANGES))
+    opened = {folder.path for read in reads.call_args_list for folder in read.args[2]}
+    per_table = Counter(path.partition("/data/")[0] for path in opened)
+    rewritten = [part for part, writes in follower.table.snapshot().parts.items() if writes != before.parts[part]]
+    assert len(before.parts) > 12 and set(per_table.values()) == {2} and len(rewritten) == 2
+    assert values(follower.read(), "closing_stock") == [8, 9, *[10] * 78]

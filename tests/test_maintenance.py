@@ -9,7 +9,7 @@ from stocktide.jobs.query import query_lake
 from stocktide.jobs.retention import archive_before
 from stocktide.sources.archive import Archive
 from stocktide.sources.folders import Folder
-from stocktide.sources.lake import Lake
+from stocktide.sources.lake import Lake, Load
 from tests.support import JUNE, Stopped, data_files, frame, report, stopping_at, values
 
 CUTOFF = date(2021, 6, 1)
@@ -55,6 +55,25 @@ def test_compacting_a_period_leaves_other_dates(lake):
     assert values(lake.read(), "id") == [1, 2, 2, 3, 3]
 
 
+def test_dates_outside_a_compacted_period_stay_due(lake):
+    compact(lake, JUNE)
+    assert compact(lake).dates == 2 and values(lake.read(), "id") == [1, 2, 3, 3]
+
+
+def test_a_date_that_was_rewritten_to_the_same_size_is_examined_again(lake):
+    compact(lake)
+    with lake.load("same", replacing=lake.paths(JUNE)) as load:
+        load.write(lake.read(JUNE))
+    assert compact(lake).dates == 1
+
+
+def test_a_compaction_stopped_between_dates_leaves_the_lake_readable_and_goes_on_from_there(lake):
+    with pytest.raises(Stopped), stopping_at(Load, "write", 2):
+        compact(lake, days_per_load=1)
+    assert values(lake.read(), "id") == [1, 2, 3, 3, 3]
+    assert compact(lake).dates == 1 and values(lake.read(), "id") == [1, 2, 3, 3]
+
+
 def test_a_compaction_stopped_between_out_and_in_loses_no_row(lake):
     with pytest.raises(Stopped), stopping_at(Folder, "merge_into"):
         compact(lake)

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from stocktide.sources.folders import Folder
 from stocktide.sources.lake import Lake, Load
 from stocktide.sources.table import Snapshot
 from stocktide.streaming.replay import replay
-from stocktide.streaming.sources import decode_messages, file_stream
+from stocktide.streaming.sources import clock, decode_messages, file_stream
 from stocktide.streaming.stock import ContinuousUpload, FollowChanges, LakeConsolidation
 from stocktide.streaming.visits import AbandonedCarts, ClosedHours, LongVisits, RunningHours
-from tests.support import Stopped, assert_matches_sql, change, frame, report, stopping_at, values, visit
+from tests.support import Stopped, assert_matches_sql, change, data_files, frame, report, stopping_at, values, visit
 
 
 def scrambled_replay(job, data_dir, table):
@@ -105,17 +106,49 @@ def test_a_stream_killed_in_a_batch_lands_each_insert_once(lake, tmp_path, stop)
 
 def test_consolidation_started_on_an_empty_lake_ignores_reruns_and_compaction(spark, tmp_path, lake: Lake):
     lake.create()
-    job = LakeConsolidation(spark, tmp_path / "job")
-    (query,) = job.start(lake.stream(), every="200 milliseconds")
+    job = LakeConsolidation(lake, tmp_path / "job")
+    (query,) = job.start(clock(spark), every="200 milliseconds")
     try:
         for rows in [report(1, warehouse="007")], [report(1, warehouse="007"), report(1, warehouse="7")]:
             lake.append(frame(spark, rows))
-            query.processAllAvailable()
+            while job.summary.snapshot().notes.get("loads") != lake.load_count():
+                query.awaitTermination(1)
     finally:
         query.stop()
+    lake.append(frame(spark, [report(2, warehouse="7", opening=1)]))
     compact(lake)
-    job.run(lake.stream())
-    assert values(job.read(), "total_rec", "closing_stock") == [(2, 20)]
+    job.run(clock(spark))
+    assert values(job.read(), "total_rec", "closing_stock") == [(3, 21)]
+
+
+def test_consolidation_opens_only_new_files_and_remembers_only_digests(spark, tmp_path, lake: Lake):
+    job = LakeConsolidation(lake, tmp_path / "job")
+    lake.append(frame(spark, [report(1, "05-31"), report(2)]))
+    job.run(clock(spark))
+    # Made-up damage: reading an old file would fail, and so would listing the old date.
+    for path in data_files(lake.folder):
+        Path(lake.folder, path).write_text("not parquet")
+    Path(lake.folder, "stock_date=2021-05-31", "stray.parquet").write_text("not parquet")
+    for id in (3, 4):
+        lake.append(frame(spark, [report(2), report(id)]))
+        job.run(clock(spark))
+    assert values(job.read(), "total_rec") == [1, 3]
+    seen = spark.read.parquet((job.summary.folder / "seen").path, recursiveFileLookup=True)
+    assert (seen.columns, seen.count()) == (["id", "stock_date", "digest"], 4)
+
+
+def test_carts_are_rewritten_only_in_the_bucket_where_one_is_withdrawn(spark, tmp_path):
+    def writes_after(visits) -> set:
+        job = AbandonedCarts(spark, tmp_path)
+        job.apply(job.wanted(frame(spark, visits, VISITS)))
+        return {(part, write) for part, writes in job.abandoned.snapshot().parts.items() for write in writes}
+
+    carts = [visit(id, "06-01 10:00", "cart", visitor=id) for id in range(40)]
+    first = writes_after(carts)
+    second = writes_after([carts[0], visit(50, "06-01 10:05", "cart", 3), visit(51, "06-01 11:06", "purchase", 3)])
+    third = writes_after([visit(52, "06-01 10:30", "purchase", 7)])
+    assert first < second and len(second - first) == 1 and len(second - third) == 1
+    assert values(AbandonedCarts(spark, tmp_path).read(), "visit_id") == [*range(7), *range(8, 40), 50]
 
 
 def test_topic_messages_are_decoded_with_the_declared_schema(spark):

@@ -1,22 +1,22 @@
 import time
+from dataclasses import replace
 from datetime import date
 from threading import BoundedSemaphore
 
 import pytest
 from pyspark.sql import functions as F
 
-from stocktide.errors import MissingStore, TotalsMismatch
+from stocktide.errors import TotalsMismatch, UnfinishedLoad
 from stocktide.jobs.gather import gather
 from stocktide.jobs.incremental import current_marks, upload_new_rows
 from stocktide.jobs.retention import archive_before
 from stocktide.jobs.upload import REJECTED, backfill, upload, upload_resumably
 from stocktide.operators.extraction import warehouse_slice
-from stocktide.schemas import SITES
 from stocktide.sources.archive import Archive
 from stocktide.sources.folders import Folder
 from stocktide.sources.lake import Lake, Load
 from stocktide.sources.ledger import ParquetLedger
-from tests.support import JUNE, Stopped, data_files, frame, ledger_of, report, stopping_at, values
+from tests.support import JUNE, Stopped, data_files, frame, ledger_of, report, sites_at, stopping_at, values
 
 ROWS = [
     report(1, "05-31"),
@@ -70,7 +70,7 @@ def test_replacing_some_warehouses_keeps_the_others(spark, source, lake):
 
 @pytest.mark.parametrize(
     "stop",
-    [(Load, "write", 2), (Load, "keep", 4), (Lake, "_finish", 2), (Folder, "move_to", 8)],
+    [(Load, "write", 2), (Load, "keep", 4), (Lake, "_finish", 2), (Folder, "move_to", 9)],
     ids=["before writing", "written but not committed", "committed", "partly moved in"],
 )
 def test_a_resumed_upload_does_each_day_once(source, lake, stop):
@@ -100,15 +100,36 @@ def test_a_backfill_that_loses_one_row_and_doubles_another_commits_nothing(spark
     assert lake.dates() == []
 
 
-def test_a_lake_that_another_program_wrote_can_be_taken_over(spark, tmp_path, lake):
-    rows = frame(spark, [report(1, warehouse="007"), report(2, "06-02", "7")])
-    foreign = rows.withColumns({"id": F.col("id").cast("int"), "stock_date": F.date_format("stock_date", "yyyy-MM-dd")})
-    path = str(tmp_path / "foreign")
-    foreign.toDF(*map(str.upper, rows.columns)).write.partitionBy("STOCK_DATE", "WAREHOUSE_ID").parquet(path)
-    with pytest.raises(MissingStore, match="backfill"):
-        Lake(spark, path).read()
-    backfill(ParquetLedger(spark, path), lake)
-    assert values(lake.read()) == values(rows.withColumn("stock_date", F.to_date("stock_date")))
+def test_a_folder_that_is_not_moved_in_fails_the_load_and_can_be_recovered(source, lake, monkeypatch):
+    move = Folder.move_to
+    with monkeypatch.context() as patched, pytest.raises(UnfinishedLoad):
+        patched.setattr(Folder, "move_to", lambda folder, to: folder.name.endswith("06-02") or move(folder, to))
+        backfill(source, lake)
+    lake.recover()
+    assert values(lake.read(), "id") == [1, 2, 3, 6]
+
+
+@pytest.mark.parametrize("job", ["backfill", "gather"])
+def test_a_folder_that_is_lost_on_its_way_in_fails_the_job(spark, tmp_path, source, lake, monkeypatch, job):
+    move, astray = Folder.move_to, Folder(spark, tmp_path / "astray")
+    monkeypatch.setattr(Folder, "move_to", lambda folder, to: move(folder, astray if "06-03" in folder.name else to))
+    with pytest.raises(TotalsMismatch):
+        backfill(source, lake) if job == "backfill" else gather(sites_at(spark, {"North": source}), JUNE, lake)
+
+
+def test_every_upload_fails_if_written_and_rejected_rows_fall_short(source, lake, monkeypatch):
+    write = Load.write
+    monkeypatch.setattr(Load, "write", lambda load, rows: write(load, rows.where("id != 3")))
+    with pytest.raises(TotalsMismatch, match="by -1"):
+        upload(source, JUNE, lake)
+    assert lake.dates() == []
+
+
+def test_ids_that_no_folder_name_can_hold_are_quarantined(spark, tmp_path, lake):
+    names = ["x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "a\x00b", "/" * 61, "\U0001f3ed" * 60, "_x", ".x"]
+    done = upload(ledger_of(spark, tmp_path, [report(id, warehouse=name) for id, name in enumerate(names)]), JUNE, lake)
+    assert values(done.rejected(), "id", "reason") == [(id, "unfit_warehouse") for id in range(4)]
+    assert values(lake.read(), "id", "warehouse_id") == list(enumerate(names))[4:]
 
 
 def test_incremental_uploads_take_late_rows_and_new_warehouses_once(spark, tmp_path, source, lake):
@@ -138,11 +159,6 @@ class BreaksOff(ParquetLedger):
         return super().read(wanted, 2).withColumn("id", fails_at_last)
 
 
-def online_sites(spark, names):
-    rows = frame(spark, [{"warehouse_id": name, "is_online": True} for name in names], SITES)
-    return rows.withColumn("source", F.col("warehouse_id"))
-
-
 def test_gathering_carries_on_past_sources_that_fail(spark, tmp_path, source, lake):
     half_sent = ledger_of(spark, tmp_path, [report(20, warehouse="Broken"), report(21, warehouse="Broken")])
     sources = {
@@ -151,7 +167,7 @@ def test_gathering_carries_on_past_sources_that_fail(spark, tmp_path, source, la
         "Idle": source,
         "North": source,
     }
-    done = gather(online_sites(spark, [*sources, "Unknown"]), sources, JUNE, lake)
+    done = gather(sites_at(spark, sources, "Unknown"), JUNE, lake)
     assert values(done.report(), "warehouse_id", "status", "min_id", "total_rec", F.isnotnull("message")) == [
         ("Absent", "failed", None, 0, True),
         ("Broken", "failed", None, 0, True),
@@ -174,5 +190,35 @@ def test_gathering_reads_only_so_many_sources_at_once(spark, source, lake):
             return super().read(wanted)
 
     sources = {f"Site {number}": Limited(spark, source.path) for number in range(5)}
-    done = gather(online_sites(spark, sources), sources, JUNE, lake, at_once=2)
+    done = gather(replace(sites_at(spark, sources), at_once=2), JUNE, lake)
     assert lake.audit.runs()[done.name] == {"status": "succeeded"}
+
+
+class Watched(ParquetLedger):
+    """Notes how many rows each read asks for, and refuses those that include a `locked` warehouse."""
+
+    def __init__(self, ledger, locked=None):
+        super().__init__(ledger.spark, ledger.path)
+        self.locked, self.reads = locked, []
+
+    def read(self, wanted, ranges=None):
+        if self.locked in wanted.warehouses:
+            raise PermissionError(self.locked)
+        rows = super().read(wanted)
+        self.reads.append(rows.count())
+        return rows
+
+
+def test_sites_in_one_ledger_are_read_once_and_replace_only_their_own_folders(spark, tmp_path, lake):
+    rows = [report(id, warehouse=name) for id, name in enumerate("ABCDEX")]
+    shared = Watched(ledger_of(spark, tmp_path, rows))
+    for _ in range(2):
+        gather(sites_at(spark, dict.fromkeys("ABCDE", shared)), JUNE, lake, mode="replace")
+    assert shared.reads == [5, 5] and values(lake.read(), "id") == [0, 1, 2, 3, 4]
+
+    before = data_files(lake.folder)
+    changed = Watched(ledger_of(spark, tmp_path, [report(10, "06-02", "A"), report(11, "06-02", "B")]), locked="B")
+    done = gather(sites_at(spark, dict.fromkeys("ABC", changed)), JUNE, lake, mode="replace")
+    assert values(done.report(), "status", "total_rec") == [("empty", 0), ("failed", 0), ("ok", 1)]
+    assert values(lake.read(), "id") == [1, 3, 4, 10]
+    assert len(before.items() & data_files(lake.folder).items()) == 3
