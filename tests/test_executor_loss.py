@@ -5,15 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from stocktide.plans.catalog import QUERIES, sql_of
 from stocktide.scratch import cached
-from tests.support import assert_matches_sql
-
-
-def lose_executors(spark) -> None:
-    """Drop every cached block and all shuffle output, as the loss of their executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.support import assert_matches_sql, lose_executors
 
 
 def test_a_loss_forces_cached_and_shuffled_rows_to_be_computed_again(spark):
