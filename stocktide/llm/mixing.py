@@ -65,7 +65,8 @@ def mix(docs: DataFrame, weigh: Weighting, share: float = 1.0, max_epochs: int =
     taken = _take(rows, _plan(stored(rows.drop("row")), weigh, share, max_epochs))
     size, text = F.col("place.size"), F.col("row.text")
     uses = F.when(F.col("taken") > 0, F.sequence("taken", F.lit(1), -size))
-    first_words = F.format_string(f"^(?:{SPACE}*+{WORD}+){{%d}}", "words_left")
+    # Possessive throughout, so that matching needs no stack however many words there are.
+    first_words = F.format_string(f"^(?:{SPACE}*+{WORD}+){{%d}}+", "words_left")
     shortened = F.when(F.col("words_left") >= size, text).otherwise(F.regexp_substr(text, first_words))
     repeated = taken.select("row", "place", F.explode(uses).alias("words_left"))
     return repeated.select(F.col("row").withField("text", shortened).alias("row")).select("row.*")

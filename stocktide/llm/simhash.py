@@ -113,7 +113,8 @@ def _buckets(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFram
     masks = f"""transform(sequence(0, {max_distance}), turn -> aggregate(
         filter(filter(sequence(0, 63), bit -> getbit(varying, bit) = 1), (bit, i) -> i % {max_distance + 1} = turn),
         0L, (mask, bit) -> mask | shiftleft(1L, bit))) AS masks"""
-    members = prints.select(F.lit(0).cast("long").alias("bucket"), "fingerprint")
+    # At first no bits need to agree.
+    members = prints.selectExpr("fingerprint & 0 AS bucket", "fingerprint")
     settled = []
     while True:
         crowded = stored(
