@@ -43,7 +43,8 @@ def test_odd_rows_are_written_whole_in_gapless_slots(spark, odd, tmp_path):
     slots = defaultdict(list)
     for shard, slot in sorted(bag(written, "shard", "slot").elements()):
         slots[shard].append(slot)
-    assert slots == {0: list(range(6)), 1: [0], 3: list(range(6))}
+    # The long text spans nearly the whole line, and a little more lies before it than after.
+    assert slots == {0: list(range(6)), 2: [0], 3: list(range(6))}
     assert_untouched(written, "shard", "slot")
 
 
