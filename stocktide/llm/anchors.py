@@ -38,7 +38,8 @@ def anchor_runs(texts: DataFrame, length: int, width: int) -> DataFrame:
                 columns = [batch["key"].take(rows[block][segment]), first, first + count, anchor, recurs]
                 yield pa.record_batch(columns, ["key", "first", "stop", "anchor", "recurs"])
 
-    return texts.select("key", "data").mapInArrow(cover, "key binary, first long, stop long, anchor long, recurs boolean")
+    schema = "key binary, first long, stop long, anchor long, recurs boolean"
+    return texts.select("key", "data").mapInArrow(cover, schema)
 
 
 def excerpts(texts: pa.Array, rows: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> list[bytes]:

@@ -37,7 +37,7 @@ def fingerprint(text: str = "text") -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """From 0 to 1: one less the relative edit distance of two fingerprints' signatures, at their best common block size.
+    """From 0 to 1: one less the relative edit distance of the signatures, at the fingerprints' best common block size.
 
     Without a common block size, one text is more than twice as long as the other, and the likeness is 0.
     """

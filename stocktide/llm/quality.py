@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +84,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
 def dual_coordinate_descent(
     vectors: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: float, features: int
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for the hinge loss on sparse (indexes, values), one dual variable at a time (Hsieh et al., 2008)."""
+    """Weights and bias for the hinge loss on sparse (indexes, values), by the method of Hsieh et al., 2008."""
     weights, bias = np.zeros(features), 0.0
     duals = [0.0] * len(vectors)
     curvatures = [float(values @ values) + 1 for _, values in vectors]
@@ -131,7 +130,7 @@ def _examples(
         .agg(F.max("features").alias("features"))
     )
     sizes = sample.select("doc_id", F.size("features").alias("size")).sort(lot).toArrow()
-    fitting = sizes.select(["doc_id"]).filter(pc.less_equal(pc.cumulative_sum(sizes["size"].cast("int64")), max_indicators))
+    fitting = sizes.select(["doc_id"]).filter(sizes["size"].to_numpy().cumsum() <= max_indicators)
     table = sample.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "doc_id").toArrow().sort_by("doc_id")
     return [features.values.to_numpy() for features in table["features"]], table["vote"].to_numpy() == 1
 

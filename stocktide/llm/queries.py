@@ -10,7 +10,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktide.llm import exact_dedup, language_model, mixing, packing, passages, quality, secret_scan, sharding, simhash
+from stocktide.llm import (
+    exact_dedup,
+    language_model,
+    mixing,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from stocktide.llm.columns import text_bytes, whole_text
 
 SHARDS = 40

@@ -47,7 +47,9 @@ def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text_bytes()).alias("fingerprint")
 
 
-def mark_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def mark_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """A report with one row per document: doc_id, fingerprint, and as component_id the smallest id within reach."""
     prints = stored(docs.select(document_id(), simhash(shingle_words)))
     rooted = _with_roots(prints, F.col("doc_id"), max_distance)
@@ -55,7 +57,9 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     return prints.join(stored(rooted.join(smallest, "root")), "fingerprint").select(*prints.columns, "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Exactly one document of each component, with all its columns: the one with the smallest id, a null id last."""
     prints = stored(docs.select(document_id(), row_key().alias("key"), simhash(shingle_words)))
     rooted = _with_roots(prints, F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key"), max_distance)

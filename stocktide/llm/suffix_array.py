@@ -98,7 +98,7 @@ class _Groups:
         return steps
 
     def emit(self, step: _Step) -> None:
-        """Order a group: by how often its prefix repeats, then by the smaller suffix that follows, which is in place."""
+        """Order a group by how often its prefix repeats, then by the suffix that follows, which is in place."""
         repeats_left = step.repeats.cumsum().repeat(step.repeats) - np.arange(len(step.members))
         keys = (step.bottoms.repeat(step.sizes) + repeats_left) << 32 | self.slot[step.followers].repeat(step.repeats)
         self._put(step.members[keys.argsort()], ranges(step.bottoms, step.sizes))

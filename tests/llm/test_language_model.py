@@ -104,5 +104,6 @@ def test_the_query_learns_from_six_folds_and_beats_single_tokens_on_the_seventh(
 
 def test_empty_tables_can_be_learned_from_and_scored(spark, nothing):
     model = fit(nothing)
-    assert bag(score(documents(spark, [(1, "two words"), (2, None)]), model)) == {(1, 3, 0, 0, 0): 1, (2, 1, 0, 0, 0): 1}
+    scores = score(documents(spark, [(1, "two words"), (2, None)]), model)
+    assert bag(scores) == {(1, 3, 0, 0, 0): 1, (2, 1, 0, 0, 0): 1}
     assert not bag(score(nothing, model))

@@ -13,8 +13,9 @@ def reshared_targets(sizes: Counter) -> dict:
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
     full = {}
     while True:
-        level = (sizes.total() - sum(full.values())) / sum(weights[source] for source in weights.keys() - full)
-        over = {source: 3 * sizes[source] for source in weights.keys() - full if level * weights[source] > 3 * sizes[source]}
+        sharing = weights.keys() - full
+        level = (sizes.total() - sum(full.values())) / sum(weights[source] for source in sharing)
+        over = {source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]}
         if not over:
             return {source: level * weight for source, weight in weights.items()} | full
         full |= over

@@ -13,7 +13,7 @@ from stocktide.llm import queries
 from stocktide.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_slots
 from tests.llm.support import bag, documents, odd_rows
 
-TRICKY = "It's 'S  ΟΔΟΣ e ́ é İ x <|endoftext|>y<|startoftext|> 12.5%\x85z"
+TRICKY = "It's 'S  ΟΔΟΣ e ́ é İ x <|endoftext|>y<|startoftext|> ^ a^b ^^ 12.5%\x85z"
 
 
 def tokenizer_file(name: str = queries.TOKENIZER) -> Path:
@@ -45,9 +45,9 @@ def gapless_fills(slots) -> list[int]:
 @settings(deadline=None, database=None)
 def test_planning_on_counts_fills_sequences_as_best_fit_on_single_pieces_does(histogram):
     slots = [
-        (run.first_sequence + slot // run.per_sequence, run.first_offset + slot % run.per_sequence * run.length, run.length)
+        (run.first_sequence + sequence, run.first_offset + place * run.length, run.length)
         for run in plan_slots(histogram, 40)
-        for slot in range(run.pieces)
+        for sequence, place in (divmod(slot, run.per_sequence) for slot in range(run.pieces))
     ]
     assert Counter(length for *_, length in slots) == histogram
     assert gapless_fills(slots) == best_fit_fills(Counter(histogram).elements(), 40)

@@ -82,7 +82,8 @@ def test_odd_rows_overlaps_and_the_exact_threshold(spark):
 @pytest.mark.parametrize("length, max_places", [(200, 4), (12, 1)])
 def test_crowded_anchors_lose_nothing(spark, length, max_places):
     chance, passage = random.Random(0), prose(0, 90)
-    texts = [prose(i, 30) + passage[chance.randrange(60) : 190 + chance.randrange(200)] + prose(-i, 30) for i in range(60)]
+    quotes = (passage[chance.randrange(60) : 190 + chance.randrange(200)] for _ in range(60))
+    texts = [prose(i, 30) + quote + prose(100 + i, 30) for i, quote in enumerate(quotes)]
     texts += [passage] * 20 + ["".join(chance.choices("ab", (9, 1), k=300)) for _ in range(20)]
     rows = list(enumerate(texts))
     assert_cut_exactly(remove_repeats(documents(spark, rows), length, max_places), rows, length)

@@ -25,7 +25,8 @@ def test_held_out_documents_are_classified_well(spark, corpus):
 
 def test_held_out_labels_and_row_order_do_not_reach_the_model(spark, corpus, model, tmp_path):
     flipped = F.when(queries.in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, corpus, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, corpus, "labels")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     again = queries.quality_model(queries.read_table(spark, corpus).repartition(4), str(tmp_path))
     assert again.bias == model.bias and np.array_equal(again.weights, model.weights)
 

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -33,11 +34,11 @@ def groups_by_all_pairs(prints: list[int]) -> list[set[int]]:
 
 def expected_report(rows: list[tuple]) -> list[tuple]:
     prints = [plain_simhash(row[1]) for row in rows]
-    return [
-        (rows[at][0], prints[at], min((rows[member][0] for member in group if rows[member][0] is not None), default=None))
-        for group in groups_by_all_pairs(prints)
-        for at in group
-    ]
+    report = []
+    for group in groups_by_all_pairs(prints):
+        smallest = min({rows[at][0] for at in group} - {None}, default=None)
+        report += ((rows[at][0], prints[at], smallest) for at in group)
+    return report
 
 
 def test_the_query_equals_comparing_all_pairs(spark, corpus):
@@ -64,7 +65,7 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
 
 def test_components_of_a_scrambled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(40), 40)
-    links = [*(sorted(pair, reverse=True) for pair in zip(chain, chain[1:])), *((999, leaf) for leaf in range(100, 300))]
+    links = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(999, leaf) for leaf in range(100, 300)]
     expected = {(node, 0) for node in range(1, 40)} | {(node, 100) for node in (*range(101, 300), 999)}
     assert bag(connected_components(spark.createDataFrame(links, "high long, low long"))) == Counter(expected)
 
