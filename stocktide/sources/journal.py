@@ -32,7 +32,7 @@ class Journal:
         return self.rows.read(parts_of(self.rows, others) if self.rows.parts else ())
 
     def extended(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> Journal:
-        """The journal with these rows. Parts that many appends have scattered are first rewritten through `condense`."""
+        """The journal with these rows. Parts that many appends have scattered are first put through `condense`."""
         known = self.rows
         if scattered := known.scattered_parts():
             known = known.stage(condense(known.read(scattered)), scattered)

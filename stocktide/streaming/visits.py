@@ -153,7 +153,8 @@ class AbandonedCarts(MergingJob):
         super().__init__(spark, path)
         self.buckets = stored_notes(self.folder / "abandoned").get("buckets", buckets)
         part = bucket_of(["visitor_id"], self.buckets, utc_day("visited_at"))
-        self.abandoned = _visit_table(self.folder / "abandoned", part, "visit_id", "visitor_id", "visited_at", "duration")
+        columns = "visit_id", "visitor_id", "visited_at", "duration"
+        self.abandoned = _visit_table(self.folder / "abandoned", part, *columns)
         self.purchases = _visit_table(self.folder / "purchases", part, "visitor_id", "visited_at")
 
     def wanted(self, stream: DataFrame) -> DataFrame:

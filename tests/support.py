@@ -142,8 +142,8 @@ def lose_executors(spark) -> None:
 def duck(data_dir, **results: DataFrame):
     """DuckDB with the exported tables as views, and any Spark results as tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{export_path(data_dir, name)}'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     for name, result in results.items():
         connection.register(name, _without_zones(result.toArrow()))
     return connection

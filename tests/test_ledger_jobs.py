@@ -85,8 +85,8 @@ def test_a_delete_brings_back_the_report_before_and_outlasts_an_older_change(spa
     for batch, expected in batches:
         on_hand.apply(frame(spark, batch, CHANGES))
         assert values(on_hand.read(), "id", "out_of_stock") == expected
-    notes = on_hand.table.snapshot().notes
-    assert [len(writes) for name in ("postings_by_id", "postings_by_holding") for writes in notes[name].values()] == [2, 2]
+    for journal in "postings_by_id", "postings_by_holding":
+        assert [len(writes) for writes in on_hand.table.snapshot().notes[journal].values()] == [2]
 
 
 @pytest.mark.parametrize("kind", ["summary", "on hand"])

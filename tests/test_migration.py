@@ -81,7 +81,8 @@ def test_a_central_id_outlasts_corrections_older_copies_and_stops(spark, tmp_pat
         return values(ledger.read(), "id", "warehouse_id", "local_id", F.day("stock_date"), "first_run")
 
     ledger = CentralLedger(spark, tmp_path / "ledger")
-    assert ledger.merge(local((5, "A", 9, "06-01"), (6, "A", 8, "06-01"), (7, "B", 9, "06-01"), (8, " ", 1, "06-01"))) == 3
+    opening = local((5, "A", 9, "06-01"), (6, "A", 8, "06-01"), (7, "B", 9, "06-01"), (8, " ", 1, "06-01"))
+    assert ledger.merge(opening) == 3
     first = state()
     later = local((9, "A", 9, "06-03"), (1, "B", 9, "06-04"), (10, "A", 2, "06-02"))
     with pytest.raises(Stopped), stopping_at(Snapshot, "publish"):

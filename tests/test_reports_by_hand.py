@@ -137,7 +137,10 @@ def test_outliers_lie_more_than_ten_gaps_from_the_median_of_two_weeks(reports):
     issues = [5] * 11 + [15, 16, -6]
     days = [row(f"05-{day:02}", issues=units) for day, units in enumerate(issues, start=1)]
     rows = reports(*days, *(day | {"item_name": "Only 13 days"} for day in days[1:]))
-    assert values(inventory.unusual_issues(rows).drop(*HOLDING)) == [(13, on("05-13"), 16, 5, 0), (14, on("05-14"), -6, 5, 0)]
+    assert values(inventory.unusual_issues(rows).drop(*HOLDING)) == [
+        (13, on("05-13"), 16, 5, 0),
+        (14, on("05-14"), -6, 5, 0),
+    ]
 
 
 def test_list_prices_are_found_by_the_exact_name(spark, ledger):
