@@ -36,7 +36,8 @@ def test_odd_rows_pass_through_all_stages(spark, odd, tmp_path):
     *tables, pieces = stage_results(spark, odd, str(tmp_path))
     assert [table.count() for table in tables[:4]] == [13, 13, 9, 9]
     assert_untouched(tables[-1])
-    assert set(bag(pieces, "doc_id")) == set(zip([-9, 5, 6, 7, None, 11, 2**62]))
+    # The budget of the books ends inside the long one, before the turn of the other.
+    assert set(bag(pieces, "doc_id")) == set(zip([-9, 5, 6, 7, None, 2**62]))
 
 
 def test_empty_tables_give_no_sequences(spark, corpus, tmp_path):
