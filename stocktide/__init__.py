@@ -1,3 +1,3 @@
 """Gather, consolidate and report warehouse stock with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,9 @@ from stocktide.sources.lake import Lake
 from tests.awkward import awkward_tables
 from tests.support import write_exports
 
+# Hadoop starts a process for each file that it writes, and thousands of small plans fill the usual code cache.
+QUICK_JVM = "-Djdk.lang.Process.launchMechanism=VFORK -XX:ReservedCodeCacheSize=512m" if sys.platform == "linux" else ""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'} {QUICK_JVM}",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
     }
