@@ -7,26 +7,21 @@ The plan is made from one count per length, so its size depends on the capacity
 then finds its slot by its rank among the pieces of its length.
 """
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from itertools import batched, chain
-from pathlib import Path
-from struct import pack
+from os import PathLike
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stocktide.llm.blocks import block_slices
-from stocktide.llm.columns import document_id, text_bytes, unpack_rows, whole_row
+from stocktide.llm.columns import document_id, unpack_rows, whole_row, whole_text
 from stocktide.llm.prefix_sums import store_slices, sums_over_slices
+from stocktide.llm.tokens import ID_BYTES, TextEncoder, WordEncoder, pack_ids
 
-ID_BYTES = 4
-CACHED_WORDS = 500_000
-WORDS_PER_CALL = 4096
+BLOCK_BYTES = 2**21
 
 PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -45,7 +40,7 @@ class Slots(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_file: str | os.PathLike, capacity: int, end_id: int = 0, by_word: bool = False
+    docs: DataFrame, tokenizer_file: str | PathLike, capacity: int, end_id: int = 0, by_word: bool = False
 ) -> DataFrame:
     """Tokenise the documents, close each with `end_id`, and cut those above `capacity` into full pieces and a rest.
 
@@ -56,16 +51,15 @@ def cut_pieces(
     tokenizers that drop white space, and must stay off for those that encode it.
     """
     _check_capacity(capacity)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    ending, piece_bytes = pack("<I", end_id), capacity * ID_BYTES
+    # A worker keeps a broadcast value from task to task, and with it the cache of words.
+    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(tokenizer_file))
+    ending, piece_bytes = pack_ids([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value, by_word)
-            for block in block_slices(batch["text"]):
+            for block in block_slices(batch["text"], BLOCK_BYTES):
                 rows = []
-                encoded = encoder.encode(batch["text"][block].to_pylist())
+                encoded = encoder.value.encode(batch["text"][block])
                 for doc_id, ids in zip(batch["doc_id"][block].to_pylist(), encoded):
                     ids += ending
                     for piece, at in enumerate(range(0, len(ids), piece_bytes)):
@@ -73,7 +67,7 @@ def cut_pieces(
                         rows.append((doc_id, piece, piece * capacity, len(part) // ID_BYTES, part))
                 yield pa.record_batch(list(zip(*rows)), schema=PIECES)
 
-    texts = docs.select(document_id(), text_bytes().alias("text"))
+    texts = docs.select(document_id(), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -140,34 +134,6 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-class _Encoder:
-    """Turns UTF-8 texts into packed ids, whole or through a bounded cache of words."""
-
-    def __init__(self, definition: str, by_word: bool):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = by_word
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self.by_word:
-            return self._tokenise(texts)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self.known), WORDS_PER_CALL):
-            self.known.update(zip(words, self._tokenise(words)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _tokenise(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
 def _check_capacity(capacity: int) -> None:
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
