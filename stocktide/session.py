@@ -11,6 +11,11 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and per-holding lists are small, so a task can hold many before it has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A job or a stream batch has more small plans than the default cache of 100 holds, and repeats them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each stream runs in a session of its own, which would otherwise compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
