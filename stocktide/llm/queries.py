@@ -75,7 +75,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out of the training."""
+    """Each document's quality score and predicted label, and whether its label was held out of the training."""
     docs = read_table(spark, data_dir)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     scored = quality.score(docs, quality_model(docs, data_dir))

@@ -2,8 +2,6 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 from zlib import crc32
 
-from pyspark.sql import functions as F
-
 from stocktide.llm import queries
 from stocktide.llm.prefix_sums import prefix_sums
 from stocktide.llm.sharding import assign_shards, record_size, write_shards
