@@ -72,13 +72,13 @@ def cut_pieces(
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces with a doc_id and a `length` from 1 to `capacity`.
+    """Add `sequence_id` and `offset` to rows with a `doc_id`, a `piece` and a `length` from 1 to `capacity`.
 
     The sequences are those of best-fit decreasing, numbered from 0 and filled without gaps. Pieces of one length
     take its slots in the order of their partitions and ids; repeated rows each get a slot of their own.
     """
     _check_capacity(capacity)
-    sliced = store_slices(pieces.select(whole_row(), "doc_id", "length", F.lit(1).alias("peers")))
+    sliced = store_slices(pieces.select(whole_row(), "doc_id", "piece", "length", F.lit(1).alias("peers")))
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(sliced.groupBy(checked).count().collect())
     if None in histogram:
@@ -88,7 +88,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         pa.schema(dict.fromkeys(Slots._fields, pa.int64())),
     )
     placed = (
-        sums_over_slices(sliced, ["peers"], ["doc_id"], ["length"])
+        sums_over_slices(sliced, ["peers"], ["doc_id", "piece"], ["length"])
         .join(F.broadcast(pieces.sparkSession.createDataFrame(plan)), "length")
         .withColumn("slot", F.col("peers_before") - F.col("first_rank"))
         .where("slot >= 0 AND slot < pieces")

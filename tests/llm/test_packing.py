@@ -88,5 +88,6 @@ def test_an_empty_table_gives_no_sequences(nothing):
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
+    pieces = spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, piece int, length long")
     with pytest.raises(ValueError, match="2 pieces"):
-        place_pieces(spark.createDataFrame([(1, 9), (2, None), (3, 8)], "doc_id long, length long"), 8)
+        place_pieces(pieces, 8)
