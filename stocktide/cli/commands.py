@@ -193,8 +193,9 @@ def publish_new(
 ) -> list[Period]:
     """Upload all new rows of one source or of many sites, late ones too, and publish anew the dates they touch."""
     done = catch_up(_origin(source, sites, sources, at_once), lake, central, open_from)
-    if done.failed_sites:
-        raise StockError(f"{done.failed_sites} sites failed; archived periods left waiting: {len(done.waiting)}")
+    if done.failed_sites or done.waiting:
+        waiting = [str(day.first) for day in done.waiting]
+        raise StockError(f"{done.failed_sites} sites failed; archived days that could not be rebuilt: {waiting}")
     return done.published
 
 

@@ -1,29 +1,32 @@
 """Keeping the central table level with the ledgers, without being told which dates have changed."""
 
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktide.functions.text import is_blank
 from stocktide.jobs.incremental import up_to_marks, upload_new_rows
 from stocktide.jobs.publish import publish, publish_rows
-from stocktide.jobs.retention import first_whole_date
+from stocktide.jobs.retention import ARCHIVED
 from stocktide.jobs.upload import TOTALS, stage_upload
+from stocktide.operators.totals import folder_totals
 from stocktide.period import Period
 from stocktide.sources.audit import outcome
 from stocktide.sources.central import CentralTable
 from stocktide.sources.folders import unique_name
-from stocktide.sources.lake import Lake
+from stocktide.sources.lake import NULL_FOLDER, Lake
 from stocktide.sources.ledger import LedgerSource
-from stocktide.sources.sites import Sites, fetch_period
+from stocktide.sources.sites import Delivery, Sites, fetch_period
 
 PUBLISHED = "published_uploads"
 
 
 @dataclass(frozen=True)
 class CatchUp:
-    """The periods published anew, the archived ones that must wait for a site, and how many sites failed."""
+    """The periods published anew, the archived days that could not be rebuilt whole, and how many sites failed."""
 
     published: list[Period]
     waiting: list[Period]
@@ -33,41 +36,61 @@ class CatchUp:
 def catch_up(origin: LedgerSource | Sites, lake: Lake, central: CentralTable, open_from: date) -> CatchUp:
     """Upload all new rows, then rebuild from the ledgers and publish anew the dates that uploads have touched.
 
-    Run in place of the nightly chain, it also brings in rows that were entered days late. A single ledger must be
-    that of all warehouses. A date is never published from what the lake happens to hold:
+    Run in place of the nightly chain, it also brings in rows that were entered days late. A date is never published
+    from what the lake happens to hold:
 
-    - A date in the lake is first uploaded again in place of its copies and gaps. A failed site keeps its folders.
-    - An archived date is summed straight from the ledgers, so that the archive gets no row twice. While any site
-      fails, its published figures stay and it remains due.
-    - A date before `open_from` is closed, as ledgers drop their old rows. Its late rows only reach the lake.
+    - A date in the lake is first uploaded again, in place of its copies and gaps. Failed sites, and warehouses that
+      are none of these ledgers', keep their folders.
+    - An archived date is summed straight from the ledgers, so that the archive gets no row twice. If a site fails, or
+      the ledgers lack the old rows of one of its warehouses, its published figures stay and it remains due.
+    - A date before `open_from` is closed. Its late rows only reach the lake.
 
     An upload counts as published only at the end of a run, so the next run makes up for one that stopped.
     """
     name, published, waiting = unique_name("catch-up"), [], []
     with lake.audit.run(name) as facts:
-        failed_sites, whole_from = upload_new_rows(origin, lake).failed_sites, first_whole_date(lake)
-        due = [day for (day,) in _unpublished(lake).select("stock_date").distinct().collect() if day >= open_from]
-        archived = Period.covering(day for day in due if day < whole_from)
-        for period in archived + Period.covering(day for day in due if day >= whole_from):
+        failed_sites = upload_new_rows(origin, lake).failed_sites
+        due = _dates(_unpublished(lake).where(F.col("stock_date") >= open_from))
+        archived = due & _dates(lake.audit.rows(ARCHIVED)) if lake.audit.has(ARCHIVED) else set()
+        for period in [Period(day, day) for day in sorted(archived)] + Period.covering(due - archived):
             delivery = fetch_period(origin, period)
             rows, failed_sites = up_to_marks(delivery.rows, lake), max(failed_sites, len(delivery.failures))
-            if period not in archived:
-                with lake.load(unique_name("rebuild"), lake.paths(period, delivery.warehouses)) as load:
+            if period.first not in archived:
+                with lake.load(unique_name("rebuild"), lake.paths(period, _answered_for(origin, delivery))) as load:
                     stage_upload(load, rows)
                 publish(lake, central, period, mode="replace")
-            elif delivery.failures:
+            elif delivery.failures or not _is_whole(rows, period, lake):
                 waiting.append(period)
+                due.remove(period.first)
                 continue
             else:
                 publish_rows(rows, central, lake.audit, period, mode="replace")
             published.append(period)
-        done = [day for day in due if any(day in period for period in published)]
         with lake.load(name) as load:
-            load.keep(PUBLISHED, _unpublished(lake).where(F.col("stock_date").isin(done)))
+            load.keep(PUBLISHED, _unpublished(lake).where(F.col("stock_date").isin(due)))
         facts.update(outcome(failed_sites), published=published, waiting=waiting)
     return CatchUp(published, waiting, failed_sites)
 
 
+def _dates(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("stock_date").distinct().collect()}
+
+
+def _answered_for(origin: LedgerSource | Sites, delivery: Delivery) -> Container[str]:
+    """The working sites, or all the warehouses that a single ledger has ever had, and the rows of no warehouse."""
+    if delivery.warehouses is not None:
+        return delivery.warehouses
+    return {NULL_FOLDER, *(bounds.warehouse_id for bounds in origin.warehouse_bounds().collect())}
+
+
+def _is_whole(rows: DataFrame, day: Period, lake: Lake) -> bool:
+    """Whether each warehouse that ever uploaded for an archived day is among `rows`, with an id from back then."""
+    known = lake.audit.rows(ARCHIVED).where(day.covers()).drop("run").unionByName(folder_totals(lake.read(day)))
+    oldest = rows.groupBy("warehouse_id").agg(F.min("id").alias("oldest"))
+    compared = known.where(~is_blank("warehouse_id")).join(oldest, "warehouse_id", "left")
+    return compared.where(F.isnull("oldest") | (F.col("oldest") > F.col("max_id"))).isEmpty()
+
+
 def _unpublished(lake: Lake) -> DataFrame:
     """Each `upload` so far with each `stock_date` that it wrote and that no catch-up has published since."""
     uploads = lake.audit.rows(TOTALS).select(F.col("run").cast("string").alias("upload"), "stock_date").distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stocktide.functions.text import is_blank
 from stocktide.jobs.upload import TOTALS, Upload, stage_upload
 from stocktide.schemas import LEDGER
+from stocktide.scratch import materialize
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import LedgerSource, Slice
@@ -64,7 +65,8 @@ def upload_new_rows(origin: LedgerSource | Sites, lake: Lake) -> IncrementalUplo
 
 def up_to_marks(rows: DataFrame, lake: Lake) -> DataFrame:
     """The rows that are not new, and that can therefore be uploaded again without moving a mark."""
-    return rows.join(current_marks(lake), "warehouse_id").where(~_is_new("id")).select(*rows.columns)
+    marks = materialize(current_marks(lake))
+    return rows.join(marks, "warehouse_id").where(~_is_new("id")).select(*rows.columns)
 
 
 def _is_new(id_column: str) -> Column:

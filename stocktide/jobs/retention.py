@@ -8,7 +8,8 @@ from stocktide.sources.archive import Archive
 from stocktide.sources.folders import unique_name
 from stocktide.sources.lake import Lake
 
-CUTOFFS = "archive_cutoffs"
+# The control totals of the folders that left the lake, in its audit trail.
+ARCHIVED = "archived_totals"
 
 
 def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
@@ -23,12 +24,6 @@ def archive_before(lake: Lake, archive: Archive, cutoff: date) -> list[date]:
         with lake.load(unique_name("retention"), replacing=lake.paths(old_dates)) as load:
             rows = lake.read(old_dates)
             staged = archive.stage(rows)
-            require_equal_totals(folder_totals(rows), folder_totals(staged.read()))
+            require_equal_totals(load.keep(ARCHIVED, folder_totals(rows)), folder_totals(staged.read()))
             load.hand_over(staged.folder, archive.folder)
-            load.audit.note(CUTOFFS, load.name, {"before": cutoff})
     return old_dates
-
-
-def first_whole_date(lake: Lake) -> date:
-    """Of earlier dates the lake holds at most the rows that came after they were archived."""
-    return max((date.fromisoformat(note["before"]) for note in lake.audit.notes(CUTOFFS).values()), default=date.min)

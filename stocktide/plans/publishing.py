@@ -170,8 +170,11 @@ WITH added AS (
     FROM item_stock LEFT JOIN (SELECT warehouse_id, max(id) AS mark FROM stock_lake GROUP BY 1) USING (warehouse_id)
     WHERE {sql.HAS_WAREHOUSE} AND (mark IS NULL OR id > mark) AND stock_date >= DATE '2021-06-01'
 ),
-ledger AS (FROM item_stock WHERE {sql.HAS_WAREHOUSE})
+whole AS (
+    FROM {sql.LEDGER_BY_DAY} WHERE {sql.HAS_WAREHOUSE}
+    UNION ALL FROM stock_lake ANTI JOIN item_stock USING (warehouse_id) WHERE warehouse_id <> ''
+)
 SELECT * EXCLUDE (id) FROM {sql.CENTRAL} ANTI JOIN added USING (stock_date)
 UNION ALL
-SELECT * FROM {sql.publishable_summary_of("ledger")} SEMI JOIN added USING (stock_date)
+SELECT * FROM {sql.publishable_summary_of("whole")} SEMI JOIN added USING (stock_date)
 """

@@ -74,6 +74,15 @@ def test_a_late_row_adds_to_an_archived_date_once_all_sites_answer(spark, tmp_pa
     assert (values(archive.read(), "id"), values(lake.read(), "id")) == ([1, 2], [3])
 
 
+def test_a_ledger_of_some_warehouses_or_without_its_old_rows_shrinks_no_date(spark, tmp_path, run, lake, central):
+    north, south = report(1, opening=100), report(2, warehouse="South", opening=200)
+    run([north, south])
+    run([north, report(3, opening=5)])
+    assert stock_by_day(central) == [7, 305]
+    archive_before(lake, Archive(spark, tmp_path / "archive"), date(2021, 6, 2))
+    assert run([south, report(4, opening=1)]) == [] and stock_by_day(central) == [7, 305]
+
+
 def test_the_nightly_chain_publishes_past_a_failed_site_and_can_be_repeated(spark, tmp_path, lake, central):
     lake.append(frame(spark, [report(8, opening=1000), report(9, warehouse="South", opening=5)]))
     sites = sites_at(spark, {"North": ledger_of(spark, tmp_path, ROWS)}, "South")
