@@ -34,6 +34,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shifts + np.arange(len(shifts))
 
 
+def rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one example of each distinct value in order, and each value's place among those.
+
+    This is `np.unique` with index and inverse, in half the memory.
+    """
+    order = values.argsort().astype(np.int32)
+    is_new = run_flags(values[order])
+    ranks = np.empty_like(order)
+    ranks[order] = is_new.cumsum(dtype=np.int32) - 1
+    return order[is_new], ranks
+
+
 def even_slices(sizes: np.ndarray, target: int) -> Iterator[slice]:
     """Consecutive items whose sizes add up to about `target`: never none, and at most one item more."""
     starts, lengths = runs((np.cumsum(sizes, dtype=np.int64) - sizes) // target)

@@ -21,15 +21,14 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktide.llm.arrays import ranges, run_flags
+from stocktide.llm.arrays import even_slices, ranges, run_flags
 from stocktide.llm.blocks import block_slices
 from stocktide.llm.columns import document_id, whole_text
-from stocktide.llm.ngrams import Ngrams, pack_arrays, text_ngrams, unpack_arrays
+from stocktide.llm.ngrams import Ngrams, Texts, pack_arrays, unpack_arrays
 from stocktide.llm.storage import shuffle_width, stored
 from stocktide.llm.trie import Findings, Trie, dequantise
 from stocktide.scratch import scratch_folder
@@ -37,17 +36,18 @@ from stocktide.sources.folders import Folder, Location
 
 ORDER = 2
 PRIOR_WEIGHT = 200.0
-# Text per block and per shard. A task needs about fifteen times either in memory; larger ones mean fewer rows.
+# Text per block and per shard. A task needs about ten times either in memory; larger ones mean fewer rows.
 BLOCK_BYTES = 2**23
 SHARD_BYTES = 2**24
 # Bounds the list of shards, which is all that every task is told.
 MAX_SHARDS = 2**17
 SAMPLE_BYTES_PER_SHARD = 2**16
 SAMPLE_STEP = 16
+SCORED_AT_ONCE = 2**16
 DESCRIPTION = "model.json"
 
-LAYOUT = -1
-PARCELS = pa.schema({"block": pa.int64(), "shard": pa.int32(), "packed": pa.binary(), "doc_ids": pa.list_(pa.int64())})
+BLOCKS = pa.schema({"doc_ids": pa.list_(pa.int64()), "packed": pa.binary()})
+PARCELS = pa.schema({"block": pa.int64(), "shard": pa.int32(), "packed": pa.binary()})
 
 
 class LanguageModel(NamedTuple):
@@ -65,13 +65,6 @@ class LanguageModel(NamedTuple):
         return cls(**folder.read_json(DESCRIPTION))._replace(folder=folder.uri)
 
 
-class _Block(NamedTuple):
-    doc_ids: pa.Array
-    ngrams: Ngrams
-    rows: np.ndarray
-    lengths: np.ndarray
-
-
 def fit(
     docs: DataFrame,
     path: Location | None = None,
@@ -92,15 +85,16 @@ def fit(
     bounds = _shard_bounds(docs, order, block_bytes, shard_bytes)
     shared = spark.sparkContext.broadcast(bounds)
 
-    def count(block: _Block) -> Iterator[dict]:
-        counts = np.bincount(block.rows)
+    def count(_: pa.Array, texts: Texts) -> Iterator[dict]:
+        ngrams, occurrences = texts.ngrams(order)
+        counts = np.bincount(occurrences)
         totals = np.cumulative_sum(counts, include_initial=True)
-        lows, highs = block.ngrams.prefix_ranges(shared.value)
+        lows, highs = ngrams.prefix_ranges(shared.value)
         edge_counts = totals[highs] - totals[lows]
         for shard, rows in enumerate(map(slice, lows[-1], lows[-1][1:])):
             edges = edge_counts[:, shard : shard + 2]
             if rows.start < rows.stop or edges.any():
-                yield {"shard": shard, "packed": block.ngrams.pack(rows, counts[rows], edges)}
+                yield {"shard": shard, "packed": ngrams.pack(rows, counts[rows], edges)}
 
     def build(parcels: pa.Table) -> pa.Table:
         shard = parcels["shard"][0].as_py()
@@ -113,7 +107,7 @@ def fit(
         distinct = first_tokens - int(first_tokens > 0 and edge_counts[0, 0] == 0)
         return pa.table({"shard": [shard], "file": [name], "tokens": [counts.sum()], "distinct": [distinct]})
 
-    by_shard = _parcels(docs, order, block_bytes, count).groupBy("shard")
+    by_shard = _by_shard(_map_blocks(docs, block_bytes, count, PARCELS), bounds)
     tries = stored(by_shard.applyInArrow(build, "shard long, file string, tokens long, distinct long")).collect()
     files = {trie.shard: trie.file for trie in tries}
     model = LanguageModel(
@@ -137,11 +131,13 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
     order, home, mass = len(bounds), model.folder, model.tokens + model.distinct_tokens + 1
     shared = docs.sparkSession.sparkContext.broadcast((bounds, model.files))
 
-    def ask(block: _Block) -> Iterator[dict]:
-        yield {"shard": LAYOUT, "packed": pack_arrays(block.rows, block.lengths), "doc_ids": block.doc_ids.to_pylist()}
-        cuts = block.ngrams.prefix_ranges(shared.value[0])[0][-1]
-        for shard in np.flatnonzero(np.diff(cuts)).tolist():
-            yield {"shard": shard, "packed": block.ngrams.pack(slice(cuts[shard], cuts[shard + 1]))}
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, packed in (row for batch in batches for row in zip(batch["block"], batch["packed"])):
+            ngrams, _ = Texts.unpack(packed.as_py()).ngrams(order)
+            cuts = ngrams.prefix_ranges(shared.value[0])[0][-1]
+            shards = np.flatnonzero(np.diff(cuts)).tolist()
+            questions = [ngrams.pack(slice(cuts[shard], cuts[shard + 1])) for shard in shards]
+            yield pa.record_batch([pa.repeat(number, len(shards)), shards, questions], schema=PARCELS)
 
     def answer(questions: pa.Table) -> pa.Table:
         file = shared.value[1][questions["shard"][0].as_py()]
@@ -152,17 +148,23 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
             answers.append(pack_arrays(*(trie.look_up(ngrams) if trie else Findings.nothing(*ngrams.columns.shape))))
         return questions.set_column(PARCELS.get_field_index("packed"), "packed", pa.array(answers))
 
-    def assemble(parcels: pa.Table) -> pa.Table:
-        layout, *answers = parcels.sort_by("shard").to_pylist()
-        rows, lengths = unpack_arrays(layout["packed"])
-        scores = _text_scores(_join_findings(answers, order), rows, lengths.astype(np.int64), mass)
-        return pa.table({"doc_id": pa.array(layout["doc_ids"], pa.int64()), **scores})
+    def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = Texts.unpack(block["packed"][0].as_py())
+        findings, (_, rows) = _join_findings(answers.sort_by("shard")["packed"], order), texts.ngrams(order)
+        edges = np.cumulative_sum(texts.lengths, include_initial=True)
+        scores = (
+            _text_scores(findings, rows[edges[some.start] : edges[some.stop]], texts.lengths[some], mass)
+            for some in even_slices(texts.lengths, SCORED_AT_ONCE)
+        )
+        return pa.concat_tables(scores).add_column(0, "doc_id", block["doc_ids"][0].values)
 
     # Stored, because answers fit their block only as long as it is not cut anew after a lost executor.
-    parcels = stored(_parcels(docs, order, block_bytes, ask))
-    answers = stored(parcels.where(F.col("shard") != LAYOUT).groupBy("shard").applyInArrow(answer, parcels.schema))
-    by_block = parcels.where(F.col("shard") == LAYOUT).unionByName(answers).groupBy("block")
-    return by_block.applyInArrow(assemble, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    cut = _map_blocks(docs, block_bytes, _packed, BLOCKS)
+    blocks = stored(cut.withColumn("block", F.monotonically_increasing_id()))
+    questions = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(PARCELS))
+    answers = stored(_by_shard(questions, bounds).applyInArrow(answer, questions.schema))
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(assemble, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def _new_folder(spark: SparkSession, path: Location | None) -> Folder:
@@ -177,29 +179,38 @@ def _new_folder(spark: SparkSession, path: Location | None) -> Folder:
     return folder
 
 
-def _parcels(docs: DataFrame, order: int, block_bytes: int, send: Callable[[_Block], Iterable[dict]]) -> DataFrame:
-    """The rows that `send` makes of each block of documents."""
+def _map_blocks(
+    docs: DataFrame, block_bytes: int, make_rows: Callable[[pa.Array, Texts], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    """The rows that are made from the ids and the texts of each block of documents."""
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
-        for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            parcels = send(_Block(block["doc_id"], *text_ngrams(block["text"], order)))
-            yield pa.RecordBatch.from_pylist([{"block": number, **parcel} for parcel in parcels], PARCELS)
+        for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes)):
+            yield pa.RecordBatch.from_pylist(list(make_rows(block["doc_id"], Texts.read(block["text"]))), schema)
+
+    return docs.select(document_id(), whole_text().alias("text")).mapInArrow(each_block, from_arrow_schema(schema))
+
+
+def _packed(doc_ids: pa.Array, texts: Texts) -> list[dict]:
+    return [{"doc_ids": doc_ids.to_pylist(), "packed": texts.pack()}]
+
 
-    return docs.select(document_id(), whole_text().alias("text")).mapInArrow(each_block, from_arrow_schema(PARCELS))
+def _by_shard(parcels: DataFrame, bounds: np.ndarray) -> GroupedData:
+    """One task for each shard. Hashing would give some tasks several and others none."""
+    return parcels.repartitionById(bounds.shape[1] - 1, "shard").groupBy("shard")
 
 
 def _shard_bounds(docs: DataFrame, order: int, block_bytes: int, shard_bytes: int) -> np.ndarray:
     """One column of tokens per bound. As in any range partitioning, a sample places them; it changes no count."""
 
-    def sort_keys(block: _Block) -> Iterator[dict]:
-        ngrams = block.ngrams.tokens[block.ngrams.columns[:, ::SAMPLE_STEP]].T.astype(">u8")
-        return ({"packed": ngram.tobytes()} for ngram in ngrams)
+    def sort_keys(_: pa.Array, texts: Texts) -> Iterator[dict]:
+        (tokens, columns), _ = texts.ngrams(order)
+        return ({"packed": ngram.tobytes()} for ngram in tokens[columns[:, ::SAMPLE_STEP]].T.astype(">u8"))
 
     size = docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
     shards = min(MAX_SHARDS, max(math.ceil(size / shard_bytes), shuffle_width(docs.sparkSession)))
     sample = docs.sample(fraction=min(1.0, shards * SAMPLE_BYTES_PER_SHARD / size), seed=0)
-    keys = stored(_parcels(sample, order, block_bytes, sort_keys).select("packed"))
+    keys = stored(_map_blocks(sample, block_bytes, sort_keys, PARCELS).select("packed"))
     cut = keys.repartitionByRange(shards, "packed").withColumn("shard", F.spark_partition_id())
     firsts = sorted(key for _, key in cut.groupBy("shard").agg(F.min("packed")).collect())
     joined = b"".join([b"\x00" * 8 * order, *firsts[1:], b"\xff" * 8 * order])
@@ -219,8 +230,8 @@ def _merge(parcels: pa.ChunkedArray, bounds: np.ndarray) -> tuple[Ngrams, np.nda
     return ngrams, np.bincount(rows, np.concatenate(part_counts)).astype(np.int64), edge_counts
 
 
-def _join_findings(answers: list[dict], order: int) -> Findings:
-    counts, probabilities, backoffs = zip(*(unpack_arrays(answer["packed"]) for answer in answers))
+def _join_findings(answers: pa.ChunkedArray, order: int) -> Findings:
+    counts, probabilities, backoffs = zip(*(unpack_arrays(answer.as_py()) for answer in answers))
 
     def levels(parts: tuple[np.ndarray, ...]) -> np.ndarray:
         return np.concatenate([part.reshape(order - 1, len(own)) for part, own in zip(parts, counts)], axis=1)
@@ -228,7 +239,7 @@ def _join_findings(answers: list[dict], order: int) -> Findings:
     return Findings(np.concatenate(counts).astype(np.int64), levels(probabilities), levels(backoffs))
 
 
-def _text_scores(findings: Findings, rows: np.ndarray, lengths: np.ndarray, mass: int) -> dict[str, np.ndarray]:
+def _text_scores(findings: Findings, rows: np.ndarray, lengths: np.ndarray, mass: int) -> pa.Table:
     """`rows` names the n-gram that starts at each token. Each token predicts the next, and the last one the end."""
     starts = lengths.cumsum() - lengths
     following = np.roll(rows, -1)
@@ -241,9 +252,6 @@ def _text_scores(findings: Findings, rows: np.ndarray, lengths: np.ndarray, mass
         ngram = np.roll(rows, back)
         smoothed = dequantise(own[ngram]) + dequantise(backoffs[ngram]) * probabilities
         probabilities = np.where(places >= back, smoothed, probabilities)
-    return {
-        "n_tokens": lengths,
-        "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-        "base_score": base_scores,
-        "score": np.add.reduceat(np.log10(np.minimum(probabilities, 1)), starts),
-    }
+    known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
+    scores = np.add.reduceat(np.log10(np.minimum(probabilities, 1)), starts)
+    return pa.table({"n_tokens": lengths, "n_known": known, "base_score": base_scores, "score": scores})

@@ -1,4 +1,4 @@
-"""Sorted tables of distinct n-grams, and the packed form in which they are shuffled."""
+"""Tokenised texts, sorted tables of their distinct n-grams, and the packed forms in which both are shuffled."""
 
 from __future__ import annotations
 
@@ -12,38 +12,32 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 
-from stocktide.llm.arrays import bisect, ranges
-from stocktide.llm.blocks import split_words
+from stocktide.llm.arrays import bisect, rank
+from stocktide.llm.blocks import block_slices, split_words
 
 # No word is empty, so this hash is free to stand for the end of a text.
 END_TOKEN = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
 class Ngrams(NamedTuple):
-    """Tokens are 64-bit hashes of words. `columns[i]` holds each n-gram's i-th token as an index into `tokens`."""
+    """`tokens` are 64-bit hashes of words, in order. `columns[i]` has the index there of each n-gram's i-th token."""
 
     tokens: np.ndarray
     columns: np.ndarray
 
     @classmethod
-    def distinct(cls, tokens: np.ndarray, columns: np.ndarray) -> tuple[Ngrams, np.ndarray]:
+    def distinct(cls, tokens: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[Ngrams, np.ndarray]:
         """The distinct n-grams in order, and the row in which each given one is found."""
-        tokens, renamed = np.unique(tokens, return_inverse=True)
-        columns = renamed.astype(np.int32)[columns]
-        keys = columns[0].astype(np.int64)
-        for column in columns[1:-1]:
-            keys = np.unique(keys << 32 | column, return_inverse=True)[1]
-        distinct, rows = np.unique(keys << 32 | columns[-1], return_inverse=True)
-        table = np.empty((len(columns), len(distinct)), np.int32)
-        table[:, rows] = columns
-        return cls(tokens, table), rows
+        examples, rows = rank(columns[0]) if len(columns) == 1 else (None, columns[0])
+        for column in columns[1:]:
+            examples, rows = rank(rows.astype(np.int64) << 32 | column)
+        return cls(tokens, np.array([column[examples] for column in columns])), rows
 
     @classmethod
     def union(cls, parts: Sequence[Ngrams]) -> tuple[Ngrams, np.ndarray]:
         """The distinct n-grams of all parts, and the row in which each of theirs is found."""
-        shifts = np.cumsum([0, *(len(part.tokens) for part in parts)]).tolist()
-        columns = np.concatenate([part.columns + shift for part, shift in zip(parts, shifts)], axis=1)
-        return cls.distinct(np.concatenate([part.tokens for part in parts]), columns)
+        tokens, columns = _with_one_vocabulary(parts)
+        return cls.distinct(tokens, columns)
 
     def prefix_ranges(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At [i, j]: where the rows begin and end that share their first i + 1 tokens with probe j."""
@@ -67,19 +61,39 @@ class Ngrams(NamedTuple):
         return cls(token_steps.cumsum(dtype=np.uint64), columns), rest[order - 1 :]
 
 
-def text_ngrams(texts: pa.Array, order: int) -> tuple[Ngrams, np.ndarray, np.ndarray]:
-    """The texts' distinct n-grams, the row of the one that starts at each token, and each text's number of tokens.
+class Texts(NamedTuple):
+    """Some texts, each as an end token and then its words in lower case. `stream` has their indexes in `tokens`."""
 
-    A text is read as the end token, its words in lower case, and end tokens without limit.
-    """
-    words = split_words(pc.ascii_lower(texts))
-    lengths = np.bincount(words.texts, minlength=len(texts)) + 1
-    starts = lengths.cumsum() - lengths + order * np.arange(len(texts))
-    stream = np.full(lengths.sum() + order * len(texts), len(words.vocabulary), np.int32)
-    stream[ranges(starts + 1, lengths - 1)] = words.indexes
-    positions = ranges(starts, lengths)
-    columns = np.array([stream[shift:][positions] for shift in range(order)])
-    return *Ngrams.distinct(np.append(words.hashes(), END_TOKEN), columns), lengths
+    tokens: np.ndarray
+    stream: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array) -> Texts:
+        parts, lengths = [], []
+        for rows in block_slices(texts):
+            words = split_words(pc.ascii_lower(texts[rows]))
+            counts = np.bincount(words.texts, minlength=len(texts[rows]))
+            stream = np.insert(words.indexes, counts.cumsum() - counts, len(words.vocabulary))
+            parts.append((np.append(words.hashes(), END_TOKEN), stream))
+            lengths.append(counts + 1)
+        return cls(*_with_one_vocabulary(parts), np.concatenate(lengths))
+
+    def ngrams(self, order: int) -> tuple[Ngrams, np.ndarray]:
+        """The distinct n-grams, and the row of the one that starts at each token. Beyond a text lie only ends."""
+        last, columns = self.lengths.cumsum() - 1, [self.stream]
+        while len(columns) < order:
+            columns.append(np.roll(columns[-1], -1))
+            columns[-1][last] = self.stream[0]
+        return Ngrams.distinct(self.tokens, columns)
+
+    def pack(self) -> bytes:
+        return pack_arrays(np.diff(self.tokens, prepend=np.uint64(0)), self.stream, self.lengths)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Texts:
+        token_steps, stream, lengths = unpack_arrays(packed)
+        return cls(token_steps.cumsum(dtype=np.uint64), stream.astype(np.int32), lengths.astype(np.int64))
 
 
 def pack_arrays(*arrays: np.ndarray) -> bytes:
@@ -104,3 +118,11 @@ def unpack_arrays(packed: bytes) -> list[np.ndarray]:
         arrays.append(planes.T.ravel().view(f"<u{width}"))
         at += 16 + width * size
     return arrays
+
+
+def _with_one_vocabulary(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From several (tokens, indexes into them): all the tokens in order, and all the indexes into those."""
+    given = np.concatenate([tokens for tokens, _ in parts])
+    examples, ranks = rank(given)
+    renamings = np.split(ranks, np.cumsum([len(tokens) for tokens, _ in parts]))
+    return given[examples], np.concatenate([new[indexes] for new, (_, indexes) in zip(renamings, parts)], axis=-1)
