@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stocktide.llm.blocks import block_slices
 from stocktide.llm.columns import document_id, unpack_rows, whole_row, whole_text
 from stocktide.llm.prefix_sums import store_slices, sums_over_slices
-from stocktide.llm.tokens import ID_BYTES, TextEncoder, WordEncoder, pack_ids
+from stocktide.llm.tokens import ID_BYTES, TextEncoder, WordEncoder, pack_ids, read_tokenizer
 
 BLOCK_BYTES = 2**21
 
@@ -52,14 +52,16 @@ def cut_pieces(
     """
     _check_capacity(capacity)
     # A worker keeps a broadcast value from task to task, and with it the cache of words.
-    encoder = docs.sparkSession.sparkContext.broadcast((WordEncoder if by_word else TextEncoder)(tokenizer_file))
+    shared = docs.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_file), {}))
     ending, piece_bytes = pack_ids([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, cache = shared.value
+        encoder = WordEncoder(tokenizer, cache) if by_word else TextEncoder(tokenizer)
         for batch in batches:
             for block in block_slices(batch["text"], BLOCK_BYTES):
                 rows = []
-                encoded = encoder.value.encode(batch["text"][block])
+                encoded = encoder.encode(batch["text"][block])
                 for doc_id, ids in zip(batch["doc_id"][block].to_pylist(), encoded):
                     ids += ending
                     for piece, at in enumerate(range(0, len(ids), piece_bytes)):

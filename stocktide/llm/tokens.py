@@ -22,18 +22,21 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-class TextEncoder:
-    """Hands each whole text to a tokenizer of the `tokenizers` library, read from its JSON file."""
+def read_tokenizer(file: str | os.PathLike) -> Tokenizer:
+    """A tokenizer from its JSON file, set to give all the ids of a text and no more."""
+    tokenizer = Tokenizer.from_file(os.fspath(file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
 
-    def __init__(self, file: str | os.PathLike):
-        self._tokenizer = Tokenizer.from_file(os.fspath(file))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+class TextEncoder:
+    """Hands each whole text to the tokenizer."""
 
-    def __setstate__(self, state: dict) -> None:
-        """On an executor, Spark already runs a task on every core."""
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        vars(self).update(state)
+        self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         return [pack_ids(self._ids(text)) for text in texts.cast(pa.binary()).to_pylist()]
@@ -45,9 +48,9 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """Tokenises each distinct word once, through a bounded cache. Right for tokenizers that drop white space."""
 
-    def __init__(self, file: str | os.PathLike):
-        super().__init__(file)
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes]):
+        super().__init__(tokenizer)
+        self._known = cache
         (self._divider,) = self._ids(DIVIDER.encode())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
