@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktide.llm.anchors import anchor_runs, excerpts
@@ -50,7 +50,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_places: in
     covered = F.struct(F.col("first").alias("start"), (F.col("stop") + min_length - 1).alias("end"))
     covers = stored(repeated.groupBy("key").agg(F.sort_array(F.collect_set(covered)).alias("covers")))
     cut_out = F.arrow_udf(_cut_out, "spans array<struct<start: long, end: long>>, kept binary")
-    cut = docs.select(whole_row(), key).join(covers, "key", "left").withColumn("cut", cut_out(text_bytes("row.text"), "covers"))
+    joined = docs.select(whole_row(), key).join(covers, "key", "left")
+    cut = joined.withColumn("cut", cut_out(text_bytes("row.text"), "covers"))
     return unpack_rows(cut.select("row", "cut.*"), "spans", "kept")
 
 
@@ -66,10 +67,18 @@ def _repeated_windows(texts: DataFrame, length: int, widths: Sequence[int], max_
     if len(widths) > 1:
         inside = inside.unionByName(_repeated_windows(fragments, length, widths[1:], max_places))
     places = crowded.select(short_digest(F.col("data")).alias("fragment"), "key", F.col("first").alias("offset"))
-    placed = places.join(stored(inside).withColumnRenamed("key", "fragment"), "fragment")
+    placed = places.join(stored(_merged(inside)).withColumnRenamed("key", "fragment"), "fragment")
     return found.unionByName(placed.selectExpr("key", "offset + first AS first", "offset + stop AS stop"))
 
 
+def _merged(windows: DataFrame) -> DataFrame:
+    """The fewest ranges that hold the same windows, so that a frequent fragment meets its many places with one row."""
+    in_order = Window.partitionBy("key").orderBy("first", "stop")
+    follows_gap = F.col("first") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = windows.withColumn("gap", follows_gap).withColumn("gaps", F.count_if("gap").over(in_order))
+    return numbered.groupBy("key", "gaps").agg(F.min("first").alias("first"), F.max("stop").alias("stop")).drop("gaps")
+
+
 def _routes(texts: DataFrame, length: int, width: int, max_places: int) -> DataFrame:
     """For each text, the runs of windows that may be repeated, and the bucket of each."""
     anchored = stored(anchor_runs(texts, length, width))
@@ -93,7 +102,8 @@ def _stretches(texts: DataFrame, routes: DataFrame, length: int) -> DataFrame:
                 batch = whole[block]
                 rows = pc.list_parent_indices(batch["routes"]).to_numpy()
                 first, stop, bucket = (field.to_numpy() for field in batch["routes"].flatten().flatten())
-                heads, joined = flagged_runs(run_flags(rows, bucket) | (bucket == CROWDED) | (first != np.roll(stop, 1)))
+                follows_gap = first != np.roll(stop, 1)
+                heads, joined = flagged_runs(run_flags(rows, bucket) | follows_gap | (bucket == CROWDED))
                 sizes = stop[heads + joined - 1] - first[heads] + length - 1
                 data = excerpts(batch["data"], rows[heads], first[heads], sizes)
                 columns = [bucket[heads], batch["key"].take(rows[heads]), first[heads], data]
