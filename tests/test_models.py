@@ -128,3 +128,10 @@ def test_saved_segments_group_by_rhythm_not_by_volume_even_with_few_items(spark,
     DemandSegments.fit(profiles, starts=1).save(Folder(spark, tmp_path))
     segments = dict(values(DemandSegments.load(Folder(spark, tmp_path)).assign(profiles), "item_name", "segment"))
     assert segments["a"] == segments["b"] != segments["c"]
+
+
+def test_rounding_the_signals_hardly_changes_the_risk(spark, samples):
+    signals = stockout.weekly_signals(ledger_rows(spark, str(samples / "sf0.001")), LAST_LEARNING_DAY).cache()
+    models = (stockout.StockoutModel.fit(signals, step) for step in (0, stockout.SIGNAL_STEP))
+    exact, rounded = ([row[-1] for row in values(model.score(signals, LAST_LEARNING_DAY))] for model in models)
+    assert exact != rounded and exact == pytest.approx(rounded, abs=0.05)
