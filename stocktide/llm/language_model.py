@@ -9,7 +9,7 @@ next shorter one h': P(w | h) = (count(h w) + prior_weight * P(w | h')) / (count
 
 The model grows with the corpus, so it is never broadcast. All n-grams in order are cut into even ranges, the shards,
 each with a trie file of its own; a very frequent context simply spans several. A task cuts its texts into blocks and
-sends each block's distinct n-grams to their shards, packed in one row per shard, to be counted or looked up there.
+sends each block's distinct n-grams to their shards, to be counted or looked up there; `parcels` says how they travel.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktide.llm.arrays import even_slices, ranges, run_flags
 from stocktide.llm.blocks import block_slices
 from stocktide.llm.columns import document_id, whole_text
-from stocktide.llm.ngrams import Ngrams, Texts, pack_arrays, unpack_arrays
+from stocktide.llm.ngrams import Ngrams, Texts
+from stocktide.llm.parcels import FAN_OUT, PARCELS, Routes
 from stocktide.llm.storage import shuffle_width, stored
 from stocktide.llm.trie import Findings, Trie, dequantise
 from stocktide.scratch import scratch_folder
@@ -40,14 +41,13 @@ PRIOR_WEIGHT = 200.0
 BLOCK_BYTES = 2**23
 SHARD_BYTES = 2**24
 # Bounds the list of shards, which is all that every task is told.
-MAX_SHARDS = 2**17
+MAX_SHARDS = 2**20
 SAMPLE_BYTES_PER_SHARD = 2**16
 SAMPLE_STEP = 16
 SCORED_AT_ONCE = 2**16
 DESCRIPTION = "model.json"
 
 BLOCKS = pa.schema({"doc_ids": pa.list_(pa.int64()), "packed": pa.binary()})
-PARCELS = pa.schema({"block": pa.int64(), "shard": pa.int32(), "packed": pa.binary()})
 
 
 class LanguageModel(NamedTuple):
@@ -72,6 +72,7 @@ def fit(
     prior_weight: float = PRIOR_WEIGHT,
     block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count every n-gram of every row, and write the model to a new folder that all executors share.
 
@@ -83,22 +84,15 @@ def fit(
     folder = _new_folder(spark, path)
     home = folder.uri
     bounds = _shard_bounds(docs, order, block_bytes, shard_bytes)
-    shared = spark.sparkContext.broadcast(bounds)
+    routes = Routes(spark, bounds, fan_out)
 
     def count(_: pa.Array, texts: Texts) -> Iterator[dict]:
         ngrams, occurrences = texts.ngrams(order)
-        counts = np.bincount(occurrences)
-        totals = np.cumulative_sum(counts, include_initial=True)
-        lows, highs = ngrams.prefix_ranges(shared.value)
-        edge_counts = totals[highs] - totals[lows]
-        for shard, rows in enumerate(map(slice, lows[-1], lows[-1][1:])):
-            edges = edge_counts[:, shard : shard + 2]
-            if rows.start < rows.stop or edges.any():
-                yield {"shard": shard, "packed": ngrams.pack(rows, counts[rows], edges)}
+        return routes.count_parcels(ngrams, np.bincount(occurrences))
 
     def build(parcels: pa.Table) -> pa.Table:
         shard = parcels["shard"][0].as_py()
-        ngrams, counts, edge_counts = _merge(parcels["packed"], shared.value[:, shard : shard + 2])
+        ngrams, counts, edge_counts = routes.merge_counts(parcels)
         # Each attempt writes a file of its own, and only the one that Spark commits is ever named.
         name = f"trie-{shard:06}-{uuid4().hex}.arrow"
         Trie.build(ngrams, counts, edge_counts, prior_weight).write(f"{home}/{name}")
@@ -107,13 +101,13 @@ def fit(
         distinct = first_tokens - int(first_tokens > 0 and edge_counts[0, 0] == 0)
         return pa.table({"shard": [shard], "file": [name], "tokens": [counts.sum()], "distinct": [distinct]})
 
-    by_shard = _by_shard(_map_blocks(docs, block_bytes, count, PARCELS), bounds)
+    by_shard = routes.deliver_counts(_map_blocks(docs, block_bytes, count, PARCELS))
     tries = stored(by_shard.applyInArrow(build, "shard long, file string, tokens long, distinct long")).collect()
     files = {trie.shard: trie.file for trie in tries}
     model = LanguageModel(
         folder=home,
         bounds=bounds.T.tolist(),
-        files=[files.get(shard) for shard in range(bounds.shape[1] - 1)],
+        files=[files.get(shard) for shard in range(routes.shards)],
         tokens=sum(trie.tokens for trie in tries),
         distinct_tokens=sum(trie.distinct for trie in tries),
     )
@@ -121,36 +115,33 @@ def fit(
     return model
 
 
-def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """A report with one row per document: doc_id, n_tokens, n_known, base_score and score.
 
     Known tokens are those that the model has seen. The scores are log10 probabilities of the whole text: exact from
     single tokens for the base, and from the quantised model. They depend neither on blocks nor on shards.
+    The texts may be many more than the model learned from: the work is spread over tasks by their number.
     """
-    bounds = np.array(model.bounds, np.uint64).T
-    order, home, mass = len(bounds), model.folder, model.tokens + model.distinct_tokens + 1
-    shared = docs.sparkSession.sparkContext.broadcast((bounds, model.files))
+    # Stored, because answers fit their block only as long as it is not cut anew after a lost executor.
+    cut = _map_blocks(docs, block_bytes, _packed, BLOCKS)
+    blocks = stored(cut.withColumn("block", F.monotonically_increasing_id()))
+    routes = Routes(docs.sparkSession, np.array(model.bounds, np.uint64).T, fan_out, blocks.count())
+    home, mass = model.folder, model.tokens + model.distinct_tokens + 1
+    files = docs.sparkSession.sparkContext.broadcast(model.files)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, packed in (row for batch in batches for row in zip(batch["block"], batch["packed"])):
-            ngrams, _ = Texts.unpack(packed.as_py()).ngrams(order)
-            cuts = ngrams.prefix_ranges(shared.value[0])[0][-1]
-            shards = np.flatnonzero(np.diff(cuts)).tolist()
-            questions = [ngrams.pack(slice(cuts[shard], cuts[shard + 1])) for shard in shards]
-            yield pa.record_batch([pa.repeat(number, len(shards)), shards, questions], schema=PARCELS)
-
-    def answer(questions: pa.Table) -> pa.Table:
-        file = shared.value[1][questions["shard"][0].as_py()]
-        trie = file and Trie.open(f"{home}/{file}")
-        answers = []
-        for question in questions["packed"]:
-            ngrams, _ = Ngrams.unpack(question.as_py(), order)
-            answers.append(pack_arrays(*(trie.look_up(ngrams) if trie else Findings.nothing(*ngrams.columns.shape))))
-        return questions.set_column(PARCELS.get_field_index("packed"), "packed", pa.array(answers))
+            ngrams, _ = Texts.unpack(packed.as_py()).ngrams(routes.order)
+            yield from routes.question_parcels(number.as_py(), ngrams).to_batches()
+
+    def open_shard(shard: int) -> Callable[[Ngrams], Findings]:
+        if file := files.value[shard]:
+            return Trie.open(f"{home}/{file}").look_up
+        return lambda ngrams: Findings.nothing(*ngrams.columns.shape)
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts = Texts.unpack(block["packed"][0].as_py())
-        findings, (_, rows) = _join_findings(answers.sort_by("shard")["packed"], order), texts.ngrams(order)
+        findings, (_, rows) = routes.merge_answers(answers), texts.ngrams(routes.order)
         edges = np.cumulative_sum(texts.lengths, include_initial=True)
         scores = (
             _text_scores(findings, rows[edges[some.start] : edges[some.stop]], texts.lengths[some], mass)
@@ -158,12 +149,8 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES)
         )
         return pa.concat_tables(scores).add_column(0, "doc_id", block["doc_ids"][0].values)
 
-    # Stored, because answers fit their block only as long as it is not cut anew after a lost executor.
-    cut = _map_blocks(docs, block_bytes, _packed, BLOCKS)
-    blocks = stored(cut.withColumn("block", F.monotonically_increasing_id()))
     questions = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(PARCELS))
-    answers = stored(_by_shard(questions, bounds).applyInArrow(answer, questions.schema))
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    answered = blocks.groupBy("block").cogroup(routes.fetch_answers(questions, open_shard).groupBy("sender"))
     return answered.applyInArrow(assemble, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -195,11 +182,6 @@ def _packed(doc_ids: pa.Array, texts: Texts) -> list[dict]:
     return [{"doc_ids": doc_ids.to_pylist(), "packed": texts.pack()}]
 
 
-def _by_shard(parcels: DataFrame, bounds: np.ndarray) -> GroupedData:
-    """One task for each shard. Hashing would give some tasks several and others none."""
-    return parcels.repartitionById(bounds.shape[1] - 1, "shard").groupBy("shard")
-
-
 def _shard_bounds(docs: DataFrame, order: int, block_bytes: int, shard_bytes: int) -> np.ndarray:
     """One column of tokens per bound. As in any range partitioning, a sample places them; it changes no count."""
 
@@ -217,28 +199,6 @@ def _shard_bounds(docs: DataFrame, order: int, block_bytes: int, shard_bytes: in
     return np.frombuffer(joined, ">u8").astype(np.uint64).reshape(-1, order).T
 
 
-def _merge(parcels: pa.ChunkedArray, bounds: np.ndarray) -> tuple[Ngrams, np.ndarray, np.ndarray]:
-    """A shard's n-grams from its lower bound to its upper one, their counts, and the counts of the bounds' prefixes."""
-    parts = [Ngrams(bounds.ravel(), np.arange(bounds.size, dtype=np.int32).reshape(bounds.shape))]
-    part_counts, edge_counts = [np.zeros(2, np.uint8)], np.zeros(bounds.shape, np.int64)
-    for parcel in parcels:
-        part, (counts, edges) = Ngrams.unpack(parcel.as_py(), len(bounds))
-        parts.append(part)
-        part_counts.append(counts)
-        edge_counts += edges.astype(np.int64).reshape(bounds.shape)
-    ngrams, rows = Ngrams.union(parts)
-    return ngrams, np.bincount(rows, np.concatenate(part_counts)).astype(np.int64), edge_counts
-
-
-def _join_findings(answers: pa.ChunkedArray, order: int) -> Findings:
-    counts, probabilities, backoffs = zip(*(unpack_arrays(answer.as_py()) for answer in answers))
-
-    def levels(parts: tuple[np.ndarray, ...]) -> np.ndarray:
-        return np.concatenate([part.reshape(order - 1, len(own)) for part, own in zip(parts, counts)], axis=1)
-
-    return Findings(np.concatenate(counts).astype(np.int64), levels(probabilities), levels(backoffs))
-
-
 def _text_scores(findings: Findings, rows: np.ndarray, lengths: np.ndarray, mass: int) -> pa.Table:
     """`rows` names the n-gram that starts at each token. Each token predicts the next, and the last one the end."""
     starts = lengths.cumsum() - lengths

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from stocktide.llm import queries
 from stocktide.llm.elias_fano import EliasFano
-from stocktide.llm.language_model import PRIOR_WEIGHT, LanguageModel, fit, score
-from stocktide.llm.ngrams import pack_arrays, unpack_arrays
+from stocktide.llm.language_model import MAX_SHARDS, PRIOR_WEIGHT, LanguageModel, fit, score
+from stocktide.llm.ngrams import Texts, pack_arrays, unpack_arrays
+from stocktide.llm.parcels import BLOCKS_PER_TASK, FAN_OUT, Routes
 from stocktide.llm.trie import LOG10_STEP, Trie
 from tests.llm.support import bag, documents, folded_words, odd_rows, prose
 
@@ -90,6 +91,27 @@ def test_scores_equal_plain_counting_when_a_hot_context_spans_shards(spark, orde
     assert trie.arrays and pa.total_allocated_bytes() <= allocated
 
 
+@pytest.mark.parametrize("order, fan_out", [(1, 4), (3, 3)])
+def test_relays_change_no_count_and_no_score(spark, order, fan_out):
+    training = [*odd_rows()[5:], *((100 + i, prose(i, 200).replace(" ", " Of the ")) for i in range(60))]
+    rows = [*training, (500, prose(500, 300) + " never seen"), (501, None)]
+    model = fit(documents(spark, training), order=order, block_bytes=20_000, shard_bytes=14_000, fan_out=fan_out)
+    assert len(model.files) > fan_out and (order == 1 or len({bound[0] for bound in model.bounds}) < len(model.bounds))
+    found = score(documents(spark, rows), model, block_bytes=2_000, fan_out=fan_out).collect()
+    assert_scored(found, rows, plain_scorer([row[1] for row in training], order))
+
+
+@pytest.mark.parametrize("shards", [1, FAN_OUT, FAN_OUT + 1, MAX_SHARDS])
+def test_a_block_makes_few_parcels_and_a_task_gets_few_blocks_however_large_the_model(spark, shards):
+    starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+    blocks, bounds = 10**7, np.tile(np.append(starts, np.uint64(2**64 - 1)), (2, 1))
+    routes = Routes(spark, bounds, FAN_OUT, blocks)
+    ngrams, occurrences = Texts.read(pa.array([prose(1, 60_000)])).ngrams(2)
+    assert 0 < len(list(routes.count_parcels(ngrams, np.bincount(occurrences)))) <= FAN_OUT
+    assert 0 < len(routes.question_parcels(0, ngrams)) <= FAN_OUT
+    assert routes.hops <= 2 and blocks / (shards * routes.lanes) <= BLOCKS_PER_TASK
+
+
 def test_the_query_learns_from_six_folds_and_beats_single_tokens_on_the_seventh(spark, corpus):
     rows = queries.read_table(spark, corpus).select("doc_id", "text").collect()
     report = queries.language_model_scores(spark, corpus).cache()
