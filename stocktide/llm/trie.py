@@ -13,8 +13,10 @@ The first level has no contexts, and keeps exact `counts` in place of the last t
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +136,7 @@ class Trie:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's way to a path as Hadoop spells it: with nothing escaped, and with its own schemes for S3."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from unittest.mock import patch
 from zlib import crc32
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from stocktide.llm import queries
 from stocktide.llm.elias_fano import EliasFano
@@ -112,6 +114,14 @@ def test_a_block_makes_few_parcels_and_a_task_gets_few_blocks_however_large_the_
     assert routes.hops <= 2 and blocks / (shards * routes.lanes) <= BLOCKS_PER_TASK
 
 
+def test_a_trie_is_written_to_and_read_from_a_store_that_is_not_mounted(tmp_path):
+    with patch.object(fs, "FileSystem") as store:
+        store.from_uri.return_value = fs.LocalFileSystem(), str(tmp_path / "trie")
+        Trie({"tokens": np.arange(3, dtype=np.uint64)}).write("s3a://bucket/100% done/trie")
+        assert Trie.open("s3a://bucket/100% done/trie").arrays["tokens"].tolist() == [0, 1, 2]
+    store.from_uri.assert_called_with("s3://bucket/100%25%20done/trie")
+
+
 def test_the_query_learns_from_six_folds_and_beats_single_tokens_on_the_seventh(spark, corpus):
     rows = queries.read_table(spark, corpus).select("doc_id", "text").collect()
     report = queries.language_model_scores(spark, corpus).cache()
