@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
@@ -14,12 +16,21 @@ from pyspark.sql import SparkSession
 
 Location = str | PathLike
 
+# A file operation mostly waits for the file system, so this many are under way at a time.
+CALLS_AT_ONCE = 8
+
 
 def unique_name(prefix: str) -> str:
     """A name that is never given twice and shows when it was."""
     return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
 
 
+def side_by_side(action: Callable, items: Iterable) -> list:
+    """The results of independent file operations. After a failure it waits for those under way, and raises it."""
+    with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+        return list(pool.map(action, items))
+
+
 class Folder:
     """A path with the few file operations that the jobs need. Data only ever moves through Spark."""
 
@@ -38,7 +49,13 @@ class Folder:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._path_class(self.path)
+
+    @cached_property
+    def _path_class(self):
+        if self._parent is not None:
+            return self._parent._path_class
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _files(self):
@@ -84,16 +101,21 @@ class Folder:
             raise OSError(f"could not move {self} to {target}")
 
     def merge_into(self, target: Folder) -> None:
-        """Move the contents into `target`, as whole folders where it lacks them.
+        """Move the contents into `target`, as whole folders where it lacks them, and several at a time.
 
         After a stop, calling it again moves what is left.
         """
-        for source in self.children():
-            destination = target / source.name
+
+        def move_or_open(path: str) -> list[str]:
+            source, destination = self / path, target / path
             if destination.exists() and self._files.isDirectory(source._path):
-                source.merge_into(destination)
-            else:
-                source.move_to(destination)
+                return [f"{path}/{name}" for name in source.names()]
+            source.move_to(destination)
+            return []
+
+        level = self.names()
+        while level:
+            level = [path for inside in side_by_side(move_or_open, level) for path in inside]
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open((self / name)._path)

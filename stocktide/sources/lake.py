@@ -24,7 +24,7 @@ from stocktide.errors import ConcurrentChange, MissingStore, UnfinishedLoad
 from stocktide.functions.text import is_blank
 from stocktide.schemas import LAKE, LAKE_AS_STORED, LAKE_FOLDERS
 from stocktide.sources.audit import AuditTrail
-from stocktide.sources.folders import Folder, Location, OwnFolder, Records, unique_name
+from stocktide.sources.folders import Folder, Location, OwnFolder, Records, side_by_side, unique_name
 from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
 
 log = logging.getLogger(__name__)
@@ -237,13 +237,16 @@ class Lake(DateFolders):
 
     def _finish(self, name: str) -> None:
         """Carry out a committed load. Every step can be repeated."""
-        record = self._pending.read_json(f"{name}.json")
-        for staged, target in record["hand_over"]:
-            Folder(self.spark, staged).merge_into(Folder(self.spark, target))
-        for path in record["retire"]:
+
+        def retire(path: str) -> None:
             retired = self._retired / name / path
             if not retired.exists():
                 (self.folder / path).move_to(retired)
+
+        record = self._pending.read_json(f"{name}.json")
+        for staged, target in record["hand_over"]:
+            Folder(self.spark, staged).merge_into(Folder(self.spark, target))
+        side_by_side(retire, record["retire"])
         staging = self._staging / record["staging"]
         staging.merge_into(self.folder)
         if left := staging.file_count():

@@ -1,9 +1,9 @@
 """Building small tables, and comparing results."""
 
-from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -119,11 +119,10 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at(owner, method: str, call: int = 1):
     """Make the given call of a method raise `Stopped` instead of running."""
-    original, calls = getattr(owner, method), Counter()
+    original, calls = getattr(owner, method), count(1)
 
     def stop_or_run(*arguments, **options):
-        calls[method] += 1
-        if calls[method] == call:
+        if next(calls) == call:
             raise Stopped
         return original(*arguments, **options)
 

@@ -1,5 +1,6 @@
 from itertools import count
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from stocktide.errors import ConcurrentChange, UnfinishedLoad
 from stocktide.period import Period
 from stocktide.session import settings
-from stocktide.sources.folders import Folder
+from stocktide.sources.folders import CALLS_AT_ONCE, Folder
 from stocktide.sources.lake import Lake
 from tests.support import JUNE, Stopped, data_files, frame, report, stopping_at, values
 
@@ -95,3 +96,18 @@ def test_a_load_needs_a_new_plain_name(lake, name):
         pass
     with pytest.raises(ValueError), lake.load(name):
         pass
+
+
+def test_a_commit_moves_the_files_of_several_warehouses_at_once(spark, lake, monkeypatch):
+    rows = frame(spark, [report(id, "06-01", f"site {id}") for id in range(CALLS_AT_ONCE)])
+    move, all_under_way = Folder.move_to, Barrier(CALLS_AT_ONCE, timeout=30)
+
+    def wait_and_move(source: Folder, target: Folder) -> None:
+        if "warehouse_id=" in source.path:
+            all_under_way.wait()
+        move(source, target)
+
+    lake.append(rows)
+    monkeypatch.setattr(Folder, "move_to", wait_and_move)
+    lake.append(rows)
+    assert lake.read().count() == 2 * CALLS_AT_ONCE
