@@ -29,7 +29,7 @@ from stocktide.llm.arrays import even_slices, ranges, run_flags
 from stocktide.llm.blocks import block_slices
 from stocktide.llm.columns import document_id, whole_text
 from stocktide.llm.ngrams import Ngrams, Texts
-from stocktide.llm.parcels import FAN_OUT, PARCELS, Routes
+from stocktide.llm.parcels import FAN_OUT, PARCELS, Routes, deliver_counts, fetch_answers
 from stocktide.llm.storage import shuffle_width, stored
 from stocktide.llm.trie import Findings, Trie, dequantise
 from stocktide.scratch import scratch_folder
@@ -101,7 +101,7 @@ def fit(
         distinct = first_tokens - int(first_tokens > 0 and edge_counts[0, 0] == 0)
         return pa.table({"shard": [shard], "file": [name], "tokens": [counts.sum()], "distinct": [distinct]})
 
-    by_shard = routes.deliver_counts(_map_blocks(docs, block_bytes, count, PARCELS))
+    by_shard = deliver_counts(routes, _map_blocks(docs, block_bytes, count, PARCELS))
     tries = stored(by_shard.applyInArrow(build, "shard long, file string, tokens long, distinct long")).collect()
     files = {trie.shard: trie.file for trie in tries}
     model = LanguageModel(
@@ -150,7 +150,7 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES,
         return pa.concat_tables(scores).add_column(0, "doc_id", block["doc_ids"][0].values)
 
     questions = blocks.drop("doc_ids").mapInArrow(ask, from_arrow_schema(PARCELS))
-    answered = blocks.groupBy("block").cogroup(routes.fetch_answers(questions, open_shard).groupBy("sender"))
+    answered = blocks.groupBy("block").cogroup(fetch_answers(routes, questions, open_shard).groupBy("sender"))
     return answered.applyInArrow(assemble, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 

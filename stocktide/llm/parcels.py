@@ -30,7 +30,7 @@ class Routes:
     """The way to the shards between `bounds`. A parcel's `shard` is the first of its range.
 
     After n hops a range is `spans[n]` shards wide. If the `blocks` that ask are many for the model, each shard is
-    served by several tasks, its lanes.
+    served by several tasks, its lanes. The class travels to the tasks, so it uses nothing from outside this subpackage.
     """
 
     def __init__(self, spark: SparkSession, bounds: np.ndarray, fan_out: int, blocks: int = 0):
@@ -64,19 +64,6 @@ class Routes:
             if rows.start < rows.stop or edges.any():
                 yield {"shard": stops[at], "packed": ngrams.pack(rows, counts[rows], edges)}
 
-    def deliver_counts(self, parcels: DataFrame, hop: int = 1) -> GroupedData:
-        """The parcels of counts as they arrive: one group for each shard."""
-
-        def pass_on(held: pa.Table) -> pa.Table:
-            onward = self.count_parcels(*self.merge_counts(held, hop), hop, held["shard"][0].as_py())
-            return pa.Table.from_pylist(list(onward), PARCELS)
-
-        # By partition, so that each task gets the same sums even if a lost partition is cut into other blocks.
-        arrived = self._by_task(self._addressed(parcels, F.spark_partition_id(), hop))
-        if hop == self.hops:
-            return arrived
-        return self.deliver_counts(arrived.applyInArrow(pass_on, parcels.schema), hop + 1)
-
     def merge_counts(self, parcels: pa.Table, hop: int = -1) -> tuple[Ngrams, np.ndarray, np.ndarray]:
         """A range's n-grams from its lower bound to its upper one, their counts, and those of the bounds' prefixes."""
         first = parcels["shard"][0].as_py()
@@ -102,29 +89,8 @@ class Routes:
         ]
         return pa.Table.from_pylist(parcels, PARCELS)
 
-    def fetch_answers(self, questions: DataFrame, open_shard: Callable[[int], Callable], hop: int = 1) -> DataFrame:
-        """A parcel of findings for each parcel of questions. `open_shard` gives the function that looks them up."""
-
-        def answer(held: pa.Table) -> pa.Table:
-            return _replies(held, map(open_shard(held["shard"][0].as_py()), self._questions(held)))
-
-        def pass_on(held: pa.Table) -> pa.Table:
-            ngrams, _ = Ngrams.union(list(self._questions(held)))
-            return self.question_parcels(held["task"][0].as_py(), ngrams, hop, held["shard"][0].as_py())
-
-        def hand_back(held: pa.Table, answers: pa.Table) -> pa.Table:
-            parts, findings = list(self._questions(held)), self.merge_answers(answers)
-            _, rows = Ngrams.union(parts)
-            shares = np.split(rows, np.cumsum([part.columns.shape[1] for part in parts])[:-1])
-            return _replies(held, (Findings(*(found[..., share] for found in findings)) for share in shares))
-
-        addressed = self._addressed(questions, F.xxhash64("sender"), hop)
-        if hop == self.hops:
-            return stored(self._by_task(addressed).applyInArrow(answer, questions.schema))
-        relayed = stored(addressed)
-        onward = self._by_task(relayed).applyInArrow(pass_on, questions.schema)
-        answered = relayed.groupBy("task").cogroup(self.fetch_answers(onward, open_shard, hop + 1).groupBy("sender"))
-        return stored(answered.applyInArrow(hand_back, questions.schema))
+    def questions(self, parcels: pa.Table) -> Iterator[Ngrams]:
+        return (Ngrams.unpack(packed.as_py(), self.order)[0] for packed in parcels["packed"])
 
     def merge_answers(self, answers: pa.Table) -> Findings:
         """The findings for all of one sender's n-grams, in their order."""
@@ -144,19 +110,59 @@ class Routes:
         end = self._end(hop, first)
         return [*range(first, end, self.spans[hop + 1]), end]
 
-    def _addressed(self, parcels: DataFrame, lot: Column, hop: int) -> DataFrame:
-        """Add the `task` that takes each parcel. A range has one for each lane of each of its shards."""
-        first = F.col("shard").cast("long")
-        width = F.least(F.lit(self.spans[hop]), self.shards - first)
-        return parcels.withColumn("task", first * self.lanes + F.pmod(lot, width * self.lanes))
 
-    def _by_task(self, parcels: DataFrame) -> GroupedData:
-        """One group in each partition. Hashing would give some partitions several and others none."""
-        numbered = parcels.withColumn("task", F.col("task").cast("int"))
-        return numbered.repartitionById(self.shards * self.lanes, "task").groupBy("task")
+def deliver_counts(routes: Routes, parcels: DataFrame, hop: int = 1) -> GroupedData:
+    """The parcels of counts as they arrive: one group for each shard."""
 
-    def _questions(self, parcels: pa.Table) -> Iterator[Ngrams]:
-        return (Ngrams.unpack(packed.as_py(), self.order)[0] for packed in parcels["packed"])
+    def pass_on(held: pa.Table) -> pa.Table:
+        onward = routes.count_parcels(*routes.merge_counts(held, hop), hop, held["shard"][0].as_py())
+        return pa.Table.from_pylist(list(onward), PARCELS)
+
+    # By partition, so that each task gets the same sums even if a lost partition is cut into other blocks.
+    arrived = _by_task(routes, _addressed(routes, parcels, F.spark_partition_id(), hop))
+    if hop == routes.hops:
+        return arrived
+    return deliver_counts(routes, arrived.applyInArrow(pass_on, parcels.schema), hop + 1)
+
+
+def fetch_answers(
+    routes: Routes, questions: DataFrame, open_shard: Callable[[int], Callable[[Ngrams], Findings]], hop: int = 1
+) -> DataFrame:
+    """A parcel of findings for each parcel of questions. `open_shard` gives the function that looks them up."""
+
+    def answer(held: pa.Table) -> pa.Table:
+        return _replies(held, map(open_shard(held["shard"][0].as_py()), routes.questions(held)))
+
+    def pass_on(held: pa.Table) -> pa.Table:
+        ngrams, _ = Ngrams.union(list(routes.questions(held)))
+        return routes.question_parcels(held["task"][0].as_py(), ngrams, hop, held["shard"][0].as_py())
+
+    def hand_back(held: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, findings = list(routes.questions(held)), routes.merge_answers(answers)
+        _, rows = Ngrams.union(parts)
+        shares = np.split(rows, np.cumsum([part.columns.shape[1] for part in parts])[:-1])
+        return _replies(held, (Findings(*(found[..., share] for found in findings)) for share in shares))
+
+    addressed = _addressed(routes, questions, F.xxhash64("sender"), hop)
+    if hop == routes.hops:
+        return stored(_by_task(routes, addressed).applyInArrow(answer, questions.schema))
+    relayed = stored(addressed)
+    onward = _by_task(routes, relayed).applyInArrow(pass_on, questions.schema)
+    answered = relayed.groupBy("task").cogroup(fetch_answers(routes, onward, open_shard, hop + 1).groupBy("sender"))
+    return stored(answered.applyInArrow(hand_back, questions.schema))
+
+
+def _addressed(routes: Routes, parcels: DataFrame, lot: Column, hop: int) -> DataFrame:
+    """Add the `task` that takes each parcel. A range has one for each lane of each of its shards."""
+    first = F.col("shard").cast("long")
+    width = F.least(F.lit(routes.spans[hop]), routes.shards - first)
+    return parcels.withColumn("task", first * routes.lanes + F.pmod(lot, width * routes.lanes))
+
+
+def _by_task(routes: Routes, parcels: DataFrame) -> GroupedData:
+    """One group in each partition. Hashing would give some partitions several and others none."""
+    numbered = parcels.withColumn("task", F.col("task").cast("int"))
+    return numbered.repartitionById(routes.shards * routes.lanes, "task").groupBy("task")
 
 
 def _replies(questions: pa.Table, findings: Iterator[Findings]) -> pa.Table:

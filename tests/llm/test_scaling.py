@@ -1,8 +1,12 @@
 """What decides whether the operators hold up on a cluster: their plans, and the loss of executors."""
 
+import pickle
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import DataFrameWriter
 
 from stocktide.llm import queries
@@ -13,6 +17,14 @@ from tests.support import lose_executors, plan_of
 WITHOUT_PYTHON = [queries.document_shards, queries.exact_duplicates, queries.source_mix]
 WITH_PYTHON = [queries.near_duplicates, queries.language_model_scores, queries.packed_pieces, queries.repeated_passages]
 
+# Loads pickled tasks in a process that has neither this package nor any broadcast value.
+BARE_WORKER = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["stocktide"], pyspark.core.broadcast._from_id = None, int
+for task in pickle.load(sys.stdin.buffer):
+    pickle.loads(task)
+"""
+
 
 @pytest.mark.parametrize("query", WITHOUT_PYTHON + WITH_PYTHON)
 def test_results_stay_the_same_with_shuffled_joins_and_losses_between_all_steps(spark, samples, monkeypatch, query):
@@ -31,3 +43,17 @@ def test_results_stay_the_same_with_shuffled_joins_and_losses_between_all_steps(
         assert bag(result) == expected
     unwanted = "Cartesian|NestedLoop" + "|Python|Arrow|Pandas" * (query in WITHOUT_PYTHON)
     assert not re.findall(unwanted, "\n".join([*plans, plan_of(result)]))
+
+
+@pytest.mark.parametrize("query", [*WITH_PYTHON, queries.quality_scores, queries.secret_findings])
+def test_tasks_load_on_executors_that_lack_this_package(spark, samples, monkeypatch, query):
+    dumps, tasks = CloudPickleSerializer.dumps, []
+
+    def dump_and_note(serializer, task):
+        tasks.append(dumps(serializer, task))
+        return tasks[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", dump_and_note)
+    query(spark, str(samples / "sf0.001"))
+    worker = subprocess.run([sys.executable, "-c", BARE_WORKER], input=pickle.dumps(tasks), capture_output=True)
+    assert tasks and worker.returncode == 0, worker.stderr.decode()
