@@ -7,7 +7,7 @@ cuts the result into narrower ranges. The route has no effect on any count or an
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -119,7 +119,7 @@ def deliver_counts(routes: Routes, parcels: DataFrame, hop: int = 1) -> GroupedD
         return pa.Table.from_pylist(list(onward), PARCELS)
 
     # By partition, so that each task gets the same sums even if a lost partition is cut into other blocks.
-    arrived = _by_task(routes, _addressed(routes, parcels, F.spark_partition_id(), hop))
+    arrived = _by_task(routes, parcels, F.spark_partition_id(), hop)
     if hop == routes.hops:
         return arrived
     return deliver_counts(routes, arrived.applyInArrow(pass_on, parcels.schema), hop + 1)
@@ -128,43 +128,45 @@ def deliver_counts(routes: Routes, parcels: DataFrame, hop: int = 1) -> GroupedD
 def fetch_answers(
     routes: Routes, questions: DataFrame, open_shard: Callable[[int], Callable[[Ngrams], Findings]], hop: int = 1
 ) -> DataFrame:
-    """A parcel of findings for each parcel of questions. `open_shard` gives the function that looks them up."""
+    """A parcel of findings for each parcel of questions. `open_shard` gives the function that looks them up.
+
+    A relay asks each n-gram once, and keeps a receipt for each sender that tells which of the answers are its share.
+    """
 
     def answer(held: pa.Table) -> pa.Table:
         return _replies(held, map(open_shard(held["shard"][0].as_py()), routes.questions(held)))
 
     def pass_on(held: pa.Table) -> pa.Table:
-        ngrams, _ = Ngrams.union(list(routes.questions(held)))
-        return routes.question_parcels(held["task"][0].as_py(), ngrams, hop, held["shard"][0].as_py())
-
-    def hand_back(held: pa.Table, answers: pa.Table) -> pa.Table:
-        parts, findings = list(routes.questions(held)), routes.merge_answers(answers)
-        _, rows = Ngrams.union(parts)
+        parts, relay = list(routes.questions(held)), held["task"].cast(pa.int64())
+        ngrams, rows = Ngrams.union(parts)
         shares = np.split(rows, np.cumsum([part.columns.shape[1] for part in parts])[:-1])
-        return _replies(held, (Findings(*(found[..., share] for found in findings)) for share in shares))
+        receipts = _replies(held, ([np.diff(share, prepend=0)] for share in shares)).append_column("relay", relay)
+        onward = routes.question_parcels(relay[0].as_py(), ngrams, hop, held["shard"][0].as_py())
+        return pa.concat_tables([receipts, onward], promote_options="default")
 
-    addressed = _addressed(routes, questions, F.xxhash64("sender"), hop)
+    def hand_back(receipts: pa.Table, answers: pa.Table) -> pa.Table:
+        findings = routes.merge_answers(answers)
+        shares = (unpack_arrays(packed.as_py())[0].cumsum(dtype=np.int64) for packed in receipts["packed"])
+        return _replies(receipts, ([found[..., share] for found in findings] for share in shares))
+
+    arrived = _by_task(routes, questions, F.xxhash64("sender"), hop)
     if hop == routes.hops:
-        return stored(_by_task(routes, addressed).applyInArrow(answer, questions.schema))
-    relayed = stored(addressed)
-    onward = _by_task(routes, relayed).applyInArrow(pass_on, questions.schema)
-    answered = relayed.groupBy("task").cogroup(fetch_answers(routes, onward, open_shard, hop + 1).groupBy("sender"))
+        return stored(arrived.applyInArrow(answer, questions.schema))
+    relayed = stored(arrived.applyInArrow(pass_on, f"{questions.schema.toDDL()}, relay long"))
+    answers = fetch_answers(routes, relayed.where("relay IS NULL").drop("relay"), open_shard, hop + 1)
+    answered = relayed.where("relay IS NOT NULL").groupBy("relay").cogroup(answers.groupBy("sender"))
     return stored(answered.applyInArrow(hand_back, questions.schema))
 
 
-def _addressed(routes: Routes, parcels: DataFrame, lot: Column, hop: int) -> DataFrame:
-    """Add the `task` that takes each parcel. A range has one for each lane of each of its shards."""
+def _by_task(routes: Routes, parcels: DataFrame, lot: Column, hop: int) -> GroupedData:
+    """Deal each range's parcels by `lot` to its tasks, of which it has one for each lane of each of its shards."""
     first = F.col("shard").cast("long")
     width = F.least(F.lit(routes.spans[hop]), routes.shards - first)
-    return parcels.withColumn("task", first * routes.lanes + F.pmod(lot, width * routes.lanes))
-
-
-def _by_task(routes: Routes, parcels: DataFrame) -> GroupedData:
-    """One group in each partition. Hashing would give some partitions several and others none."""
-    numbered = parcels.withColumn("task", F.col("task").cast("int"))
-    return numbered.repartitionById(routes.shards * routes.lanes, "task").groupBy("task")
+    task = (first * routes.lanes + F.pmod(lot, width * routes.lanes)).cast("int")
+    # One group in each partition. Hashing would give some partitions several and others none.
+    return parcels.withColumn("task", task).repartitionById(routes.shards * routes.lanes, "task").groupBy("task")
 
 
-def _replies(questions: pa.Table, findings: Iterator[Findings]) -> pa.Table:
-    packed = [pack_arrays(*found) for found in findings]
-    return pa.table([questions["sender"], questions["shard"], packed], schema=PARCELS)
+def _replies(parcels: pa.Table, contents: Iterator[Sequence[np.ndarray]]) -> pa.Table:
+    packed = [pack_arrays(*arrays) for arrays in contents]
+    return pa.table([parcels["sender"], parcels["shard"], packed], schema=PARCELS)
