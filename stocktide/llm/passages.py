@@ -9,6 +9,8 @@ each bucket gets a suffix array of its own:
    places all along, so it travels in long stretches, and each byte about once.
 3. An anchor with very many places would overfill its bucket. Its fragments are reduced to the distinct ones, and
    these are searched in the same way with wider anchors, in the end as wide as a window.
+4. An anchor that is crowded even then stands for one window, and its distinct fragments get a bucket of their own.
+   They are that window alone, or runs of one byte in at most `min_length` lengths, however large the corpus is.
 
 Hashes only route the windows. Whether two are equal is always decided on their bytes.
 """
@@ -66,11 +68,18 @@ def _repeated_windows(texts: DataFrame, length: int, widths: Sequence[int], max_
     inside = fragments.where("count > 1").selectExpr("key", "0L AS first", f"length(data) - {length - 1}L AS stop")
     if len(widths) > 1:
         inside = inside.unionByName(_repeated_windows(fragments, length, widths[1:], max_places))
+    else:
+        inside = inside.unionByName(_search(_bucketed_by_anchor(fragments, length), length))
     places = crowded.select(short_digest(F.col("data")).alias("fragment"), "key", F.col("first").alias("offset"))
     placed = places.join(stored(_merged(inside)).withColumnRenamed("key", "fragment"), "fragment")
     return found.unionByName(placed.selectExpr("key", "offset + first AS first", "offset + stop AS stop"))
 
 
+def _bucketed_by_anchor(fragments: DataFrame, length: int) -> DataFrame:
+    """Fragments that are each one run of an anchor as wide as a window, as stretches in the bucket of that anchor."""
+    return anchor_runs(fragments, length, length).withColumnRenamed("anchor", "bucket").join(fragments, "key")
+
+
 def _merged(windows: DataFrame) -> DataFrame:
     """The fewest ranges that hold the same windows, so that a frequent fragment meets its many places with one row."""
     in_order = Window.partitionBy("key").orderBy("first", "stop")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stocktide.llm import queries
-from stocktide.llm.passages import remove_repeats
+from stocktide.llm.passages import MAX_PLACES, remove_repeats
 from stocktide.llm.suffix_array import END, long_matches, suffix_arrays
 from tests.llm.support import assert_untouched, bag, documents, odd_rows, prose
 
@@ -89,6 +89,17 @@ def test_crowded_anchors_lose_nothing(spark, length, max_places):
     assert_cut_exactly(remove_repeats(documents(spark, rows), length, max_places), rows, length)
 
 
+@pytest.mark.parametrize("length", [200, 50])
+def test_runs_of_one_byte_in_many_lengths_are_all_cut(spark, length):
+    # Made up for the test: rules and padding, with more lengths of each than an anchor may have places.
+    sizes = range(length, length + MAX_PLACES + 8)
+    texts = ["-" * size for size in sizes]
+    texts += [f"{size}<{' ' * size}>{size}" for size in sizes]
+    texts += ["-" * (length - 1), "-" * (length + 1), "-" * (5 * length), "=" * length]
+    rows = list(enumerate(texts))
+    assert_cut_exactly(remove_repeats(documents(spark, rows), length), rows, length)
+
+
 def test_the_query_reports_the_cuts(spark, samples):
     docs = queries.read_table(spark, str(samples / "sf0.001")).collect()
     expected = Counter(
