@@ -104,7 +104,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find.
+
+    A base span is its rule's whole match, so that of an assignment begins at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -113,7 +116,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
-    return secret_scan.find_secrets(read_table(spark, data_dir)).select(
+    rules = [*(rule._replace(whole_match=True) for rule in secret_scan.BASE_RULES), *secret_scan.FORMAT_RULES]
+    return secret_scan.find_secrets(read_table(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -1,5 +1,6 @@
 """Finding credentials in texts, with all rules in one pass over the bytes."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,8 +17,8 @@ from stocktide.llm.columns import text_bytes
 class Rule(NamedTuple):
     """A secret is a `marker` of fixed width and then a run of `alphabet`, together `min_length` characters or more.
 
-    It must follow `context`, which is no part of its span. A match that is too short is dropped, and the search
-    goes on behind it.
+    It must follow `context`, which never counts towards that length, and is part of the span only with `whole_match`.
+    A match that is too short is dropped, and the search goes on behind it.
     """
 
     kind: str
@@ -26,6 +27,7 @@ class Rule(NamedTuple):
     marker: str = ""
     context: str = ""
     ignore_case: bool = False
+    whole_match: bool = False
 
     @property
     def pattern(self) -> str:
@@ -83,9 +85,12 @@ def _scan(texts: list[bytes], automaton: Automaton, rules: Sequence[Rule], marke
     for number, (rule, marker_width) in enumerate(zip(rules, marker_widths)):
         edges = changes[switched & (1 << number) != 0]
         starts, ends = edges[::2] - marker_width, edges[1::2]
-        enough_bytes = ends - starts >= rule.min_length
-        starts, ends = code_points(starts[enough_bytes]), code_points(ends[enough_bytes])
-        found.append(np.column_stack((starts, np.full_like(starts, number), ends))[ends - starts >= rule.min_length])
+        kept = np.flatnonzero(ends - starts >= rule.min_length)
+        kept = kept[code_points(ends[kept]) - code_points(starts[kept]) >= rule.min_length]
+        if rule.whole_match and rule.context:
+            starts[kept] = _context_starts(data, rule, np.append(0, ends)[kept], starts[kept])
+        starts, ends = code_points(starts[kept]), code_points(ends[kept])
+        found.append(np.column_stack((starts, np.full_like(starts, number), ends)))
     starts, numbers, ends = np.unique(np.concatenate(found), axis=0).T
 
     text_starts = code_points(np.cumsum([1, *(len(text) + 1 for text in texts)]))
@@ -94,3 +99,12 @@ def _scan(texts: list[bytes], automaton: Automaton, rules: Sequence[Rule], marke
     kinds = pa.array([rule.kind for rule in rules]).take(numbers)
     spans = pa.StructArray.from_arrays([kinds, starts - shifts, ends - shifts], ["kind", "start", "end"])
     return pa.ListArray.from_arrays(first_spans, spans)
+
+
+def _context_starts(data: bytes, rule: Rule, previous_ends: np.ndarray, secret_starts: np.ndarray) -> list[int]:
+    """Where each secret's context begins: as far left as it can, within its text and behind the match before."""
+    context = re.compile(rf"(?:{rule.context})\Z".encode(), re.IGNORECASE if rule.ignore_case else re.NOFLAG)
+    return [
+        context.search(data, max(low, data.rfind(BOUNDARY, low, high) + 1), high).start()
+        for low, high in zip(previous_ends.tolist(), secret_starts.tolist())
+    ]

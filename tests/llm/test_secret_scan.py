@@ -18,13 +18,13 @@ SCRAPS = [
 ]
 
 
-def spans_by_regex(text: str | None) -> list[tuple]:
+def spans_by_regex(text: str | None, whole_kinds: tuple[str, ...] = ()) -> list[tuple]:
     found = []
     for number, rule in enumerate(RULES):
         flags = re.ASCII | (re.IGNORECASE if rule.ignore_case else re.NOFLAG)
         for match in re.finditer(f"(?:{rule.context})(?P<secret>{rule.marker}{rule.alphabet}+)", text or "", flags):
             if len(match["secret"]) >= rule.min_length:
-                found.append((match.start("secret"), number, match.end("secret")))
+                found.append((match.start(0 if rule.kind in whole_kinds else "secret"), number, match.end("secret")))
     return [(RULES[number].kind, start, end) for start, number, end in sorted(found)]
 
 
@@ -82,6 +82,21 @@ def test_the_query_counts_and_lists_the_spans(spark, corpus):
         counts = (sum(span[0] == kind for span in spans) for kind in kinds)
         return doc_id, *counts, sha256(base.encode()).hexdigest(), ",".join("{}:{}:{}".format(*span) for span in spans)
 
-    expected = [report(row.doc_id, spans_by_regex(row.text)) for row in queries.read_table(spark, corpus).collect()]
+    rows = queries.read_table(spark, corpus).collect()
+    expected = [report(row.doc_id, spans_by_regex(row.text, whole_kinds=("assign",))) for row in rows]
     assert bag(queries.secret_findings(spark, corpus)) == Counter(expected)
     assert any(row[1] for row in expected)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        'é😀 Token = "0123456789abcdef"': "assign:3:28,hex:12:28",
+        "password = too-short": "",
+        "token=x token 'API_KEY': not-a-real-one;secret=not-a-real-one": "assign:15:39,assign:40:61",
+        "token" + " " * 2000 + "=" + "q" * 12: "assign:0:2018",
+        "Authorization: Bearer " + "Z" * 20: "bearer:22:42",
+    }
+    documents(spark, enumerate(cases)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_findings(spark, str(tmp_path)).sort("doc_id").collect()
+    assert [row.spans for row in found] == list(cases.values())
+    assert found[0].base_sha256 == sha256(b"assign:3:28,hex:12:28").hexdigest()
