@@ -68,7 +68,7 @@ class ChangeFollower(ABC):
         snapshot = self.table.snapshot()
         journal = self._journal(snapshot)
         with cached(feed.deciding_changes(changes)) as decided:
-            known = feed.latest_postings(journal.near(decided).join(decided, "id", "semi"))
+            known = feed.latest_postings(journal.near(decided, ["id"]).join(decided, "id", "semi"))
             posted = materialize(feed.effects(decided, known))
         moving = posted.where(F.col("weight") != feed.FORGET)
         merge = Merge(snapshot, moving.withColumn("stock_date", stock_day()).select(*self.keys).distinct(), self.keys)
@@ -139,7 +139,8 @@ class LiveStockOnHand(ChangeFollower):
         # A row that left a holding was taken back there, so the holding's own postings suffice.
         journal = Journal.of(snapshot, "postings_by_holding", feed.POSTINGS, self.table.part)
         touched = posted.select(*HOLDING).distinct()
-        present = _latest_per_holding(with_keys_in(journal.near(touched), touched, HOLDING).unionByName(posted))
+        earlier = with_keys_in(journal.near(touched, HOLDING), touched, HOLDING)
+        present = _latest_per_holding(earlier.unionByName(posted))
         revised = (
             touched.join(latest_reports(present.where(F.col("weight") == feed.PUT)), list(HOLDING), "left")
             .join(self.regions, "warehouse_id", "left")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from stocktide.sources.merge import parts_of
+from stocktide.operators.sieve import Sieve, worth_sieving
+from stocktide.sources.merge import rows_per_part
 from stocktide.sources.table import Snapshot, Table
 
 
@@ -27,9 +28,13 @@ class Journal:
     def note(self) -> dict[str, Mapping]:
         return {self.rows.table.folder.name: self.rows.parts}
 
-    def near(self, others: DataFrame) -> DataFrame:
-        """The rows of the parts that `others` belong to. No other folder is touched."""
-        return self.rows.read(parts_of(self.rows, others) if self.rows.parts else ())
+    def near(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that may have the key of one of `others`. Only the parts that `others` belong to are read."""
+        counts = rows_per_part(self.rows, others) if self.rows.parts else {}
+        nearby = self.rows.read(counts)
+        if counts.keys() & self.rows.parts.keys() and worth_sieving(sum(counts.values())):
+            return Sieve.of_keys(others, keys, nearby.schema).hits(nearby)
+        return nearby
 
     def extended(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> Journal:
         """The journal with these rows. Parts that many appends have scattered are first put through `condense`."""

@@ -1,7 +1,7 @@
 """Merges into a stored table. Each reads and rewrites only the parts that its rows touch.
 
 The incoming rows are cached or stored first. Spark then knows their size, and broadcasts their keys
-if they are few or shuffles both sides if they are not.
+if they are few. If they are many, a sieve keeps the stored rows that they do not concern out of the joins.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktide.operators.joins import with_keys_in, without_keys_in
+from stocktide.operators.sieve import Sieve, worth_sieving
 from stocktide.scratch import cached
 from stocktide.sources.table import Snapshot
 
@@ -24,13 +25,16 @@ class Merge:
 
     def __init__(self, snapshot: Snapshot, incoming: DataFrame, keys: Sequence[str], keys_can_move: bool = False):
         self._snapshot, self._incoming, self._keys = snapshot, incoming, keys
-        self._parts = parts_of(snapshot, incoming)
+        counts = rows_per_part(snapshot, incoming)
+        self._parts, self._sieve = set(counts), None
+        if snapshot.parts and worth_sieving(sum(counts.values())):
+            self._sieve = Sieve.of_keys(incoming, keys, snapshot.table.schema)
         if keys_can_move:
-            self._parts |= parts_of(snapshot, with_keys_in(snapshot.read(), incoming, keys))
+            self._parts |= parts_of(snapshot, with_keys_in(self._candidates(snapshot.read()), incoming, keys))
         self._stored = snapshot.read(self._parts)
 
     def matched(self) -> DataFrame:
-        return with_keys_in(self._stored, self._incoming, self._keys)
+        return with_keys_in(self._candidates(self._stored), self._incoming, self._keys)
 
     def plus(self, increments: DataFrame) -> DataFrame:
         """For a table of sums: the stored rows of these keys with `increments` added."""
@@ -39,15 +43,24 @@ class Merge:
 
     def commit(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
         """Make `rows` all that the table holds for these keys."""
-        kept = without_keys_in(self._stored, self._incoming, self._keys)
+        kept = without_keys_in(self._candidates(self._stored), self._incoming, self._keys)
+        if self._sieve:
+            kept = kept.unionByName(self._sieve.misses(self._stored))
         return self._snapshot.commit(kept.unionByName(rows.select(*kept.columns)), self._parts, notes)
 
+    def _candidates(self, stored: DataFrame) -> DataFrame:
+        return self._sieve.hits(stored) if self._sieve else stored
+
 
 def parts_of(snapshot: Snapshot, rows: DataFrame) -> set[str]:
     """The parts that `rows` belong to: a few days or bucket numbers."""
     return {part for (part,) in rows.select(snapshot.table.part).distinct().collect()}
 
 
+def rows_per_part(snapshot: Snapshot, rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(snapshot.table.part).count().collect())
+
+
 def upsert(
     snapshot: Snapshot,
     updates: DataFrame,

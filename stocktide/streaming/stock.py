@@ -75,7 +75,7 @@ class LakeConsolidation(MergingJob):
         seen = Journal.of(snapshot, "seen", SEEN_ROWS, stock_day())
         digest = F.unhex(F.md5(F.to_json(F.struct(*LAKE.names))))
         with cached(rows.distinct().withColumn("digest", digest)) as arrived:
-            counted = with_keys_in(seen.near(arrived), arrived, SEEN_ROWS.names)
+            counted = with_keys_in(seen.near(arrived, SEEN_ROWS.names), arrived, SEEN_ROWS.names)
             fresh = materialize(without_keys_in(arrived, counted, SEEN_ROWS.names))
         merge = Merge(snapshot, fresh.select(*SUMMARY_KEY).distinct(), SUMMARY_KEY)
         merge.commit(merge.plus(summarize(fresh)), seen.extended(fresh).note | {"loads": loads})

@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest import mock
 from uuid import uuid4
@@ -71,6 +71,20 @@ def frame(spark, rows, schema=LEDGER) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def long_ledger(spark, rows: int) -> DataFrame:
+    """Three days of ten items, in as many warehouses as it takes. No day is reported twice."""
+    return spark.range(rows).selectExpr(
+        "id",
+        "timestamp_ntz '2021-05-28' + make_dt_interval(int(id % 3)) AS stock_date",
+        "concat('Site ', id div 30) AS warehouse_id",
+        "concat('Item ', id % 10) AS item_name",
+        "int(id % 50) AS opening_stock",
+        "int(id % 7) AS receipts",
+        "int(id % 5) AS issues",
+        "CAST(1.25 AS decimal(10, 2)) AS unit_value",
+    )
+
+
 def write_exports(folder: Path, **tables) -> str:
     """A folder of exported tables. Those not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -106,6 +120,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark, action) -> list:
+    """Spark's figures for the stages that `action` runs."""
+    context = spark._jsc.sc()
+
+    def all_stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (stages.apply(number) for number in range(stages.size()))
+
+    newest = next((stage.stageId() for stage in all_stages()), -1)
+    action()
+    return list(takewhile(lambda stage: stage.stageId() > newest, all_stages()))
+
+
+def shuffled_rows(spark, action) -> int:
+    stages = stages_of(spark, action)
+    assert stages
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def data_files(folder) -> dict[str, int]:
     """The Parquet files that a plain reader would see, with the time each was written."""
     found = {path.relative_to(folder): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
