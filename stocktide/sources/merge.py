@@ -15,6 +15,9 @@ from stocktide.operators.sieve import Sieve, worth_sieving
 from stocktide.scratch import cached
 from stocktide.sources.table import Snapshot
 
+# Rows of smaller files are gathered with the new ones, so that merges do not pile up small files.
+COPIED_FILE_BYTES = 2**19
+
 
 class Merge:
     """The stored rows that have the key of an `incoming` row, and a way to put other rows in their place.
@@ -42,11 +45,14 @@ class Merge:
         return increments.unionByName(self.matched(), allowMissingColumns=True).groupBy(*self._keys).agg(*sums)
 
     def commit(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Snapshot:
-        """Make `rows` all that the table holds for these keys."""
+        """Make `rows` all that the table holds for these keys. What the sieve misses in large files is just copied."""
         kept = without_keys_in(self._candidates(self._stored), self._incoming, self._keys)
-        if self._sieve:
-            kept = kept.unionByName(self._sieve.misses(self._stored))
-        return self._snapshot.commit(kept.unionByName(rows.select(*kept.columns)), self._parts, notes)
+        copying = None
+        if self._sieve and self._parts & self._snapshot.parts.keys():
+            is_large = F.col("_metadata.file_size") >= COPIED_FILE_BYTES
+            copying = self._sieve.misses(self._stored.where(is_large))
+            kept = kept.unionByName(self._sieve.misses(self._stored.where(~is_large)))
+        return self._snapshot.commit(kept.unionByName(rows.select(*kept.columns)), self._parts, notes, copying)
 
     def _candidates(self, stored: DataFrame) -> DataFrame:
         return self._sieve.hits(stored) if self._sieve else stored

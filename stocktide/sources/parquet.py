@@ -12,6 +12,9 @@ from stocktide.sources.folders import Folder
 # A write pays per folder as well as per byte, so its tasks are not merged while cores would stay idle.
 ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 
+# With a file open for each of its folders, a task need not sort its rows. Beyond this many it does.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # On a mounted file system Hadoop puts a checksum file beside each file. Parquet pages have their own.
 NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -46,6 +49,12 @@ def write_folders(clustered: DataFrame, target: Folder, folders: Sequence[str],
         writer.mode("append").partitionBy(*folders).parquet(target.path)
 
 
+def copy_folders(rows: DataFrame, target: Folder, folders: Sequence[str]) -> None:
+    """Write rows that were read from such folders and not shuffled since, in the order in which they come."""
+    with settings(rows.sparkSession, UNSORTED_WRITES):
+        rows.write.options(**NO_SIDE_FILES).mode("append").partitionBy(*folders).parquet(target.path)
+
+
 def read_folders(
     spark: SparkSession, schema: StructType, folders: Sequence[Folder], base: Folder | None = None, **options: str
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from stocktide.errors import ConcurrentChange, MissingStore
 from stocktide.period import Period
 from stocktide.sources.folders import Folder, Location, Records, unique_name
-from stocktide.sources.parquet import cluster_by, conform, read_folders, write_folders
+from stocktide.sources.parquet import cluster_by, conform, copy_folders, read_folders, write_folders
 
 log = logging.getLogger(__name__)
 
@@ -110,13 +110,18 @@ class Snapshot:
         return F.monotonically_increasing_id() + F.lit(self.last_id + 1)
 
     def commit(
-        self, rows: DataFrame, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        notes: Mapping[str, Any] | None = None,
+        copying: DataFrame | None = None,
     ) -> Snapshot:
         """In one step: drop the parts in `replacing`, add `rows`, and update the table's notes.
 
+        `copying` are further rows, straight from the table's own files. They lie by part already and are not shuffled.
         Raises `ConcurrentChange` if this is no longer the newest version.
         """
-        staged = replace(self.stage(rows, replacing), notes={**self.notes, **(notes or {})})
+        staged = replace(self.stage(rows, replacing, copying), notes={**self.notes, **(notes or {})})
         if self.table.numbered:
             highest = staged.last_written().agg(F.greatest(F.max("id"), F.lit(self.last_id))).first()[0]
             staged = replace(staged, last_id=highest)
@@ -148,7 +153,7 @@ class Snapshot:
         log.info("%s is at version %d", self.table.folder, self.version)
         return self
 
-    def stage(self, rows: DataFrame, replacing: Collection[str] = ()) -> Snapshot:
+    def stage(self, rows: DataFrame, replacing: Collection[str] = (), copying: DataFrame | None = None) -> Snapshot:
         """Write the rows to new folders, and return the next version without publishing it."""
         table, write = self.table, unique_name("write")
         target = table.folder / "data" / write
@@ -156,6 +161,8 @@ class Snapshot:
         if table.numbered:
             clustered = clustered.withColumn("id", F.coalesce("id", self.new_id()))
         write_folders(clustered, target, [PART], sort_by=table.schema.names[0])
+        if copying is not None:
+            copy_folders(conform(copying, table.schema).withColumn(PART, table.part), target, [PART])
         parts = {part: writes for part, writes in self.parts.items() if part not in replacing}
         for part in map(_part_of, target.children(f"{PART}=")):
             parts[part] = [*parts.get(part, ()), write]

@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stocktide.jobs.ledger import apply_changes
 from stocktide.jobs.refresh import LiveSummary
 from stocktide.operators.consolidation import summarize
 from stocktide.operators.sieve import Sieve
-from stocktide.plans import live
+from stocktide.plans import ledger, live
 from stocktide.session import settings
+from stocktide.sources.ledger import ledger_table
 from stocktide.streaming.replay import replay
 from stocktide.streaming.stock import FollowChanges
 from tests.support import assert_matches_sql, long_ledger, shuffled_rows, values
@@ -60,3 +62,17 @@ def test_a_stream_batch_does_not_shuffle_the_journal(spark, tmp_path, opening, c
 
 def test_a_crowded_sieve_does_not_change_the_live_summary(spark, awkward, crowded_sieves):
     assert_matches_sql(live.global_stock_stream(spark, awkward), live.GLOBAL_STOCK_STREAM_SQL, awkward)
+
+
+def test_a_merge_copies_untouched_rows_of_large_files(spark, tmp_path, monkeypatch, opening, corrected, corrections):
+    monkeypatch.setattr("stocktide.sources.merge.COPIED_FILE_BYTES", 1000)
+    table = ledger_table(spark, tmp_path / "ledger")
+    table.append(opening)
+    assert shuffled_rows(spark, lambda: apply_changes(table, corrections)) < ROWS / 4
+    assert table.read().sort("id").toArrow().to_pydict() == corrected.toArrow().to_pydict()
+
+
+@pytest.mark.parametrize("copied_file_bytes", [0, 2**30])
+def test_a_crowded_sieve_does_not_change_a_merge(spark, awkward, monkeypatch, crowded_sieves, copied_file_bytes):
+    monkeypatch.setattr("stocktide.sources.merge.COPIED_FILE_BYTES", copied_file_bytes)
+    assert_matches_sql(ledger.ledger_apply_changes(spark, awkward), ledger.LEDGER_APPLY_CHANGES_SQL, awkward)
