@@ -10,6 +10,7 @@ from stocktide.functions.groups import any_differ
 from stocktide.functions.stock import closing_stock, closing_value
 from stocktide.functions.text import is_blank
 from stocktide.operators.joins import look_up
+from stocktide.operators.sieve import Sieve
 from stocktide.schemas import HOLDING, MONEY, QUANTITIES, REPORTED_FIGURES
 from stocktide.scratch import materialize
 
@@ -33,13 +34,21 @@ def with_broken_rules(ledger: DataFrame, sites: DataFrame, price_list: DataFrame
 
 
 def repeated_reports(ledger: DataFrame) -> DataFrame:
-    """Days that a holding reported more than once, and what the superseded rows add to the summary."""
+    """Days that a holding reported more than once, and what the superseded rows add to the summary.
+
+    Reports are first counted by a hash of their key, so figures are shuffled only for days that may be repeated.
+    All rows of a day pass the sieve together, and the exact count decides.
+    """
 
     def excess(amount: Column) -> Column:
         return F.sum(amount) - F.max_by(amount, "id")
 
+    key_hash = F.xxhash64(stock_day(), *HOLDING)
+    repeated = ledger.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > 1)
     return (
-        ledger.groupBy(stock_day(), *HOLDING)
+        Sieve.of_hashes(repeated, key_hash)
+        .hits(ledger)
+        .groupBy(stock_day(), *HOLDING)
         .agg(
             F.count("*").alias("reports"),
             F.max("id").alias("kept_id"),

@@ -14,7 +14,7 @@ from stocktide.sources.exports import export_path, read_export
 from stocktide.sources.foreign_lake import ForeignLake
 from stocktide.sources.lake import Lake
 from stocktide.sources.ledger import ParquetLedger, Slice
-from stocktide.sources.parquet import cluster_by, conform, write_folders
+from stocktide.sources.parquet import cluster_by, conform, in_small_splits, write_folders
 from stocktide.sources.sites import Sites
 from stocktide.sources.visit_stats import ParquetVisitStats
 
@@ -31,6 +31,11 @@ def ledger_rows(spark: SparkSession, data_dir: str, period: Period | None = None
     return ledger_source(spark, data_dir).read(Slice(period))
 
 
+def ledger_to_group(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The same rows, for grouping by holding and day. That merges few of them, so each task is given few."""
+    return in_small_splits(spark, lambda reader: ledger_rows(reader, data_dir, period))
+
+
 def ledger_reports(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The standing reports of a period, or of all days."""
     return standing_reports(ledger_rows(spark, data_dir, period))

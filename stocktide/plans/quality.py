@@ -7,7 +7,7 @@ from stocktide.jobs.ledger import validate
 from stocktide.operators import quality, reconciliation
 from stocktide.operators.matching import match_item_names
 from stocktide.plans import sql
-from stocktide.plans.inputs import ledger_rows
+from stocktide.plans.inputs import ledger_rows, ledger_to_group
 from stocktide.schemas import HOLDING
 from stocktide.scratch import scratch_folder
 from stocktide.sources.exports import read_export
@@ -39,7 +39,7 @@ LEDGER_VALIDATION_SQL = " UNION ALL ".join(
 
 def ledger_repeated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that a warehouse reported more than once for an item, and how much they inflate the summary."""
-    return quality.repeated_reports(ledger_rows(spark, data_dir))
+    return quality.repeated_reports(ledger_to_group(spark, data_dir))
 
 
 LEDGER_REPEATED_REPORTS_SQL = f"""

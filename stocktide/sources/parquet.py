@@ -1,6 +1,6 @@
 """Reading and writing Parquet that lies in many folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb"}
 # With a file open for each of its folders, a task need not sort its rows. Beyond this many it does.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+# Ledger rows take over fifteen times as much room in a task's memory as in Parquet. This is about a million rows.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 # On a mounted file system Hadoop puts a checksum file beside each file. Parquet pages have their own.
 NO_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -37,6 +40,19 @@ def _cast(value: str, field: StructField) -> str:
     return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows that `read` gives, a few row groups per task, for a step that holds all of a task's rows in memory.
+
+    Files are split only when a query runs, by the settings of the session that opened them. So a session of their
+    own opens them, and the union hands the rows back to `spark`, whose settings stay as they are.
+    """
+    reader = spark.newSession()
+    for key, value in (spark.conf.getAll | SMALL_SPLITS).items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    rows = read(reader)
+    return no_rows(spark, rows.schema).unionByName(rows)
+
+
 def cluster_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so it gets few files; Spark splits a hot folder over tasks."""
     return rows.hint("rebalance", *folders)
