@@ -76,3 +76,13 @@ def test_a_merge_copies_untouched_rows_of_large_files(spark, tmp_path, monkeypat
 def test_a_crowded_sieve_does_not_change_a_merge(spark, awkward, monkeypatch, crowded_sieves, copied_file_bytes):
     monkeypatch.setattr("stocktide.sources.merge.COPIED_FILE_BYTES", copied_file_bytes)
     assert_matches_sql(ledger.ledger_apply_changes(spark, awkward), ledger.LEDGER_APPLY_CHANGES_SQL, awkward)
+
+
+def test_a_refresh_shuffles_the_summary_only_to_write_it(spark, tmp_path, opening, corrections):
+    own_item = {"item_name": F.concat(F.lit("Item "), "id")}
+    summary = LiveSummary(tmp_path / "summary", opening.withColumns(own_item))
+    summary.start()
+    revised = []
+    batch = corrections.withColumns(own_item)
+    assert shuffled_rows(spark, lambda: revised.extend(summary.apply(batch).collect())) < 2 * ROWS
+    assert [(row.old_total_rec, row.total_rec, row.issues) for row in revised] == [(1, 1, 9)] * CHANGED
