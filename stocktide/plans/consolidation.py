@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktide.operators import consolidation, hierarchies
 from stocktide.period import Period
 from stocktide.plans import sql
-from stocktide.plans.inputs import PERIOD, ledger_reports, ledger_rows
+from stocktide.plans.inputs import PERIOD, ledger_reports, ledger_rows, ledger_to_group
 from stocktide.sources.exports import read_export
 
 
@@ -33,7 +33,7 @@ GLOBAL_STOCK_SUMMARY_SQL = f"SELECT * FROM {sql.summary_of('item_stock')}"
 
 def global_stock_summary_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary with each report counted once and spellings of the same name merged."""
-    return consolidation.summarize_clean(ledger_rows(spark, data_dir))
+    return consolidation.summarize_clean(ledger_to_group(spark, data_dir))
 
 
 CLEAN_REPORTS_SQL = f"""(

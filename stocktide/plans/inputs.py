@@ -38,7 +38,7 @@ def ledger_to_group(spark: SparkSession, data_dir: str, period: Period | None =
 
 def ledger_reports(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The standing reports of a period, or of all days."""
-    return standing_reports(ledger_rows(spark, data_dir, period))
+    return standing_reports(ledger_to_group(spark, data_dir, period))
 
 
 def ledger_source(spark: SparkSession, data_dir: str) -> ParquetLedger:

@@ -1,11 +1,44 @@
 """What reports shuffle, and how much of the ledger one of their tasks holds."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from stocktide.operators.quality import repeated_reports
-from tests.support import frame, long_ledger, report, shuffled_rows, values
+from stocktide.plans.catalog import QUERIES
+from stocktide.plans.inputs import ledger_rows, ledger_to_group
+from stocktide.session import settings
+from stocktide.sources.exports import export_path
+from tests.support import frame, long_ledger, report, shuffled_rows, stages_of, values
+
+ROWS = 30_000
+
+
+@pytest.fixture
+def exports(spark, tmp_path, monkeypatch):
+    """A ledger that fits one of the session's splits, but takes many small ones."""
+    pq.write_table(long_ledger(spark, ROWS).toArrow(), export_path(tmp_path, "item_stock"), row_group_size=1000)
+    monkeypatch.setattr("stocktide.sources.parquet.SMALL_SPLITS", {"spark.sql.files.maxPartitionBytes": "16k"})
+    return str(tmp_path)
 
 
 def test_figures_are_shuffled_only_for_days_that_may_be_repeated(spark):
-    ledger = long_ledger(spark, 30_000).unionByName(frame(spark, [report(-1, issues=3), report(-2)]))
+    ledger = long_ledger(spark, ROWS).unionByName(frame(spark, [report(-1, issues=3), report(-2)]))
     repeated = repeated_reports(ledger)
     assert shuffled_rows(spark, repeated.collect) < 100
     assert values(repeated, "reports", "kept_id", "kind", "excess_stock") == [(2, -1, "correction", 10)]
+
+
+@pytest.mark.parametrize("name", ["days_of_cover"])
+def test_the_ledger_is_grouped_by_holding_and_day_in_small_splits(spark, exports, name):
+    stages = stages_of(spark, lambda: QUERIES[name](spark, exports).toArrow())
+    scans = [stage.numTasks() for stage in stages if stage.inputRecords() == stage.shuffleWriteRecords() == ROWS]
+    assert scans and min(scans) > 8
+
+
+def test_small_splits_keep_the_rows_and_leave_the_session_alone(spark, exports):
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "4"}):
+        before = spark.conf.getAll
+        split, whole = ledger_to_group(spark, exports), ledger_rows(spark, exports)
+        assert split.sparkSession is spark and spark.conf.getAll == before
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions() < 8
+        assert values(split) == values(whole)
