@@ -19,9 +19,14 @@ def standing_reports(ledger: DataFrame) -> DataFrame:
 
 
 def latest_reports(ledger: DataFrame, *within: Column) -> DataFrame:
-    """Each holding's standing report of its latest day, or of its latest day `within` each further key."""
+    """Each holding's standing report of its latest day, or of its latest day `within` each further key.
+
+    Finding it sorts all of a task's rows. So they are first dealt by holding into tasks of even size, where they shrink
+    to a row per group. They are dealt by a hash, which leaves Spark free to split a hot holding over several tasks.
+    """
+    dealt = ledger.withColumn("holding_hash", F.hash(*HOLDING)).hint("rebalance", "holding_hash")
     latest = F.max(F.struct(stock_day(), "id", *REPORTED_FIGURES)).alias("latest")
-    return ledger.groupBy(*HOLDING, *within).agg(latest).select("*", "latest.*").drop("latest")
+    return dealt.groupBy(*HOLDING, *within).agg(latest).select("*", "latest.*").drop("latest")
 
 
 def whole_holding() -> WindowSpec:

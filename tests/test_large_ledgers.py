@@ -8,7 +8,7 @@ from stocktide.plans.catalog import QUERIES
 from stocktide.plans.inputs import ledger_rows, ledger_to_group
 from stocktide.session import settings
 from stocktide.sources.exports import export_path
-from tests.support import frame, long_ledger, report, shuffled_rows, stages_of, values
+from tests.support import frame, long_ledger, plan_of, report, shuffled_rows, stages_of, values
 
 ROWS = 30_000
 
@@ -42,3 +42,10 @@ def test_small_splits_keep_the_rows_and_leave_the_session_alone(spark, exports):
         assert split.sparkSession is spark and spark.conf.getAll == before
         assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions() < 8
         assert values(split) == values(whole)
+
+
+@pytest.mark.parametrize("name", ["ledger_daily_fill", "stock_on_hand_as_of"])
+def test_latest_reports_are_not_sorted_by_the_tasks_that_read_the_files(spark, exports, name):
+    text = plan_of(QUERIES[name](spark, exports))
+    reading = text[text.rindex("Exchange") :]
+    assert "REBALANCE" in reading and "Sort" not in reading
