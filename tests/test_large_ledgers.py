@@ -44,7 +44,7 @@ def test_small_splits_keep_the_rows_and_leave_the_session_alone(spark, exports):
         assert values(split) == values(whole)
 
 
-@pytest.mark.parametrize("name", ["ledger_daily_fill", "stock_on_hand_as_of"])
+@pytest.mark.parametrize("name", ["ledger_daily_fill", "stock_on_hand_as_of", "stock_value_bridge"])
 def test_latest_reports_are_not_sorted_by_the_tasks_that_read_the_files(spark, exports, name):
     text = plan_of(QUERIES[name](spark, exports))
     reading = text[text.rindex("Exchange") :]
