@@ -14,7 +14,7 @@ from stocktide.models.forecast import IssuesForecast
 from stocktide.models.segments import CENTRES_FILE, DemandSegments, weekday_profiles
 from stocktide.operators import estimates
 from stocktide.period import Period
-from stocktide.plans.inputs import LAST_LEARNING_DAY, ledger_reports, ledger_rows
+from stocktide.plans.inputs import LAST_LEARNING_DAY, ledger_reports, ledger_rows, ledger_to_group
 from stocktide.schemas import HOLDING
 from stocktide.scratch import materialize, scratch_folder
 from stocktide.sources.folders import Folder
@@ -47,8 +47,8 @@ def issues_forecast(
     week, folder = Period.after(last_day, 7), _store(spark, store, "forecast")
     if (folder / QUALITY_FILE).exists():
         return IssuesForecast.load(spark, folder / "model").predict(week)
-    model = IssuesForecast.fit(ledger_rows(spark, data_dir), last_day).save(folder / "model")
-    _report_quality(folder, model.errors(ledger_rows(spark, data_dir, week), week))
+    model = IssuesForecast.fit(ledger_to_group(spark, data_dir), last_day).save(folder / "model")
+    _report_quality(folder, model.errors(ledger_to_group(spark, data_dir, week), week))
     return model.predict(week)
 
 
@@ -64,8 +64,8 @@ def stockout_risk(
     A new model is saved together with its quality on that week.
     """
     week, folder = Period.after(last_day, stockout.HORIZON), _store(spark, store, "stockout")
-    signals = materialize(stockout.weekly_signals(ledger_rows(spark, data_dir), last_day))
-    outcomes = stockout.outcomes(ledger_rows(spark, data_dir, week), last_day)
+    signals = materialize(stockout.weekly_signals(ledger_to_group(spark, data_dir), last_day))
+    outcomes = stockout.outcomes(ledger_to_group(spark, data_dir, week), last_day)
 
     def scored_by(model: stockout.StockoutModel) -> DataFrame:
         return model.score(signals, last_day).join(outcomes, list(HOLDING), "left")

@@ -28,7 +28,9 @@ def test_figures_are_shuffled_only_for_days_that_may_be_repeated(spark):
     assert values(repeated, "reports", "kept_id", "kind", "excess_stock") == [(2, -1, "correction", 10)]
 
 
-@pytest.mark.parametrize("name", ["days_of_cover", "moving_average_cost", "overnight_stock_differences"])
+@pytest.mark.parametrize(
+    "name", ["days_of_cover", "moving_average_cost", "overnight_stock_differences", "stockout_risk"]
+)
 def test_the_ledger_is_grouped_by_holding_and_day_in_small_splits(spark, exports, name):
     stages = stages_of(spark, lambda: QUERIES[name](spark, exports).toArrow())
     scans = [stage.numTasks() for stage in stages if stage.inputRecords() == stage.shuffleWriteRecords() == ROWS]
