@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stocktide.llm.blocks import block_slices
 from stocktide.llm.columns import document_id, unpack_rows, whole_row, whole_text
 from stocktide.llm.prefix_sums import store_slices, sums_over_slices
-from stocktide.llm.tokens import ID_BYTES, TextEncoder, WordEncoder, pack_ids, read_tokenizer
+from stocktide.llm.tokens import ID_BYTES, RunEncoder, TextEncoder, WordEncoder, cuts_into_runs, pack_ids, read_tokenizer
 
 BLOCK_BYTES = 2**21
 
@@ -51,13 +51,15 @@ def cut_pieces(
     tokenizers that drop white space, and must stay off for those that encode it.
     """
     _check_capacity(capacity)
+    loaded = read_tokenizer(tokenizer_file)
+    word_encoder = RunEncoder if by_word and cuts_into_runs(loaded) else WordEncoder
     # A worker keeps a broadcast value from task to task, and with it the cache of words.
-    shared = docs.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
     ending, piece_bytes = pack_ids([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cache = shared.value
-        encoder = WordEncoder(tokenizer, cache) if by_word else TextEncoder(tokenizer)
+        encoder = word_encoder(tokenizer, cache) if by_word else TextEncoder(tokenizer)
         for batch in batches:
             for block in block_slices(batch["text"], BLOCK_BYTES):
                 rows = []

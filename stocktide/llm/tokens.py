@@ -1,6 +1,8 @@
 """Token ids of texts, as little-endian unsigned 32-bit numbers."""
 
+import json
 import os
+import re
 from collections.abc import Sequence
 from struct import pack
 
@@ -17,6 +19,23 @@ WORDS_PER_CALL = 64
 # A rare word that is one token. It shows where words end that are tokenised in one call.
 DIVIDER = "^"
 
+# The steps before the model in CLIP's tokenizers: lower-case, then cut between runs of letters and of punctuation.
+RUN_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+RUN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+RUN_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": RUN_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Words on which those steps do nothing else: these letters never combine, and an apostrophe has rules of its own.
+MARKS = r"[!-&(-/:-@\[-`{}~]*+"
+PLAIN_WORD = re.compile(f"({MARKS})([A-Za-zÀ-ÖØ-öø-ÿА-я]*+)({MARKS})")
+# Byte-level models spell a byte as its Latin-1 character, except those that do not print.
+UNPRINTABLE = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
@@ -30,6 +49,16 @@ def read_tokenizer(file: str | os.PathLike) -> Tokenizer:
     return tokenizer
 
 
+def cuts_into_runs(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's model gets a plain word as its lower-cased letters and the punctuation around them."""
+    steps = json.loads(tokenizer.to_str())
+    return (
+        steps["normalizer"] == {"type": "Sequence", "normalizers": RUN_NORMALIZERS}
+        and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": RUN_PRE_TOKENIZERS}
+        and not any(token["normalized"] or PLAIN_WORD.fullmatch(token["content"]) for token in steps["added_tokens"])
+    )
+
+
 class TextEncoder:
     """Hands each whole text to the tokenizer."""
 
@@ -58,14 +87,20 @@ class WordEncoder(TextEncoder):
             self._known.clear()
         words = split_words(texts)
         vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in self._known]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[first : first + WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.indexes)
+        found = list(map(self._known.get, vocabulary))
+        new = [index for index, ids in enumerate(found) if ids is None]
+        self._learn(vocabulary[new].tolist())
+        for index in new:
+            found[index] = self._known[vocabulary[index]]
+        ids = pa.array(found, pa.binary()).take(words.indexes)
         by_text = pa.ListArray.from_arrays(np.searchsorted(words.texts, np.arange(len(texts) + 1)), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
     def _learn(self, words: list[bytes]) -> None:
+        for first in range(0, len(words), WORDS_PER_CALL):
+            self._learn_in_one_call(words[first : first + WORDS_PER_CALL])
+
+    def _learn_in_one_call(self, words: list[bytes]) -> None:
         """A call costs as much as a word, so many words share one, unless one of them holds the divider itself."""
         ids = np.array(self._ids(f" {DIVIDER} ".encode().join(words)), "<u4")
         cuts = (np.flatnonzero(ids == self._divider) * ID_BYTES).tolist()
@@ -75,3 +110,29 @@ class WordEncoder(TextEncoder):
         else:
             parts = (pack_ids(self._ids(word)) for word in words)
         self._known.update(zip(words, parts))
+
+
+class RunEncoder(WordEncoder):
+    """Hands the runs of plain words straight to the model, so that `Word`, `word,` and `(word)` share the work.
+
+    Right for a tokenizer that `cuts_into_runs`. All other words still go through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes]):
+        super().__init__(tokenizer, cache)
+        self._model = tokenizer.model
+
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            if plain := PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+                self._known[word] = b"".join([self._run_ids(run.lower().encode()) for run in plain.groups() if run])
+            else:
+                others.append(word)
+        super()._learn(others)
+
+    def _run_ids(self, run: bytes) -> bytes:
+        if (ids := self._known.get(run)) is None:
+            spelt = run.decode() if run.isascii() else run.decode("latin-1").translate(UNPRINTABLE)
+            ids = self._known[run] = pack_ids([token.id for token in self._model.tokenize(spelt)])
+        return ids

@@ -1,9 +1,12 @@
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 from struct import pack
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 
 from stocktide.llm import queries
 from stocktide.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_slots
+from stocktide.llm.tokens import RunEncoder, TextEncoder, cuts_into_runs, read_tokenizer
 from tests.llm.support import bag, documents, odd_rows
 
 TRICKY = "It's 'S  ΟΔΟΣ e ́ é İ x <|endoftext|>y<|startoftext|> ^ a^b ^^ 12.5%\x85z"
@@ -69,6 +73,28 @@ def test_pieces_are_the_ids_of_the_whole_text(spark, name, by_word):
     assert bag(cut_pieces(documents(spark, rows), tokenizer_file(name), 256, by_word=by_word)) == expected
 
 
+def test_runs_give_the_ids_of_the_whole_tokenizer():
+    chance, tokenizer = random.Random(0), read_tokenizer(tokenizer_file())
+    characters = [*map(chr, range(0x500))]
+    scraps = [*characters[:256], *TRICKY.split(), *["Ab", "й", "'", "ll", " "] * 20]
+    texts = [f"{mark} A{mark} {mark}b ({mark}{mark}s, c{mark}d" for mark in characters]
+    texts = pa.array(texts + ["".join(chance.choices(scraps, k=chance.randrange(30))) for _ in range(5000)])
+    assert RunEncoder(tokenizer, {}).encode(texts) == TextEncoder(tokenizer).encode(texts)
+
+
+def test_spellings_of_a_word_share_one_pass_through_the_model():
+    tokenizer = mock.Mock(wraps=read_tokenizer(tokenizer_file()))
+    RunEncoder(tokenizer, {}).encode(pa.array(["Été été, ÉTÉ. été Été,"]))
+    assert tokenizer.model.tokenize.call_count == len(["été", ",", "."])
+
+
+def test_runs_are_used_only_where_the_tokenizer_is_known_to_cut_that_way():
+    tokenizer = read_tokenizer(tokenizer_file())
+    assert cuts_into_runs(tokenizer) and not cuts_into_runs(read_tokenizer(tokenizer_file("byte_bpe_50k.json")))
+    tokenizer.add_special_tokens(["[MASK]"])
+    assert not cuts_into_runs(tokenizer)
+
+
 def test_every_piece_can_be_read_back_from_its_sequence(odd):
     pieces = cut_pieces(odd, tokenizer_file(), 512, by_word=True).selectExpr("*", "7 AS slice", "7 AS offset").cache()
     placed = place_pieces(pieces, 512).cache()
