@@ -53,7 +53,7 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
         with suppress(AnalysisException):
             reader.conf.set(key, value)
     rows = read(reader)
-    return no_rows(spark, rows.schema).unionByName(rows)
+    return no_rows(spark, rows.schema).where("false").unionByName(rows)
 
 
 def cluster_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
