@@ -20,10 +20,11 @@ from stocktide.operators.consolidation import summarize
 from stocktide.operators.joins import with_keys_in
 from stocktide.operators.reports import latest_reports
 from stocktide.schemas import HOLDING, SUMMARY, SUMMARY_KEY, schema_of
-from stocktide.scratch import cached, materialize
+from stocktide.scratch import cached, copied, materialize
 from stocktide.sources.folders import Folder, Location
 from stocktide.sources.journal import Journal
 from stocktide.sources.merge import Merge
+from stocktide.sources.parquet import conform, in_small_splits
 from stocktide.sources.table import Snapshot, Table, bucket_of, stored_notes
 
 ON_HAND = schema_of(
@@ -92,7 +93,7 @@ class ChangeFollower(ABC):
 class LiveSummary(ChangeFollower):
     """The summary per date and item. Changes are added to it and taken from it; nothing is summed anew.
 
-    The `opening` ledger is read only at the start, when its rows are copied into the journal.
+    The `opening` ledger is read only once, at the start, so journal and summary agree even if it is being written to.
     """
 
     schema, keys = SUMMARY, SUMMARY_KEY
@@ -102,10 +103,13 @@ class LiveSummary(ChangeFollower):
         self.opening = opening
 
     def start(self) -> None:
-        if not self.table.exists():
-            empty = self.table.snapshot()
-            journal = self._journal(empty).extended(feed.opening_postings(self.opening))
-            empty.commit(summarize(journal.rows.read()), notes=journal.note | {"layout": self.layout})
+        if self.table.exists():
+            return
+        empty = self.table.snapshot()
+        with copied(conform(feed.opening_postings(self.opening), feed.POSTINGS)) as read:
+            journal = self._journal(empty).filled(in_small_splits(self.table.spark, read))
+            # Summed in the ledger's order: from the journal a task gets unrelated blocks, whose rows hardly combine.
+            empty.commit(summarize(read(self.table.spark)), notes=journal.note | {"layout": self.layout})
 
     def _part(self, buckets: int) -> Column:
         return bucket_of(["item_name"], buckets, stock_day())

@@ -1,7 +1,7 @@
 """Intermediate results that outlive the executor that computed them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 # Lets Spark merge small partitions and split hot ones in the last stage of a cached result too.
 ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# A file can be split only between its row groups.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 2**20)}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder below the one that the cluster shares."""
@@ -40,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def copied(rows: DataFrame) -> Iterator[Callable[[SparkSession], DataFrame]]:
+    """Keep `rows` in the shared folder for the length of a block, in their order. Gives a function that reads them."""
+    folder = scratch_folder(rows.sparkSession, "copy")
+    try:
+        rows.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(folder.path)
+        yield lambda reader: reader.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions in a block. Lost partitions are recomputed from their lineage."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stocktide.operators.sieve import Sieve, worth_sieving
 from stocktide.sources.merge import rows_per_part
+from stocktide.sources.parquet import is_clustered
 from stocktide.sources.table import Snapshot, Table
 
 
@@ -36,6 +37,12 @@ class Journal:
             return Sieve.of_keys(others, keys, nearby.schema).hits(nearby)
         return nearby
 
+    def filled(self, rows: DataFrame) -> Journal:
+        """The journal with a bulk of stored rows. They are shuffled only if they do not lie by part already."""
+        if is_clustered(rows, self.rows.table.part):
+            return Journal(self.rows.stage(rows.limit(0), copying=rows))
+        return self.extended(rows)
+
     def extended(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> Journal:
         """The journal with these rows. Parts that many appends have scattered are first put through `condense`."""
         known = self.rows

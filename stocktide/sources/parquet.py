@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, suppress
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stocktide.session import settings
@@ -61,6 +62,16 @@ def cluster_by(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *folders)
 
 
+def is_clustered(rows: DataFrame, folder: Column) -> bool:
+    """Whether each folder's rows lie so close together that they make few files without a shuffle.
+
+    A task writes a file for each folder that it meets. Rows in perfect order make at most a file per folder and
+    one more per task; twice as many are accepted.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), folder.alias("folder")).distinct()
+    return files.agg(F.count("*") <= 2 * (F.count_distinct("folder") + F.count_distinct("task"))).first()[0]
+
+
 def write_folders(clustered: DataFrame, target: Folder, folders: Sequence[str], sort_by: str) -> None:
     """Write rows that went through `cluster_by`, sorted so that readers can skip on `sort_by`."""
     writer = clustered.sortWithinPartitions(*folders, sort_by).write.options(**NO_SIDE_FILES)
@@ -69,7 +80,7 @@ def write_folders(clustered: DataFrame, target: Folder, folders: Sequence[str],
 
 
 def copy_folders(rows: DataFrame, target: Folder, folders: Sequence[str]) -> None:
-    """Write rows that were read from such folders and not shuffled since, in the order in which they come."""
+    """Write rows that lie by folder already, such as those read from such folders, in the order in which they come."""
     with settings(rows.sparkSession, UNSORTED_WRITES):
         rows.write.options(**NO_SIDE_FILES).mode("append").partitionBy(*folders).parquet(target.path)
 

@@ -12,7 +12,7 @@ from stocktide.session import settings
 from stocktide.sources.ledger import ledger_table
 from stocktide.streaming.replay import replay
 from stocktide.streaming.stock import FollowChanges
-from tests.support import assert_matches_sql, long_ledger, shuffled_rows, values
+from tests.support import assert_matches_sql, data_files, long_ledger, shuffled_rows, values
 
 ROWS, CHANGED = 200_000, 5000
 
@@ -86,3 +86,25 @@ def test_a_refresh_shuffles_the_summary_only_to_write_it(spark, tmp_path, openin
     batch = corrections.withColumns(own_item)
     assert shuffled_rows(spark, lambda: revised.extend(summary.apply(batch).collect())) < 2 * ROWS
     assert [(row.old_total_rec, row.total_rec, row.issues) for row in revised] == [(1, 1, 9)] * CHANGED
+
+
+def test_a_summary_starts_without_shuffling_a_ledger_in_id_order(spark, tmp_path, opening, corrected, corrections):
+    summary = LiveSummary(tmp_path / "summary", opening, ids_per_block=4000)
+    assert shuffled_rows(spark, summary.start) < ROWS / 100
+    summary.apply(corrections)
+    assert values(summary.read()) == values(summarize(corrected))
+
+
+def test_a_ledger_in_no_order_is_gathered_into_few_journal_files(tmp_path, opening, corrected, corrections):
+    summary = LiveSummary(tmp_path / "summary", opening.repartition(16), ids_per_block=ROWS // 20)
+    summary.start()
+    assert len(data_files(tmp_path / "summary" / "postings_by_id")) == 20
+    summary.apply(corrections)
+    assert values(summary.read()) == values(summarize(corrected))
+
+
+def test_journal_and_summary_agree_on_a_ledger_that_differs_at_each_read(spark, tmp_path, corrections):
+    moving = long_ledger(spark, 30).withColumn("receipts", (F.unix_millis(F.now()) % 10**6).cast("int"))
+    summary = LiveSummary(tmp_path / "summary", moving)
+    deletes = corrections.where(F.col("id") < 30).withColumn("op", F.lit("delete"))
+    assert values(summary.apply(deletes), "old_total_rec", "total_rec", "receipts") == [(1, 0, 0)] * 30
